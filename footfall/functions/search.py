@@ -1,0 +1,29 @@
+"""Binary search in a short list of constants."""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+
+class SortedConstants:
+    """Values that travel inside the query plan as one sorted array."""
+
+    def __init__(self, values: Sequence, element_type: DataType):
+        # Spark folds this into a literal; building it from JSON takes one call, whatever the length.
+        self._array = F.sort_array(F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type)))
+        self._strides = [2**power for power in reversed(range(max(len(values), 1).bit_length()))]
+
+    def count_up_to(self, value: Column) -> Column:
+        """How many of the constants are at most `value`."""
+
+        def advance(count: Column, stride: Column) -> Column:
+            return F.when(F.get(self._array, count + stride - 1) <= value, count + stride).otherwise(count)
+
+        return F.aggregate(F.lit(self._strides), F.lit(0), advance)
+
+    def greatest_up_to(self, value: Column) -> Column:
+        """The greatest of the constants that is at most `value`, or null."""
+        return F.get(self._array, self.count_up_to(value) - 1)
