@@ -1,0 +1,45 @@
+"""Lookups that are rebuilt from their source now and then, and outlast its failures."""
+
+import logging
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
+
+from footfall.sinks.stores import FolderStore
+
+log = logging.getLogger(__name__)
+
+# What Spark raises when a source is missing, unreachable or unreadable.
+READ_ERRORS = (PySparkException, Py4JJavaError)
+
+
+@dataclass(frozen=True)
+class RefreshingLookup:
+    """A lookup kept in `store` and replaced as a whole by `build()` once it is `max_age` old."""
+
+    store: FolderStore
+    build: Callable[[], DataFrame]
+    max_age: timedelta
+
+    def refresh(self) -> bool:
+        """Replace the lookup now. On failure keep the last good one, or raise if there is none."""
+        try:
+            self.store.replace(self.build())
+        except READ_ERRORS:
+            if self.store.changed_at() is None:
+                raise
+            log.warning("Refreshing a lookup failed; the last good one stays in use.", exc_info=True)
+            return False
+        return True
+
+    def current(self) -> DataFrame:
+        """The lookup, refreshed first if that is due."""
+        changed_at = self.store.changed_at()
+        if changed_at is None or time.time() - changed_at >= self.max_age.total_seconds():
+            self.refresh()
+        return self.store.read()
