@@ -1,8 +1,5 @@
 """Hashes that place rows in buckets and visitors in bitmaps."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,24 +7,29 @@ from pyspark.sql import functions as F
 BITMAP_BITS = 2**29
 BITMAP_MULTIPLIER = 61
 
-_LONGEST_ID = len(str(-(2**63)))
+_MAX_DIGITS = len(str(2**63))
 _LARGEST_BITMAP = 2**52
 
 
 def bitmap_offset(user_id: Column, bits: int = BITMAP_BITS, multiplier: int = BITMAP_MULTIPLIER) -> Column:
     """The bit of a user: `h = (h * multiplier + character) mod bits` over the id in decimal.
 
-    The recurrence is written out as a sum of characters times precomputed powers. That stays
-    inside generated code, and cannot overflow for any allowed bitmap size.
+    The recurrence is written out as a sum of characters times precomputed powers: a row of zeros
+    of the id's length, with or without a sign, plus each digit's value. That is plain arithmetic
+    in generated code, and cannot overflow for any allowed bitmap size.
     """
     if not 0 < bits <= _LARGEST_BITMAP:
         raise ValueError(f"a bitmap has 1 to {_LARGEST_BITMAP} bits, got {bits}")
-    characters = F.reverse(user_id.cast("string"))
-    terms = [
-        F.ascii(characters.substr(place + 1, 1)).cast("bigint") * pow(multiplier, place, bits)
-        for place in range(_LONGEST_ID)
-    ]
-    return reduce(add, terms) % bits
+    powers = [pow(multiplier, place, bits) for place in range(_MAX_DIGITS + 1)]
+
+    def zeros_after(first: str) -> Column:
+        by_length = [ord(first) * power + ord("0") * sum(powers[:place]) for place, power in enumerate(powers)]
+        return F.element_at(F.lit(by_length).cast("array<bigint>"), F.length(user_id.cast("string")))
+
+    total = F.when(user_id < 0, zeros_after("-")).otherwise(zeros_after("0"))
+    for place in range(_MAX_DIGITS):
+        total += F.abs(F.call_function("div", user_id, F.lit(10**place)) % 10) * powers[place]
+    return total % bits
 
 
 def salt(row_id: Column | str, buckets: int) -> Column:

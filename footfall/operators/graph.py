@@ -8,7 +8,8 @@ flows from members to groups and back, which is linear in the size of the group.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.storage import materialise
+from footfall.session import cached, shuffle_width
+from footfall.storage import ScratchTable, materialise
 
 
 def connected_members(memberships: DataFrame) -> DataFrame:
@@ -120,33 +121,45 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError(f"the damping must be at least 0 and below 1, got {damping}")
     stored = materialise(edges.select("source", "target", "weight"), "edges")
-    out_weights = stored.rows.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    flows = stored.rows.join(out_weights, "source").select(
-        F.col("source").alias("node"), "target", (F.col("weight") / F.col("out_weight") * damping).alias("share")
-    )
-    # An empty loop on every node keeps those that nothing points to in each step's result.
-    loops = stored.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    loops = loops.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    flows = materialise(flows.unionByName(loops), "flows")
+    # Partitioned once by their source, the flows meet each step's ranks without moving again.
+    with cached(_flows(stored.rows, damping).repartition(shuffle_width(edges.sparkSession), "node")) as flows:
+        nodes = flows.groupBy("node").agg((1 - F.sum("share")).alias("jump_chance"))
+        state = _measured(nodes.withColumns({"rank": F.lit(1.0), "earlier_rank": F.lit(0.0)}))
+        while state.row_count and state.measures["change"] >= tolerance:
+            advanced = _measured(_walk(flows, state, steps_per_pass))
+            state.discard()
+            state = advanced
     stored.discard()
-
-    measures = {
-        "mass": F.sum("rank"),
-        "jumping": F.sum(F.col("rank") * F.col("jump_chance")),
-        "change": F.sum(F.abs(F.col("rank") - F.col("earlier_rank"))),
-    }
-    start = flows.rows.groupBy("node").agg((1 - F.sum("share")).alias("jump_chance"))
-    state = materialise(start.withColumns({"rank": F.lit(1.0), "earlier_rank": F.lit(0.0)}), "ranks", **measures)
-    while state.row_count and state.measures["change"] >= tolerance:
-        mass = state.measures["mass"]
-        landing = state.measures["jumping"] / mass / state.row_count
-        earlier = state.rows.select("node", "jump_chance", (F.col("rank") / mass).alias("earlier_rank"))
-        ranks = earlier.select("node", F.col("earlier_rank").alias("rank"))
-        for _ in range(steps_per_pass):
-            arriving = flows.rows.join(ranks, "node").groupBy(F.col("target").alias("node"))
-            ranks = arriving.agg((F.sum(F.col("rank") * F.col("share")) + landing).alias("rank"))
-        advanced = materialise(earlier.join(ranks, "node"), "ranks", **measures)
-        state.discard()
-        state = advanced
-    flows.discard()
     return state.rows.select("node", (F.col("rank") / (state.measures["mass"] or 1.0)).alias("rank"))
+
+
+def _flows(edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` of each `node`'s rank that flows to each `target`."""
+    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
+    share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
+    flows = edges.join(out_weights, "source").select(F.col("source").alias("node"), "target", share)
+    # An empty loop on every node keeps those that nothing points to in each step's result.
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return flows.union(nodes.select("node", "node", F.lit(0.0)))
+
+
+def _measured(ranks: DataFrame) -> ScratchTable:
+    return materialise(
+        ranks,
+        "ranks",
+        mass=F.sum("rank"),
+        jumping=F.sum(F.col("rank") * F.col("jump_chance")),
+        change=F.sum(F.abs(F.col("rank") - F.col("earlier_rank"))),
+    )
+
+
+def _walk(flows: DataFrame, state: ScratchTable, steps: int) -> DataFrame:
+    """Rescale the ranks to sum to 1 and take some steps, with the share of jumps held fixed."""
+    mass = state.measures["mass"]
+    landing = state.measures["jumping"] / mass / state.row_count
+    earlier = state.rows.select("node", "jump_chance", (F.col("rank") / mass).alias("earlier_rank"))
+    ranks = earlier.select("node", F.col("earlier_rank").alias("rank"))
+    for _ in range(steps):
+        arriving = flows.join(ranks.hint("shuffle_hash"), "node").groupBy(F.col("target").alias("node"))
+        ranks = arriving.agg((F.sum(F.col("rank") * F.col("share")) + landing).alias("rank"))
+    return earlier.join(ranks, "node")

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from footfall.functions.search import SortedConstants
 from footfall.functions.time import SECOND, micros, micros_between, period_number, shifted
 from footfall.operators.ordered import OrderedRows, max_before, min_after
+from footfall.operators.search import SortedConstants
 
 # Up to this many version times are searched as constants; more are joined.
 MAX_INLINE_VERSIONS = 10_000
@@ -93,7 +93,8 @@ def with_version_time(
     times = versions.select(F.unix_micros(name).alias("seq")).dropna().distinct()
     known = [time for (time,) in times.take(max_inline + 1)]
     if len(known) <= max_inline:
-        found = SortedConstants(known, LongType()).greatest_up_to(F.unix_micros("ts"))
-        return events.withColumn(name, F.timestamp_micros(found))
+        constants = SortedConstants(known, LongType())
+        searched = constants.with_count_up_to(events, name, F.unix_micros("ts"))
+        return searched.withColumn(name, F.timestamp_micros(constants.at(F.col(name) - 1)))
     candidates = times.withColumn("ts", F.timestamp_micros("seq"))
     return as_of_join(events, candidates, [], latest=F.col("ts")).withColumnRenamed("latest", name)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from footfall.functions.search import SortedConstants
+from footfall.operators.search import SortedConstants
 from footfall.session import shuffle_width
 
 # Session setting: keys with fewer rows than about this many are never cut.
@@ -89,7 +89,7 @@ class OrderedRows:
             schema = StructType([StructField(name, LongType()) for name in position])
             cuts = SortedConstants([dict(zip(position, cut)) for cut in self.cuts], schema)
             here = F.struct(*[column.alias(name) for name, column in position.items()])
-            rows = rows.withColumn(_PIECE, F.when(self._is_cut(), cuts.count_up_to(here)))
+            rows = cuts.with_count_up_to(rows, _PIECE, here)
         return replace(self, _rows=rows)
 
     @property
@@ -97,10 +97,6 @@ class OrderedRows:
         """The rows, with all columns that were added to them."""
         return self._rows.drop(_PIECE)
 
-    def with_columns(self, **columns: Column) -> OrderedRows:
-        """Add columns that depend on their own row only."""
-        return replace(self, _rows=self._rows.withColumns(columns))
-
     def with_scans(self, **scans: Scan) -> OrderedRows:
         """Add one column per scan, for example `latest=max_before(F.col("ts"))`."""
 

@@ -14,6 +14,7 @@ from footfall.operators.ranking import top_per_group
 from footfall.operators.sequences import first_events
 from footfall.operators.sliding import Sliding, count_spans, sliding_counts
 from footfall.plans.traffic import BUY
+from footfall.storage import materialise
 
 CAP_KEYS = ("user_id", "ad_id", "local_day")
 PROVINCE_WINDOWS = Sliding(size=HOUR, slide=5 * MINUTE)
@@ -103,7 +104,7 @@ def purchase_attribution(
     clicks: DataFrame, behaviors: DataFrame, cap: ClickCap = DAILY_CAP, lookback: timedelta = HOUR
 ) -> DataFrame:
     """Per ad, the purchases whose buyer's last passed click, at most `lookback` earlier, was on it."""
-    passed = capped_clicks(clicks, cap)
+    passed = materialise(capped_clicks(clicks, cap).select("seq", "user_id", "ad_id", "ts"), "passed").rows
     purchases = behaviors.where((F.col("behavior") == BUY) & all_present("user_id", "ts"))
     credited = as_of_join(
         purchases.select("seq", "user_id", "ts"), passed, ["user_id"], latest=F.struct("ts", "seq", "ad_id")

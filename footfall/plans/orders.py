@@ -12,6 +12,7 @@ from footfall.operators.ordered import OrderedRows, max_before, min_after, min_b
 from footfall.operators.sequences import funnel
 from footfall.operators.sliding import Sliding, each_window
 from footfall.plans.payments import RECEIPT_WAIT
+from footfall.storage import materialise
 
 # The values of `event_type` that matter here.
 CREATE, PAY = "create", "pay"
@@ -67,7 +68,8 @@ def order_settlement(
         shifted(F.coalesce(payment["ts"], "created.ts"), -wait - MICROSECOND).alias("ts"),
     )
     usable = receipts.where(is_filled("tx_id") & all_present("ts"))
-    joined = as_of_join(probes, usable, ["tx_id"], upcoming=F.struct("ts", "seq", "pay_channel"))
+    stored = materialise(probes, "payments").rows
+    joined = as_of_join(stored, usable, ["tx_id"], upcoming=F.struct("ts", "seq", "pay_channel"))
     receipt = F.when(micros_between("pay_ts", "upcoming.ts") <= micros(wait), F.col("upcoming"))
     status = F.when(F.col("pay_ts").isNull(), TIMED_OUT).when(receipt.isNull(), "no_receipt").otherwise("settled")
     return joined.select(

@@ -1,5 +1,6 @@
 """Site traffic from user behaviours: page views, visitors, sessions and retention."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -56,14 +57,12 @@ def bitmap_visitors(
 def bitmap_sizing(behaviors: DataFrame, sizes: Sequence[int] = TRIAL_BITMAP_SIZES) -> DataFrame:
     """Hourly visitors by bitmaps of several sizes next to the exact count, to choose a size."""
     visitors = views(behaviors, "user_id").select(window_end("ts", HOUR), "user_id").distinct()
-    trials = [
-        F.struct(
-            F.lit(bits).cast("bigint").alias("bitmap_bits"),
-            bitmap_offset(F.col("user_id"), bits).alias("offset"),
-        )
-        for bits in sizes
-    ]
-    marks = visitors.withColumn("trials", F.array(*trials)).select("window_end", F.inline("trials"))
+    # Hashing once, for a common multiple of all sizes, leaves just a remainder to take for each.
+    marks = (
+        visitors.withColumn("offset", bitmap_offset(F.col("user_id"), math.lcm(*sizes)))
+        .withColumn("bitmap_bits", F.explode(F.lit(list(sizes)).cast("array<bigint>")))
+        .withColumn("offset", F.col("offset") % F.col("bitmap_bits"))
+    )
     counted = count_set_bits(marks, ["window_end", "bitmap_bits"])
     return counted.withColumnsRenamed({"set_bits": "bitmap_cnt", "row_count": "exact_cnt"})
 

@@ -28,6 +28,11 @@ def marketing_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_marketing_totals(spark, MARKETING_EVENTS.path(data_dir), scratch_path(spark), pace=FINISHED)
 
 
+def marketing_total_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sliding totals in one batch pass, for recomputing the past without streaming state."""
+    return marketing.marketing_totals(MARKETING_EVENTS.load(spark, data_dir))
+
+
 MARKETING_TOTALS_SQL = f"""
 SELECT {sql.instant("end_t")} AS window_end, 'total' AS channel, 'total' AS behavior, count(*) AS cnt
 FROM (

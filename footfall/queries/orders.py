@@ -37,6 +37,11 @@ def stream_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_order_outcomes(spark, ORDER_EVENTS.path(data_dir), scratch_path(spark), pace=FINISHED)
 
 
+def order_outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same outcomes in one batch pass, which also takes in events that came too late for the stream."""
+    return orders.order_outcomes(ORDER_EVENTS.load(spark, data_dir))
+
+
 ORDER_OUTCOMES_SQL = _outcomes(_ORDERS)
 
 

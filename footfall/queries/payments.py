@@ -51,6 +51,12 @@ def stream_tx_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_reconciliation(spark, *inputs, scratch_path(spark), pace=FINISHED)
 
 
+def tx_reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same matching in one batch pass, which also takes in rows that came too late for the streams."""
+    inputs = ORDER_EVENTS.load(spark, data_dir), PAY_RECEIPTS.load(spark, data_dir)
+    return payments.reconcile(*inputs, order=payments.PAYMENTS_FIRST)
+
+
 RECONCILIATION_SQL = _one_to_one(_PAYMENTS, _RECEIPTS, "t, side, seq")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.users import refresh_scores, snapshot_users, upsert_users
+from footfall.plans.persons import age_running_counts
 from footfall.plans.users import poll_changes
 from footfall.queries import sql
 from footfall.sources.tables import PERSON_EVENTS, STUDENT_SCORES, TOPIC_MESSAGES, USER_SNAPSHOTS
@@ -115,6 +116,11 @@ def age_running_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_age_counts(spark, PERSON_EVENTS.path(data_dir), scratch_path(spark), pace=FINISHED)
 
 
+def age_running_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same running counts in one batch pass, for recomputing the past without streaming state."""
+    return age_running_counts(PERSON_EVENTS.load(spark, data_dir))
+
+
 AGE_RUNNING_COUNTS_SQL = f"""
 WITH paused AS (
     SELECT *, t - lag(t) OVER (PARTITION BY age ORDER BY t, seq) >= {15 * sql.SECOND} AS after_pause

@@ -28,9 +28,6 @@ class Outputs:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the content of the table `name`, and return them as read back."""
-        if partition_by:
-            # Gathers each partition into few files, but splits one that is too large for a task.
-            rows = rows.hint("rebalance", *partition_by)
         return self._publish(self._stage(rows, partition_by), name, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> list[DataFrame]:
@@ -63,34 +60,39 @@ class Outputs:
         """Several tables of the same schema as one."""
         return reduce(DataFrame.union, [self.read(name, schema) for name in names])
 
-    def _place(self, name: str) -> Folder:
-        return self.root / name
-
     def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> NewFolder:
         staged = (self.root / "_staging").new_child("table")
         staged.write_table(rows, partition_by)
         return staged
 
-    def _publish(self, staged: Folder, name: str, schema: StructType) -> DataFrame:
-        place = self._place(name)
-        if place.exists():
-            place.move_to((self.root / "_replaced").new_child(name))
-        staged.move_to(place)
-        written = _read(place, schema)
+    def _publish(self, staged: NewFolder, name: str, schema: StructType) -> DataFrame:
+        written = _read(self._move_into_place(staged, name), schema)
         if self.show:
             print_labelled(name, written)
         return written
 
+    def _move_into_place(self, staged: NewFolder, name: str) -> Folder:
+        place = self.root / name
+        if place.exists():
+            place.move_to((self.root / "_replaced").new_child(name))
+        staged.move_to(place)
+        return place
+
 
 class BatchOutputs(Outputs):
-    """One micro-batch's part of each table. A replayed batch replaces its part, so no row repeats."""
+    """One micro-batch's part of each table. A replayed batch leaves a finished part alone, so no row repeats."""
 
     def __init__(self, outputs: Outputs, batch_id: int):
         super().__init__(outputs.spark, outputs.root.path, outputs.show)
         self.batch_id = batch_id
 
-    def _place(self, name: str) -> Folder:
-        return self.root / name / f"batch_id={self.batch_id}"
+    def _move_into_place(self, staged: NewFolder, name: str) -> Folder:
+        place = self.root / name / f"batch_id={self.batch_id}"
+        if place.exists():
+            staged.discard()
+        else:
+            staged.move_to(place)
+        return place
 
 
 def print_labelled(label: str, rows: DataFrame, limit: int = _PRINTED_ROWS) -> None:

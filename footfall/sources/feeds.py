@@ -4,14 +4,18 @@ A line splits at every comma, without quoting or trimming, and fields beyond its
 ignored. Text is kept as written, so an empty field is the empty string and never null.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.evaluation import computed_once
 from footfall.functions.text import parse_bigint, parse_epoch_seconds, parse_int, parse_log_time
 
+UNKNOWN_FEED, TOO_FEW_FIELDS = "unknown_feed", "too_few_fields"
+
 LINE_COLUMNS = ("seq", "feed", "file_name", "line")
 REJECTED_SCHEMA = "seq bigint, feed string, file_name string, line string, reason string"
 
@@ -40,20 +44,29 @@ class Feed:
     name: str
     layout: Mapping[str, FieldType | None]
 
+    def typed_fields(self) -> list[tuple[int, str, FieldType]]:
+        """The place in the line, the name and the type of each field that is read."""
+        return [(place, name, kind) for place, (name, kind) in enumerate(self.layout.items()) if kind]
+
     @property
     def columns(self) -> list[str]:
-        return [name for name, kind in self.layout.items() if kind]
+        return [name for _, name, _ in self.typed_fields()]
 
     @property
     def schema(self) -> str:
         """The schema of the feed's typed table."""
-        return ", ".join(["seq bigint", *[f"{name} {self.layout[name].sql_type}" for name in self.columns]])
+        return ", ".join(["seq bigint", *[f"{name} {kind.sql_type}" for _, name, kind in self.typed_fields()]])
 
     def check(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields to the feed's lines, and `reason`: a line's first fault, or null."""
-        split = lines.where(F.col("feed") == self.name).withColumn("fields", _fields())
-        typed = split.withColumns(self.values())
-        return typed.withColumn("reason", self.fault({name: F.col(name) for name in self.columns})).drop("fields")
+        values = [kind.parse(F.get("fields", place)).alias(name) for place, name, kind in self.typed_fields()]
+        reason = F.when(F.array_size("fields") < len(self.layout), TOO_FEW_FIELDS)
+        for _, name, kind in self.typed_fields():
+            if kind.fault:
+                reason = reason.when(F.col(name).isNull(), kind.fault)
+        split = _with_fields(lines.where(F.col("feed") == self.name))
+        typed = split.select("*", computed_once(F.struct(*values)).alias("typed")).select("*", "typed.*")
+        return typed.withColumn("reason", reason).drop("fields", "typed")
 
     def parse(self, lines: DataFrame, *kept: str) -> DataFrame:
         """The feed's well-formed lines as typed rows, followed by the columns `kept` of the lines."""
@@ -63,19 +76,6 @@ class Feed:
         """The typed rows among checked lines."""
         return checked.where(F.col("reason").isNull()).select("seq", *self.columns, *kept)
 
-    def values(self) -> dict[str, Column]:
-        """The expression that reads each typed column from the array column `fields`."""
-        numbered = enumerate(self.layout.items())
-        return {name: kind.parse(F.get("fields", place)) for place, (name, kind) in numbered if kind}
-
-    def fault(self, values: Mapping[str, Column]) -> Column:
-        """The first fault of a line with the given typed values, or null."""
-        fault = F.when(F.array_size("fields") < len(self.layout), "too_few_fields")
-        for name in self.columns:
-            if self.layout[name].fault:
-                fault = fault.when(values[name].isNull(), self.layout[name].fault)
-        return fault
-
 
 BEHAVIOR = Feed(
     "behavior",
@@ -95,10 +95,17 @@ FEEDS = {feed.name: feed for feed in (BEHAVIOR, WEB_LOG, LOGIN, ORDER, RECEIPT,
 
 def validate(lines: DataFrame) -> DataFrame:
     """Add `reason` to lines of any feeds: why a line is malformed, or null if it is well-formed."""
-    reason = F.lit("unknown_feed")
+    # Feeds that have the same type of field in the same place share one check.
+    checks = defaultdict(list)
+    reason = F.when(~F.col("feed").isin(*FEEDS).eqNullSafe(True), UNKNOWN_FEED)
     for feed in FEEDS.values():
-        reason = F.when(F.col("feed") == feed.name, feed.fault(feed.values())).otherwise(reason)
-    return lines.withColumn("fields", _fields()).withColumn("reason", reason).drop("fields")
+        reason = reason.when((F.col("feed") == feed.name) & (F.array_size("fields") < len(feed.layout)), TOO_FEW_FIELDS)
+        for place, _, kind in feed.typed_fields():
+            if kind.fault:
+                checks[place, kind].append(feed.name)
+    for (place, kind), names in sorted(checks.items(), key=lambda check: check[0][0]):
+        reason = reason.when(F.col("feed").isin(names) & kind.parse(F.get("fields", place)).isNull(), kind.fault)
+    return _with_fields(lines).withColumn("reason", computed_once(reason)).drop("fields")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -106,7 +113,7 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
 
 
-def _fields() -> Column:
+def _with_fields(lines: DataFrame) -> DataFrame:
     """Split no further than the widest layout; the rest of the line stays in one piece."""
     widest = max(len(feed.layout) for feed in FEEDS.values())
-    return F.split(F.coalesce("line", F.lit("")), ",", widest + 1)
+    return lines.withColumn("fields", computed_once(F.split(F.coalesce("line", F.lit("")), ",", widest + 1)))

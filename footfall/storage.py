@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.path}/{name}")
 
     @cached_property
     def _handle(self):
@@ -70,6 +71,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of the small file at this path."""
+        stream = self._files.open(self._handle)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def read_table(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
 

@@ -37,7 +37,7 @@ def stream_ad_clicks(
     """
     job = StreamJob(spark, output, pace, show)
     counters = job.carried("click_counters", COUNTERS_SCHEMA, CAP_KEYS)
-    open_spans = OpenSpans(job, windows, "province string")
+    open_spans = OpenSpans(job, windows, "province string, cnt bigint")
 
     def filter_and_count(batch: SettledBatch) -> None:
         earlier = counters.read(before=batch.id, matching=batch.rows)
@@ -55,7 +55,7 @@ def stream_ad_clicks(
 
 def _update_counters(counters: FolderStore, ranked: DataFrame, cap: ClickCap, batch: SettledBatch) -> None:
     """Write the counters that the batch changed. They all belong to one day; a new day starts afresh."""
-    is_today = F.col("local_day") == local_day(batch.horizon, cap.utc_offset)
+    is_today = F.col("local_day") == local_day(batch.watermark, cap.utc_offset)
     changed = ranked.where(is_today).groupBy(*CAP_KEYS).agg(F.max("rank").alias("clicks"))
     if counters.contains(is_today, before=batch.id):
         counters.upsert(changed, batch.id)

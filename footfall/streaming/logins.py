@@ -39,7 +39,7 @@ def stream_login_alerts(
         recent = recent_logins.read(before=batch.id)
         known = batch.rows.unionByName(recent)
         batch.outputs.write("alerts", failure_alerts(known, [pair, pattern]).join(recent, "seq", "left_anti"))
-        recent_logins.replace(known.where(F.col("ts") >= shifted(batch.horizon, -memory)), batch.id)
+        recent_logins.replace(known.where(F.col("ts") >= shifted(batch.watermark, -memory)), batch.id)
 
     for_settled_events(job, [attempts(job.read_table(logins, LOGIN_EVENTS.schema)).drop("ip")], delay, raise_alerts)
     return job.outputs.read("alerts", ALERTS_SCHEMA)

@@ -48,7 +48,7 @@ def stream_marketing_totals(
 ) -> DataFrame:
     """Count all events but uninstalls in sliding windows, and write each to `totals` as it closes."""
     job = StreamJob(spark, output, pace, show)
-    open_spans = OpenSpans(job, windows)
+    open_spans = OpenSpans(job, windows, "cnt bigint")
 
     def total(batch: SettledBatch) -> None:
         closed = open_spans.advance(batch.rows, batch)

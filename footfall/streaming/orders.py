@@ -14,7 +14,7 @@ from footfall.plans.orders import CREATE, OUTCOME_OUTPUTS, PAY_LIMIT, creates_an
 from footfall.session import cached
 from footfall.sources.tables import ORDER_EVENTS, PAY_RECEIPTS
 from footfall.streaming.runtime import EVENT_TIME, LIVE, Pace, StreamJob
-from footfall.streaming.windows import SettledBatch, closed_counts, for_settled_events
+from footfall.streaming.windows import SettledBatch, closed_counts, for_settled_events, merge_copies
 
 ORDER_DELAY = MINUTE
 OPEN_ORDERS_SCHEMA = "seq bigint, order_id bigint, event_type string, ts timestamp"
@@ -44,7 +44,7 @@ def stream_order_outcomes(
 
     def decide(batch: SettledBatch) -> None:
         known = batch.rows.unionByName(open_orders.read(before=batch.id))
-        is_decided = F.col("result_ts") <= batch.horizon
+        is_decided = F.col("result_ts") <= batch.watermark
         with cached(order_outcomes(known, limit)) as outcomes:
             batch.outputs.route(outcomes.where(is_decided), F.col("status"), OUTCOME_OUTPUTS)
             creates = outcomes.withColumns({"event_type": F.lit(CREATE), "ts": F.col("create_ts")})
@@ -75,7 +75,7 @@ def stream_reconciliation(
 
     def match(batch: SettledBatch) -> None:
         ledger = batch.rows.unionByName(waiting.read(before=batch.id))
-        may_still_pair = F.col("is_single") & F.col("is_last") & (shifted("ts", wait) >= batch.horizon)
+        may_still_pair = F.col("is_single") & F.col("is_last") & (shifted("ts", wait) >= batch.watermark)
         with cached(pair_off(ledger, ["tx_id"], payments.PAYMENTS_FIRST, wait)) as paired:
             decided = payments.reconciled(paired.where(~may_still_pair))
             batch.outputs.route(decided, F.col("status"), payments.RECONCILED_OUTPUTS)
@@ -107,8 +107,8 @@ def stream_confirmation_counts(
     job = StreamJob(spark, output, pace)
     paid = payments.payments(job.read_table(orders, ORDER_EVENTS.schema)).select("tx_id", "ts")
     received = job.read_table(receipts, PAY_RECEIPTS.schema).where(is_filled("tx_id") & all_present("ts"))
-    pays = _count_copies(job.timed(paid, delay)).withColumn("bucket", time_bucket("ts", -before, after))
-    confirmations = _count_copies(job.timed(received.drop("seq"), delay)).withColumn(
+    pays = merge_copies(job.timed(paid, delay)).withColumn("bucket", time_bucket("ts", -before, after))
+    confirmations = merge_copies(job.timed(received.drop("seq"), delay)).withColumn(
         "bucket", partner_buckets("ts", -before, after)
     )
     pay_time, receipt_time = F.col(f"pay.{EVENT_TIME}"), F.col(f"receipt.{EVENT_TIME}")
@@ -120,10 +120,6 @@ def stream_confirmation_counts(
         micros_between("pay.ts", "receipt.ts").between(-micros(before), micros(after)),
     ]
     pairs = pays.alias("pay").join(confirmations.alias("receipt"), conditions).select(
-        pay_time, "pay.ts", "pay_channel", (F.col("pay.count") * F.col("receipt.count")).alias("pairs")
+        pay_time, "pay.ts", "pay_channel", (F.col("pay.copies") * F.col("receipt.copies")).alias("pairs")
     )
     return job.append("confirmation_counts", closed_counts(pairs, size, ["pay_channel"], F.col("pairs")))
-
-
-def _count_copies(timed: DataFrame) -> DataFrame:
-    return timed.groupBy(*timed.columns).count()

@@ -32,7 +32,7 @@ def stream_hot_pages(
 ) -> DataFrame:
     """Rank the most requested pages of every sliding window, and write it to `hot_pages` as it closes."""
     job = StreamJob(spark, output, pace, show)
-    open_spans = OpenSpans(job, windows, "url string")
+    open_spans = OpenSpans(job, windows, "url string, cnt bigint")
 
     def rank(batch: SettledBatch) -> None:
         batch.outputs.write("hot_pages", sliding_top(open_spans.advance(batch.rows, batch), "url", windows, top))
@@ -62,7 +62,7 @@ def stream_page_counts(
     job = StreamJob(spark, output, pace)
     published = open_store(spark, store or f"{output}/page_counts", PAGE_COUNTS_SCHEMA, ["window_end", "url"])
     high_waters = job.carried("high_water", "ts timestamp")
-    open_spans = OpenSpans(job, windows, "url string")
+    open_spans = OpenSpans(job, windows, "url string, cnt bigint")
 
     def revise(batch: MicroBatch) -> None:
         earlier = high_waters.read(before=batch.id)

@@ -43,7 +43,7 @@ def stream_age_counts(
         known = fresh.unionByName(busy_ages.read(before=batch.id).withColumn("is_new", F.lit(False)))
         with cached(count_until_idle(known, ["age"], idle, F.col("weight"))) as counted:
             batch.outputs.write("age_counts", counted.where("is_new").select("seq", "age", "cnt"))
-            recent = counted.where(shifted("ts", idle) > batch.horizon).withColumn("weight", F.col("cnt"))
+            recent = counted.where(shifted("ts", idle) > batch.watermark).withColumn("weight", F.col("cnt"))
             busy_ages.replace(latest_per_key(recent, ["age"], ["ts", "seq"]), batch.id)
 
     records = with_arrival_time(job.read_table(persons, PERSON_EVENTS.schema))

@@ -1,11 +1,12 @@
 """What all streaming jobs share: their sources, their checkpoint, and how long they run."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -23,15 +24,16 @@ EVENT_TIME = "event_time"
 # Arrival times are in order but for the skew between collectors, which this delay allows for.
 ARRIVAL_DELAY = 5 * SECOND
 
-# When the input ends, two marker rows from the far future move the watermark past every real
-# event, and past the first marker too. These are their times, in microseconds since 1970.
-_END_MARKS = (2 * 10**18, 4 * 10**18)
+# Where the watermark moves when the input ends, in microseconds since 1970: past every real event.
+_END_OF_TIME = 2 * 10**18
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost an extra lookup for each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Until = Literal["stopped", "caught_up", "finished"]
@@ -87,11 +89,6 @@ def with_arrival_time(events: DataFrame) -> DataFrame:
     return events.withColumn("arrived_at", F.coalesce("arrived_at", F.current_timestamp()))
 
 
-def is_real(time: str) -> Column:
-    """Whether a time belongs to an event, and not to a marker of the end of the input."""
-    return F.col(time) < F.timestamp_micros(F.lit(_END_MARKS[0]))
-
-
 class StreamJob:
     """One streaming query with its output folder.
 
@@ -129,17 +126,26 @@ class StreamJob:
         return messages.where(F.col("topic").isin(*topics))
 
     def timed(self, events: DataFrame, delay: timedelta) -> DataFrame:
-        """Put a watermark on `ts` that trails by `delay`, and that passes everything once input ends."""
-        return self.timed_with_end(events, delay).where(is_real(EVENT_TIME))
+        """Put a watermark on `ts` that trails by `delay`, and that passes everything once the input ends.
 
-    def timed_with_end(self, events: DataFrame, delay: timedelta) -> DataFrame:
-        """Like `timed`, but the marker rows stay in the stream, for steps that react to its end."""
+        Spark has no notion of a stream's end. So the watermark also watches a folder in which a mark
+        appears when the job is finished. The mark is removed right after the watermark has seen it.
+        """
         self._end_marks.make()
-        times = F.array(*[F.timestamp_micros(F.lit(mark)) for mark in _END_MARKS])
-        marks = self.spark.readStream.text(self._end_marks.path).select(F.explode(times).alias("ts"))
-        # Were their text null, a later join would have the markers filtered out ahead of the watermark.
-        blanks = {name: F.lit("") for name, sql_type in events.dtypes if sql_type == "string"}
-        return with_watermark(events.unionByName(marks.withColumns(blanks), allowMissingColumns=True), "ts", delay)
+        end_of_time = F.timestamp_micros(F.lit(_END_OF_TIME))
+        # Were its text null, a later join would have the mark filtered out ahead of the watermark.
+        blanks = [F.lit("").alias(name) for name, sql_type in events.dtypes if sql_type == "string"]
+        marks = self.spark.readStream.text(self._end_marks.path).select(end_of_time.alias("ts"), *blanks)
+        watched = with_watermark(events.unionByName(marks, allowMissingColumns=True), "ts", delay)
+        return watched.where(F.col(EVENT_TIME) < end_of_time)
+
+    def watermark_of(self, batch_id: int) -> int:
+        """A batch's watermark in milliseconds since 1970, which Spark logs before it runs the batch.
+
+        `foreachBatch` is not told the watermark. The logged one also holds when a batch is replayed.
+        """
+        _version, metadata, *_offsets = (self._checkpoint / f"query/offsets/{batch_id}").read_text().splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
 
     def carried(self, name: str, schema: str, keys: Sequence[str] = ()) -> FolderStore:
         """A table that one micro-batch leaves to the next, with batch ids as its versions."""
@@ -180,7 +186,7 @@ class StreamJob:
             return
         writer = writer.trigger(availableNow=True)
         if self.pace.until == "finished" and not self._has_ended:
-            # The markers may share a batch with the last events, but must not come before any.
+            # The mark may share a batch with the last events, but must not come before any.
             if self._reads_in_portions:
                 self._run_to_end(writer)
             mark = self._checkpoint.new_child("mark")

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from footfall.functions.presence import all_present
 from footfall.functions.time import DAY, HOUR, MINUTE, window_end
 from footfall.jobs.traffic import VISITOR_COUNTS_SCHEMA
-from footfall.operators.sliding import Sliding, sliding_top
+from footfall.operators.sliding import Sliding, each_window, sliding_top
 from footfall.plans.items import ITEM_WINDOWS, TOP_ITEMS
 from footfall.plans.sketches import merged_visitors, visitor_sketch
 from footfall.plans.traffic import views
+from footfall.session import cached
 from footfall.sinks.stores import open_store
 from footfall.sources.tables import USER_BEHAVIORS
 from footfall.streaming.runtime import EVENT_TIME, LIVE, MicroBatch, Pace, StreamJob, interval
-from footfall.streaming.windows import OpenSpans, SettledBatch, closed_counts, for_settled_spans
+from footfall.streaming.windows import OpenSpans, SettledBatch, closed_counts, for_settled_spans, merge_copies
 
 BEHAVIOR_DELAY = MINUTE
 ROLLING_WINDOWS = Sliding(size=DAY, slide=HOUR)
+ROLLING_VISITORS_SCHEMA = "window_end timestamp, visitors bigint"
 HOT_ITEMS_SCHEMA = "window_end timestamp, rank bigint, item_id bigint, cnt bigint"
 
 
@@ -52,7 +54,7 @@ def stream_distinct_behaviors(
     """
     job = StreamJob(spark, output, pace)
     events = job.read_table(behaviors, USER_BEHAVIORS.schema).where(all_present("ts")).drop("seq")
-    distinct = job.timed(events, delay).dropDuplicates()
+    distinct = merge_copies(job.timed(events, delay))
     return job.append("behavior_counts", closed_counts(distinct, size, ["behavior"]))
 
 
@@ -74,19 +76,25 @@ def stream_visitors(
     job = StreamJob(spark, output, pace)
     published = open_store(spark, store or f"{output}/visitors", VISITOR_COUNTS_SCHEMA, ["window_end"])
     visits = views(job.read_table(behaviors, USER_BEHAVIORS.schema), "user_id").select("ts", "user_id")
-    counts = (
+    # Unlike `dropDuplicates`, an aggregation merges a hot user's views before the shuffle. A visitor
+    # is new in the one batch where the first and the latest batch that saw them are the same.
+    sightings = (
         job.timed(visits, delay)
-        .select(F.window(EVENT_TIME, interval(size)), window_end("ts", size), "user_id")
-        .dropDuplicates()
-        .groupBy("window", "window_end")
-        .agg(F.count("*").alias("cnt"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(F.window(EVENT_TIME, interval(size)), window_end("ts", size), "user_id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
+    totals = job.carried("visitor_totals", VISITOR_COUNTS_SCHEMA, ["window_end"])
 
     def publish(batch: MicroBatch) -> None:
-        if batch.rows.count():
-            published.upsert(batch.rows)
-
-    job.for_each_batch(counts.drop("window"), publish, output_mode="update")
+        with cached(batch.rows.where("is_new").groupBy("window_end").agg(F.count("*").alias("cnt"))) as added:
+            if added.count():
+                earlier = totals.read(before=batch.id, matching=added)
+                changed = added.union(earlier).groupBy("window_end").agg(F.sum("cnt").alias("cnt"))
+                totals.upsert(changed, batch.id)
+                published.upsert(changed)
+
+    job.for_each_batch(sightings.select("window_end", "is_new"), publish, output_mode="update")
     return published.read()
 
 
@@ -104,13 +112,17 @@ def stream_rolling_visitors(
     A view enters the sketch of its slide only, and those sketches are merged into the windows.
     Writes `rolling_visitors`.
     """
-    if windows.size % windows.slide:
-        raise ValueError(f"the window size must be a multiple of the slide, got {windows}")
     job = StreamJob(spark, output, pace)
-    visits = views(job.read_table(behaviors, USER_BEHAVIORS.schema), "user_id").select("ts", "user_id")
-    slides = job.timed(visits, delay).groupBy(F.window(EVENT_TIME, interval(windows.slide))).agg(visitor_sketch())
-    merged = slides.groupBy(F.window("window", interval(windows.size), interval(windows.slide))).agg(merged_visitors())
-    return job.append("rolling_visitors", merged.select(F.col("window.end").alias("window_end"), "visitors"))
+    open_spans = OpenSpans(job, windows, "sketch binary")
+
+    def estimate(batch: SettledBatch) -> None:
+        closed = open_spans.advance(batch.rows, batch).select(each_window(), "sketch")
+        merged = closed.groupBy(windows.end(F.col("window_number"))).agg(merged_visitors())
+        batch.outputs.write("rolling_visitors", merged)
+
+    visits = views(job.read_table(behaviors, USER_BEHAVIORS.schema), "user_id")
+    for_settled_spans(job, visits, [], windows, delay, estimate, visitor_sketch())
+    return job.outputs.read("rolling_visitors", ROLLING_VISITORS_SCHEMA)
 
 
 def stream_hot_items(
@@ -126,7 +138,7 @@ def stream_hot_items(
 ) -> DataFrame:
     """Rank the most viewed items of every sliding window, and write it to `hot_items` as it closes."""
     job = StreamJob(spark, output, pace, show)
-    open_spans = OpenSpans(job, windows, "item_id bigint")
+    open_spans = OpenSpans(job, windows, "item_id bigint, cnt bigint")
 
     def rank(batch: SettledBatch) -> None:
         batch.outputs.write("hot_items", sliding_top(open_spans.advance(batch.rows, batch), "item_id", windows, top))

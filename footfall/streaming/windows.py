@@ -8,25 +8,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import MICROSECOND, shifted, window_end
+from footfall.functions.time import window_end
 from footfall.operators.sliding import Sliding
-from footfall.streaming.runtime import EVENT_TIME, MicroBatch, StreamJob, interval, is_real
+from footfall.streaming.runtime import EVENT_TIME, MicroBatch, StreamJob, interval
 
 
 @dataclass(frozen=True)
 class SettledBatch(MicroBatch):
-    """Rows that the watermark has passed. With these, every event before `horizon` has been seen."""
+    """The rows that the `watermark` has just passed. No earlier event will come any more."""
 
-    horizon: Column
+    watermark: Column
 
 
-def closed_counts(timed: DataFrame, size: timedelta, keys: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
+def closed_counts(
+    timed: DataFrame, size: timedelta, keys: Sequence[str] = (), weight: Column | None = None
+) -> DataFrame:
     """Count a timed stream per tumbling window and key. A window is emitted, and forgotten, as it closes."""
     count = F.count("*") if weight is None else F.sum(weight)
     windowed = timed.groupBy(F.window(EVENT_TIME, interval(size)), window_end("ts", size), *keys)
     return windowed.agg(count.alias("cnt")).drop("window")
 
 
+def merge_copies(timed: DataFrame) -> DataFrame:
+    """Each distinct row of a timed stream with its number of `copies`, once the watermark passes it.
+
+    Unlike `dropDuplicates`, this merges copies before the shuffle, however many of them there are.
+    """
+    return timed.groupBy(*timed.columns).agg(F.count("*").alias("copies"))
+
+
 def for_settled_events(
     job: StreamJob, inputs: Sequence[DataFrame], delay: timedelta, step: Callable[[SettledBatch], None]
 ) -> None:
@@ -35,10 +45,8 @@ def for_settled_events(
     Until the slowest input is `delay` past it, each event waits in Spark's state store under a key
     of its own. So the waiting events of a hot key are spread over all partitions.
     """
-    timed = reduce(DataFrame.unionByName, [job.timed_with_end(events, delay) for events in inputs])
-    held = timed.groupBy(*timed.columns).count()
-    released = held.select(*inputs[0].columns, shifted(EVENT_TIME, MICROSECOND).alias("settled_at"))
-    _for_each_settled(job, released, step)
+    timed = reduce(DataFrame.unionByName, [job.timed(events, delay) for events in inputs])
+    _for_each_settled(job, merge_copies(timed).select(*inputs[0].columns), step)
 
 
 def for_settled_spans(
@@ -48,38 +56,41 @@ def for_settled_spans(
     windows: Sliding,
     delay: timedelta,
     step: Callable[[SettledBatch], None],
+    summary: Column | None = None,
 ) -> None:
-    """Give `step` the events counted per key and span of windows, each count once it is final.
+    """Give `step` a `summary` of the events per key and span of windows, each once it is final.
 
-    The state holds one count per key and slide, not one per key and overlapping window.
+    The summary is by default their number, as `cnt`. The state holds one per key and slide, not
+    one per key and overlapping window.
     """
-    timed = windows.with_span(job.timed_with_end(events.select("ts", *keys), delay))
-    panes = timed.groupBy(F.window(EVENT_TIME, interval(windows.slide)), *keys, "first_window", "last_window")
-    released = panes.agg(F.count("*").alias("cnt")).withColumn("settled_at", F.col("window.end"))
-    _for_each_settled(job, released.drop("window"), step)
+    timed = windows.with_span(job.timed(events, delay))
+    slides = timed.groupBy(F.window(EVENT_TIME, interval(windows.slide)), *keys, "first_window", "last_window")
+    _for_each_settled(job, slides.agg(F.count("*").alias("cnt") if summary is None else summary).drop("window"), step)
 
 
 def _for_each_settled(job: StreamJob, released: DataFrame, step: Callable[[SettledBatch], None]) -> None:
+    """Run `step` whenever the watermark moves, with or without rows: time alone can close things."""
+
     def on_batch(batch: MicroBatch) -> None:
-        (latest,) = batch.rows.agg(F.unix_micros(F.max("settled_at"))).first()
-        if latest is not None:
-            rows = batch.rows.where(is_real("settled_at")).drop("settled_at")
-            step(SettledBatch(batch.id, rows, batch.outputs, F.timestamp_micros(F.lit(latest))))
+        # Spark saves its state only if the batch is read to the end, even one that yields no rows.
+        batch.rows.count()
+        watermark = job.watermark_of(batch.id)
+        if batch.id > 0 and watermark > job.watermark_of(batch.id - 1):
+            step(SettledBatch(batch.id, batch.rows, batch.outputs, F.timestamp_millis(F.lit(watermark))))
 
     job.for_each_batch(released, on_batch)
 
 
 class OpenSpans:
-    """Counted spans whose sliding windows have not all closed yet. `keys` is their keys' schema."""
+    """Spans whose sliding windows have not all closed yet. `schema` is that of their keys and summary."""
 
-    def __init__(self, job: StreamJob, windows: Sliding, *keys: str):
+    def __init__(self, job: StreamJob, windows: Sliding, schema: str):
         self._windows = windows
-        schema = ", ".join([*keys, "first_window bigint", "last_window bigint", "cnt bigint"])
-        self._carried = job.carried("open_spans", schema)
+        self._carried = job.carried("open_spans", f"{schema}, first_window bigint, last_window bigint")
 
-    def add(self, spans: DataFrame, batch_id: int, horizon: Column) -> DataFrame:
-        """Return the new and the carried spans, and carry on what reaches past `horizon`."""
-        first_open = self._windows.first(horizon)
+    def add(self, spans: DataFrame, batch_id: int, closed_up_to: Column) -> DataFrame:
+        """Return the new and the carried spans, and carry on their windows that end after `closed_up_to`."""
+        first_open = self._windows.first(closed_up_to)
         known = spans.unionByName(self._carried.read(before=batch_id))
         remaining = known.where(F.col("last_window") >= first_open)
         self._carried.replace(remaining.withColumn("first_window", F.greatest("first_window", first_open)), batch_id)
@@ -87,6 +98,6 @@ class OpenSpans:
 
     def advance(self, spans: DataFrame, batch: SettledBatch) -> DataFrame:
         """Take in new spans, and return all spans as far as they lie in the windows that just closed."""
-        last_closed = self._windows.first(batch.horizon) - 1
-        closing = self.add(spans, batch.id, batch.horizon).where(F.col("first_window") <= last_closed)
+        last_closed = self._windows.first(batch.watermark) - 1
+        closing = self.add(spans, batch.id, batch.watermark).where(F.col("first_window") <= last_closed)
         return closing.withColumn("last_window", F.least("last_window", last_closed))
