@@ -24,7 +24,9 @@ def read_user_polls(spark: SparkSession, location: str) -> DataFrame:
     """All polls stored in a folder, or one fresh poll of a database table."""
     if is_database(location):
         users = read_table(spark, location, DATABASE_USERS_SCHEMA)
-        return users.withColumn("polled_at", F.lit(datetime.now(UTC)))
+        # One row without a key records the poll itself, so that a table found empty replaces the last one too.
+        stamp = spark.range(1).select(F.col("id").alias("seq"))
+        return users.unionByName(stamp, allowMissingColumns=True).withColumn("polled_at", F.lit(datetime.now(UTC)))
     return read_table(spark, location, USER_SNAPSHOTS.schema)
 
 

@@ -9,6 +9,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.types import NumericType, StringType
 
 from footfall.functions.time import MILLISECOND, SECOND, micros
 from footfall.session import cached, empty_frame, session_defaults, shuffle_width
@@ -133,9 +134,13 @@ class StreamJob:
         """
         self._end_marks.make()
         end_of_time = F.timestamp_micros(F.lit(_END_OF_TIME))
-        # Were its text null, a later join would have the mark filtered out ahead of the watermark.
-        blanks = [F.lit("").alias(name) for name, sql_type in events.dtypes if sql_type == "string"]
-        marks = self.spark.readStream.text(self._end_marks.path).select(end_of_time.alias("ts"), *blanks)
+        # Nulls in the mark would change the schema of the state, and let a join filter it out too early.
+        zeros = [
+            F.lit(0).cast(field.dataType).alias(field.name)
+            for field in events.schema
+            if isinstance(field.dataType, StringType | NumericType)
+        ]
+        marks = self.spark.readStream.text(self._end_marks.path).select(end_of_time.alias("ts"), *zeros)
         watched = with_watermark(events.unionByName(marks, allowMissingColumns=True), "ts", delay)
         return watched.where(F.col(EVENT_TIME) < end_of_time)
 

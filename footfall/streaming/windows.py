@@ -43,7 +43,8 @@ def for_settled_events(
     """Give `step` the events of like-shaped `inputs` in batches that follow each other in event time.
 
     Until the slowest input is `delay` past it, each event waits in Spark's state store under a key
-    of its own. So the waiting events of a hot key are spread over all partitions.
+    of its own. So the waiting events of a hot key are spread over all partitions. After a restart,
+    Spark moves the watermark on only when every input has delivered something again.
     """
     timed = reduce(DataFrame.unionByName, [job.timed(events, delay) for events in inputs])
     _for_each_settled(job, merge_copies(timed).select(*inputs[0].columns), step)

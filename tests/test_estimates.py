@@ -1,0 +1,240 @@
+"""Sketches stay within their error bounds, and models beat simple baselines on held-out time."""
+
+import random
+from collections import Counter, defaultdict
+from itertools import combinations
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from footfall.models.click_fraud import score_clicks
+from footfall.models.forecast import forecast_page_views
+from footfall.models.login_anomalies import score_logins
+from footfall.models.propensity import purchase_propensity
+from footfall.models.recommendations import PRIOR_VIEWS, recommend_items
+from footfall.models.training import time_split
+from footfall.plans import sketches
+from footfall.queries import estimates, sql
+from footfall.queries.pages import PAGE_COUNTS_SQL
+from footfall.sources import tables
+from tests.support import frame, rows_of, sql_rows
+
+HOUR, DAY = 3600, 86400
+VISITS = f"{sql.timed('user_behaviors', 'user_id')} WHERE behavior = 'pv'"
+
+
+def area_under_curve(outcomes, scores) -> float:
+    outcomes = np.array(outcomes, dtype=bool)
+    ranks, positives = pd.Series(scores).rank().to_numpy(), outcomes.sum()
+    return (ranks[outcomes].sum() - positives * (positives + 1) / 2) / positives / (~outcomes).sum()
+
+
+def test_rolling_visitors(spark, data_dir):
+    spread = f"(SELECT user_id, {sql.each_window_end(sql.DAY, sql.HOUR)} AS t FROM {VISITS})"
+    exact = sql_rows(data_dir, f"SELECT {sql.TS}, count(DISTINCT user_id) FROM {spread} GROUP BY t")
+    estimated = rows_of(estimates.approx_rolling_visitors(spark, data_dir))
+    assert len(estimated) == len(exact)
+    assert dict(estimated) == pytest.approx(dict(exact), rel=0.05, abs=2)
+
+
+def test_visitor_rollup(spark, data_dir):
+    visits = f"(SELECT *, {sql.LOCAL_DAY} AS day FROM {VISITS} AND category_id IS NOT NULL)"
+    exact = sql_rows(data_dir, f"SELECT day, category_id, count(DISTINCT user_id) FROM {visits} GROUP BY CUBE (1, 2)")
+    grains = {(True, True): "day_category", (True, False): "day", (False, True): "category", (False, False): "all"}
+    expected = {(grains[day is not None, kind is not None], day, kind): visitors for day, kind, visitors in exact}
+    estimated = {row[:3]: row[3] for row in rows_of(estimates.approx_visitor_rollup(spark, data_dir))}
+    assert estimated == pytest.approx(expected, rel=0.05, abs=2)
+
+
+def test_heavy_pages_of_the_shop(spark, data_dir):
+    disjoint = f"(SELECT *, epoch_us(window_end) - 1 AS t FROM ({PAGE_COUNTS_SQL}) WHERE epoch(window_end) % 600 = 0)"
+    exact = sql_rows(data_dir, f"SELECT {sql.HOUR_END}, url, sum(cnt)::BIGINT FROM {disjoint} GROUP BY ALL")
+    totals = Counter()
+    for hour, _, count in exact:
+        totals[hour] += count
+    reported = {row[:2]: row[2:] for row in rows_of(estimates.approx_heavy_pages(spark, data_dir))}
+    for hour, url, count in exact:
+        if (hour, url) in reported:
+            assert count >= totals[hour] / 200
+            assert reported[hour, url] == (pytest.approx(count, abs=totals[hour] / 200), totals[hour])
+        else:
+            assert count < totals[hour] / 100
+
+
+def test_heavy_pages_among_far_more_urls_than_counters(spark):
+    number = F.col("id")
+    url = F.when(number % 100 == 0, "/heavy").when(number % 1000 < 5, "/light").otherwise(number.cast("string"))
+    requests = spark.range(200_000).select(url.alias("url")).withColumn("http_method", F.lit("GET"))
+    reported = sketches.heavy_pages(requests.withColumn("ts", F.timestamp_seconds(F.lit(0))))
+    assert rows_of(reported) == [(HOUR, "/heavy", pytest.approx(2000, abs=1000), 200_000)]
+
+
+def test_pay_latency(spark, data_dir):
+    events = f"SELECT t, seq, order_id, event_type, {sql.LOCAL_DAY} FROM {sql.timed('order_events', 'order_id')}"
+    created, paid, latencies = {}, set(), defaultdict(list)
+    for time, _, order, event_type, day in sql_rows(data_dir, events):
+        if event_type == "create":
+            created.setdefault(order, (day, time))
+        elif event_type == "pay" and order in created and order not in paid:
+            paid.add(order)
+            latencies[created[order][0]].append((time - created[order][1]) / sql.SECOND)
+    days = rows_of(estimates.approx_pay_latency(spark, data_dir))
+    assert {row[0]: row[1] for row in days} == {day: len(values) for day, values in latencies.items()}
+    for day, _, *percentiles in days:
+        values = np.array(latencies[day])
+        for level, percentile in zip((0.5, 0.9, 0.99), percentiles):
+            assert (values < percentile).mean() - 0.005 <= level <= (values <= percentile).mean() + 0.005
+
+
+def test_channel_overlap_of_the_shop(spark, data_dir):
+    audiences = defaultdict(set)
+    for channel, user, behavior in sql_rows(data_dir, "SELECT channel, user_id, behavior FROM marketing_events"):
+        if channel is not None and user is not None and behavior != "UNINSTALL":
+            audiences[channel].add(user)
+    pairs = rows_of(estimates.approx_channel_overlap(spark, data_dir))
+    assert [row[:2] for row in pairs] == list(combinations(sorted(audiences), 2))
+    for one, other, *estimated in pairs:
+        reach, shared = len(audiences[one] | audiences[other]), len(audiences[one] & audiences[other])
+        assert estimated == pytest.approx([reach, shared], abs=max(2, 0.05 * reach))
+
+
+def test_channel_overlap_beyond_the_size_of_a_sketch(spark):
+    events = spark.range(500_000).selectExpr(
+        "id AS seq", "id % 400000 AS user_id", "'CLICK' AS behavior", "if(id < 300000, 'b', 'a') AS channel"
+    )
+    ((*channels, reach, shared),) = rows_of(sketches.channel_overlap(events))
+    assert channels == ["a", "b"]
+    assert (reach, shared) == pytest.approx((400_000, 100_000), abs=20_000)
+
+
+def test_fraud_scores_rank_held_out_verdicts_without_reading_them(spark, shop_dir):
+    clicks = tables.AD_CLICKS.load(spark, shop_dir)
+    verdicts = dict(rows_of(clicks, "seq", "fraud_label"))
+    scores = rows_of(estimates.click_fraud_scores(spark, shop_dir))
+    judged = [(verdicts[seq], score) for seq, held_out, score in scores if held_out and verdicts[seq] is not None]
+    assert area_under_curve(*zip(*judged)) >= 0.9
+
+    _, cutoff = time_split(clicks.dropna(subset=["user_id", "ad_id"]))
+    flipped = F.when(F.col("ts") >= cutoff, 1 - F.col("fraud_label")).otherwise(F.col("fraud_label"))
+    again = rows_of(score_clicks(clicks.withColumn("fraud_label", flipped)))
+    assert [row[2] for row in again] == pytest.approx([row[2] for row in scores], abs=1e-9)
+
+
+def test_propensity_predicts_purchases_without_reading_them(spark, shop_dir):
+    users, bought, propensities = zip(*rows_of(estimates.purchase_propensity(spark, shop_dir)))
+    assert area_under_curve(bought, propensities) >= 0.6
+
+    behaviors = tables.USER_BEHAVIORS.load(spark, shop_dir).dropna(subset=["user_id"])
+    _, cutoff = time_split(behaviors)
+    no_buys = behaviors.withColumn("behavior", F.when(F.col("ts") >= cutoff, "pv").otherwise(F.col("behavior")))
+    again = dict(rows_of(purchase_propensity(no_buys), "user_id", "propensity"))
+    assert again == pytest.approx(dict(zip(users, propensities)), abs=1e-9)
+
+
+def test_recommendations_beat_the_most_popular_items(spark, shop_dir):
+    views = sql_rows(shop_dir, f"SELECT t, user_id, item_id FROM {VISITS} AND item_id IS NOT NULL")
+    cutoff = views[-1][0] - 2 * sql.DAY
+    past, future = ({view[1:] for view in views if (view[0] < cutoff) == is_past} for is_past in (True, False))
+    chart = [item for item, _ in Counter(item for _, item in past).most_common()]
+    users = {user for user, _ in past}
+    popular = {(user, item) for user in users for item in [one for one in chart if (user, one) not in past][:10]}
+    recommended = set(rows_of(estimates.item_recommendations(spark, shop_dir), "user_id", "item_id"))
+    assert Counter(user for user, _ in recommended) == dict.fromkeys(users, 10)
+    assert not recommended & past
+    assert len(recommended & future) >= 2 * len(popular & future)
+
+
+def test_recommendations_equal_scoring_every_item_for_every_user(spark):
+    chance = random.Random(4)
+    category = {item: chance.choice([1, 2, 3, None]) for item in range(40)}
+    seen = {user: set(chance.sample(range(40), size)) for user, size in enumerate([40, 37, 25, 12, 6, 3, 2, 1, 1])}
+    rows = [(0, user, item, category[item], "pv", 0) for user, items in seen.items() for item in items]
+    behaviors = frame(spark, tables.USER_BEHAVIORS.schema, [*rows, *rows[:9], (0, 99, 99, 1, "pv", 3 * DAY)])
+    viewers, shelves = Counter(row[2] for row in rows), Counter(row[3] for row in rows)
+
+    def score(user, item):
+        alike = sum(category[other] == category[item] for other in seen[user])
+        return viewers[item] * (PRIOR_VIEWS + alike * len(rows) / shelves[category[item]])
+
+    recommended = rows_of(recommend_items(behaviors, n=5))
+    for user, items in seen.items():
+        best = sorted((score(user, item) for item in category.keys() - items), reverse=True)[:5]
+        assert [score(user, item) for whom, _, item in recommended if whom == user] == pytest.approx(best)
+
+
+def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, shop_dir):
+    users = np.array(rows_of(estimates.visitor_segments(spark, shop_dir)))
+    points, segments = np.log1p(users[:, 1:5]), users[:, 5]
+    assert set(segments) == set(range(5))
+    centres = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
+    distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+    assert (distances.argmin(axis=1) == segments).mean() >= 0.95
+    assert distances[range(len(users)), segments].sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+def test_the_forecast_beats_each_categorys_average(spark, shop_dir):
+    forecasts = rows_of(estimates.page_view_forecast(spark, shop_dir))
+    cutoff = min(row[1] for row in forecasts) - HOUR
+    history = f"{sql.timed('user_behaviors', 'category_id')} WHERE behavior = 'pv' AND t < {cutoff * sql.SECOND}"
+    views = sql_rows(shop_dir, f"SELECT t // {sql.HOUR}, category_id FROM {history}")
+    hours, totals = cutoff / HOUR - views[0][0], Counter(category for _, category in views)
+    assert Counter(row[0] for row in forecasts) == dict.fromkeys(totals, 24)
+    error = sum(abs(actual - forecast) for _, _, actual, forecast in forecasts)
+    assert error <= 0.9 * sum(abs(actual - totals[category] / hours) for category, _, actual, _ in forecasts)
+
+
+def test_a_steady_rhythm_is_forecast_from_history_alone(spark):
+    times = [day * DAY + hour * HOUR for day in range(3) for hour in (5, 20, 20)] + [4 * DAY - 1] * 7
+    rows = [(0, 1, 1, 1, "pv", ts) for ts in times] + [(0, 1, 1, 2, "pv", 4 * DAY - 1)]
+    forecasts = rows_of(forecast_page_views(frame(spark, tables.USER_BEHAVIORS.schema, rows)))
+    expected = {5: (0, pytest.approx(1)), 20: (0, pytest.approx(2)), 23: (7, 0)}
+    assert forecasts == [(1, 3 * DAY + (hour + 1) * HOUR, *expected.get(hour, (0, 0))) for hour in range(24)]
+
+
+def test_each_departure_from_an_accounts_habits_raises_the_score(spark):
+    habit = [(1, "192.0.2.1", "success", day * DAY) for day in range(10)]
+    night = 10 * DAY + 10 * HOUR
+    later = [(1, "192.0.2.1", "success", 10 * DAY), (1, "192.0.2.1", "success", night)]
+    later += [(1, "192.0.2.9", "success", night), *[(1, "192.0.2.9", "fail", night)] * 50]
+    logins = frame(spark, tables.LOGIN_EVENTS.schema, [(seq, *row) for seq, row in enumerate(habit + later)])
+    scores = [score for _, score in rows_of(score_logins(logins), "seq", "anomaly_score")]
+    usual, odd_hour, odd_address, *guesses = scores[len(habit) :]
+    assert usual < odd_hour < odd_address < min(guesses)
+
+
+@pytest.mark.parametrize(
+    ("query", "key", "expected_keys", "is_valid"),
+    [
+        (
+            estimates.click_fraud_scores,
+            "seq",
+            f"SELECT seq FROM {sql.timed('ad_clicks', 'user_id', 'ad_id')}",
+            "fraud_score BETWEEN 0 AND 1",
+        ),
+        (
+            estimates.purchase_propensity,
+            "user_id",
+            f"SELECT DISTINCT user_id FROM {VISITS}",
+            "propensity BETWEEN 0 AND 1",
+        ),
+        (estimates.visitor_segments, "user_id", f"SELECT DISTINCT user_id FROM {VISITS}", "segment BETWEEN 0 AND 4"),
+        (
+            estimates.login_anomaly_scores,
+            "seq",
+            f"SELECT seq FROM {sql.timed('login_events', 'user_id')}",
+            "anomaly_score BETWEEN 0 AND 100",
+        ),
+        (
+            estimates.page_view_forecast,
+            "category_id",
+            "SELECT range % 3 + 1 FROM range(3 * 24)",
+            "forecast BETWEEN 0 AND 700",
+        ),
+    ],
+)
+def test_models_give_every_awkward_row_a_valid_value(spark, odd_dir, query, key, expected_keys, is_valid):
+    assert rows_of(query(spark, odd_dir).selectExpr(key, is_valid)) == [
+        (*row, True) for row in sql_rows(odd_dir, expected_keys)
+    ]
