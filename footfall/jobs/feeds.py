@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.time import utc_day
+from footfall.operators.joins import broadcast_if_small
 from footfall.session import cached
 from footfall.sinks.outputs import Outputs
 from footfall.sinks.stores import FolderStore
@@ -87,7 +88,7 @@ def ingest_whole_files(spark: SparkSession, lines: str, output: str) -> DataFram
     load = report.next_version()
     fresh = read_lines(spark, lines).join(report.read().where(is_loaded), _FILE, "left_anti")
     with cached(validate(fresh)) as validated, cached(_file_verdicts(validated)) as verdicts:
-        clean = validated.join(verdicts.where(is_loaded), _FILE, "left_semi")
+        clean = validated.join(broadcast_if_small(verdicts.where(is_loaded)), _FILE, "left_semi")
         tables = outputs.write_all({f"{name}/load={load}": feed.parse(clean, *_FILE) for name, feed in FEEDS.items()})
         found = reduce(DataFrame.union, [table.select(*_FILE) for table in tables])
         counts = found.groupBy(*_FILE).agg(F.count("*").alias("loaded_rows"))

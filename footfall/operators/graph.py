@@ -8,7 +8,8 @@ flows from members to groups and back, which is linear in the size of the group.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import cached, shuffle_width
+from footfall.functions.time import floor_div
+from footfall.session import cached, min_piece_rows, shuffle_width
 from footfall.storage import ScratchTable, materialise
 
 
@@ -121,26 +122,40 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError(f"the damping must be at least 0 and below 1, got {damping}")
     stored = materialise(edges.select("source", "target", "weight"), "edges")
-    # Partitioned once by their source, the flows meet each step's ranks without moving again.
-    with cached(_flows(stored.rows, damping).repartition(shuffle_width(edges.sparkSession), "node")) as flows:
-        nodes = flows.groupBy("node").agg((1 - F.sum("share")).alias("jump_chance"))
+    width = shuffle_width(edges.sparkSession)
+    part_size = max(min_piece_rows(edges.sparkSession), stored.row_count // width)
+    # The flows are partitioned once, and meet each step's ranks without moving again. A node with
+    # more edges than one task should take is split into parts, which each get a copy of its rank.
+    place = ["node", "part"] if stored.row_count > part_size else ["node"]
+    with cached(_flows(stored.rows, damping, part_size).repartition(width, *place)) as flows:
+        nodes = flows.groupBy("node").agg((1 - F.sum("share")).alias("jump_chance"), F.max("parts").alias("parts"))
         state = _measured(nodes.withColumns({"rank": F.lit(1.0), "earlier_rank": F.lit(0.0)}))
         while state.row_count and state.measures["change"] >= tolerance:
-            advanced = _measured(_walk(flows, state, steps_per_pass))
+            advanced = _measured(_walk(flows, place, state, steps_per_pass))
             state.discard()
             state = advanced
     stored.discard()
     return state.rows.select("node", (F.col("rank") / (state.measures["mass"] or 1.0)).alias("rank"))
 
 
-def _flows(edges: DataFrame, damping: float) -> DataFrame:
-    """The `share` of each `node`'s rank that flows to each `target`."""
-    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
-    flows = edges.join(out_weights, "source").select(F.col("source").alias("node"), "target", share)
-    # An empty loop on every node keeps those that nothing points to in each step's result.
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    return flows.union(nodes.select("node", "node", F.lit(0.0)))
+def _flows(edges: DataFrame, damping: float, part_size: int) -> DataFrame:
+    """The `share` of each `node`'s rank that flows to each `target`, and the node's `part` that carries it.
+
+    Every node also gets an empty loop. It keeps the node in each step's result even if nothing
+    points to it, and brings along the node's number of `parts`.
+    """
+    ends = edges.select("source", "weight").unionByName(edges.selectExpr("target AS source"), allowMissingColumns=True)
+    nodes = ends.groupBy("source").agg(
+        F.sum("weight").alias("out_weight"), (floor_div(F.count("weight"), part_size + 1) + 1).alias("parts")
+    )
+    flows = edges.join(nodes, "source").select(
+        F.col("source").alias("node"),
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        "target",
+        (F.col("weight") / F.col("out_weight") * damping).alias("share"),
+        F.lit(None).alias("parts"),
+    )
+    return flows.union(nodes.select("source", F.lit(0), "source", F.lit(0.0), "parts"))
 
 
 def _measured(ranks: DataFrame) -> ScratchTable:
@@ -153,13 +168,16 @@ def _measured(ranks: DataFrame) -> ScratchTable:
     )
 
 
-def _walk(flows: DataFrame, state: ScratchTable, steps: int) -> DataFrame:
+def _walk(flows: DataFrame, place: list[str], state: ScratchTable, steps: int) -> DataFrame:
     """Rescale the ranks to sum to 1 and take some steps, with the share of jumps held fixed."""
     mass = state.measures["mass"]
     landing = state.measures["jumping"] / mass / state.row_count
-    earlier = state.rows.select("node", "jump_chance", (F.col("rank") / mass).alias("earlier_rank"))
-    ranks = earlier.select("node", F.col("earlier_rank").alias("rank"))
+    earlier = state.rows.select("node", "parts", "jump_chance", (F.col("rank") / mass).alias("earlier_rank"))
+    ranks = earlier.select("node", "parts", F.col("earlier_rank").alias("rank"))
     for _ in range(steps):
-        arriving = flows.join(ranks.hint("shuffle_hash"), "node").groupBy(F.col("target").alias("node"))
-        ranks = arriving.agg((F.sum(F.col("rank") * F.col("share")) + landing).alias("rank"))
-    return earlier.join(ranks, "node")
+        copies = ranks.select("node", "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        arriving = flows.join(copies.select(*place, "rank").hint("shuffle_hash"), place)
+        ranks = arriving.groupBy(F.col("target").alias("node")).agg(
+            (F.sum(F.col("rank") * F.col("share")) + landing).alias("rank"), F.max("parts").alias("parts")
+        )
+    return earlier.join(ranks.drop("parts"), "node")

@@ -3,16 +3,24 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from footfall.functions.time import SECOND, micros, micros_between, period_number, shifted
 from footfall.operators.ordered import OrderedRows, max_before, min_after
-from footfall.operators.search import SortedConstants
+from footfall.operators.search import with_step_value
 
-# Up to this many version times are searched as constants; more are joined.
-MAX_INLINE_VERSIONS = 10_000
+# The most rows of a narrow table that are sent to every executor. Larger tables are joined by a shuffle.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count a narrow table, and have it broadcast only if it is small.
+
+    Spark would find that out too, but only after it had begun to shuffle the other side of the join.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
 def time_bucket(ts: str, lower: timedelta, upper: timedelta) -> Column:
@@ -84,17 +92,16 @@ def as_of_join(
 
 
 def with_version_time(
-    events: DataFrame, versions: DataFrame, name: str, max_inline: int = MAX_INLINE_VERSIONS
+    events: DataFrame, versions: DataFrame, name: str, max_broadcast: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Add `name`: the greatest value of `versions[name]` at or before each event's `ts`, or null.
 
     A table rarely has many versions, and then this is a projection that shuffles no event.
     """
     times = versions.select(F.unix_micros(name).alias("seq")).dropna().distinct()
-    known = [time for (time,) in times.take(max_inline + 1)]
-    if len(known) <= max_inline:
-        constants = SortedConstants(known, LongType())
-        searched = constants.with_count_up_to(events, name, F.unix_micros("ts"))
-        return searched.withColumn(name, F.timestamp_micros(constants.at(F.col(name) - 1)))
+    known = [time for (time,) in times.take(max_broadcast + 1)]
+    if len(known) <= max_broadcast:
+        steps = np.array([(time, time) for time in sorted(known)], dtype=np.int64)
+        return with_step_value(events, name, [F.unix_micros("ts")], steps).withColumn(name, F.timestamp_micros(name))
     candidates = times.withColumn("ts", F.timestamp_micros("seq"))
     return as_of_join(events, candidates, [], latest=F.col("ts")).withColumnRenamed("latest", name)

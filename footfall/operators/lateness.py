@@ -4,20 +4,38 @@ Structured Streaming moves its watermark once per micro-batch, so what it calls
 batch boundaries. These operators use the arrival number `seq`, and give the same answer every time.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import MILLISECOND, SECOND, floor_div, micros, micros_between, shifted
 from footfall.operators.ordered import OrderedRows, max_before
+from footfall.operators.search import MAX_NUMBERS, with_step_value
 from footfall.operators.sliding import Sliding
 
+# Broadcasting the distinct times pays off once each stands for this many rows.
+_MIN_ROWS_PER_TIME = 16
+_MAX_BROADCAST_TIMES = MAX_NUMBERS // 2
 
-def with_high_water(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add `high_water`, the greatest `ts` among the rows that arrived earlier; null at the start."""
-    return OrderedRows.of(events, keys, ["seq"]).with_scans(high_water=max_before(F.col("ts"))).rows
+
+def with_high_water(events: DataFrame) -> DataFrame:
+    """Add `high_water`, the greatest `ts` among the rows that arrived earlier; null at the start.
+
+    Only the first row with each time can raise it. A busy feed has many rows per second, so those
+    few are broadcast and no event is shuffled. Any other feed is sorted by arrival, in pieces.
+    """
+    row_count, time_count = events.agg(F.count("*"), F.approx_count_distinct("ts")).first()
+    if time_count <= min(row_count // _MIN_ROWS_PER_TIME, _MAX_BROADCAST_TIMES):
+        firsts = events.groupBy("ts").agg(F.min("seq").alias("seq"))
+        rises = firsts.select(F.try_add("seq", F.lit(1)).alias("from_seq"), F.unix_micros("ts").alias("time")).dropna()
+        found = rises.limit(_MAX_BROADCAST_TIMES + 1).toArrow().sort_by("from_seq")
+        if found.num_rows <= _MAX_BROADCAST_TIMES:
+            steps = np.column_stack([found["from_seq"].to_numpy(), np.maximum.accumulate(found["time"].to_numpy())])
+            marked = with_step_value(events, "high_water", [F.col("seq")], steps)
+            return marked.withColumn("high_water", F.timestamp_micros("high_water"))
+    return OrderedRows.of(events, [], ["seq"], row_count).with_scans(high_water=max_before(F.col("ts"))).rows
 
 
 def drop_late(events: DataFrame, delay: timedelta) -> DataFrame:
@@ -41,14 +59,14 @@ def with_open_span(events: DataFrame, windows: Sliding, delay: timedelta, latene
     )
 
 
-def disorder_profile(events: DataFrame) -> DataFrame:
-    """Per `feed`, how many rows arrived behind an earlier one and by how much.
+def disorder_profile(events: DataFrame, feed: str) -> DataFrame:
+    """How many rows of a feed arrived behind an earlier one and by how much.
 
     The figures tell which allowed delay a streaming job needs in order to lose few or no rows.
     """
-    timed = with_high_water(events.where(F.col("ts").isNotNull()), ["feed"])
+    timed = with_high_water(events.where(F.col("ts").isNotNull()))
     lag = F.greatest(micros_between("ts", "high_water"), F.lit(0))
-    return timed.groupBy("feed").agg(
+    return timed.groupBy(F.lit(feed).alias("feed")).agg(
         F.count("*").alias("timed_rows"),
         F.count_if(lag > 0).alias("behind"),
         F.count_if(lag > micros(3 * SECOND)).alias("behind_3s"),

@@ -5,32 +5,35 @@ a crawler. `OrderedRows` cuts such keys into pieces of consecutive rows, runs th
 piece, and hands on between the pieces the little that crosses a cut. Ordinary keys are left whole,
 so without hot keys the plan is a plain window with a single shuffle.
 
-The cuts come from a sample but are constants in the plan. They only balance the work: any cuts
-give the same result, and a retried task puts each row in the same piece again.
+The cuts come from a sample, but are fixed before the query runs. They only balance the work:
+any cuts give the same result, and a retried task puts each row in the same piece again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby, islice
+from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import TimestampType
 
-from footfall.operators.search import SortedConstants
-from footfall.session import shuffle_width
+from footfall.operators.search import with_step_value
+from footfall.session import min_piece_rows, shuffle_width
 
-# Session setting: keys with fewer rows than about this many are never cut.
-MIN_PIECE_ROWS_SETTING = "spark.footfall.minPieceRows"
-DEFAULT_MIN_PIECE_ROWS = 100_000
-
-# The most cuts of any input. This bounds all that is collected or broadcast in this module.
-MAX_CUTS = 50_000
+# A piece holds at least one part in this many of all rows. That bounds the sample, the cuts and all
+# that this module broadcasts, whatever the size of the input.
+MAX_PIECES = 25_000
 
 _PIECES_PER_TASK = 2
 _SAMPLES_PER_PIECE = 32
+
+# The column that numbers the pieces from 1, and its value for keys that are left whole.
 _PIECE = "_piece"
+_WHOLE = 0
 
 
 @dataclass(frozen=True)
@@ -73,23 +76,23 @@ class OrderedRows:
     cuts: tuple[tuple[int, ...], ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts", "seq")) -> OrderedRows:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts", "seq"), row_count: int | None = None
+    ) -> OrderedRows:
         """Order `rows` inside each key; with no keys, order the whole table.
 
         The `order` columns are integers or timestamps, never null, and together unique within a
-        key. Choosing the cuts scans the key and order columns straight away.
+        key. Choosing the cuts runs straight away: it counts the rows, unless `row_count` is given,
+        and samples their key and order columns. Cache or store rows that are costly to compute.
         """
         uncut = cls(rows, tuple(keys), tuple(order))
-        return replace(uncut, cuts=uncut._choose_cuts()).for_subset(rows)
+        cuts = uncut._choose_cuts(rows.count() if row_count is None else row_count)
+        return replace(uncut, cuts=cuts).for_subset(rows)
 
     def for_subset(self, rows: DataFrame) -> OrderedRows:
         """Apply the same cuts to `rows`, which saves sampling a subset that is costly to compute."""
         if self.cuts:
-            position = self._position()
-            schema = StructType([StructField(name, LongType()) for name in position])
-            cuts = SortedConstants([dict(zip(position, cut)) for cut in self.cuts], schema)
-            here = F.struct(*[column.alias(name) for name, column in position.items()])
-            rows = cuts.with_count_up_to(rows, _PIECE, here)
+            rows = with_step_value(rows, _PIECE, self._position(), _piece_numbers(self.cuts))
         return replace(self, _rows=rows)
 
     @property
@@ -156,42 +159,32 @@ class OrderedRows:
     def _piece_keys(self) -> tuple[str, ...]:
         return (*self.keys, _PIECE) if self.cuts else self.keys
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*self.keys) if self.keys else F.lit(0).cast("bigint")
-
-    def _position(self) -> dict[str, Column]:
-        """A row's key and its place in the order, as 64-bit integers."""
-        position = {"key_hash": self._key_hash()}
-        for index, name in enumerate(self.order):
+    def _position(self) -> list[Column]:
+        """The hash of a row's key, then its place in the order, all as 64-bit integers."""
+        position = [F.xxhash64(*self.keys) if self.keys else F.lit(0).cast("bigint")]
+        for name in self.order:
             is_time = isinstance(self._rows.schema[name].dataType, TimestampType)
-            position[f"order_{index}"] = F.unix_micros(name) if is_time else F.col(name).cast("bigint")
+            position.append(F.unix_micros(name) if is_time else F.col(name).cast("bigint"))
         return position
 
-    def _choose_cuts(self) -> tuple[tuple[int, ...], ...]:
+    def _choose_cuts(self, total: int) -> tuple[tuple[int, ...], ...]:
         """Cut each key after every so many of its sampled rows, which leaves small keys whole."""
         spark = self._rows.sparkSession
-        smallest_piece = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+        smallest_piece = min_piece_rows(spark)
         if not self.keys:
             # Nothing but the cuts spreads a table without keys, so even a modest one is cut.
             smallest_piece = min(smallest_piece, _SAMPLES_PER_PIECE)
-        total = self._rows.count()
-        pieces = min(_PIECES_PER_TASK * shuffle_width(spark), MAX_CUTS // 2)
+        pieces = min(_PIECES_PER_TASK * shuffle_width(spark), MAX_PIECES)
         piece_rows = max(smallest_piece, -(-total // pieces), 1)
         if total <= piece_rows:
             return ()
         stride = min(_SAMPLES_PER_PIECE, piece_rows)
-        position = self._position()
-        key, *order = position
-        sample = self._rows.withColumns(position).select(*position).sample(stride / piece_rows, seed=0)
-        numbered = sample.withColumn("number", F.row_number().over(_window([key], order)))
-        cuts = numbered.where(F.col("number") % stride == 0).select(*position)
-        return tuple(tuple(cut) for cut in cuts.take(MAX_CUTS))
-
-    def _is_cut(self) -> Column:
-        return self._key_hash().isin(sorted({cut[0] for cut in self.cuts}))
+        sample = self._rows.select(*self._position()).sample(stride / piece_rows, seed=0).collect()
+        by_key = groupby(sorted(map(tuple, sample)), key=itemgetter(0))
+        return tuple(cut for _, positions in by_key for cut in islice(positions, stride, None, stride))
 
     def _cut_rows(self) -> DataFrame:
-        return self._rows.where(self._is_cut())
+        return self._rows.where(F.col(_PIECE) != _WHOLE)
 
     def _hand_on(
         self, source: DataFrame, on: Sequence[str], values: dict[str, Column]
@@ -214,6 +207,17 @@ class OrderedRows:
         return replace(self, _rows=rows.select(*kept, *[new.alias(name) for name, new in columns.items()]))
 
 
+def _piece_numbers(cuts: Sequence[tuple[int, ...]]) -> np.ndarray:
+    """The step function from a row's position to its piece."""
+    limits = np.iinfo(np.int64)
+    start = [limits.min] * (len(cuts[0]) - 1)
+    hashes = {cut[0] for cut in cuts}
+    steps = {(key_hash + 1, *start): _WHOLE for key_hash in hashes - {limits.max}}
+    openings = sorted({*cuts, *[(key_hash, *start) for key_hash in hashes]})
+    steps.update({position: number for number, position in enumerate(openings, 1)})
+    return np.array([(*position, piece) for position, piece in sorted(steps.items())], dtype=np.int64)
+
+
 def _window(partition: Sequence[str], order: Sequence[str], descending: bool = False) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, order))
 

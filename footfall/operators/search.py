@@ -1,32 +1,62 @@
-"""Binary search in a bounded list of constants, without a join and inside generated code."""
+"""Looking rows up in a step function, without a shuffle and inside generated code.
+
+A step function is a sorted table of 64-bit integers. Each of its rows holds a position, of one or
+more numbers, followed by the value that applies from that position on.
+"""
 
 import json
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from footfall.functions.evaluation import computed_once
 
+# The most numbers in a step function, which is broadcast: 64 MiB.
+MAX_NUMBERS = 2**23
+
+_PAGE_STEPS = 128
+
+
+def with_step_value(rows: DataFrame, name: str, position: Sequence[Column], steps: np.ndarray) -> DataFrame:
+    """Add the column `name`: the value of the last step at or before each row's `position`, or null.
+
+    One page of steps is searched as a constant. More pages are broadcast, and each row finds its
+    page in a step function that is a page's length times smaller.
+    """
+    if steps.size > MAX_NUMBERS:
+        raise ValueError(f"a step function holds at most {MAX_NUMBERS} numbers, got {steps.size}")
+    sought = {f"_sought_{index}": column for index, column in enumerate(position)}
+    found = _find(rows.withColumns(sought), list(sought), steps)
+    return found.withColumn(name, computed_once(F.col("_found"))).drop("_found", *sought)
 
-class SortedConstants:
-    """Values that travel inside the query plan as one sorted array."""
 
-    def __init__(self, values: Sequence, element_type: DataType):
+def _find(rows: DataFrame, sought: Sequence[str], steps: np.ndarray) -> DataFrame:
+    """Add each row's value as `_found`."""
+    if len(steps) <= _PAGE_STEPS:
         # Spark folds this into a literal; building it from JSON takes one call, whatever the length.
-        self._array = F.sort_array(F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type)))
-        self._length = len(values)
-
-    def at(self, index: Column) -> Column:
-        """The constant at an index counted from 0, or null outside the list."""
-        return F.get(self._array, index)
-
-    def with_count_up_to(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the column `name`: how many of the constants are at most each row's `value`."""
-        found = F.col(name)
-        rows = rows.withColumns({"_sought": value, name: F.lit(0)})
-        for power in reversed(range(self._length.bit_length())):
-            further = found + 2**power
-            rows = rows.withColumn(name, F.when(self.at(further - 1) <= F.col("_sought"), further).otherwise(found))
-        return rows.drop("_sought").withColumn(name, computed_once(found))
+        page = F.from_json(F.lit(json.dumps(steps.ravel().tolist())), "array<bigint>")
+        return _search_page(rows, sought, page, len(steps))
+    starts = np.arange(0, len(steps), _PAGE_STEPS)
+    numbers = pa.ListArray.from_arrays(np.append(starts, len(steps)) * steps.shape[1], steps.ravel())
+    pages = rows.sparkSession.createDataFrame(pa.table({"_found": starts, "_page": numbers}))
+    located = _find(rows, sought, np.column_stack([steps[starts, :-1], starts]))
+    paged = located.join(F.broadcast(pages), "_found", "left")
+    return _search_page(paged, sought, F.col("_page"), _PAGE_STEPS).select(*located.columns)
+
+
+def _search_page(rows: DataFrame, sought: Sequence[str], page: Column, length: int) -> DataFrame:
+    """Binary search in up to `length` steps, which lie one after the other in the array `page`."""
+    width = len(sought) + 1
+    found = F.col("_found")
+    rows = rows.withColumn("_found", F.lit(-width))
+    for power in reversed(range(length.bit_length())):
+        further = found + width * 2**power
+        is_reached = F.get(page, further + width - 2) <= F.col(sought[-1])
+        for index in reversed(range(len(sought) - 1)):
+            number, wanted = F.get(page, further + index), F.col(sought[index])
+            is_reached = (number < wanted) | ((number == wanted) & is_reached)
+        rows = rows.withColumn("_found", F.when(is_reached, further).otherwise(found))
+    return rows.withColumn("_found", F.get(page, found + width - 1))

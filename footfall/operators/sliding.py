@@ -71,17 +71,18 @@ def sliding_counts(spans: DataFrame, keys: Sequence[str], windows: Sliding) -> D
 def sliding_top(spans: DataFrame, key: str, windows: Sliding, n: int) -> DataFrame:
     """The `n` greatest counts of each window, ties by key: `window_end`, `rank`, the key and `cnt`.
 
-    If `n` keys each keep some count throughout a block of windows, no smaller count can be ranked
-    there. That exact bound removes the long tail of keys before it is multiplied out.
+    Take each key at its lowest count in a block of windows. Whatever stands behind the `n`th of
+    those is never ranked there, and that exact bar removes the long tail before it is multiplied out.
     """
     plateaus = _plateaus(spans, [key], windows)
     floors = plateaus.groupBy(key, "block").agg(
-        F.min("cnt").alias("bar"),
+        F.min("cnt").alias("cnt"),
         F.sum(F.col("last_window") - F.col("first_window") + 1).alias("covered"),
     )
-    steady = top_per_group(floors.where(F.col("covered") == windows.overlap), ["block"], [F.desc("bar")], n)
-    bars = steady.where(F.col("rank") == n).select("block", "bar")
-    contenders = plateaus.join(bars, "block", "left").where(F.col("cnt") >= F.coalesce("bar", F.lit(0)))
+    steady = top_per_group(floors.where(F.col("covered") == windows.overlap), ["block"], [F.desc("cnt"), key], n)
+    standing = F.struct((-F.col("cnt")).alias("negated_cnt"), key)
+    bars = steady.where(F.col("rank") == n).select("block", standing.alias("bar"))
+    contenders = plateaus.join(bars, "block", "left").where(F.col("bar").isNull() | (standing <= F.col("bar")))
     counts = contenders.select(each_window(), key, "cnt")
     top = top_per_group(counts, ["window_number"], [F.desc("cnt"), key], n)
     return top.select(windows.end(F.col("window_number")), "rank", key, "cnt")

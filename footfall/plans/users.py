@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.payloads import is_json_null, json_int, json_object, json_string
 from footfall.functions.presence import all_present, is_filled
 from footfall.functions.time import MICROSECOND, shifted
-from footfall.operators.joins import with_version_time
+from footfall.operators.joins import broadcast_if_small, with_version_time
 from footfall.operators.ranking import latest_per_key
 
 LOOKUP_TOPICS = ("lookup_app", "lookup_web")
@@ -54,7 +54,7 @@ def poll_changes(polls: DataFrame) -> DataFrame:
     just_before = times.withColumns({"ts": shifted("next_poll", -MICROSECOND), "seq": F.lit(0).cast("bigint")})
     steps = with_version_time(just_before, polls, "polled_at").select("polled_at", "next_poll").dropna()
     records = _one_row_per_key(polls)
-    old = records.join(steps, "polled_at").select("next_poll", "user_key", *side("old"))
+    old = records.join(broadcast_if_small(steps), "polled_at").select("next_poll", "user_key", *side("old"))
     new = records.select(F.col("polled_at").alias("next_poll"), "user_key", *side("new"))
     is_same = F.col("old_name").eqNullSafe(F.col("new_name")) & F.col("old_age").eqNullSafe(F.col("new_age"))
     change_type = (

@@ -1,12 +1,12 @@
 """Queries on how the data itself is delivered: its order, and its repeats."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.operators.lateness import disorder_profile
 from footfall.queries import sql
+from footfall.session import concurrently
 from footfall.sources import tables
 from footfall.storage import scratch_path
 from footfall.streaming.messages import archive_summary, stream_archive
@@ -15,11 +15,8 @@ from footfall.streaming.runtime import FINISHED
 
 def feed_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each event table arrived, to choose the delay of its streaming jobs."""
-    feeds = [
-        table.load(spark, data_dir).select(F.lit(table.name).alias("feed"), "seq", "ts")
-        for table in tables.EVENT_TABLES
-    ]
-    return disorder_profile(reduce(DataFrame.union, feeds))
+    profiles = [partial(disorder_profile, table.load(spark, data_dir), table.name) for table in tables.EVENT_TABLES]
+    return reduce(DataFrame.union, concurrently(spark, *profiles))
 
 
 DISORDER_PROFILE_SQL = " UNION ALL ".join(

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+MIN_PIECE_ROWS_SETTING = "spark.footfall.minPieceRows"
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -58,6 +60,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def min_piece_rows(spark: SparkSession) -> int:
+    """A key with fewer rows than about this many is never split; that would cost more than it saves."""
+    return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, "100000"))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of `settings` that the session leaves unset."""

@@ -21,7 +21,6 @@ def send_records(records: DataFrame, location: str) -> None:
     if is_kafka(location):
         records.drop("seq").write.format("kafka").options(**kafka_options(location)).save()
         return
-    # A record that is sent again keeps its `seq`, by which consumers recognise a redelivery.
     messages = records.select(
         "seq",
         F.lit(0).alias("shard_no"),

@@ -6,12 +6,17 @@ Either way a line comes with its arrival number `seq`, its `feed` and its `file_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.time import floor_div
+from footfall.operators.joins import broadcast_if_small
 from footfall.sources.tables import FEED_LINES
 
 TEXT_PREFIX = "text:"
 
-# A line's `seq` is its file's number, followed by its place in a file of up to 128 GiB.
-_PLACE_BITS = 38
+# Text files are laid end to end in blocks of this size, which no file split may fall short of.
+_BLOCK_BYTES = 2**20
+
+# The low bits of `monotonically_increasing_id` count the rows of one task, up to this many.
+_ROWS_PER_TASK = 2**33
 
 
 def read_lines(spark: SparkSession, location: str, feed: str | None = None) -> DataFrame:
@@ -25,40 +30,41 @@ def read_lines(spark: SparkSession, location: str, feed: str | None = None) -> D
         lines = spark.read.schema(FEED_LINES.schema).parquet(location)
         return lines if feed is None else lines.where(F.col("feed") == feed)
     path = location.removeprefix(TEXT_PREFIX)
-    files = spark.read.format("binaryFile").load(path).select(_file_name())
-    return number_lines(locate_lines(spark.read.text(path), feed), number_files(files))
+    files = spark.read.format("binaryFile").load(path).select(*_file_columns())
+    return number_lines(locate_lines(spark.read.text(path), feed), lay_out_files(files))
 
 
 def locate_lines(text: DataFrame, feed: str | None = None) -> DataFrame:
     """Attach the feed, the file and the file split to each row of a batch or streaming text scan."""
     named_feed = F.regexp_extract("_metadata.file_name", r"\A[^-.]*", 0) if feed is None else F.lit(feed)
-    return text.select(
-        named_feed.alias("feed"),
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+    is_too_short = (length < _BLOCK_BYTES) & (start + length < F.col("_metadata.file_size"))
+    complaint = F.raise_error(F.lit(f"text files must be read in splits of at least {_BLOCK_BYTES} bytes"))
+    block = F.when(is_too_short, complaint).otherwise(floor_div(start, _BLOCK_BYTES))
+    return text.select(named_feed.alias("feed"), *_file_columns(), block.alias("block"), F.col("value").alias("line"))
+
 
+def lay_out_files(files: DataFrame, start: int = 0) -> DataFrame:
+    """Give each file a range from `first_block` up to `end_block`, in the order of the names.
 
-def number_files(files: DataFrame, after: int = 0) -> DataFrame:
-    """Give each `file_name` a `file_number`. One task sorts the names, which Spark has listed anyway."""
-    number = F.row_number().over(Window.orderBy("file_name")).cast("bigint") + after
-    return files.select("file_name").distinct().withColumn("file_number", number)
+    One task sorts the names, which Spark has already listed in one place in order to read them.
+    """
+    blocks = floor_div(F.col("file_size"), _BLOCK_BYTES) + 1
+    end = F.sum(blocks).over(Window.orderBy("file_name")) + start
+    distinct = files.select("file_name", "file_size").distinct()
+    return distinct.select("file_name", (end - blocks).alias("first_block"), end.alias("end_block"))
 
 
 def number_lines(located: DataFrame, files: DataFrame) -> DataFrame:
     """Give located lines a `seq` that rises through each file, and from each file to the next.
 
-    Each split of a file is numbered on its own, starting at twice its byte offset. A line takes at
-    least one byte, so the numbers of one split stay below those of the next.
+    It is made of the block where the line's split starts, and the line's place among those that its
+    task reads. So every task numbers its own lines, and none is shuffled.
     """
-    in_split = Window.partitionBy("file_name", "split_start").orderBy("read_order")
-    placed = located.withColumn("read_order", F.monotonically_increasing_id()).withColumn(
-        "place", 2 * F.col("split_start") + F.row_number().over(in_split)
-    )
-    seq = F.col("file_number") * 2**_PLACE_BITS + F.col("place")
-    return placed.join(files, "file_name").select(seq.alias("seq"), "feed", "file_name", "line")
+    placed = located.withColumn("place", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+    seq = (F.col("first_block") + F.col("block")) * _ROWS_PER_TASK + F.col("place")
+    return placed.join(broadcast_if_small(files), "file_name").select(seq.alias("seq"), "feed", "file_name", "line")
 
 
-def _file_name() -> Column:
-    return F.col("_metadata.file_path").alias("file_name")
+def _file_columns() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_size").alias("file_size")]

@@ -9,7 +9,7 @@ from footfall.functions.time import utc_day
 from footfall.session import cached
 from footfall.sinks.outputs import Outputs
 from footfall.sources.feeds import FEEDS, REJECTED_SCHEMA, rejected, validate
-from footfall.sources.lines import TEXT_PREFIX, locate_lines, number_files, number_lines
+from footfall.sources.lines import TEXT_PREFIX, lay_out_files, locate_lines, number_lines
 from footfall.sources.tables import FEED_LINES
 from footfall.sources.topics import is_kafka, lines_from_messages
 from footfall.streaming.runtime import LIVE, MicroBatch, Pace, StreamJob
@@ -52,14 +52,14 @@ def _write_tables(lines: DataFrame, outputs: Outputs) -> None:
 
 
 def _load_text_files(job: StreamJob, path: str) -> None:
-    """Text files are numbered on from batch to batch, which keeps `seq` unique and rising."""
-    file_counts = job.carried("file_count", "files bigint")
+    """Each batch's files are laid out behind those of the last, which keeps `seq` unique and rising."""
+    layout_ends = job.carried("layout_end", "end_block bigint")
 
     def load(batch: MicroBatch) -> None:
-        (earlier,) = file_counts.read(before=batch.id).first() or (0,)
-        files = number_files(batch.rows, after=earlier)
-        with cached(number_lines(batch.rows, files)) as lines:
+        (start,) = layout_ends.read(before=batch.id).first() or (0,)
+        with cached(lay_out_files(batch.rows, start)) as files, cached(number_lines(batch.rows, files)) as lines:
             _write_tables(lines, batch.outputs)
-        file_counts.replace(files.agg((F.count("*") + earlier).alias("files")), batch.id)
+            end = F.coalesce(F.max("end_block"), F.lit(start)).alias("end_block")
+            layout_ends.replace(files.agg(end), batch.id)
 
     job.for_each_batch(locate_lines(job.read_text(path)), load)

@@ -6,8 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from footfall.operators.ordered import MIN_PIECE_ROWS_SETTING
-from footfall.session import build_session
+from footfall.session import MIN_PIECE_ROWS_SETTING, build_session
 from tests.odd_shop import build_odd_shop, write_table
 from tests.support import setting
 

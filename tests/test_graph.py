@@ -74,8 +74,9 @@ def test_peeling_cascades_until_only_the_core_is_left(spark):
     assert rows_of(bipartite_core(frame(spark, schema, tail), ("user", "ad"), 2)) == []
 
 
-def test_page_rank_with_a_trap_a_dead_end_and_an_unreachable_page(spark):
-    edges = [("a", "b", 1), ("b", "a", 1), ("c", "a", 1), ("c", "dead end", 9), ("entry", "c", 2)]
+def test_page_rank_with_a_trap_a_dead_end_and_a_hub_that_is_split(spark, tiny_pieces):
+    edges = [("a", "b", 1), ("b", "a", 1), ("hub", "a", 1), ("hub", "dead end", 9), ("entry", "hub", 2)]
+    edges += [("hub", f"leaf {number}", number) for number in range(1, 20)]
     ranks = page_rank(frame(spark, "source string, target string, weight bigint", edges))
     assert dict(rows_of(ranks)) == pytest.approx(solve_walk(edges), abs=1e-9)
 

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from footfall.functions.time import DAY, HOUR, MINUTE, SECOND
 from footfall.jobs import ads, feeds, logins, orders, traffic, users
@@ -22,17 +23,25 @@ from tests.odd_shop import write_table
 from tests.support import frame, new_database_table, rows_of, setting, text_files, written
 
 
-def test_text_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path):
-    first = [f"line {number}" if number % 3 else "" for number in range(3000)]
-    location = text_files(tmp_path, {"login-1 é.txt": first, "login-3.txt": [""] * 5000 + ["last"], "login-0.txt": []})
+@pytest.mark.parametrize("tasks", ["1", "100"])
+def test_text_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path, tasks):
+    long = [f"{number:0999}" if number % 3 else "" for number in range(6000)]
+    location = text_files(tmp_path, {"login-1 é.txt": long, "login-3.txt": [""] * 5000 + ["last"], "login-0.txt": []})
     (tmp_path / "in/login-2.txt.gz").write_bytes(gzip.compress(b"packed\r\n"))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        lines = rows_of(read_lines(spark, location), "seq", "feed", "line")
-    assert [line for _, _, line in lines] == [*first, "packed", *[""] * 5000, "last"]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        with setting(spark, "spark.sql.files.maxPartitionNum", tasks):
+            lines = rows_of(read_lines(spark, location), "seq", "feed", "line")
+    assert [line for _, _, line in lines] == [*long, "packed", *[""] * 5000, "last"]
     assert len({seq for seq, _, _ in lines}) == len(lines)
     assert {feed for _, feed, _ in lines} == {"login"}
 
 
+def test_splits_that_are_too_small_to_number_are_refused(spark, tmp_path):
+    location = text_files(tmp_path, {"login-1.txt": ["line"] * 1000})
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"), pytest.raises(PySparkException, match="splits"):
+        read_lines(spark, location).collect()
+
+
 def test_ingest_splits_by_date_quarantines_and_can_be_rerun(spark, tmp_path):
     location = text_files(tmp_path, {"a.txt": ["1,create,,5", "order_id,type,tx,epoch", "+2,pay,t,86400,more", ""]})
     for _ in range(2):

@@ -42,12 +42,12 @@ def test_as_of_join(spark, tiny_pieces):
     assert_same_rows(rows_of(joined.selectExpr("seq", "latest.seq AS earlier", "upcoming.seq AS later")), expected)
 
 
-@pytest.mark.parametrize("max_inline", [10_000, 0])
+@pytest.mark.parametrize("max_broadcast", [10_000, 0])
 @pytest.mark.parametrize("versions", [[], [7], [-20, 0, 0, 7.5], [step / 32 for step in range(5000)]])
-def test_version_time_whether_inlined_or_joined(spark, versions, max_inline):
+def test_version_time_whether_broadcast_or_shuffled(spark, versions, max_broadcast):
     events = some_events(5)
     table = frame(spark, "valid_from timestamp", [(version,) for version in versions])
-    dated = with_version_time(frame(spark, SCHEMA, events), table, "valid_from", max_inline)
+    dated = with_version_time(frame(spark, SCHEMA, events), table, "valid_from", max_broadcast)
     expected = [(seq, max((one for one in versions if one <= ts), default=None)) for _, ts, seq in events]
     assert_same_rows(rows_of(dated, "seq", "valid_from"), expected)
     assert dated.where("valid_from IS NOT NULL").count() == sum(time is not None for _, time in expected)
