@@ -17,7 +17,7 @@ from footfall.functions.evaluation import computed_once
 # The most numbers in a step function, which is broadcast: 64 MiB.
 MAX_NUMBERS = 2**23
 
-_PAGE_STEPS = 128
+_PAGE_STEPS = 2**7 - 1
 
 
 def with_step_value(rows: DataFrame, name: str, position: Sequence[Column], steps: np.ndarray) -> DataFrame:
@@ -29,8 +29,7 @@ def with_step_value(rows: DataFrame, name: str, position: Sequence[Column], step
     if steps.size > MAX_NUMBERS:
         raise ValueError(f"a step function holds at most {MAX_NUMBERS} numbers, got {steps.size}")
     sought = {f"_sought_{index}": column for index, column in enumerate(position)}
-    found = _find(rows.withColumns(sought), list(sought), steps)
-    return found.withColumn(name, computed_once(F.col("_found"))).drop("_found", *sought)
+    return _find(rows.withColumns(sought), list(sought), steps).withColumnRenamed("_found", name).drop(*sought)
 
 
 def _find(rows: DataFrame, sought: Sequence[str], steps: np.ndarray) -> DataFrame:
@@ -59,4 +58,5 @@ def _search_page(rows: DataFrame, sought: Sequence[str], page: Column, length: i
             number, wanted = F.get(page, further + index), F.col(sought[index])
             is_reached = (number < wanted) | ((number == wanted) & is_reached)
         rows = rows.withColumn("_found", F.when(is_reached, further).otherwise(found))
-    return rows.withColumn("_found", F.get(page, found + width - 1))
+    # A filter or join on the result would otherwise make the optimiser inline each step into the next.
+    return rows.withColumn("_found", computed_once(F.get(page, found + width - 1)))

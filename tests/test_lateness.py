@@ -12,7 +12,7 @@ from footfall.operators.search import with_step_value
 from tests.support import frame, rows_of
 
 
-@pytest.mark.parametrize("length", [0, 1, 128, 129, 20_000])
+@pytest.mark.parametrize("length", [0, 1, 127, 128, 129, 20_000])
 def test_step_functions_of_one_page_or_several_levels(spark, length):
     chance = random.Random(length)
     positions = sorted(divmod(number, 1000) for number in chance.sample(range(-30_000, 30_000), length))
