@@ -88,6 +88,7 @@ COMMANDS = (
     live_logins.stream_login_alerts,
     live_orders.stream_order_outcomes,
     live_orders.stream_reconciliation,
+    live_orders.stream_confirmations,
     live_orders.stream_confirmation_counts,
     live_persons.stream_age_counts,
     live_persons.stream_scores,

@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import floor_div
+
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
 SECOND = timedelta(seconds=1)
@@ -21,13 +23,6 @@ def micros(duration: timedelta) -> int:
     return duration // MICROSECOND
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, exact over the whole 64-bit range."""
-    if divisor <= 0:
-        raise ValueError(f"a length or divisor must be positive, got {divisor}")
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
-
-
 def shifted(ts: Column | str, by: timedelta) -> Column:
     """The instant `by` after `ts`."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(by))

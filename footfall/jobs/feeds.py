@@ -69,10 +69,11 @@ def quarantine_lines(spark: SparkSession, lines: str, output: str) -> DataFrame:
 
     Writes `quarantine`, split by feed.
     """
-    malformed = rejected(validate(read_lines(spark, lines)))
+    malformed = rejected(validate(read_lines(spark, lines))).withColumnRenamed("feed", "given_feed")
     # An unknown feed may be called anything, so its name must not become a folder.
-    folder = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise("unknown")
-    return Outputs(spark, output).write("quarantine", malformed.withColumn("source", folder), ["source"]).drop("source")
+    folder = F.when(F.col("given_feed").isin(*FEEDS), F.col("given_feed")).otherwise("unknown")
+    quarantine = Outputs(spark, output).write("quarantine", malformed.withColumn("feed", folder), ["feed"])
+    return quarantine.drop("feed").withColumnRenamed("given_feed", "feed")
 
 
 def ingest_whole_files(spark: SparkSession, lines: str, output: str) -> DataFrame:

@@ -98,7 +98,7 @@ def backfill_traffic(spark: SparkSession, lines: str, output: str, *, history: s
 
     Upserts the touched hours into the store `hourly_traffic`, which a first run fills from the
     typed table `history`. Visitors cannot be added up, so the store `contributions` remembers
-    what each file gave to each hour. A file that is delivered again replaces its own entries.
+    what each file gave to each hour. Merging the same file again therefore changes nothing.
     """
     outputs = Outputs(spark, output)
     hours = FolderStore(outputs.root / "hourly_traffic", HOURLY_TRAFFIC_SCHEMA, ["window_end"])

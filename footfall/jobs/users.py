@@ -6,12 +6,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.lookups import RefreshingLookup
 from footfall.plans import persons, users
 from footfall.session import cached
 from footfall.sinks.outputs import Outputs
 from footfall.sinks.stores import FolderStore, open_store
 from footfall.sources.database import read_table
-from footfall.sources.lookups import RefreshingLookup
 from footfall.sources.tables import STUDENT_SCORES
 from footfall.sources.topics import read_topics
 from footfall.sources.users import read_user_polls
@@ -34,7 +34,7 @@ def open_score_lookup(spark: SparkSession, score_table: str, output: str, refres
     def build() -> DataFrame:
         return persons.score_lookup(read_table(spark, score_table, STUDENT_SCORES.schema))
 
-    store = FolderStore(Folder(spark, output) / "score_lookup", persons.SCORE_LOOKUP_SCHEMA)
+    store = FolderStore(Folder(spark, output) / "score_lookup", persons.SCORE_LOOKUP_SCHEMA, ["student_name"])
     return RefreshingLookup(store, build, refresh)
 
 

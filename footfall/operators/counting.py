@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import salt
-from footfall.functions.time import floor_div, window_end
+from footfall.functions.numbers import floor_div
+from footfall.functions.time import window_end
 
 _WORD_BITS = 64
 

@@ -23,19 +23,6 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def time_bucket(ts: str, lower: timedelta, upper: timedelta) -> Column:
-    """The bucket of `ts`, where buckets are as wide as the range from `lower` to `upper`."""
-    return period_number(ts, max(upper - lower, SECOND))
-
-
-def partner_buckets(ts: str, lower: timedelta, upper: timedelta) -> Column:
-    """Repeat a row for the one or two buckets with times `t` such that `lower <= ts - t <= upper`."""
-    if lower > upper:
-        raise ValueError(f"the lower bound {lower} lies above the upper bound {upper}")
-    first, last = (time_bucket(shifted(ts, -bound), lower, upper) for bound in (upper, lower))
-    return F.explode(F.sequence(first, last))
-
-
 def interval_join(
     left: DataFrame,
     right: DataFrame,
@@ -53,13 +40,16 @@ def interval_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    if lower > upper:
+        raise ValueError(f"the lower bound {lower} lies above the upper bound {upper}")
     left_time, right_time = times
-    spread = right.withColumnRenamed(key, "_key").withColumn(
-        "_bucket", partner_buckets(right_time, lower, upper)
-    )
+    # Buckets are as wide as the range, so a right row's partners lie in at most two of them.
+    width = max(upper - lower, SECOND)
+    first, last = (period_number(shifted(right_time, -bound), width) for bound in (upper, lower))
+    spread = right.withColumnRenamed(key, "_key").withColumn("_bucket", F.explode(F.sequence(first, last)))
     conditions = [
         F.col(key) == F.col("_key"),
-        time_bucket(left_time, lower, upper) == F.col("_bucket"),
+        period_number(left_time, width) == F.col("_bucket"),
         micros_between(left_time, right_time).between(micros(lower), micros(upper)),
     ]
     return left.join(spread, conditions, how).drop("_key", "_bucket")

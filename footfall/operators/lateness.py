@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import MILLISECOND, SECOND, floor_div, micros, micros_between, shifted
+from footfall.functions.numbers import floor_div
+from footfall.functions.time import MILLISECOND, SECOND, micros, micros_between, shifted
 from footfall.operators.ordered import OrderedRows, max_before
 from footfall.operators.search import MAX_NUMBERS, with_step_value
 from footfall.operators.sliding import Sliding

@@ -14,7 +14,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.time import floor_div, period_number, period_start, shifted
+from footfall.functions.numbers import floor_div
+from footfall.functions.time import period_number, period_start, shifted
 from footfall.operators.ranking import top_per_group
 from footfall.session import shuffle_width
 

@@ -11,7 +11,7 @@ from footfall.operators.joins import as_of_join
 from footfall.operators.ordered import OrderedRows, max_before, min_after, min_before
 from footfall.operators.sequences import funnel
 from footfall.operators.sliding import Sliding, each_window
-from footfall.plans.payments import RECEIPT_WAIT
+from footfall.plans.payments import RECEIPT_WAIT, traceable
 from footfall.storage import materialise
 
 # The values of `event_type` that matter here.
@@ -67,9 +67,8 @@ def order_settlement(
         # The search starts just before the earliest time that a receipt may have.
         shifted(F.coalesce(payment["ts"], "created.ts"), -wait - MICROSECOND).alias("ts"),
     )
-    usable = receipts.where(is_filled("tx_id") & all_present("ts"))
     stored = materialise(probes, "payments").rows
-    joined = as_of_join(stored, usable, ["tx_id"], upcoming=F.struct("ts", "seq", "pay_channel"))
+    joined = as_of_join(stored, traceable(receipts), ["tx_id"], upcoming=F.struct("ts", "seq", "pay_channel"))
     receipt = F.when(micros_between("pay_ts", "upcoming.ts") <= micros(wait), F.col("upcoming"))
     status = F.when(F.col("pay_ts").isNull(), TIMED_OUT).when(receipt.isNull(), "no_receipt").otherwise("settled")
     return joined.select(
@@ -84,7 +83,7 @@ def order_settlement(
 
 
 def payment_anomalies(orders: DataFrame, limit: timedelta = PAY_LIMIT) -> DataFrame:
-    """Pays that need a review: without an order, charged under a second transaction, or too late."""
+    """Pays that need a closer look: without an order, charged under a second transaction, or too late."""
     is_pay = F.col("event_type") == PAY
     charged = F.when(is_pay & is_filled("tx_id"), F.col("tx_id"))
     # Some earlier transaction differs from this one exactly if the least or the greatest does.

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.presence import all_present, is_filled
 from footfall.functions.time import MINUTE, SECOND, micros, micros_between, utc_text
-from footfall.operators.graph import page_rank
 from footfall.operators.lateness import with_high_water, with_open_span
 from footfall.operators.ordered import OrderedRows
+from footfall.operators.page_rank import page_rank
 from footfall.operators.sliding import Sliding, count_spans, sliding_counts, sliding_top
 
 # Endings of the urls that are static files and not pages. They are compared exactly.
@@ -95,5 +95,5 @@ def page_transitions(requests: DataFrame, limit: timedelta = MOVE_LIMIT) -> Data
 
 def page_importance(requests: DataFrame, limit: timedelta = MOVE_LIMIT) -> DataFrame:
     """Rank pages by how much of the visitors' navigation flows into them."""
-    edges = page_moves(requests, limit).toDF("source", "target", "weight")
+    edges = page_moves(requests, limit).toDF("node", "target", "weight")
     return page_rank(edges).toDF("url", "importance")

@@ -28,12 +28,12 @@ LEDGER_SCHEMA = "tx_id string, ts timestamp, side int, seq bigint, order_id bigi
 BY_ARRIVAL = ("ts", "seq", "side")
 PAYMENTS_FIRST = ("ts", "side", "seq")
 
-_PAIR_COLUMNS = ("tx_id", "pay_seq", "order_id", "pay_ts", "receipt_seq", "pay_channel", "receipt_ts")
+PAIR_COLUMNS = ("tx_id", "pay_seq", "order_id", "pay_ts", "receipt_seq", "pay_channel", "receipt_ts")
 
 
-def payments(orders: DataFrame) -> DataFrame:
-    """The order events that carry a transaction and a time, whatever their type."""
-    return orders.where(is_filled("tx_id") & all_present("ts"))
+def traceable(events: DataFrame) -> DataFrame:
+    """The rows that carry a transaction and a time. Such an order event is a payment, whatever its type."""
+    return events.where(is_filled("tx_id") & all_present("ts"))
 
 
 def confirmed_pairs(
@@ -42,7 +42,7 @@ def confirmed_pairs(
     """Each payment with each receipt of its transaction from `before` earlier to `after` later."""
     times = ("pay_ts", "receipt_ts")
     pairs = interval_join(_pay_side(orders), _receipt_side(receipts), "tx_id", times, -before, after)
-    return pairs.select(*_PAIR_COLUMNS)
+    return pairs.select(*PAIR_COLUMNS)
 
 
 def reconcile_all_pairs(orders: DataFrame, receipts: DataFrame, wait: timedelta = RECEIPT_WAIT) -> DataFrame:
@@ -56,12 +56,12 @@ def reconcile_all_pairs(orders: DataFrame, receipts: DataFrame, wait: timedelta
     for status, sides in parts.items():
         alone = interval_join(*sides, -wait, wait, how="left_anti").withColumn("status", F.lit(status))
         result = result.unionByName(alone, allowMissingColumns=True)
-    return result.select("status", *_PAIR_COLUMNS)
+    return result.select("status", *PAIR_COLUMNS)
 
 
 def ledger_entries(orders: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Payments and timed receipts in one common shape, told apart by `side`."""
-    pays = payments(orders).withColumns({"side": F.lit(PAY_SIDE), "pay_channel": F.lit(None).cast("string")})
+    pays = traceable(orders).withColumns({"side": F.lit(PAY_SIDE), "pay_channel": F.lit(None).cast("string")})
     confirmations = receipts.where(all_present("ts")).withColumns(
         {"side": F.lit(RECEIPT_SIDE), "order_id": F.lit(None).cast("bigint")}
     )
@@ -103,8 +103,8 @@ def diagnose_unmatched(orders: DataFrame, receipts: DataFrame, wait: timedelta =
     Ties go to the earlier receipt, then to the one that arrived first.
     """
     joined = as_of_join(
-        payments(orders).select("seq", "tx_id", "ts"),
-        receipts.where(is_filled("tx_id") & all_present("ts")),
+        traceable(orders).select("seq", "tx_id", "ts"),
+        traceable(receipts),
         ["tx_id"],
         latest=F.struct("ts", F.bitwise_not("seq").alias("preference"), "seq", "pay_channel"),
         upcoming=F.struct("ts", F.col("seq").alias("preference"), "seq", "pay_channel"),
@@ -128,7 +128,7 @@ def diagnose_unmatched(orders: DataFrame, receipts: DataFrame, wait: timedelta =
 
 
 def _pay_side(orders: DataFrame) -> DataFrame:
-    return payments(orders).select("tx_id", F.col("seq").alias("pay_seq"), "order_id", F.col("ts").alias("pay_ts"))
+    return traceable(orders).select("tx_id", F.col("seq").alias("pay_seq"), "order_id", F.col("ts").alias("pay_ts"))
 
 
 def _receipt_side(receipts: DataFrame) -> DataFrame:

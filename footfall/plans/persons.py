@@ -35,7 +35,7 @@ def score_lookup(scores: DataFrame) -> DataFrame:
 def with_scores(persons: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each record with the score of its name, or null.
 
-    Spark broadcasts the lookup only if its files are small; otherwise it splits hot names.
+    Spark broadcasts the lookup only if it is small; otherwise it splits hot names.
     """
     scored = persons.join(lookup, F.col("person_name") == F.col("student_name"), "left")
     return scored.select("seq", "person_name", "score")

@@ -3,18 +3,21 @@
 An upsert takes effect as a whole or not at all, and repeating it changes nothing.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.ranking import latest_per_key
 from footfall.session import as_struct, empty_frame
 from footfall.sources.database import DatabaseTable, is_database
 from footfall.storage import Folder, NewFolder
 
-_COMPLETE_MARK = "_COMPLETE"
+# A file in each version that lists the older versions on which it builds, newest first.
+_BUILDS_ON = "_BUILDS_ON"
 
 
 class KeyedStore(Protocol):
@@ -40,8 +43,8 @@ def open_store(
 class FolderStore:
     """A keyed table as numbered Parquet folders, `version=1`, `version=2` and so on.
 
-    An upsert writes only its own rows, and reading takes each key from its latest version. After
-    `max_versions` upserts the table is written out completely, so that reads stay cheap.
+    An upsert writes only its own rows, and reading takes each key from its latest version. So that
+    a read never needs more than `max_versions` folders, an upsert now and then folds recent ones in.
     """
 
     def __init__(
@@ -51,7 +54,7 @@ class FolderStore:
         keys: Sequence[str] = (),
         newest_by: str | None = None,
         partition_by: Sequence[str] = (),
-        max_versions: int = 64,
+        max_versions: int = 32,
     ):
         self.folder = folder
         self.schema = schema
@@ -78,15 +81,15 @@ class FolderStore:
         """Merge in `rows`, as the next version or the given one. An existing version is left alone."""
         version = self.next_version() if version is None else version
         live = self._live_versions(version)
-        if len(live) < self.max_versions:
-            self._commit(rows, version, is_complete=not live)
-        else:
-            added = rows.selectExpr(*self._columns, f"{version} AS version")
-            self.replace(self._merged(self._read_versions(live).unionByName(added)), version)
+        folded = self._worth_folding(live)
+        if folded:
+            added = rows.select(*self._columns, F.lit(version).alias("version"))
+            rows = self._merged(self._read_versions(folded).unionByName(added))
+        self._commit(rows, version, builds_on=live[len(folded) :])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table, as the next version or the given one."""
-        self._commit(rows, self.next_version() if version is None else version, is_complete=True)
+        self._commit(rows, self.next_version() if version is None else version, builds_on=[])
 
     def next_version(self) -> int:
         return max(self.folder.numbered("version"), default=0) + 1
@@ -100,14 +103,24 @@ class FolderStore:
         return self.folder / f"version={version}"
 
     def _live_versions(self, before: int | None) -> list[int]:
-        """The latest complete version and the upserts since, newest first."""
-        live = []
-        for version in reversed(self.folder.numbered("version")):
-            if before is None or version < before:
-                live.append(version)
-                if (self._place(version) / _COMPLETE_MARK).exists():
-                    break
-        return live
+        """The latest version and those that it builds on, newest first."""
+        versions = [version for version in self.folder.numbered("version") if before is None or version < before]
+        if not versions:
+            return []
+        return [versions[-1], *json.loads((self._place(versions[-1]) / _BUILDS_ON).read_text())]
+
+    def _worth_folding(self, live: list[int]) -> list[int]:
+        """At the limit, the newer half of the versions, and each older one that is no larger than those after it.
+
+        A large old version is thus rewritten only once as much has been added to it.
+        """
+        if len(live) < self.max_versions:
+            return []
+        sizes = [self._place(version).size() for version in live]
+        count = (len(live) + 1) // 2
+        while count < len(live) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        return live[:count]
 
     def _read_versions(self, versions: Sequence[int]) -> DataFrame:
         spark, schema = self.folder.spark, f"{self.schema}, version bigint"
@@ -119,7 +132,7 @@ class FolderStore:
     def _merged(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.precedence)
 
-    def _commit(self, rows: DataFrame, version: int, is_complete: bool) -> None:
+    def _commit(self, rows: DataFrame, version: int, builds_on: list[int]) -> None:
         place = self._place(version)
         if place.exists():
             return
@@ -128,20 +141,13 @@ class FolderStore:
             rows = rows.hint("rebalance", *self.partition_by)
         staged = (self.folder / "_staging").new_child("version")
         staged.write_table(rows, self.partition_by)
-        if is_complete:
-            (staged / _COMPLETE_MARK).write_text("")
-        staged.move_to(place)
-        self._written[version] = NewFolder(place.spark, place.path)
-        if is_complete:
-            self._discard_own_versions(below=min(self._live_versions(version), default=version))
+        (staged / _BUILDS_ON).write_text(json.dumps(builds_on))
+        self._written[version] = staged.move_to(place)
 
-    def _discard_own_versions(self, below: int) -> None:
-        """Free versions that this object wrote and that were since replaced twice.
-
-        The state just before the latest one stays, for a replayed batch and for running readers.
-        """
-        for version in [version for version in self._written if version < below]:
-            self._written.pop(version).discard()
+        # The state just before this one stays, for a replayed batch and for running readers. Of the
+        # older versions, only those that this object wrote are freed.
+        for outdated in self._written.keys() - {version, *self._live_versions(version)}:
+            self._written.pop(outdated).discard()
 
 
 class DatabaseStore:

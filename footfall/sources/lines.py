@@ -6,7 +6,7 @@ Either way a line comes with its arrival number `seq`, its `feed` and its `file_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.time import floor_div
+from footfall.functions.numbers import floor_div
 from footfall.operators.joins import broadcast_if_small
 from footfall.sources.tables import FEED_LINES
 

@@ -47,6 +47,10 @@ class Folder:
         """The time of the last change, in seconds since 1970."""
         return self._files.getFileStatus(self._handle).getModificationTime() / 1000
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def numbered(self, label: str) -> list[int]:
         """The numbers `n` of all entries named `<label>=<n>`, in ascending order."""
         entries = self._files.globStatus((self / f"{label}=*")._handle) or []
@@ -55,13 +59,14 @@ class Folder:
     def make(self) -> None:
         self._files.mkdirs(self._handle)
 
-    def move_to(self, target: Folder) -> None:
-        """Rename to `target`, which must not exist yet."""
+    def move_to(self, target: Folder) -> Self:
+        """Rename to `target`, which must not exist yet, and return this folder under its new name."""
         if target.exists():
             raise FileExistsError(target.path)
         self._files.mkdirs(target._handle.getParent())
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")
+        return type(self)(self.spark, target.path)
 
     def write_text(self, text: str) -> None:
         """Create a small file at this path, which must not exist yet."""

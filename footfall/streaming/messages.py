@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.time import DAY, MINUTE
+from footfall.lookups import poll_history
 from footfall.plans import users
 from footfall.sinks.stores import open_store
 from footfall.sources.topics import MESSAGE_IDENTITY
-from footfall.sources.users import poll_history
 from footfall.streaming.runtime import EVENT_TIME, LIVE, MicroBatch, Pace, StreamJob, with_watermark
 
 # How long a broker keeps messages, and so how much later it can still deliver one.
@@ -79,9 +79,10 @@ def stream_user_lookups(
             return
         polls = poll_history(job.outputs, user_table, refresh)
         requests = users.lookup_requests(batch.rows, polls)
-        oldest_needed = requests.select(F.min("polled_at")).scalar()
-        needed = polls.where(F.col("polled_at") >= oldest_needed)
-        batch.outputs.write("enriched", users.look_up_users(requests, needed))
+        # Only the polls and keys that this batch asks for are shuffled, not the whole user table.
+        recent = polls.where(F.col("polled_at") >= requests.select(F.min("polled_at")).scalar())
+        keys = batch.rows.select(F.col("payload").alias("user_key")).distinct()
+        batch.outputs.write("enriched", users.look_up_users(requests, recent.join(keys, "user_key", "left_semi")))
 
     job.for_each_batch(first_deliveries(job.read_topics(broker, topics), retention), answer)
     return job.outputs.read("enriched", ENRICHED_SCHEMA)

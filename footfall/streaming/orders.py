@@ -5,15 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.presence import all_present, is_filled
-from footfall.functions.time import HOUR, MINUTE, micros, micros_between, shifted
-from footfall.operators.joins import partner_buckets, time_bucket
+from footfall.functions.time import HOUR, MINUTE, shifted
 from footfall.operators.sequences import pair_off
 from footfall.plans import payments
 from footfall.plans.orders import CREATE, OUTCOME_OUTPUTS, PAY_LIMIT, creates_and_pays, order_outcomes
 from footfall.session import cached
 from footfall.sources.tables import ORDER_EVENTS, PAY_RECEIPTS
-from footfall.streaming.runtime import EVENT_TIME, LIVE, Pace, StreamJob
+from footfall.streaming.joins import stream_interval_join
+from footfall.streaming.runtime import LIVE, Pace, StreamJob
 from footfall.streaming.windows import SettledBatch, closed_counts, for_settled_events, merge_copies
 
 ORDER_DELAY = MINUTE
@@ -86,6 +85,27 @@ def stream_reconciliation(
     return job.outputs.read_all(payments.RECONCILED_OUTPUTS.values(), RECONCILED_SCHEMA)
 
 
+def stream_confirmations(
+    spark: SparkSession,
+    orders: str,
+    receipts: str,
+    output: str,
+    *,
+    before: timedelta = payments.CONFIRM_BEFORE,
+    after: timedelta = payments.CONFIRM_AFTER,
+    delay: timedelta = ORDER_DELAY,
+    pace: Pace = LIVE,
+) -> DataFrame:
+    """Write each payment with every receipt that lies close to it to `pairs`, as soon as both are in."""
+    job = StreamJob(spark, output, pace)
+    paid = payments.traceable(job.read_table(orders, ORDER_EVENTS.schema))
+    received = payments.traceable(job.read_table(receipts, PAY_RECEIPTS.schema))
+    pays = job.timed(paid, delay).withColumnsRenamed({"seq": "pay_seq", "ts": "pay_ts"})
+    confirmations = job.timed(received, delay).withColumnsRenamed({"seq": "receipt_seq", "ts": "receipt_ts"})
+    pairs = stream_interval_join(pays, confirmations, "tx_id", ("pay_ts", "receipt_ts"), -before, after)
+    return job.append("pairs", pairs.select(*payments.PAIR_COLUMNS))
+
+
 def stream_confirmation_counts(
     spark: SparkSession,
     orders: str,
@@ -102,24 +122,15 @@ def stream_confirmation_counts(
 
     Writes each closed window to `confirmation_counts`. Equal rows are counted before the join and
     the join key includes a time bucket, so a hot transaction id is neither paired row by row nor
-    kept in one partition. The time bounds let Spark forget rows that can no longer pair.
+    kept in one partition.
     """
     job = StreamJob(spark, output, pace)
-    paid = payments.payments(job.read_table(orders, ORDER_EVENTS.schema)).select("tx_id", "ts")
-    received = job.read_table(receipts, PAY_RECEIPTS.schema).where(is_filled("tx_id") & all_present("ts"))
-    pays = merge_copies(job.timed(paid, delay)).withColumn("bucket", time_bucket("ts", -before, after))
-    confirmations = merge_copies(job.timed(received.drop("seq"), delay)).withColumn(
-        "bucket", partner_buckets("ts", -before, after)
-    )
-    pay_time, receipt_time = F.col(f"pay.{EVENT_TIME}"), F.col(f"receipt.{EVENT_TIME}")
-    conditions = [
-        F.col("pay.tx_id") == F.col("receipt.tx_id"),
-        F.col("pay.bucket") == F.col("receipt.bucket"),
-        receipt_time >= pay_time - F.lit(before),
-        receipt_time <= pay_time + F.lit(after),
-        micros_between("pay.ts", "receipt.ts").between(-micros(before), micros(after)),
-    ]
-    pairs = pays.alias("pay").join(confirmations.alias("receipt"), conditions).select(
-        pay_time, "pay.ts", "pay_channel", (F.col("pay.copies") * F.col("receipt.copies")).alias("pairs")
+    paid = payments.traceable(job.read_table(orders, ORDER_EVENTS.schema)).select("tx_id", "ts")
+    received = payments.traceable(job.read_table(receipts, PAY_RECEIPTS.schema))
+    pays = merge_copies(job.timed(paid, delay))
+    confirmations = merge_copies(job.timed(received.drop("seq"), delay)).withColumnsRenamed(
+        {"ts": "receipt_ts", "copies": "receipt_copies"}
     )
-    return job.append("confirmation_counts", closed_counts(pairs, size, ["pay_channel"], F.col("pairs")))
+    pairs = stream_interval_join(pays, confirmations, "tx_id", ("ts", "receipt_ts"), -before, after)
+    counts = closed_counts(pairs, size, ["pay_channel"], weight=F.col("copies") * F.col("receipt_copies"))
+    return job.append("confirmation_counts", counts)

@@ -70,7 +70,8 @@ def stream_scores(
     lookup = open_score_lookup(spark, score_table, output, refresh)
 
     def enrich(batch: MicroBatch) -> None:
-        batch.outputs.write("scored_persons", with_scores(batch.rows, lookup.current()))
+        scores = lookup.current(matching=batch.rows.withColumnRenamed("person_name", "student_name"))
+        batch.outputs.write("scored_persons", with_scores(batch.rows, scores))
 
     job.for_each_batch(job.read_table(persons, PERSON_EVENTS.schema).select("seq", "person_name"), enrich)
     return job.outputs.read("scored_persons", SCORED_SCHEMA)

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.hashing import bitmap_offset
 from footfall.functions.presence import all_present
 from footfall.functions.time import DAY, HOUR, MINUTE, window_end
 from footfall.jobs.traffic import VISITOR_COUNTS_SCHEMA
@@ -65,17 +66,21 @@ def stream_visitors(
     *,
     store: str | None = None,
     size: timedelta = HOUR,
+    bits: int | None = None,
     delay: timedelta = BEHAVIOR_DELAY,
     pace: Pace = LIVE,
 ) -> DataFrame:
-    """Publish each window's exact visitor count while the window is still running.
+    """Publish each window's visitor count while the window is still running.
 
     Every batch upserts the counts that it changed into a store keyed by `window_end`, by default
-    `visitors`. A window's visitors are forgotten when it closes.
+    `visitors`. A window's visitors are forgotten when it closes. The count is exact, unless `bits`
+    bounds the state by the size of a bitmap, in which users who share a bit count once.
     """
     job = StreamJob(spark, output, pace)
     published = open_store(spark, store or f"{output}/visitors", VISITOR_COUNTS_SCHEMA, ["window_end"])
     visits = views(job.read_table(behaviors, USER_BEHAVIORS.schema), "user_id").select("ts", "user_id")
+    if bits is not None:
+        visits = visits.withColumn("user_id", bitmap_offset(F.col("user_id"), bits))
     # Unlike `dropDuplicates`, an aggregation merges a hot user's views before the shuffle. A visitor
     # is new in the one batch where the first and the latest batch that saw them are the same.
     sightings = (

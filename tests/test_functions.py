@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions import text
 from footfall.functions.hashing import bitmap_offset
-from footfall.functions.time import HOUR, floor_div, local_day, utc_text, window_end
+from footfall.functions.numbers import floor_div
+from footfall.functions.time import HOUR, local_day, utc_text, window_end
 from footfall.plans.users import check_updates
 from tests.support import frame, rows_of, setting
 

@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from footfall.operators.graph import bipartite_core, connected_members, nearest_sources, page_rank
+from footfall.operators.graph import bipartite_core, connected_members, nearest_sources
+from footfall.operators.page_rank import page_rank
 from footfall.queries import ads, logins, pages
 from tests.support import assert_same_rows, frame, rows_of, sql_rows
 
@@ -77,7 +78,7 @@ def test_peeling_cascades_until_only_the_core_is_left(spark):
 def test_page_rank_with_a_trap_a_dead_end_and_a_hub_that_is_split(spark, tiny_pieces):
     edges = [("a", "b", 1), ("b", "a", 1), ("hub", "a", 1), ("hub", "dead end", 9), ("entry", "hub", 2)]
     edges += [("hub", f"leaf {number}", number) for number in range(1, 20)]
-    ranks = page_rank(frame(spark, "source string, target string, weight bigint", edges))
+    ranks = page_rank(frame(spark, "node string, target string, weight bigint", edges))
     assert dict(rows_of(ranks)) == pytest.approx(solve_walk(edges), abs=1e-9)
 
 

@@ -7,10 +7,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from footfall.lookups import READ_ERRORS, RefreshingLookup
 from footfall.sinks.outputs import BatchOutputs, Outputs
 from footfall.sinks.stores import FolderStore, open_store
 from footfall.sources.database import DatabaseTable, read_table
-from footfall.sources.lookups import READ_ERRORS, RefreshingLookup
 from footfall.storage import Folder, materialise
 from tests.support import frame, new_database_table, rows_of
 
@@ -115,15 +115,27 @@ def test_a_database_table_is_read_in_parallel_ranges(spark):
     assert read.select(F.spark_partition_id()).distinct().count() == 4
 
 
-def test_a_folder_store_compacts_itself_and_removes_only_its_own_versions(spark, tmp_path):
+def test_a_folder_store_folds_small_versions_and_leaves_a_large_one_alone(spark, tmp_path):
+    store = FolderStore(Folder(spark, str(tmp_path)), SCHEMA, ["name"], max_versions=4)
+    many = [(f"n{seq:05}", 1, seq) for seq in range(20_000)]
+    store.upsert(people(spark, *many))
+    for age in range(2, 9):
+        store.upsert(people(spark, ("a", age, 0), (f"b{age}", 0, 0)))
+    added = [(f"b{age}", 0, 0) for age in range(2, 9)]
+    assert rows_of(store.read()) == [("a", 8, 0), *added, *many]
+    assert rows_of(store.read(before=8)) == [("a", 7, 0), *added[:-1], *many]
+    assert {Path(file).parent.name for file in store.read().inputFiles()} == {"version=1", "version=8"}
+
+
+def test_a_folder_store_frees_only_outdated_versions_that_it_wrote_itself(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
-    FolderStore(folder, SCHEMA, ["name"]).upsert(people(spark, ("first run", 0, 0)))
-    store = FolderStore(folder, SCHEMA, ["name"], max_versions=2)
-    for age in range(2, 8):
-        store.upsert(people(spark, ("a", age, 0)))
-    assert rows_of(store.read()) == [("a", 7, 0), ("first run", 0, 0)]
-    assert rows_of(store.read(before=7)) == [("a", 6, 0), ("first run", 0, 0)]
-    assert folder.numbered("version") == [1, 5, 6, 7]
+    FolderStore(folder, SCHEMA).replace(people(spark, ("earlier run", 1, 0)))
+    store = FolderStore(folder, SCHEMA)
+    for age in range(2, 6):
+        store.replace(people(spark, ("a", age, 0)))
+    store.replace(people(spark, ("replayed", 0, 0)), version=5)
+    assert rows_of(store.read()) == [("a", 5, 0)]
+    assert folder.numbered("version") == [1, 4, 5]
 
 
 def test_a_lookup_is_refreshed_when_due_and_outlasts_a_failure(spark, tmp_path):

@@ -53,6 +53,11 @@ def last_carried(spark, output: Path, name: str, *columns: str) -> list[tuple]:
     return written(spark, max(versions, key=lambda version: int(version.name.partition("=")[2])), *columns)
 
 
+def rows_in_state(spark, output: Path, **options) -> int:
+    """The number of rows that Spark keeps for one stateful operator of a job."""
+    return spark.read.format("statestore").options(**options).load(str(output / "_checkpoint/query")).count()
+
+
 def view(ts: float, user_id: int = 1) -> tuple:
     return user_id, 1, 1, "pv", ts
 
@@ -97,14 +102,24 @@ def test_a_live_job_picks_up_files_until_it_is_stopped(spark, tmp_path):
         assert rows_of(job.result()) == [(3600, 2)]
 
 
-def test_visitors_are_published_while_their_hour_is_running(spark, tmp_path):
+@pytest.mark.parametrize(("bits", "visitors"), [(None, 3), (2, 2)])
+def test_visitors_are_published_while_their_hour_runs_and_then_forgotten(spark, tmp_path, bits, visitors):
     inbox = Inbox(tmp_path, tables.USER_BEHAVIORS)
 
     def after(*rows):
-        return rows_of(traffic.stream_visitors(spark, inbox.deliver(*rows), str(tmp_path), pace=CAUGHT_UP))
+        return rows_of(traffic.stream_visitors(spark, inbox.deliver(*rows), str(tmp_path), bits=bits, pace=CAUGHT_UP))
 
     assert after(view(10, 1), view(11, 1)) == [(3600, 1)]
-    assert after(view(12, 1), view(13, 2)) == [(3600, 2)]
+    assert after(view(12, 1), view(13, 2), view(14, 3), view(4000, 1)) == [(3600, visitors), (7200, 1)]
+    assert rows_in_state(spark, tmp_path) == 1
+
+
+def test_an_event_is_remembered_only_while_a_copy_of_it_would_be_accepted(spark, tmp_path):
+    inbox = Inbox(tmp_path, tables.USER_BEHAVIORS)
+    for rows in ([view(10), view(10), view(70)], [view(10), view(4000)]):
+        counts = traffic.stream_distinct_behaviors(spark, inbox.deliver(*rows), str(tmp_path), pace=CAUGHT_UP)
+    assert rows_of(counts) == [(3600, "pv", 2)]
+    assert rows_in_state(spark, tmp_path, operatorId=0) + rows_in_state(spark, tmp_path, operatorId=1) == 1
 
 
 def test_rolling_visitors_carry_their_sketches_over_a_restart(spark, tmp_path):
@@ -168,6 +183,19 @@ def test_a_payment_waits_for_the_slower_stream_before_it_is_unmatched(spark, tmp
     assert last_carried(spark, tmp_path, "waiting") == []
 
 
+def test_pairs_appear_at_once_and_rows_that_can_no_longer_pair_are_forgotten(spark, tmp_path):
+    pays, receipts = Inbox(tmp_path, tables.ORDER_EVENTS), Inbox(tmp_path, tables.PAY_RECEIPTS)
+
+    def after(pay_ts, *receipt_times):
+        inputs = pays.deliver((1, "pay", "t", pay_ts)), receipts.deliver(*[("t", "card", ts) for ts in receipt_times])
+        pairs = orders.stream_confirmations(spark, *inputs, str(tmp_path), pace=CAUGHT_UP)
+        return rows_of(pairs, "pay_ts", "receipt_ts")
+
+    assert after(100, 96, 97) == [(100, 97)]
+    assert after(1000, 105, 106, 2000) == [(100, 97), (100, 105)]
+    assert [rows_in_state(spark, tmp_path, joinSide=side) for side in ("left", "right")] == [1, 2]
+
+
 def test_a_run_of_failures_spans_batches_and_idle_users_are_forgotten(spark, tmp_path):
     inbox = Inbox(tmp_path, tables.LOGIN_EVENTS)
 
