@@ -1,6 +1,7 @@
 """What all streaming jobs share: their sources, their checkpoint, and how long they run."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -8,7 +9,7 @@ from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import NumericType, StringType
 
 from footfall.functions.time import MILLISECOND, SECOND, micros
@@ -19,6 +20,8 @@ from footfall.sources.tables import TOPIC_MESSAGES
 from footfall.sources.topics import is_kafka, kafka_options, messages_from_kafka
 from footfall.storage import Folder
 
+log = logging.getLogger(__name__)
+
 # The watermarked copy of `ts`.
 EVENT_TIME = "event_time"
 
@@ -28,6 +31,8 @@ ARRIVAL_DELAY = 5 * SECOND
 # Where the watermark moves when the input ends, in microseconds since 1970: past every real event.
 _END_OF_TIME = 2 * 10**18
 
+_REPORT_EVERY_SECONDS = 60
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -149,7 +154,7 @@ class StreamJob:
 
         `foreachBatch` is not told the watermark. The logged one also holds when a batch is replayed.
         """
-        _version, metadata, *_offsets = (self._checkpoint / f"query/offsets/{batch_id}").read_text().splitlines()
+        metadata = (self._checkpoint / f"query/offsets/{batch_id}").read_text().splitlines()[1]
         return json.loads(metadata)["batchWatermarkMs"]
 
     def carried(self, name: str, schema: str, keys: Sequence[str] = ()) -> FolderStore:
@@ -204,6 +209,18 @@ class StreamJob:
         with session_defaults(self.spark, _STATE_SETTINGS | width):
             query = writer.start()
         try:
-            query.awaitTermination()
+            next_batch_id, is_over = 0, False
+            while not is_over:
+                is_over = query.awaitTermination(_REPORT_EVERY_SECONDS)
+                next_batch_id = self._report_late_rows(query, next_batch_id)
         finally:
             query.stop()
+
+    def _report_late_rows(self, query: StreamingQuery, next_batch_id: int) -> int:
+        """Warn about the batches from `next_batch_id` on that dropped rows, and return where to go on."""
+        for batch in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in batch.stateOperators)
+            if dropped and batch.batchId >= next_batch_id:
+                next_batch_id = batch.batchId + 1
+                log.warning("%s: at least %d rows came later than the delay allows", self.outputs.root.path, dropped)
+        return next_batch_id

@@ -62,7 +62,7 @@ def view(ts: float, user_id: int = 1) -> tuple:
     return user_id, 1, 1, "pv", ts
 
 
-def test_an_hour_is_written_once_it_closes_and_later_views_are_dropped(spark, tmp_path):
+def test_an_hour_is_written_once_it_closes_and_later_views_are_reported(spark, tmp_path, caplog):
     inbox = Inbox(tmp_path, tables.USER_BEHAVIORS)
 
     def after(*rows, pace=CAUGHT_UP):
@@ -70,7 +70,9 @@ def test_an_hour_is_written_once_it_closes_and_later_views_are_dropped(spark, tm
 
     assert after(view(10), view(3660)) == []
     assert after(view(20), view(3661)) == [(3600, 2)]
+    assert "later than the delay" not in caplog.text
     assert after(view(30), pace=FINISHED) == [(3600, 2), (7200, 2)]
+    assert "at least 1 rows came later than the delay allows" in caplog.text
     with pytest.raises(ValueError, match="was finished"):
         after(view(9000))
 
