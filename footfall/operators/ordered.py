@@ -23,6 +23,7 @@ from pyspark.sql.types import TimestampType
 
 from footfall.operators.search import with_step_value
 from footfall.session import min_piece_rows, shuffle_width
+from footfall.storage import materialise
 
 # A piece holds at least one part in this many of all rows. That bounds the sample, the cuts and all
 # that this module broadcasts, whatever the size of the input.
@@ -137,7 +138,9 @@ class OrderedRows:
             near_start, near_end = (
                 _at_offset(F.col(_PIECE), offset).over(in_piece).isNull() for offset in (-reach, reach)
             )
-            edges = self._cut_rows().withColumn("_is_edge", near_start | near_end).where("_is_edge")
+            marked = self._cut_rows().withColumn("_is_edge", near_start | near_end)
+            needed = dict.fromkeys([*self.keys, *self.order, *fields])
+            edges = materialise(marked.where("_is_edge").select(*needed), "edges").rows
             across = neighbours(_window(self.keys, self.order))
             rows, handed = self._hand_on(edges, [*self.keys, *self.order], across)
             columns = {name: F.coalesce(own, handed[name]) for name, own in columns.items()}

@@ -13,6 +13,7 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from footfall.session import as_struct
 
@@ -58,9 +59,11 @@ class DatabaseTable:
         return replace(self, options={**shared, "dbtable": name})
 
     def read(self, schema: str) -> DataFrame:
-        """Read the columns of `schema`. With a `partitionColumn`, ranges of it are read in parallel."""
-        rows = self._with_bounds()._load()
-        return rows.select(*[F.col(one.name).cast(one.dataType).alias(one.name) for one in as_struct(schema)])
+        """Read the columns of `schema`, in parallel ranges of `partitionColumn` or else of a leading id."""
+        columns = as_struct(schema)
+        leading_id = columns[0].name if isinstance(columns[0].dataType, LongType) else None
+        rows = self._split_by(self.options.get("partitionColumn", leading_id))._load()
+        return rows.select(*[F.col(column.name).cast(column.dataType).alias(column.name) for column in columns])
 
     def append(self, rows: DataFrame) -> None:
         """Insert `rows` from the executors, in batches."""
@@ -88,16 +91,16 @@ class DatabaseTable:
     def _load(self) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.options).load()
 
-    def _with_bounds(self) -> DatabaseTable:
+    def _split_by(self, column: str | None) -> DatabaseTable:
         """Ask the database for the range of the partition column, unless the location gives it."""
-        column = self.options.get("partitionColumn")
         if column is None or "lowerBound" in self.options:
             return self
         extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.name}) extremes"
         lowest, highest = self.sibling(extremes)._load().first()
         if lowest is None:
             return self.sibling(self.name)
-        return replace(self, options={**self.options, "lowerBound": str(lowest), "upperBound": str(highest)})
+        splitting = {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}
+        return replace(self, options={**self.options, **splitting})
 
 
 def read_table(spark: SparkSession, location: str, schema: str) -> DataFrame:

@@ -83,8 +83,8 @@ def interval(duration: timedelta) -> str:
 def with_watermark(events: DataFrame, time: str, delay: timedelta) -> DataFrame:
     """Add the watermarked column `event_time`, so that rows up to `delay` behind are accepted.
 
-    Spark drops rows at or before its watermark, which starts at the epoch. The two milliseconds
-    below keep rows that are exactly `delay` behind, and very old ones at the start of a stream.
+    Spark drops rows at or before its watermark, so that trails by one millisecond more than `delay`.
+    The watermark starts at the epoch, so older rows are timed as just after it.
     """
     event_time = F.greatest(time, F.timestamp_micros(F.lit(micros(MILLISECOND))))
     return events.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, interval(delay + MILLISECOND))
@@ -108,10 +108,10 @@ class StreamJob:
         self.outputs = Outputs(spark, output, show)
         self._checkpoint = self.outputs.root / "_checkpoint"
         self._end_marks = self._checkpoint / "end_of_input"
-        self._has_ended = (self._end_marks / "mark").exists()
-        if self._has_ended and pace.until != "finished":
+        has_ended = bool(self._end_marks.numbered("mark"))
+        if has_ended and pace.until != "finished":
             raise ValueError(f"the stream that writes {output} was finished; all further input would be late")
-        self._files_per_batch = None if self._has_ended else pace.files_per_batch
+        self._files_per_batch = None if has_ended else pace.files_per_batch
         self._reads_in_portions = self._files_per_batch is not None
 
     def read_table(self, path: str, schema: str) -> DataFrame:
@@ -195,15 +195,19 @@ class StreamJob:
             self._run_to_end(writer.trigger(processingTime=interval(self.pace.trigger)))
             return
         writer = writer.trigger(availableNow=True)
-        if self.pace.until == "finished" and not self._has_ended:
+        if self.pace.until == "finished":
             # The mark may share a batch with the last events, but must not come before any.
             if self._reads_in_portions:
                 self._run_to_end(writer)
-            mark = self._checkpoint.new_child("mark")
-            mark.write_text("end of input\n")
-            mark.move_to(self._end_marks / "mark")
+            self._add_end_mark()
         self._run_to_end(writer)
 
+    def _add_end_mark(self) -> None:
+        """Each attempt to finish adds a mark, as Spark runs no batch after a restart without new input."""
+        mark = self._checkpoint.new_child("mark")
+        mark.write_text("end of input\n")
+        mark.move_to(self._end_marks / f"mark={len(self._end_marks.numbered('mark'))}")
+
     def _run_to_end(self, writer: DataStreamWriter) -> None:
         width = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
         with session_defaults(self.spark, _STATE_SETTINGS | width):

@@ -23,7 +23,7 @@ from footfall.sources.users import DATABASE_USERS_SCHEMA
 from footfall.streaming import ads, feeds, logins, marketing, messages, orders, pages, persons, traffic
 from footfall.streaming.runtime import CAUGHT_UP, FINISHED, Pace
 from tests.odd_shop import write_table
-from tests.support import arrow_table, frame, new_database_table, rows_of, text_files, written
+from tests.support import arrow_table, frame, new_database_table, rows_of, setting, text_files, written
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -85,6 +85,14 @@ def test_finishing_in_small_batches_closes_windows_only_at_the_very_end(spark, t
     assert rows_of(traffic.stream_page_views(spark, inbox.path, str(tmp_path), pace=pace)) == [(3600, 3)]
 
 
+def test_finishing_can_be_repeated_after_a_crash_between_the_last_two_batches(spark, tmp_path):
+    arguments = spark, Inbox(tmp_path, tables.USER_BEHAVIORS).deliver(view(10)), str(tmp_path)
+    with setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        assert rows_of(traffic.stream_page_views(*arguments, pace=FINISHED)) == []
+    for _ in range(2):
+        assert rows_of(traffic.stream_page_views(*arguments, pace=FINISHED)) == [(3600, 1)]
+
+
 def test_a_live_job_picks_up_files_until_it_is_stopped(spark, tmp_path):
     inbox = Inbox(tmp_path, tables.USER_BEHAVIORS)
     arguments = spark, inbox.deliver(view(10)), str(tmp_path)
