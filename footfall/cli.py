@@ -8,6 +8,7 @@ import pkgutil
 import re
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from pathlib import PurePosixPath
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
@@ -18,6 +19,7 @@ from footfall.functions.time import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from footfall.jobs import ads, feeds, logins, orders, traffic, users
 from footfall.session import build_session
 from footfall.sinks.outputs import Outputs, print_labelled
+from footfall.sinks.stores import read_store
 from footfall.streaming import ads as live_ads
 from footfall.streaming import feeds as live_feeds
 from footfall.streaming import logins as live_logins
@@ -46,15 +48,24 @@ def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None =
     queries = known_queries()
     if name not in queries:
         raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(queries)}")
-    result = queries[name](spark, data_dir)
+    _print_or_write(name, queries[name](spark, data_dir), output)
+
+
+def export_store(spark: SparkSession, store: str, *, output: str | None = None) -> None:
+    """Print the first rows of a keyed store in a folder, or write all of them as a plain table."""
+    _print_or_write(PurePosixPath(store).name, read_store(spark, store), output)
+
+
+def _print_or_write(name: str, rows: DataFrame, output: str | None) -> None:
     if output is None:
-        print_labelled(name, result)
+        print_labelled(name, rows)
     else:
-        Outputs(spark, output).write(name, result)
+        Outputs(rows.sparkSession, output).write(name, rows)
 
 
 COMMANDS = (
     query,
+    export_store,
     feeds.ingest_feed,
     feeds.quarantine_lines,
     feeds.ingest_whole_files,

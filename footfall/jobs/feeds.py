@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from footfall.functions.time import utc_day
 from footfall.operators.joins import broadcast_if_small
 from footfall.session import cached
+from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import Outputs
-from footfall.sinks.stores import FolderStore
 from footfall.sinks.topics import as_records, send_records
 from footfall.sources.feeds import FEEDS, Feed, rejected, validate
 from footfall.sources.lines import read_lines

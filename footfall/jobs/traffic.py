@@ -11,8 +11,9 @@ from footfall.jobs.feeds import open_feed
 from footfall.operators.sliding import Sliding, sliding_top
 from footfall.plans import items, pages, sketches, traffic
 from footfall.session import cached
+from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import Outputs
-from footfall.sinks.stores import FolderStore, open_store
+from footfall.sinks.stores import open_store
 from footfall.sources.database import read_table
 from footfall.sources.feeds import BEHAVIOR, WEB_LOG
 from footfall.sources.tables import USER_BEHAVIORS

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from footfall.lookups import RefreshingLookup
 from footfall.plans import persons, users
 from footfall.session import cached
+from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import Outputs
-from footfall.sinks.stores import FolderStore, open_store
+from footfall.sinks.stores import open_store
 from footfall.sources.database import read_table
 from footfall.sources.tables import STUDENT_SCORES
 from footfall.sources.topics import read_topics

@@ -10,8 +10,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import Outputs
-from footfall.sinks.stores import FolderStore
 from footfall.sources.database import is_database
 from footfall.sources.users import read_user_polls
 

@@ -3,21 +3,15 @@
 An upsert takes effect as a whole or not at all, and repeating it changes nothing.
 """
 
-import json
-import uuid
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from footfall.operators.ranking import latest_per_key
-from footfall.session import as_struct, empty_frame
+from footfall.sinks.database_store import DatabaseStore
+from footfall.sinks.folder_store import FolderStore
 from footfall.sources.database import DatabaseTable, is_database
-from footfall.storage import Folder, NewFolder
-
-# A file in each version that lists the older versions on which it builds, newest first.
-_BUILDS_ON = "_BUILDS_ON"
+from footfall.storage import Folder
 
 
 class KeyedStore(Protocol):
@@ -40,162 +34,6 @@ def open_store(
     return FolderStore(Folder(spark, location), schema, keys, newest_by)
 
 
-class FolderStore:
-    """A keyed table as numbered Parquet folders, `version=1`, `version=2` and so on.
-
-    An upsert writes only its own rows, and reading takes each key from its latest version. So that
-    a read never needs more than `max_versions` folders, an upsert now and then folds recent ones in.
-    """
-
-    def __init__(
-        self,
-        folder: Folder,
-        schema: str,
-        keys: Sequence[str] = (),
-        newest_by: str | None = None,
-        partition_by: Sequence[str] = (),
-        max_versions: int = 32,
-    ):
-        self.folder = folder
-        self.schema = schema
-        self.keys = keys
-        self.precedence = [newest_by, "version"] if newest_by else ["version"]
-        self.partition_by = partition_by
-        self.max_versions = max_versions
-        self._columns = as_struct(schema).names
-        self._written: dict[int, NewFolder] = {}
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now or was before a version; optionally just the keys found in `matching`."""
-        live = self._live_versions(before)
-        rows = self._read_versions(live)
-        if matching is not None:
-            rows = rows.join(matching.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return (self._merged(rows) if len(live) > 1 else rows).select(*self._columns)
-
-    def contains(self, key_condition: Column, before: int | None = None) -> bool:
-        """Whether any key meets the condition. The scan stops at the first that does."""
-        return not self._read_versions(self._live_versions(before)).where(key_condition).isEmpty()
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge in `rows`, as the next version or the given one. An existing version is left alone."""
-        version = self.next_version() if version is None else version
-        live = self._live_versions(version)
-        folded = self._worth_folding(live)
-        if folded:
-            added = rows.select(*self._columns, F.lit(version).alias("version"))
-            rows = self._merged(self._read_versions(folded).unionByName(added))
-        self._commit(rows, version, builds_on=live[len(folded) :])
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make `rows` the whole table, as the next version or the given one."""
-        self._commit(rows, self.next_version() if version is None else version, builds_on=[])
-
-    def next_version(self) -> int:
-        return max(self.folder.numbered("version"), default=0) + 1
-
-    def changed_at(self) -> float | None:
-        """When the latest version was written, in seconds since 1970; None if there is none."""
-        versions = self.folder.numbered("version")
-        return self._place(versions[-1]).modified_at() if versions else None
-
-    def _place(self, version: int) -> Folder:
-        return self.folder / f"version={version}"
-
-    def _live_versions(self, before: int | None) -> list[int]:
-        """The latest version and those that it builds on, newest first."""
-        versions = [version for version in self.folder.numbered("version") if before is None or version < before]
-        if not versions:
-            return []
-        return [versions[-1], *json.loads((self._place(versions[-1]) / _BUILDS_ON).read_text())]
-
-    def _worth_folding(self, live: list[int]) -> list[int]:
-        """At the limit, the newer half of the versions, and each older one that is no larger than those after it.
-
-        A large old version is thus rewritten only once as much has been added to it.
-        """
-        if len(live) < self.max_versions:
-            return []
-        sizes = [self._place(version).size() for version in live]
-        count = (len(live) + 1) // 2
-        while count < len(live) and sizes[count] <= sum(sizes[:count]):
-            count += 1
-        return live[:count]
-
-    def _read_versions(self, versions: Sequence[int]) -> DataFrame:
-        spark, schema = self.folder.spark, f"{self.schema}, version bigint"
-        if not versions:
-            return empty_frame(spark, schema)
-        paths = [self._place(version).path for version in versions]
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, self.precedence)
-
-    def _commit(self, rows: DataFrame, version: int, builds_on: list[int]) -> None:
-        place = self._place(version)
-        if place.exists():
-            return
-        rows = rows.select(*self._columns)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        staged = (self.folder / "_staging").new_child("version")
-        staged.write_table(rows, self.partition_by)
-        (staged / _BUILDS_ON).write_text(json.dumps(builds_on))
-        self._written[version] = staged.move_to(place)
-
-        # The state just before this one stays, for a replayed batch and for running readers. Of the
-        # older versions, only those that this object wrote are freed.
-        for outdated in self._written.keys() - {version, *self._live_versions(version)}:
-            self._written.pop(outdated).discard()
-
-
-class DatabaseStore:
-    """An existing database table. Rows are loaded in parallel and then merged inside the database."""
-
-    def __init__(self, table: DatabaseTable, schema: str, keys: Sequence[str], newest_by: str | None = None):
-        self.table = table
-        self.schema = schema
-        self.keys = keys
-        self.newest_by = newest_by
-        self._columns = as_struct(schema).names
-
-    def read(self) -> DataFrame:
-        return self.table.read(self.schema)
-
-    def upsert(self, rows: DataFrame) -> None:
-        staging = self.table.sibling(f"{self.table.name}_{uuid.uuid4().hex[:12]}")
-        self.table.execute(self._staging_statements(staging.name))
-        try:
-            staging.append(rows.select(*self._columns))
-            self.table.execute(self._merge_statements(staging.name))
-        finally:
-            self.table.execute([f"DROP TABLE {staging.name}"])
-
-    def _staging_statements(self, staging: str) -> list[str]:
-        """Create an empty table with the target's column types, indexed by key."""
-        no_rows = "WITH NO DATA" if self.table.options["url"].startswith("jdbc:derby:") else "WHERE 1 = 0"
-        return [
-            f"CREATE TABLE {staging} AS SELECT {', '.join(self._columns)} FROM {self.table.name} {no_rows}",
-            f"CREATE INDEX {staging.rpartition('.')[2]}_key ON {staging} ({', '.join(self.keys)})",
-        ]
-
-    def _merge_statements(self, staging: str) -> list[str]:
-        """Standard UPDATE and INSERT, as MERGE differs between databases and MySQL has none.
-
-        DISTINCT covers a task that loaded its rows twice because its executor was lost.
-        """
-        target, columns = self.table.name, ", ".join(self._columns)
-        same_key = " AND ".join(f"s.{key} = {target}.{key}" for key in self.keys)
-        not_older = f" AND s.{self.newest_by} >= {target}.{self.newest_by}" if self.newest_by else ""
-        assignments = ", ".join(
-            f"{name} = (SELECT DISTINCT s.{name} FROM {staging} s WHERE {same_key})"
-            for name in self._columns
-            if name not in self.keys
-        )
-        return [
-            f"UPDATE {target} SET {assignments} "
-            f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key}{not_older})",
-            f"INSERT INTO {target} ({columns}) SELECT DISTINCT {columns} FROM {staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key})",
-        ]
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the store that a job keeps in a folder."""
+    return FolderStore.existing(Folder(spark, path)).read()

@@ -17,7 +17,7 @@ class Table:
     schema: str
 
     def path(self, data_dir: str) -> str:
-        return f"{data_dir.rstrip('/')}/{self.name}.parquet"
+        return f"{data_dir}/{self.name}.parquet"
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))

@@ -9,7 +9,7 @@ from footfall.functions.time import MINUTE, local_day
 from footfall.operators.sliding import Sliding, sliding_counts
 from footfall.plans.ads import CAP_KEYS, DAILY_CAP, PROVINCE_WINDOWS, ClickCap, province_spans
 from footfall.session import cached
-from footfall.sinks.stores import FolderStore
+from footfall.sinks.folder_store import FolderStore
 from footfall.sources.tables import AD_CLICKS
 from footfall.streaming.runtime import LIVE, Pace, StreamJob
 from footfall.streaming.windows import OpenSpans, SettledBatch, for_settled_events

@@ -14,8 +14,8 @@ from pyspark.sql.types import NumericType, StringType
 
 from footfall.functions.time import MILLISECOND, SECOND, micros
 from footfall.session import cached, empty_frame, session_defaults, shuffle_width
+from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import BatchOutputs, Outputs
-from footfall.sinks.stores import FolderStore
 from footfall.sources.tables import TOPIC_MESSAGES
 from footfall.sources.topics import is_kafka, kafka_options, messages_from_kafka
 from footfall.storage import Folder

@@ -35,6 +35,13 @@ def test_a_batch_job_with_options(spark, tmp_path):
     assert written(spark, tmp_path / "hot_items") == [(60, 1, 7, 2), (120, 1, 7, 2)]
 
 
+def test_a_store_is_exported_with_one_row_per_key(spark, tmp_path):
+    for files in ({"a.txt": ["1,7,1,pv,5"]}, {"b.txt": ["2,7,1,pv,6"]}):
+        run(spark, "count-visitors", text_files(tmp_path, files), tmp_path)
+    run(spark, "export-store", tmp_path / "visitors", "--output", tmp_path / "exported")
+    assert written(spark, tmp_path / "exported/visitors") == [(3600, 2)]
+
+
 def test_a_streaming_job_with_options(spark, few_partitions, odd_dir, tmp_path):
     options = "--topics", "heartbeat,lookup_web", "--pace-until", "caught_up"
     archive = run(spark, "stream-archive", TOPIC_MESSAGES.path(odd_dir), tmp_path, *options)

@@ -8,8 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from footfall.lookups import READ_ERRORS, RefreshingLookup
+from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import BatchOutputs, Outputs
-from footfall.sinks.stores import FolderStore, open_store
+from footfall.sinks.stores import open_store
 from footfall.sources.database import DatabaseTable, read_table
 from footfall.storage import Folder, materialise
 from tests.support import frame, new_database_table, rows_of
