@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.hashing import BITMAP_BITS, BITMAP_MULTIPLIER
 from footfall.functions.time import HOUR
 from footfall.jobs.feeds import open_feed
+from footfall.operators.joins import broadcast_if_small, look_up
 from footfall.operators.sliding import Sliding, sliding_top
 from footfall.plans import items, pages, sketches, traffic
 from footfall.session import cached
@@ -120,9 +121,9 @@ def backfill_traffic(spark: SparkSession, lines: str, output: str, *, history: s
         contributions.upsert(delivered)
         # A line's epoch has at most ten digits, which bounds the number of days.
         days = [day for (day,) in delivered.select("utc_day").distinct().collect()]
-        touched = contributions.read().where(F.col("utc_day").isin(days))
-        touched = touched.join(delivered.select("window_end").distinct(), "window_end", "left_semi")
-        hours.upsert(traffic.hourly_totals(touched))
+        of_touched_days = contributions.read().where(F.col("utc_day").isin(days))
+        touched_hours = broadcast_if_small(delivered.select("window_end").distinct())
+        hours.upsert(traffic.hourly_totals(look_up(of_touched_days, touched_hours, ["window_end"], "left_semi")))
     return hours.read()
 
 

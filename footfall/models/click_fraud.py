@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.presence import all_present
 from footfall.functions.time import MINUTE, period_number
 from footfall.models.training import HOLDOUT, fit_probability, time_split
+from footfall.operators.joins import look_up
 from footfall.storage import materialise
 
 # A user's clicks on one ad within such a period form a burst, and share their score.
@@ -54,4 +55,4 @@ def _describe_bursts(clicks: DataFrame) -> DataFrame:
     # A pair has at most one burst per period, however many clicks it made.
     pair = Window.partitionBy("user_id", "ad_id")
     totals = {"pair_clicks": F.sum("burst_clicks").over(pair), "pair_bursts": F.count("*").over(pair)}
-    return bursts.withColumns(totals).join(users, "user_id").join(ads, "ad_id")
+    return look_up(look_up(bursts.withColumns(totals), users, ["user_id"]), ads, ["ad_id"])

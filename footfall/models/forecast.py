@@ -38,9 +38,10 @@ def forecast_page_views(behaviors: DataFrame, history_days: int = 28) -> DataFra
     rhythm = observed.groupBy("hour").agg(F.sum("usual").alias("site_usual"))
 
     grid = categories.withColumn("hour", F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + HOURS_PER_DAY - 1))))
+    shares_of_24_hours = rhythm.select("hour", F.try_divide("site_usual", site_daily).alias("share"))
     filled = (
         grid.join(observed, ["category_id", "hour"], "left")
-        .join(rhythm.select("hour", F.try_divide("site_usual", site_daily).alias("share")), "hour", "left")
+        .join(F.broadcast(shares_of_24_hours), "hour", "left")
         .fillna(0, ["actual", "usual", "daily", "share"])
     )
     evidence = F.col("daily") * (cutoff - since) / HOURS_PER_DAY

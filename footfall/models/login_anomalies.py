@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.time import local_day, local_hour
+from footfall.operators.joins import look_up
 from footfall.plans.logins import FAIL, SUCCESS, attempts
 from footfall.storage import materialise
 
@@ -58,4 +59,4 @@ def _with_earlier(rows: DataFrame, situations: DataFrame, traits: list[str], **t
     daily = situations.groupBy(*group, "local_day").agg(*[F.sum(tally).alias(tally) for tally in tallies.values()])
     before = Window.partitionBy(*group).orderBy("local_day").rowsBetween(Window.unboundedPreceding, -1)
     sums = [F.coalesce(F.sum(tally).over(before), F.lit(0)).alias(name) for name, tally in tallies.items()]
-    return rows.join(daily.select(*group, "local_day", *sums), [*group, "local_day"])
+    return look_up(rows, daily.select(*group, "local_day", *sums), [*group, "local_day"])

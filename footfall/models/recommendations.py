@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models.training import HOLDOUT, time_split
+from footfall.operators.joins import look_up
 from footfall.operators.ordered import OrderedRows, sum_before
 from footfall.operators.ranking import top_per_group
 from footfall.plans.traffic import views
@@ -38,7 +39,8 @@ def recommend_items(behaviors: DataFrame, n: int = 10, holdout: timedelta = HOLD
     shelves = charts.groupBy("shelf").agg((F.sum("viewers") / seen.row_count).alias("shelf_share"))
     tastes = seen.rows.join(charts, "item_id").groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
     users = seen.rows.groupBy("user_id").agg(F.count("*").alias("seen"))
-    familiar = tastes.join(shelves, "shelf").withColumn("lift", PRIOR_VIEWS + F.col("seen") / F.col("shelf_share"))
+    lift = PRIOR_VIEWS + F.col("seen") / F.col("shelf_share")
+    familiar = look_up(tastes, shelves, ["shelf"]).withColumn("lift", lift)
     from_shelves = _with_places(familiar, n, "shelf_place").join(charts, ["shelf", "shelf_place"])
     from_overall = _with_places(users.withColumn("lift", F.lit(PRIOR_VIEWS)), n, "place").join(charts, "place")
 

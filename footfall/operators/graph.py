@@ -8,6 +8,7 @@ flows from members to groups and back, which is linear in the size of the group.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import look_up
 from footfall.storage import materialise
 
 
@@ -23,7 +24,7 @@ def connected_members(memberships: DataFrame) -> DataFrame:
     """
     pairs = materialise(memberships.select("member", "group").distinct(), "memberships").rows
     leaders = pairs.groupBy("group").agg(F.min("member").alias("b"))
-    links = materialise(_links(pairs.withColumnRenamed("member", "a").join(leaders, "group")), "links")
+    links = materialise(_links(look_up(pairs.withColumnRenamed("member", "a"), leaders, ["group"])), "links")
     moves = []
     while links.row_count:
         moved = materialise(_least_neighbours(links.rows, seed=len(moves)), "moves").rows
@@ -41,7 +42,7 @@ def connected_members(memberships: DataFrame) -> DataFrame:
             route = _follow(moves.pop(), "target", route)
         labels = materialise(_follow(labels, "label", route), "labels").rows
     components = labels.groupBy("label").agg(F.min("member").alias("component"), F.count("*").alias("size"))
-    return labels.join(components, "label").select("member", "component", "size")
+    return look_up(labels, components, ["label"]).select("member", "component", "size")
 
 
 def _links(pairs: DataFrame) -> DataFrame:
@@ -75,12 +76,12 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     pairs = memberships.select("member", "group").distinct()
     shared = pairs.groupBy("group").count().where(F.col("count") > 1)
-    links = materialise(pairs.join(shared, "group", "left_semi"), "memberships")
+    links = materialise(look_up(pairs, shared, ["group"], "left_semi"), "memberships")
     start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")).distinct()
     layers = [materialise(start, "layer")]
     while layers[-1].row_count:
         groups = links.rows.join(layers[-1].rows, "member").groupBy("group").agg(F.min("source").alias("source"))
-        reached = links.rows.join(groups, "group").groupBy("member").agg(F.min("source").alias("source"))
+        reached = look_up(links.rows, groups, ["group"]).groupBy("member").agg(F.min("source").alias("source"))
         # Links run both ways, so a step can lead back no further than the layer before the last.
         for known in layers[-2:]:
             reached = reached.join(known.rows, "member", "left_anti")
@@ -99,7 +100,7 @@ def bipartite_core(ties: DataFrame, sides: tuple[str, str], degree: int) -> Data
         kept = core.rows
         for side in sides:
             strong = kept.groupBy(side).count().where(F.col("count") >= degree)
-            kept = kept.join(strong, side, "left_semi")
+            kept = look_up(kept, strong, [side], "left_semi")
         peeled = materialise(kept.select(*ties.columns), "core")
         core.discard()
         if peeled.row_count == core.row_count:

@@ -1,4 +1,4 @@
-"""Joins on a key and on time."""
+"""Joins that hold up under hot keys: lookups, and joins on a key and on time."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.evaluation import computed_once
 from footfall.functions.time import SECOND, micros, micros_between, period_number, shifted
 from footfall.operators.ordered import OrderedRows, max_before, min_after
 from footfall.operators.search import with_step_value
@@ -23,6 +24,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, which may have hot keys, to a `table` that has one row per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A table that
+    was just aggregated by these keys needs none, and would so pin each hot key to one task. Giving
+    it a fresh key column brings that shuffle back. A small table is still broadcast.
+    """
+    return rows.join(table.withColumn(keys[0], computed_once(F.col(keys[0]))), list(keys), how)
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,

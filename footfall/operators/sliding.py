@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div
 from footfall.functions.time import period_number, period_start, shifted
+from footfall.operators.joins import look_up
 from footfall.operators.ranking import top_per_group
 from footfall.session import shuffle_width
 
@@ -83,7 +84,7 @@ def sliding_top(spans: DataFrame, key: str, windows: Sliding, n: int) -> DataFra
     steady = top_per_group(floors.where(F.col("covered") == windows.overlap), ["block"], [F.desc("cnt"), key], n)
     standing = F.struct((-F.col("cnt")).alias("negated_cnt"), key)
     bars = steady.where(F.col("rank") == n).select("block", standing.alias("bar"))
-    contenders = plateaus.join(bars, "block", "left").where(F.col("bar").isNull() | (standing <= F.col("bar")))
+    contenders = look_up(plateaus, bars, ["block"], "left").where(F.col("bar").isNull() | (standing <= F.col("bar")))
     counts = contenders.select(each_window(), key, "cnt")
     top = top_per_group(counts, ["window_number"], [F.desc("cnt"), key], n)
     return top.select(windows.end(F.col("window_number")), "rank", key, "cnt")

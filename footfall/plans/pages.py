@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.presence import all_present, is_filled
 from footfall.functions.time import MINUTE, SECOND, micros, micros_between, utc_text
+from footfall.operators.joins import look_up
 from footfall.operators.lateness import with_high_water, with_open_span
 from footfall.operators.ordered import OrderedRows
 from footfall.operators.page_rank import page_rank
@@ -90,7 +91,7 @@ def page_transitions(requests: DataFrame, limit: timedelta = MOVE_LIMIT) -> Data
     moves = page_moves(requests, limit)
     totals = moves.groupBy("from_url").agg(F.sum("cnt").alias("total"))
     share = (F.col("cnt") / F.col("total")).alias("share")
-    return moves.join(totals, "from_url").select("from_url", "to_url", "cnt", share)
+    return look_up(moves, totals, ["from_url"]).select("from_url", "to_url", "cnt", share)
 
 
 def page_importance(requests: DataFrame, limit: timedelta = MOVE_LIMIT) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.presence import all_present
 from footfall.functions.time import MINUTE, SECOND
+from footfall.operators.joins import look_up
 from footfall.operators.ranking import latest_per_key
 from footfall.operators.sequences import count_until_idle
 
@@ -33,9 +34,6 @@ def score_lookup(scores: DataFrame) -> DataFrame:
 
 
 def with_scores(persons: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each record with the score of its name, or null.
-
-    Spark broadcasts the lookup only if it is small; otherwise it splits hot names.
-    """
-    scored = persons.join(lookup, F.col("person_name") == F.col("student_name"), "left")
+    """Each record with the score of its name, or null."""
+    scored = look_up(persons, lookup.withColumnRenamed("student_name", "person_name"), ["person_name"], "left")
     return scored.select("seq", "person_name", "score")

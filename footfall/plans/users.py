@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.payloads import is_json_null, json_int, json_object, json_string
 from footfall.functions.presence import all_present, is_filled
 from footfall.functions.time import MICROSECOND, shifted
-from footfall.operators.joins import broadcast_if_small, with_version_time
+from footfall.operators.joins import broadcast_if_small, look_up, with_version_time
 from footfall.operators.ranking import latest_per_key
 
 LOOKUP_TOPICS = ("lookup_app", "lookup_web")
@@ -32,7 +32,7 @@ def user_lookup(polls: DataFrame) -> DataFrame:
 
 def look_up_users(requests: DataFrame, polls: DataFrame) -> DataFrame:
     """Answer requests of `seq`, `user_key` and `polled_at` from exactly that poll."""
-    answered = requests.join(user_records(polls), ["polled_at", "user_key"], "left")
+    answered = look_up(requests, user_records(polls), ["polled_at", "user_key"], "left")
     found = F.col("user_json").isNotNull().alias("found")
     return answered.select("seq", "user_key", "polled_at", found, "user_name", "age", "user_json")
 

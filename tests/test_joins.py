@@ -1,4 +1,4 @@
-"""Joins on time equal comparing every row with every other."""
+"""Joins on time equal comparing every row with every other, and lookups split hot keys."""
 
 import random
 
@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.time import SECOND
-from footfall.operators.joins import as_of_join, interval_join, with_version_time
-from tests.support import assert_same_rows, frame, rows_of
+from footfall.operators.joins import as_of_join, interval_join, look_up, with_version_time
+from tests.support import assert_same_rows, frame, rows_of, setting
 
 SCHEMA = "key string, ts timestamp, seq bigint"
 
@@ -51,3 +51,20 @@ def test_version_time_whether_broadcast_or_shuffled(spark, versions, max_broadca
     expected = [(seq, max((one for one in versions if one <= ts), default=None)) for _, ts, seq in events]
     assert_same_rows(rows_of(dated, "seq", "valid_from"), expected)
     assert dated.where("valid_from IS NOT NULL").count() == sum(time is not None for _, time in expected)
+
+
+@pytest.mark.parametrize(("join", "is_split"), [(look_up, True), (lambda rows, *rest: rows.join(*rest), False)])
+def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, join, is_split):
+    rows = spark.range(0, 300_000, 1, 16).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS filling")
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k"),
+    ):
+        joined = join(rows, rows.groupBy("key").count(), ["key"])
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count"), F.max("filling")).collect()
+    _, sizes, counts, _ = zip(*tasks)
+    assert (sum(sizes), max(counts)) == (300_000, 150_000)
+    assert (max(sizes) < 60_000) == is_split
