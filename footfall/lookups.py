@@ -31,7 +31,7 @@ class RefreshingLookup:
     build: Callable[[], DataFrame]
     max_age: timedelta
 
-    def refresh(self) -> bool:
+    def refresh(self) -> None:
         """Replace the lookup now. On failure keep the last good one, or raise if there is none."""
         try:
             self.store.replace(self.build())
@@ -39,8 +39,6 @@ class RefreshingLookup:
             if self.store.changed_at() is None:
                 raise
             log.warning("Refreshing a lookup failed; the last good one stays in use.", exc_info=True)
-            return False
-        return True
 
     def current(self, matching: DataFrame | None = None) -> DataFrame:
         """The lookup, refreshed first if that is due; optionally just the keys found in `matching`."""

@@ -74,12 +74,11 @@ def _walk(flows: DataFrame, place: list[str], state: ScratchTable) -> DataFrame:
     landing = state.measures["jumping"] / mass / state.row_count
     earlier = state.rows.select("node", "parts", "jump_chance", (F.col("rank") / mass).alias("earlier_rank"))
     ranks = earlier.select("node", "parts", F.col("earlier_rank").alias("rank"))
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    inflow = (F.sum(F.col("rank") * F.col("share")) + landing).alias("rank"), F.max("parts").alias("parts")
     for _ in range(_STEPS_PER_PASS):
-        copies = ranks.select("node", "rank", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-        arriving = flows.join(copies.select(*place, "rank").hint("shuffle_hash"), place)
-        ranks = arriving.groupBy(F.col("target").alias("node")).agg(
-            (F.sum(F.col("rank") * F.col("share")) + landing).alias("rank"), F.max("parts").alias("parts")
-        )
+        copies = ranks.select("node", each_part, "rank") if "part" in place else ranks.drop("parts")
+        ranks = flows.join(copies.hint("shuffle_hash"), place).groupBy(F.col("target").alias("node")).agg(*inflow)
     return earlier.join(ranks.drop("parts"), "node")
 
 

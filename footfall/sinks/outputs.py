@@ -30,9 +30,9 @@ class Outputs:
         """Make `rows` the content of the table `name`, and return them as read back."""
         return self._publish(self._stage(rows, partition_by), name, rows.schema)
 
-    def write_all(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> list[DataFrame]:
+    def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Write several tables at the same time, so that small ones do not leave the cluster idle."""
-        return concurrently(self.spark, *[partial(self.write, *table, partition_by) for table in tables.items()])
+        return concurrently(self.spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
 
     def route(self, rows: DataFrame, by: Column, names: Mapping[object, str]) -> DataFrame:
         """Split `rows` into several tables in one pass, and return them all as read back.
@@ -66,12 +66,12 @@ class Outputs:
         return staged
 
     def _publish(self, staged: NewFolder, name: str, schema: StructType) -> DataFrame:
-        written = _read(self._move_into_place(staged, name), schema)
+        written = _read(self._move_into_place(staged, name, schema), schema)
         if self.show:
             print_labelled(name, written)
         return written
 
-    def _move_into_place(self, staged: NewFolder, name: str) -> Folder:
+    def _move_into_place(self, staged: NewFolder, name: str, schema: StructType) -> Folder:
         place = self.root / name
         if place.exists():
             place.move_to((self.root / "_replaced").new_child(name))
@@ -80,25 +80,30 @@ class Outputs:
 
 
 class BatchOutputs(Outputs):
-    """One micro-batch's part of each table. A replayed batch leaves a finished part alone, so no row repeats."""
+    """One micro-batch's part of each table.
+
+    A replayed batch leaves a finished part alone, so no row repeats. A part without rows is kept
+    only if it is the table's first, which gives readers the schema.
+    """
 
     def __init__(self, outputs: Outputs, batch_id: int):
         super().__init__(outputs.spark, outputs.root.path, outputs.show)
         self.batch_id = batch_id
 
-    def _move_into_place(self, staged: NewFolder, name: str) -> Folder:
-        place = self.root / name / f"batch_id={self.batch_id}"
-        if place.exists():
+    def _move_into_place(self, staged: NewFolder, name: str, schema: StructType) -> Folder:
+        table = self.root / name
+        place = table / f"batch_id={self.batch_id}"
+        if place.exists() or (table.exists() and staged.read_table(schema).isEmpty()):
             staged.discard()
         else:
             staged.move_to(place)
         return place
 
 
-def print_labelled(label: str, rows: DataFrame, limit: int = _PRINTED_ROWS) -> None:
+def print_labelled(label: str, rows: DataFrame) -> None:
     """Print a label, and the first rows of a result under it."""
     print(f"{label}>")
-    rows.show(limit, truncate=False)
+    rows.show(_PRINTED_ROWS, truncate=False)
 
 
 def _read(folder: Folder, schema: StructType | str) -> DataFrame:

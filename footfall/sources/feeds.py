@@ -83,7 +83,7 @@ BEHAVIOR = Feed(
 )
 WEB_LOG = Feed(
     "web_log",
-    {"ip": TEXT, "user_id": TEXT, "third": None, "ts": LOG_TIME, "fifth": None, "http_method": TEXT, "url": URL},
+    {"ip": TEXT, "user_id": TEXT, "unused_1": None, "ts": LOG_TIME, "unused_2": None, "http_method": TEXT, "url": URL},
 )
 LOGIN = Feed("login", {"user_id": BIG_ID, "ip": TEXT, "login_state": TEXT, "ts": EPOCH})
 ORDER = Feed("order", {"order_id": BIG_ID, "event_type": TEXT, "tx_id": TEXT, "ts": EPOCH})

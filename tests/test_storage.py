@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,7 +13,7 @@ from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import BatchOutputs, Outputs
 from footfall.sinks.stores import open_store
 from footfall.sources.database import DatabaseTable, read_table
-from footfall.storage import Folder, materialise
+from footfall.storage import Folder, materialise, scratch_path
 from tests.support import frame, new_database_table, rows_of
 
 SCHEMA = "name string, age int, last_seq bigint"
@@ -36,6 +37,12 @@ def test_scratch_tables_lie_under_the_checkpoint_folder(spark):
     assert not Path(table.folder.path).exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_rerun_replaces_an_output_and_keeps_the_earlier_one_aside(spark, tmp_path):
     for age in (1, 2):
         Outputs(spark, str(tmp_path)).write("people", people(spark, ("a", age, 0)))
@@ -61,11 +68,12 @@ def test_routing_writes_every_named_output_and_loses_no_row(spark, tmp_path):
         outputs.route(rows, F.col("age"), {1: "one"})
 
 
-def test_a_replayed_batch_leaves_its_files_alone(spark, tmp_path):
+def test_neither_a_replayed_nor_an_empty_batch_adds_files(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     BatchOutputs(outputs, 0).write("people", people(spark, ("a", 1, 0)))
     files = sorted((tmp_path / "people").rglob("*.parquet"))
     BatchOutputs(outputs, 0).write("people", people(spark, ("a", 1, 0)))
+    assert rows_of(BatchOutputs(outputs, 1).write("people", people(spark))) == []
     assert sorted(tmp_path.rglob("*.parquet")) == files
 
 
