@@ -23,6 +23,11 @@ def micros(duration: timedelta) -> int:
     return duration // MICROSECOND
 
 
+def instant(epoch_micros: int) -> Column:
+    """A constant timestamp, given in microseconds since 1970."""
+    return F.timestamp_micros(F.lit(epoch_micros))
+
+
 def shifted(ts: Column | str, by: timedelta) -> Column:
     """The instant `by` after `ts`."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(by))

@@ -9,7 +9,9 @@ from datetime import timedelta
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from footfall.functions.time import instant
 from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import Outputs
 from footfall.sources.database import is_database
@@ -48,24 +50,45 @@ class RefreshingLookup:
         return self.store.read(matching=matching)
 
 
-def poll_history(outputs: Outputs, location: str, refresh: timedelta) -> DataFrame:
-    """All polls of the user table up to now, for a job that keeps running.
+class PolledUsers:
+    """The polls of the user table, for a job that keeps running.
 
-    A folder is listed afresh, so a poll counts as soon as it lands. A database is polled again once
-    the last poll is `refresh` old, and its polls are kept among the job's outputs.
+    A folder is listed afresh each time, so a poll counts as soon as it lands. A database is polled
+    at the start and then whenever the last poll is `refresh` old; its polls go to `user_polls`.
     """
-    if not is_database(location):
-        return read_user_polls(outputs.spark, location)
-    history = outputs.root / _POLLS
-    last = max(history.numbered("poll"), default=0)
-    if not last or _is_due((history / f"poll={last}").modified_at(), refresh):
+
+    def __init__(self, outputs: Outputs, location: str, refresh: timedelta):
+        self._outputs = outputs
+        self._location = location
+        self._refresh = refresh
+        self._last_used: int | None = None
+        self._poll_if_due()
+
+    def since(self, moment: int) -> DataFrame:
+        """The poll that was current at `moment`, in microseconds since 1970, and all later ones."""
+        self._poll_if_due()
+        folder = (self._outputs.root / _POLLS).path if is_database(self._location) else self._location
+        polls = read_user_polls(self._outputs.spark, folder)
+        # Starting from the poll that was used last lets the scan skip the files of all older ones.
+        if self._last_used is not None and self._last_used <= moment:
+            polls = polls.where(F.col("polled_at") >= instant(self._last_used))
+        earlier = polls.where(F.col("polled_at") <= instant(moment))
+        (self._last_used,) = earlier.agg(F.unix_micros(F.max("polled_at"))).first()
+        return polls if self._last_used is None else polls.where(F.col("polled_at") >= instant(self._last_used))
+
+    def _poll_if_due(self) -> None:
+        if not is_database(self._location):
+            return
+        history = self._outputs.root / _POLLS
+        last = max(history.numbered("poll"), default=0)
+        if last and not _is_due((history / f"poll={last}").modified_at(), self._refresh):
+            return
         try:
-            outputs.write(f"{_POLLS}/poll={last + 1}", read_user_polls(outputs.spark, location))
+            self._outputs.write(f"{_POLLS}/poll={last + 1}", read_user_polls(self._outputs.spark, self._location))
         except READ_ERRORS:
             if not last:
                 raise
             log.warning("Polling the user table failed; the last poll stays in use.", exc_info=True)
-    return read_user_polls(outputs.spark, history.path)
 
 
 def _is_due(changed_at: float, max_age: timedelta) -> bool:

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import HOUR, micros
+from footfall.functions.time import HOUR, instant, micros
 from footfall.session import cached
 
 HOLDOUT = 48 * HOUR
@@ -19,7 +19,7 @@ def time_split(events: DataFrame, holdout: timedelta = HOLDOUT) -> tuple[Column,
     first, last = events.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
     if first is None:
         first = last = 0
-    return F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last - micros(holdout)))
+    return instant(first), instant(last - micros(holdout))
 
 
 def fit_probability(

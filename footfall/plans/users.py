@@ -30,19 +30,17 @@ def user_lookup(polls: DataFrame) -> DataFrame:
     return user_records(latest_poll(polls)).drop("polled_at")
 
 
-def look_up_users(requests: DataFrame, polls: DataFrame) -> DataFrame:
-    """Answer requests of `seq`, `user_key` and `polled_at` from exactly that poll."""
-    answered = look_up(requests, user_records(polls), ["polled_at", "user_key"], "left")
+def answer_lookups(messages: DataFrame, polls: DataFrame) -> DataFrame:
+    """Answer messages whose payload is a user key from the poll that was current when they arrived."""
+    keys = messages.select("seq", F.col("payload").alias("user_key"), F.col("arrived_at").alias("ts"))
+    requests = with_version_time(keys, polls, "polled_at")
+    # For a small batch of messages, this spares shuffling the whole user table.
+    asked_for = polls.join(keys.select("user_key").distinct(), "user_key", "left_semi")
+    answered = look_up(requests, user_records(asked_for), ["polled_at", "user_key"], "left")
     found = F.col("user_json").isNotNull().alias("found")
     return answered.select("seq", "user_key", "polled_at", found, "user_name", "age", "user_json")
 
 
-def lookup_requests(messages: DataFrame, polls: DataFrame) -> DataFrame:
-    """Messages whose payload is a user key, each with the poll that was current when it arrived."""
-    keys = messages.select("seq", F.col("payload").alias("user_key"), F.col("arrived_at").alias("ts"))
-    return with_version_time(keys, polls, "polled_at").drop("ts")
-
-
 def poll_changes(polls: DataFrame) -> DataFrame:
     """The records that each poll added, changed or removed, compared with the poll before it."""
 

@@ -118,7 +118,10 @@ class FolderStore:
         rows = rows.select(*self._columns)
         if folded:
             together = self._read_versions(folded).unionByName(rows.withColumn("version", F.lit(version)))
-            rows = self._merged(together).select(*self._columns)
+            # Sorted, so that a filter on the leading keys can skip most files of a large version.
+            rows = self._merged(together).select(*self._columns).orderBy(*self.keys)
+        elif self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
         staged = self._stage(rows, builds_on=live[len(folded) :] if keeps_others else [])
         self._written[version] = staged.move_to(_place(self.folder, version))
 
@@ -129,7 +132,7 @@ class FolderStore:
 
     def _stage(self, rows: DataFrame, builds_on: list[int]) -> NewFolder:
         staged = (self.folder / "_staging").new_child("version")
-        staged.write_table(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, self.partition_by)
+        staged.write_table(rows, self.partition_by)
         layout = {"schema": self.schema, "keys": self.keys, "newest_by": self.newest_by}
         manifest = {"layout": layout | {"partition_by": self.partition_by}, "builds_on": builds_on}
         (staged / _MANIFEST).write_text(json.dumps(manifest))

@@ -40,12 +40,12 @@ class Outputs:
         `names` gives the table for every value that `by` can take.
         """
         destination = F.raise_error(F.concat_ws(" ", F.lit("no output is named for"), by.cast("string")))
-        for value, name in names.items():
-            destination = F.when(by == value, name).otherwise(destination)
+        for number, value in enumerate(names):
+            destination = F.when(by == value, number).otherwise(destination)
         staged = self._stage(rows.withColumn("destination", destination), ["destination"])
         tables = []
-        for name in names.values():
-            part = staged / f"destination={name}"
+        for number, name in enumerate(names.values()):
+            part = staged / f"destination={number}"
             if not part.exists():
                 part = self._stage(empty_frame(self.spark, rows.schema))
             tables.append(self._publish(part, name, rows.schema))

@@ -15,9 +15,6 @@ from footfall.sources.tables import TOPIC_MESSAGES
 
 KAFKA_PREFIX = "kafka:"
 
-# What makes a message the same message when it is delivered again.
-MESSAGE_IDENTITY = ("topic", "shard_no", "offset_no", "seq")
-
 _OFFSETS_PER_MILLISECOND = 2**20
 
 

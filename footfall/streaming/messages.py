@@ -5,15 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.time import DAY, MINUTE
-from footfall.lookups import poll_history
+from footfall.functions.time import MINUTE
+from footfall.lookups import PolledUsers
 from footfall.plans import users
 from footfall.sinks.stores import open_store
-from footfall.sources.topics import MESSAGE_IDENTITY
-from footfall.streaming.runtime import EVENT_TIME, LIVE, MicroBatch, Pace, StreamJob, with_watermark
-
-# How long a broker keeps messages, and so how much later it can still deliver one.
-BROKER_RETENTION = 7 * DAY
+from footfall.sources.tables import TOPIC_MESSAGES
+from footfall.streaming.redelivery import for_first_deliveries
+from footfall.streaming.runtime import LIVE, MicroBatch, Pace, StreamJob
 
 USER_REFRESH = 30 * MINUTE
 ENRICHED_SCHEMA = (
@@ -22,24 +20,23 @@ ENRICHED_SCHEMA = (
 CURRENT_USERS_SCHEMA = "user_name string, age int, last_seq bigint"
 
 
-def first_deliveries(messages: DataFrame, retention: timedelta) -> DataFrame:
-    """Pass each message on at once, and drop its redeliveries. It is remembered for `retention`."""
-    remembered = with_watermark(messages, "arrived_at", retention)
-    return remembered.dropDuplicates([*MESSAGE_IDENTITY, EVENT_TIME]).drop(EVENT_TIME)
-
-
 def stream_archive(
     spark: SparkSession,
     broker: str,
     output: str,
     *,
     topics: tuple[str, ...] = (*users.LOOKUP_TOPICS, users.UPDATE_TOPIC),
-    retention: timedelta = BROKER_RETENTION,
     pace: Pace = LIVE,
 ) -> DataFrame:
     """Archive every message of some topics exactly once, in `archive`, split by topic."""
     job = StreamJob(spark, output, pace)
-    return job.append("archive", first_deliveries(job.read_topics(broker, topics), retention), ["topic"])
+    folders = {topic: f"archive/topic={topic}" for topic in topics}
+
+    def archive(batch: MicroBatch) -> None:
+        batch.outputs.route(batch.rows, F.col("topic"), folders)
+
+    for_first_deliveries(job, job.read_topics(broker, topics), archive)
+    return job.outputs.read("archive", TOPIC_MESSAGES.schema)
 
 
 def archive_summary(archive: DataFrame) -> DataFrame:
@@ -61,7 +58,6 @@ def stream_user_lookups(
     *,
     topics: tuple[str, ...] = users.LOOKUP_TOPICS,
     refresh: timedelta = USER_REFRESH,
-    retention: timedelta = BROKER_RETENTION,
     pace: Pace = LIVE,
     show: bool = False,
 ) -> DataFrame:
@@ -71,20 +67,13 @@ def stream_user_lookups(
     `refresh`. Each poll replaces the whole lookup, so deleted keys vanish. Writes `enriched`.
     """
     job = StreamJob(spark, output, pace, show)
-    # Polling before the first batch means that every message from now on finds a poll.
-    poll_history(job.outputs, user_table, refresh)
+    polled_users = PolledUsers(job.outputs, user_table, refresh)
 
     def answer(batch: MicroBatch) -> None:
-        if not batch.rows.count():
-            return
-        polls = poll_history(job.outputs, user_table, refresh)
-        requests = users.lookup_requests(batch.rows, polls)
-        # Only the polls and keys that this batch asks for are shuffled, not the whole user table.
-        recent = polls.where(F.col("polled_at") >= requests.select(F.min("polled_at")).scalar())
-        keys = batch.rows.select(F.col("payload").alias("user_key")).distinct()
-        batch.outputs.write("enriched", users.look_up_users(requests, recent.join(keys, "user_key", "left_semi")))
-
-    job.for_each_batch(first_deliveries(job.read_topics(broker, topics), retention), answer)
+        (earliest,) = batch.rows.agg(F.unix_micros(F.min("arrived_at"))).first()
+        batch.outputs.write("enriched", users.answer_lookups(batch.rows, polled_users.since(earliest)))
+
+    for_first_deliveries(job, job.read_topics(broker, topics), answer)
     return job.outputs.read("enriched", ENRICHED_SCHEMA)
 
 

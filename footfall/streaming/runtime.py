@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import NumericType, StringType
 
-from footfall.functions.time import MILLISECOND, SECOND, micros
+from footfall.functions.time import MILLISECOND, SECOND, instant, micros
 from footfall.session import cached, empty_frame, session_defaults, shuffle_width
 from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import BatchOutputs, Outputs
@@ -80,16 +80,6 @@ def interval(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
-def with_watermark(events: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    """Add the watermarked column `event_time`, so that rows up to `delay` behind are accepted.
-
-    Spark drops rows at or before its watermark, so that trails by one millisecond more than `delay`.
-    The watermark starts at the epoch, so older rows are timed as just after it.
-    """
-    event_time = F.greatest(time, F.timestamp_micros(F.lit(micros(MILLISECOND))))
-    return events.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, interval(delay + MILLISECOND))
-
-
 def with_arrival_time(events: DataFrame) -> DataFrame:
     """Fill a missing `arrived_at` from the clock. A replayed batch is given its original time."""
     return events.withColumn("arrived_at", F.coalesce("arrived_at", F.current_timestamp()))
@@ -138,7 +128,7 @@ class StreamJob:
         appears when the job is finished. The mark is removed right after the watermark has seen it.
         """
         self._end_marks.make()
-        end_of_time = F.timestamp_micros(F.lit(_END_OF_TIME))
+        end_of_time = instant(_END_OF_TIME)
         # Nulls in the mark would change the schema of the state, and let a join filter it out too early.
         zeros = [
             F.lit(0).cast(field.dataType).alias(field.name)
@@ -146,8 +136,14 @@ class StreamJob:
             if isinstance(field.dataType, StringType | NumericType)
         ]
         marks = self.spark.readStream.text(self._end_marks.path).select(end_of_time.alias("ts"), *zeros)
-        watched = with_watermark(events.unionByName(marks, allowMissingColumns=True), "ts", delay)
-        return watched.where(F.col(EVENT_TIME) < end_of_time)
+        # Spark drops rows at or before its watermark, which starts at the epoch. So older rows are
+        # timed as just after the epoch, and the watermark trails by just over `delay`.
+        return (
+            events.unionByName(marks, allowMissingColumns=True)
+            .withColumn(EVENT_TIME, F.greatest("ts", instant(micros(MILLISECOND))))
+            .withWatermark(EVENT_TIME, interval(delay + MILLISECOND))
+            .where(F.col(EVENT_TIME) < end_of_time)
+        )
 
     def watermark_of(self, batch_id: int) -> int:
         """A batch's watermark in milliseconds since 1970, which Spark logs before it runs the batch.
@@ -157,14 +153,16 @@ class StreamJob:
         metadata = (self._checkpoint / f"query/offsets/{batch_id}").read_text().splitlines()[1]
         return json.loads(metadata)["batchWatermarkMs"]
 
-    def carried(self, name: str, schema: str, keys: Sequence[str] = ()) -> FolderStore:
+    def carried(
+        self, name: str, schema: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> FolderStore:
         """A table that one micro-batch leaves to the next, with batch ids as its versions."""
-        return FolderStore(self._checkpoint / "carried" / name, schema, keys)
+        return FolderStore(self._checkpoint / "carried" / name, schema, keys, partition_by=partition_by)
 
-    def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, stream: DataFrame) -> DataFrame:
         """Run the stream into the output `name`, and return that table afterwards."""
         path = (self.outputs.root / name).path
-        self._run(stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
+        self._run(stream.writeStream.format("parquet").option("path", path))
         return self.outputs.read(name, stream.schema)
 
     def for_each_batch(

@@ -249,6 +249,26 @@ def test_scores_follow_their_table_and_outlast_a_broken_one(spark, tmp_path):
     assert [score for _, _, score in rows_of(scored)] == [50, 60, 60]
 
 
+def test_the_archive_neither_loses_a_very_late_message_nor_repeats_an_old_one(spark, tmp_path):
+    def message(seq, day):
+        return seq, 0, seq, None, f"number {seq}", day * 86400, "lookup_app"
+
+    deliveries = [message(1, 0), message(1, 0)], [message(3, 400)], [message(1, 0), message(2, 0), message(3, 400)]
+    for number, rows in enumerate(deliveries):
+        write_table(tables.TOPIC_MESSAGES, rows, str(tmp_path / f"broker/{number}.parquet"))
+        messages.stream_archive(spark, str(tmp_path / "broker"), str(tmp_path), pace=CAUGHT_UP)
+    assert written(spark, tmp_path / "archive", "topic", "seq") == [("lookup_app", seq) for seq in (1, 2, 3)]
+
+
+def test_a_new_poll_counts_at_once_and_a_straggler_still_gets_its_own(spark, tmp_path):
+    polls, inbox = Inbox(tmp_path, tables.USER_SNAPSHOTS), Inbox(tmp_path, tables.TOPIC_MESSAGES)
+    for polled_at, arrived_at in ((100, 150), (200, 200), (300, 199), (400, 99)):
+        broker = inbox.deliver((0, 0, None, "k", arrived_at, "lookup_web"))
+        user_table = polls.deliver((polled_at, "bo", polled_at, "k"))
+        answers = messages.stream_user_lookups(spark, broker, user_table, str(tmp_path), pace=CAUGHT_UP)
+    assert [age for _, age in rows_of(answers, "seq", "age")] == [100, 200, 100, None]
+
+
 def test_a_user_deleted_from_the_database_vanishes_with_the_next_poll(spark, tmp_path):
     location = new_database_table(spark, "seq BIGINT, user_name VARCHAR(9), age INT, user_key VARCHAR(9)")
     table, inbox = DatabaseTable.at(spark, location), Inbox(tmp_path, tables.TOPIC_MESSAGES)
