@@ -28,10 +28,9 @@ def visitor_segments(behaviors: DataFrame, segments: int = 5, restarts: int = 4)
     with cached(distinct.withColumn("features", point)) as points:
         if points.count() < 2:
             return users.withColumn("segment", F.lit(0))
-        attempts = [
-            KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=40, tol=1e-3)
-            for seed in range(restarts)
-        ]
-        models = concurrently(behaviors.sparkSession, *[partial(attempt.fit, points) for attempt in attempts])
+        # Unlike the block solver, the row solver copes with finding fewer centres than were asked for.
+        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=40, tol=1e-3, solver="row")
+        attempts = [partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(restarts)]
+        models = concurrently(behaviors.sparkSession, *attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(users.withColumn("features", point)).drop("features")

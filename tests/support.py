@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.database import DatabaseTable
+from footfall.sources.tables import Table
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -41,6 +42,11 @@ def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def arrived(spark: SparkSession, table: Table, rows: Sequence[Sequence]) -> DataFrame:
+    """Rows of a table that lack only their `seq`, numbered in the order given."""
+    return frame(spark, table.schema, [(seq, *row) for seq, row in enumerate(rows)])
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result's rows in sorted order, nulls last, with timestamps as seconds since 1970."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

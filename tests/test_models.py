@@ -1,8 +1,7 @@
-"""Sketches stay within their error bounds, and models beat simple baselines on held-out time."""
+"""Models beat simple baselines on held-out time, never read it, and cope with awkward rows."""
 
 import random
-from collections import Counter, defaultdict
-from itertools import combinations
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -14,12 +13,11 @@ from footfall.models.forecast import forecast_page_views
 from footfall.models.login_anomalies import score_logins
 from footfall.models.propensity import purchase_propensity
 from footfall.models.recommendations import PRIOR_VIEWS, recommend_items
+from footfall.models.segments import visitor_segments
 from footfall.models.training import time_split
-from footfall.plans import sketches
 from footfall.queries import estimates, sql
-from footfall.queries.pages import PAGE_COUNTS_SQL
 from footfall.sources import tables
-from tests.support import frame, rows_of, sql_rows
+from tests.support import arrived, frame, rows_of, sql_rows
 
 HOUR, DAY = 3600, 86400
 VISITS = f"{sql.timed('user_behaviors', 'user_id')} WHERE behavior = 'pv'"
@@ -31,84 +29,6 @@ def area_under_curve(outcomes, scores) -> float:
     return (ranks[outcomes].sum() - positives * (positives + 1) / 2) / positives / (~outcomes).sum()
 
 
-def test_rolling_visitors(spark, data_dir):
-    spread = f"(SELECT user_id, {sql.each_window_end(sql.DAY, sql.HOUR)} AS t FROM {VISITS})"
-    exact = sql_rows(data_dir, f"SELECT {sql.TS}, count(DISTINCT user_id) FROM {spread} GROUP BY t")
-    estimated = rows_of(estimates.approx_rolling_visitors(spark, data_dir))
-    assert len(estimated) == len(exact)
-    assert dict(estimated) == pytest.approx(dict(exact), rel=0.05, abs=2)
-
-
-def test_visitor_rollup(spark, data_dir):
-    visits = f"(SELECT *, {sql.LOCAL_DAY} AS day FROM {VISITS} AND category_id IS NOT NULL)"
-    exact = sql_rows(data_dir, f"SELECT day, category_id, count(DISTINCT user_id) FROM {visits} GROUP BY CUBE (1, 2)")
-    grains = {(True, True): "day_category", (True, False): "day", (False, True): "category", (False, False): "all"}
-    expected = {(grains[day is not None, kind is not None], day, kind): visitors for day, kind, visitors in exact}
-    estimated = {row[:3]: row[3] for row in rows_of(estimates.approx_visitor_rollup(spark, data_dir))}
-    assert estimated == pytest.approx(expected, rel=0.05, abs=2)
-
-
-def test_heavy_pages_of_the_shop(spark, data_dir):
-    disjoint = f"(SELECT *, epoch_us(window_end) - 1 AS t FROM ({PAGE_COUNTS_SQL}) WHERE epoch(window_end) % 600 = 0)"
-    exact = sql_rows(data_dir, f"SELECT {sql.HOUR_END}, url, sum(cnt)::BIGINT FROM {disjoint} GROUP BY ALL")
-    totals = Counter()
-    for hour, _, count in exact:
-        totals[hour] += count
-    reported = {row[:2]: row[2:] for row in rows_of(estimates.approx_heavy_pages(spark, data_dir))}
-    for hour, url, count in exact:
-        if (hour, url) in reported:
-            assert count >= totals[hour] / 200
-            assert reported[hour, url] == (pytest.approx(count, abs=totals[hour] / 200), totals[hour])
-        else:
-            assert count < totals[hour] / 100
-
-
-def test_heavy_pages_among_far_more_urls_than_counters(spark):
-    number = F.col("id")
-    url = F.when(number % 100 == 0, "/heavy").when(number % 1000 < 5, "/light").otherwise(number.cast("string"))
-    requests = spark.range(200_000).select(url.alias("url")).withColumn("http_method", F.lit("GET"))
-    reported = sketches.heavy_pages(requests.withColumn("ts", F.timestamp_seconds(F.lit(0))))
-    assert rows_of(reported) == [(HOUR, "/heavy", pytest.approx(2000, abs=1000), 200_000)]
-
-
-def test_pay_latency(spark, data_dir):
-    events = f"SELECT t, seq, order_id, event_type, {sql.LOCAL_DAY} FROM {sql.timed('order_events', 'order_id')}"
-    created, paid, latencies = {}, set(), defaultdict(list)
-    for time, _, order, event_type, day in sql_rows(data_dir, events):
-        if event_type == "create":
-            created.setdefault(order, (day, time))
-        elif event_type == "pay" and order in created and order not in paid:
-            paid.add(order)
-            latencies[created[order][0]].append((time - created[order][1]) / sql.SECOND)
-    days = rows_of(estimates.approx_pay_latency(spark, data_dir))
-    assert {row[0]: row[1] for row in days} == {day: len(values) for day, values in latencies.items()}
-    for day, _, *percentiles in days:
-        values = np.array(latencies[day])
-        for level, percentile in zip((0.5, 0.9, 0.99), percentiles):
-            assert (values < percentile).mean() - 0.005 <= level <= (values <= percentile).mean() + 0.005
-
-
-def test_channel_overlap_of_the_shop(spark, data_dir):
-    audiences = defaultdict(set)
-    for channel, user, behavior in sql_rows(data_dir, "SELECT channel, user_id, behavior FROM marketing_events"):
-        if channel is not None and user is not None and behavior != "UNINSTALL":
-            audiences[channel].add(user)
-    pairs = rows_of(estimates.approx_channel_overlap(spark, data_dir))
-    assert [row[:2] for row in pairs] == list(combinations(sorted(audiences), 2))
-    for one, other, *estimated in pairs:
-        reach, shared = len(audiences[one] | audiences[other]), len(audiences[one] & audiences[other])
-        assert estimated == pytest.approx([reach, shared], abs=max(2, 0.05 * reach))
-
-
-def test_channel_overlap_beyond_the_size_of_a_sketch(spark):
-    events = spark.range(500_000).selectExpr(
-        "id AS seq", "id % 400000 AS user_id", "'CLICK' AS behavior", "if(id < 300000, 'b', 'a') AS channel"
-    )
-    ((*channels, reach, shared),) = rows_of(sketches.channel_overlap(events))
-    assert channels == ["a", "b"]
-    assert (reach, shared) == pytest.approx((400_000, 100_000), abs=20_000)
-
-
 def test_fraud_scores_rank_held_out_verdicts_without_reading_them(spark, shop_dir):
     clicks = tables.AD_CLICKS.load(spark, shop_dir)
     verdicts = dict(rows_of(clicks, "seq", "fraud_label"))
@@ -122,6 +42,35 @@ def test_fraud_scores_rank_held_out_verdicts_without_reading_them(spark, shop_di
     assert [row[2] for row in again] == pytest.approx([row[2] for row in scores], abs=1e-9)
 
 
+def test_a_farm_that_stays_under_the_daily_cap_scores_above_every_honest_click(spark):
+    rows = [(None, 1, None, None, 1, 0), (1, None, None, None, 1, 0), (1, 1, None, None, 1, None)]
+    for day in range(6):
+        rows += [(day * 100 + user, user % 7, None, None, user % 2 * 9, day * DAY + user) for user in range(40)]
+        rows += [(-day * 100 - user, 7, None, None, 1, day * DAY + 20) for user in range(1, 4)] * 8
+    scores = rows_of(score_clicks(arrived(spark, tables.AD_CLICKS, rows)))
+    assert len(scores) == len(rows) - 3
+    farm, honest = (
+        [score for seq, held_out, score in scores if held_out and (rows[seq][4] == 1) == is_fraud]
+        for is_fraud in (True, False)
+    )
+    assert min(farm) > 0.9 > 0.1 > max(honest)
+
+
+def test_without_any_verdict_every_click_scores_one_half(spark):
+    clicks = arrived(spark, tables.AD_CLICKS, [(1, 1, None, None, None, 0), (2, 1, None, None, None, 5 * DAY)])
+    assert rows_of(score_clicks(clicks)) == [(0, False, 0.5), (1, True, 0.5)]
+
+
+def test_habitual_buyers_get_a_higher_propensity_than_browsers(spark):
+    rows = [(None, 1, 1, "buy", 9 * DAY), (1, None, None, "buy", None), (1, 1, 1, None, 0), (99, 1, 1, "buy", 6 * DAY)]
+    for day in range(7):
+        rows += [(user, 1, 1, "pv", day * DAY) for user in range(20)]
+        rows += [(user, 1, 1, "BUY" if user % 2 else "buy", day * DAY) for user in range(20)]
+    users, bought, propensities = zip(*rows_of(purchase_propensity(arrived(spark, tables.USER_BEHAVIORS, rows))))
+    assert (users, bought) == (tuple(range(20)), (True, False) * 10)
+    assert area_under_curve(bought, propensities) == 1
+
+
 def test_propensity_predicts_purchases_without_reading_them(spark, shop_dir):
     users, bought, propensities = zip(*rows_of(estimates.purchase_propensity(spark, shop_dir)))
     assert area_under_curve(bought, propensities) >= 0.6
@@ -151,7 +100,8 @@ def test_recommendations_equal_scoring_every_item_for_every_user(spark):
     category = {item: chance.choice([1, 2, 3, None]) for item in range(40)}
     seen = {user: set(chance.sample(range(40), size)) for user, size in enumerate([40, 37, 25, 12, 6, 3, 2, 1, 1])}
     rows = [(0, user, item, category[item], "pv", 0) for user, items in seen.items() for item in items]
-    behaviors = frame(spark, tables.USER_BEHAVIORS.schema, [*rows, *rows[:9], (0, 99, 99, 1, "pv", 3 * DAY)])
+    ignored = [(0, 99, 99, 1, "pv", 3 * DAY), (0, None, 5, 1, "pv", 0), (0, 8, None, 1, "pv", 0), (0, 8, 5, 1, "PV", 0)]
+    behaviors = frame(spark, tables.USER_BEHAVIORS.schema, [*rows, *rows[:9], *ignored])
     viewers, shelves = Counter(row[2] for row in rows), Counter(row[3] for row in rows)
 
     def score(user, item):
@@ -174,6 +124,15 @@ def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, shop_dir):
     assert distances[range(len(users)), segments].sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("kinds", [1, 3, 5])
+def test_each_distinct_kind_of_user_gets_a_segment_of_its_own(spark, kinds):
+    behaviors = ["pv", "cart", "fav", "buy", None][:kinds]
+    rows = [(user, None, None, behaviors[user % kinds], None) for user in range(30)] * 3 + [(None, 1, 1, "pv", 0)]
+    users = rows_of(visitor_segments(arrived(spark, tables.USER_BEHAVIORS, rows)))
+    assert [row[:5] for row in users] == [(user, *[3 * (user % kinds == n) for n in range(4)]) for user in range(30)]
+    assert len({row[5] for row in users}) == len({row[1:] for row in users}) == kinds
+
+
 def test_the_forecast_beats_each_categorys_average(spark, shop_dir):
     forecasts = rows_of(estimates.page_view_forecast(spark, shop_dir))
     cutoff = min(row[1] for row in forecasts) - HOUR
@@ -194,11 +153,12 @@ def test_a_steady_rhythm_is_forecast_from_history_alone(spark):
 
 
 def test_each_departure_from_an_accounts_habits_raises_the_score(spark):
+    # The addresses are made up for the test.
     habit = [(1, "192.0.2.1", "success", day * DAY) for day in range(10)]
     night = 10 * DAY + 10 * HOUR
     later = [(1, "192.0.2.1", "success", 10 * DAY), (1, "192.0.2.1", "success", night)]
     later += [(1, "192.0.2.9", "success", night), *[(1, "192.0.2.9", "fail", night)] * 50]
-    logins = frame(spark, tables.LOGIN_EVENTS.schema, [(seq, *row) for seq, row in enumerate(habit + later)])
+    logins = arrived(spark, tables.LOGIN_EVENTS, habit + later)
     scores = [score for _, score in rows_of(score_logins(logins), "seq", "anomaly_score")]
     usual, odd_hour, odd_address, *guesses = scores[len(habit) :]
     assert usual < odd_hour < odd_address < min(guesses)

@@ -1,6 +1,7 @@
 """Every query with an exact result is compared with the plain SQL statement beside it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.queries import ads, delivery, feeds, items, logins, marketing, orders, pages, payments, traffic, users
 from tests.support import assert_matches_sql
@@ -99,3 +100,10 @@ def test_on_a_week_of_the_shop(spark, shop_dir, query, sql):
 @each_query
 def test_on_awkward_rows_with_hot_keys_cut(spark, odd_dir, tiny_pieces, query, sql):
     assert assert_matches_sql(query(spark, odd_dir), odd_dir, sql) > 0
+
+
+def test_the_salted_shares_of_each_hour_add_up_to_its_page_views(spark, data_dir):
+    shares = traffic.page_views_salted(spark, data_dir)
+    sums = shares.groupBy("window_end", "total").agg(F.sum("cnt").alias("cnt"), F.count_distinct("salt").alias("salts"))
+    consistent = sums.where("cnt = total AND salts = 10").select("window_end", "cnt")
+    assert assert_matches_sql(consistent, data_dir, traffic.PAGE_VIEWS_SQL) > 0

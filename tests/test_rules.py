@@ -8,11 +8,7 @@ from footfall.functions.time import SECOND
 from footfall.operators.lateness import drop_late
 from footfall.plans import ads, logins, marketing, orders, pages, payments, persons, traffic
 from footfall.sources import tables
-from tests.support import frame, rows_of
-
-
-def arrived(spark, table, rows):
-    return frame(spark, table.schema, [(seq, *row) for seq, row in enumerate(rows)])
+from tests.support import arrived, rows_of
 
 
 @pytest.mark.parametrize(
