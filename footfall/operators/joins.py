@@ -54,6 +54,9 @@ def interval_join(
     if lower > upper:
         raise ValueError(f"the lower bound {lower} lies above the upper bound {upper}")
     left_time, right_time = times
+    if how in ("left_semi", "left_anti"):
+        # Spark cannot split the right side of these joins, but copies on that side change nothing.
+        right = right.select(key, right_time).distinct()
     # Buckets are as wide as the range, so a right row's partners lie in at most two of them.
     width = max(upper - lower, SECOND)
     first, last = (period_number(shifted(right_time, -bound), width) for bound in (upper, lower))

@@ -35,7 +35,7 @@ def answer_lookups(messages: DataFrame, polls: DataFrame) -> DataFrame:
     keys = messages.select("seq", F.col("payload").alias("user_key"), F.col("arrived_at").alias("ts"))
     requests = with_version_time(keys, polls, "polled_at")
     # For a small batch of messages, this spares shuffling the whole user table.
-    asked_for = polls.join(keys.select("user_key").distinct(), "user_key", "left_semi")
+    asked_for = look_up(polls, keys.select("user_key").distinct(), ["user_key"], "left_semi")
     answered = look_up(requests, user_records(asked_for), ["polled_at", "user_key"], "left")
     found = F.col("user_json").isNotNull().alias("found")
     return answered.select("seq", "user_key", "polled_at", found, "user_name", "age", "user_json")
