@@ -37,6 +37,11 @@ class Folder:
     def _files(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out."""
+        return self._files.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
@@ -68,14 +73,17 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
         return type(self)(self.spark, target.path)
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file at this path, which must not exist yet."""
         stream = self._files.create(self._handle, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         """The content of the small file at this path."""
         stream = self._files.open(self._handle)
