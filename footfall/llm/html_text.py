@@ -71,6 +71,11 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def is_menu(self) -> bool:
+        has_prose = self.chars - self.link_chars >= _PARAGRAPH_CHARS
+        return self.tag in _CONTAINERS and self.link_density > _MENU_LINK_DENSITY and not has_prose
+
     @property
     def score(self) -> float:
         return self.points * self.bonus * (1 - self.link_density)
@@ -199,8 +204,7 @@ def main_text(html: str) -> str:
         if element.parent is best.parent:
             element.kept = element is best or _continues(element, best, top_score)
         elif element.parent:
-            is_menu = element.tag in _CONTAINERS and element.link_density > _MENU_LINK_DENSITY
-            element.kept = element.parent.kept and not is_menu
+            element.kept = element.parent.kept and not element.is_menu
     return "\n\n".join(text for holder, text in page.blocks if holder.kept)
 
 
