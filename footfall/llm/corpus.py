@@ -35,11 +35,16 @@ def digest_of(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
+def total_bytes(column: str) -> Column:
+    return F.coalesce(F.sum(F.octet_length(column)), F.lit(0))
+
+
 def distinct_texts(docs: DataFrame) -> ScratchTable:
     """Store each `text` once, with its `digest`, its number of `copies`, their least `doc_id` and a new `text_id`.
 
-    Copies are merged before the shuffle, so a group of any size costs one row per task.
+    Copies are merged before the shuffle, so a group of any size costs one row per task. The texts'
+    total `bytes` are measured too.
     """
     groups = docs.groupBy(digest_of(F.col("text")).alias("digest"))
     merged = groups.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("text").alias("text"))
-    return stored(merged.withColumn("text_id", F.monotonically_increasing_id()), "texts")
+    return stored(merged.withColumn("text_id", F.monotonically_increasing_id()), "texts", bytes=total_bytes("text"))

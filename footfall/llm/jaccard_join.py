@@ -79,7 +79,7 @@ def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Join
     prepare_workers(docs.sparkSession)
     worded = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where(F.col("text").rlike(WORD))
     texts = distinct_texts(worded)
-    buckets = _candidate_buckets(texts.rows, similarity)
+    buckets = _candidate_buckets(texts, similarity)
     seats = _seats(buckets.rows)
     gathered = stored(seats.rows.join(texts.rows.select("text_id", "doc_id", "text"), "text_id"), "gathered")
     links = _verified_links(gathered.rows, similarity)
@@ -128,10 +128,13 @@ def _sign(similarity: Similarity, parity: int, texts: pa.Array) -> tuple[np.ndar
     return PartEnum(similarity.fraction).signatures(*similarity.sets(texts), parity)
 
 
-def _candidate_buckets(texts: DataFrame, similarity: Similarity) -> ScratchTable:
+def _candidate_buckets(texts: ScratchTable, similarity: Similarity) -> ScratchTable:
     """The signatures (`key`) that each `text_id` shares and cannot spare, and how `central` the text is."""
+    # A word takes a few bytes, and a band has about two signatures for each difference that it allows.
+    expected = texts.measures["bytes"] / 3 * (1 / similarity.threshold - 1) + 3 * texts.row_count
     # Even and odd bands never meet, and taking them in turn halves the largest shuffle.
-    halves = [stored(shared_keys(texts, partial(_sign, similarity, parity)), "signatures") for parity in (0, 1)]
+    signers = [partial(_sign, similarity, parity) for parity in (0, 1)]
+    halves = [stored(shared_keys(texts.rows, sign, expected), "signatures") for sign in signers]
     even, odd = (half.rows.withColumn("parity", F.lit(parity)) for parity, half in enumerate(halves))
     shared = even.union(odd).withColumnRenamed("detail", "spare")
     counted = look_up(shared, shared.groupBy("key").agg(F.count("*").alias("holders")), ["key"])

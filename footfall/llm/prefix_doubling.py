@@ -1,49 +1,59 @@
-"""Sort the suffixes of many byte strings by prefix doubling (Manber and Myers, SODA 1990), across a cluster.
+"""Rank the suffixes of many byte strings by prefix doubling (Manber and Myers, SODA 1990), across a cluster.
 
 The rank of a suffix starts as its first eight bytes. Each pass pairs it with the rank at a growing
-offset, has Spark sort all pairs, and takes the place of the first equal pair as the new rank. A
-suffix whose prefix has become unique to one document is discarded, and with it every suffix that
-would be paired with it (Dementiev et al., "Better external memory suffix array construction", 2008).
-The passes end when none is left, or when the ranks cover the wanted depth.
-
-Strings are held in blocks of bounded size. Equal prefixes within a block are sorted as one row, so a
-passage that a third of the corpus repeats gives one row per block, and no task holds more than a
-block or a batch.
+offset, shuffles and sorts all pairs, and gives equal pairs the first of their positions as the new
+rank. Ranks are thus equal exactly where prefixes are, which is all that finding repeats needs of their
+order. A suffix whose prefix has become unique to one document is discarded, and with it every suffix
+that would be paired with it (Dementiev et al., "Better external memory suffix array construction",
+2008). The passes end when none is left, or when the ranks cover the wanted depth.
+
+Strings are held in blocks of bounded size. Equal prefixes within a block are sorted as one pair, so
+even a passage that a third of the corpus repeats gives only one per block. A block hears back only of
+the pairs that another block has too.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.llm.arrays import larger_batches, ragged_range, raw_bytes, runs
+from footfall.llm.arrays import mix, ragged_range, raw_bytes, runs
 from footfall.llm.cluster import stored
+from footfall.llm.packets import PACKETS, bucket_count, bucket_of, pack, per_bucket, records_of, unpack
 from footfall.session import empty_frame
 from footfall.storage import ScratchTable
 
 FIRST_DEPTH = 8
+# A position is the number of a block, followed by this many bits for the place in its bytes.
+PLACE_BITS = 21
 
-_RANKS = "block bigint, prefixes array<int>, labels array<bigint>"
-_PAIRS = "left bigint, right bigint, block bigint, prefix int, doc_id bigint, several boolean"
-_SORTED_BATCH_ROWS = 400_000
+_PAIR = np.dtype([("left", "<u8"), ("right", "<u8"), ("position", "<u8"), ("doc_id", "<i8"), ("several", "?")])
+_REPLY = np.dtype([("place", "<u4"), ("label", "<i8")])
 
 
 @dataclass(frozen=True)
 class Prefixes:
-    """The distinct prefixes of one length in a block, numbered by first occurrence.
+    """The prefixes of one length in a block.
 
-    `positions` are the places in the block's bytes at which a whole prefix starts, `numbers` says which
-    prefix that is, and `strings` which string it lies in.
+    For each of the `places` at which a whole prefix starts: which of the `strings` it lies in, and which
+    distinct prefix it is (`numbers`). For each distinct one: its `first_places`, its `first_docs`, and whether
+    `several` documents have it.
     """
 
-    positions: np.ndarray
-    numbers: np.ndarray
+    places: np.ndarray
     strings: np.ndarray
-    count: int
+    numbers: np.ndarray
+    first_places: np.ndarray
+    first_docs: np.ndarray
+    several: np.ndarray
+
+    def answered(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct prefixes that a pass also found in other blocks' documents, and their labels."""
+        records = unpack(replies, _REPLY)
+        return np.searchsorted(self.first_places, records["place"]), records["label"]
 
 
 class Block:
@@ -53,109 +63,84 @@ class Block:
         self.strings = strings.sort_by("string_id").combine_chunks()
         self.data, self.offsets = raw_bytes(self.strings["bytes"].chunk(0))
         self.doc_ids = self.strings["doc_id"].to_numpy()
+        self.origin = np.int64(self.strings["block"][0].as_py() << PLACE_BITS)
 
-    def substrings(self, length: int, positions: np.ndarray) -> np.ndarray:
-        return np.ndarray(len(self.data) - length + 1, f"V{length}", self.data, strides=(1,))[positions]
+    def substrings(self, length: int, places: np.ndarray) -> np.ndarray:
+        return np.ndarray(len(self.data) - length + 1, f"V{length}", self.data, strides=(1,))[places]
 
     def prefixes(self, length: int) -> Prefixes:
         counts = np.diff(self.offsets) - length + 1
-        positions = ragged_range(self.offsets[:-1], counts)
-        content = pa.py_buffer(self.substrings(length, positions).view(np.uint8))
-        encoded = pc.dictionary_encode(pa.Array.from_buffers(pa.binary(length), len(positions), [None, content]))
-        strings = np.repeat(np.arange(len(counts)), counts)
-        return Prefixes(positions, encoded.indices.to_numpy(), strings, len(encoded.dictionary))
-
-    def labels(self, prefixes: Prefixes, ranks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """For each position of `prefixes`, its label from a pass, and whether it is still shared."""
-        numbers = pc.list_flatten(ranks["prefixes"]).to_numpy()
-        labels, shared = np.zeros(prefixes.count, np.int64), np.zeros(prefixes.count, bool)
-        labels[numbers], shared[numbers] = pc.list_flatten(ranks["labels"]).to_numpy(), True
-        return labels[prefixes.numbers], shared[prefixes.numbers]
-
-
-def first_documents(strings: DataFrame, depth: int) -> ScratchTable:
-    """For every prefix of `depth` bytes that several documents have, the least of them.
+        places, strings = ragged_range(self.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+        content = pa.py_buffer(self.substrings(length, places).view(np.uint8))
+        prefixes = pa.Array.from_buffers(pa.binary(length), len(places), [None, content])
+        # Prefixes are numbered in the order in which they first occur.
+        numbers = pc.dictionary_encode(prefixes).indices.to_numpy().astype(np.intp)
+        firsts, _ = runs(np.maximum.accumulate(numbers))
+        doc_ids = self.doc_ids[strings]
+        first_docs, several = doc_ids[firsts], np.zeros(len(firsts), bool)
+        others = np.flatnonzero(doc_ids != first_docs[numbers])
+        several[numbers[others]] = True
+        np.minimum.at(first_docs, numbers[others], doc_ids[others])
+        return Prefixes(places, strings, numbers, places[firsts], first_docs, several)
+
+
+def first_documents(strings: DataFrame, total_bytes: int, depth: int) -> ScratchTable:
+    """For every prefix of `depth` bytes that documents in several blocks have, the least of those documents.
 
     `strings` has `block`, a unique `string_id`, `doc_id`, and at least `depth` `bytes`. The result has
-    rows per `block`, from which `Block.labels` gives the least `doc_id` at each position.
+    packets whose bucket is a block; `Prefixes.answered` reads the least `doc_id` from them.
     """
-    ranks, reached, earlier = empty_frame(strings.sparkSession, _RANKS), FIRST_DEPTH, None
+    blocks = strings.select("block", "string_id", "doc_id", "bytes").groupBy("block")
+    replies, reached, earlier = empty_frame(strings.sparkSession, PACKETS), FIRST_DEPTH, None
     while True:
         offset = min(reached, depth - reached)
-        last = reached + offset == depth
-        pairs = _rank_pairs(strings.select("block", "string_id", "doc_id", "bytes"), ranks, reached, offset)
-        ordered = pairs.repartitionByRange("left", "right").sortWithinPartitions("left", "right", "doc_id")
-        # These ids ascend through the sorted partitions, and a task that is run again assigns the same ones.
-        labelled = ordered.withColumn("label", F.col("doc_id") if last else F.monotonically_increasing_id())
-        result = stored(labelled.mapInArrow(_rerank, _RANKS), "ranks")
+        is_last = reached + offset == depth
+        pair_up = partial(_rank_pairs, reached, offset, bucket_count(total_bytes))
+        pairs = blocks.cogroup(replies.groupBy("bucket")).applyInArrow(pair_up, PACKETS)
+        result = stored(per_bucket(pairs, _PAIR, partial(_rerank, is_last), PACKETS), "ranks")
         if earlier:
             earlier.discard()
-        if last or not result.row_count:
+        if is_last or not result.row_count:
             return result
-        ranks, reached, earlier = result.rows, reached + offset, result
-
-
-def _rank_pairs(strings: DataFrame, ranks: DataFrame, reached: int, offset: int) -> DataFrame:
-    blocks = strings.groupBy("block").cogroup(ranks.groupBy("block"))
-    return blocks.applyInArrow(lambda own, ranked: _pair_block(Block(own), ranked, reached, offset), _PAIRS)
+        replies, reached, earlier = result.rows, reached + offset, result
 
 
-def _pair_block(block: Block, ranks: pa.Table, reached: int, offset: int) -> pa.Table:
+def _rank_pairs(reached: int, offset: int, buckets: int, strings: pa.Table, replies: pa.Table) -> pa.Table:
     """One pair of ranks for each distinct prefix of `reached + offset` bytes that may still be shared."""
+    block = Block(strings)
     longer = block.prefixes(reached + offset)
-    at = np.empty(longer.count, np.int64)
-    at[longer.numbers] = longer.positions
+    places = longer.first_places
     if reached == FIRST_DEPTH:
-        numbers = np.arange(longer.count)
-        # Read big-endian with the sign bit flipped, bytes order as signed numbers do.
-        left, right = (block.substrings(8, at + shift).view(">i8") ^ np.iinfo(np.int64).min for shift in (0, offset))
+        kept = slice(None)
+        left, right = (block.substrings(FIRST_DEPTH, places + shift).view("<u8") for shift in (0, offset))
     else:
         shorter = block.prefixes(reached)
-        rank, shared = np.zeros(len(block.data), np.int64), np.zeros(len(block.data), bool)
-        rank[shorter.positions], shared[shorter.positions] = block.labels(shorter, ranks)
-        numbers = np.flatnonzero(shared[at] & shared[at + offset])
-        left, right = rank[at[numbers]], rank[at[numbers] + offset]
-
-    doc_ids = block.doc_ids[longer.strings]
-    least, several = np.full(longer.count, np.iinfo(np.int64).max), np.zeros(longer.count, bool)
-    np.minimum.at(least, longer.numbers, doc_ids)
-    several[longer.numbers[doc_ids != least[longer.numbers]]] = True
-    return pa.table(
-        {
-            "left": left,
-            "right": right,
-            "block": pa.repeat(block.strings["block"][0], len(numbers)),
-            "prefix": numbers.astype(np.int32),
-            "doc_id": least[numbers],
-            "several": several[numbers],
-        }
-    )
-
-
-def _rerank(batches: Iterable[pa.RecordBatch], batch_rows: int = _SORTED_BATCH_ROWS) -> Iterator[pa.RecordBatch]:
-    """Give each run of equal sorted pairs the label of its first row, and address the labels to their blocks."""
-    open_pair, open_label = None, 0
-    for batch in larger_batches(batches, batch_rows):
-        left, right, doc_ids = (batch[name].to_numpy() for name in ("left", "right", "doc_id"))
-        starts, lengths = runs(left, right)
-        labels = batch["label"].to_numpy()[starts]
-        shared = np.logical_or.reduceat(batch["several"].to_numpy(zero_copy_only=False), starts)
-        shared |= doc_ids[starts] != doc_ids[starts + lengths - 1]
-        # A run at the edge of a batch may have more rows beyond it. Keeping a unique prefix does no harm.
-        shared[-1] = True
-        if open_pair == (left[0], right[0]):
-            labels[0], shared[0] = open_label, True
-        open_pair, open_label = (left[-1], right[-1]), labels[-1]
-
-        kept = np.flatnonzero(np.repeat(shared, lengths))
-        kept = kept[np.argsort(batch["block"].to_numpy()[kept])]
-        blocks = batch["block"].to_numpy()[kept]
-        firsts, _ = runs(blocks)
-        bounds = np.append(firsts, len(kept))
-        yield pa.record_batch(
-            {
-                "block": blocks[firsts],
-                "prefixes": pa.ListArray.from_arrays(bounds, batch["prefix"].take(kept)),
-                "labels": pa.ListArray.from_arrays(bounds, np.repeat(labels, lengths)[kept]),
-            }
-        )
+        ranks = np.where(shorter.several, block.origin + shorter.first_places, -1)
+        numbers, labels = shorter.answered(replies)
+        ranks[numbers] = labels
+        rank_at = np.full(len(block.data), -1)
+        rank_at[shorter.places] = ranks[shorter.numbers]
+        left, right = rank_at[places], rank_at[places + offset]
+        kept = np.flatnonzero((left >= 0) & (right >= 0))
+    left, right = left[kept].view(np.uint64), right[kept].view(np.uint64)
+    pairs = records_of(_PAIR, left, right, block.origin + places[kept], longer.first_docs[kept], longer.several[kept])
+    return pack(pairs, bucket_of(mix(mix(left) + right), buckets))
+
+
+def _rerank(is_last: bool, pairs: np.ndarray) -> pa.Table:
+    """Sort a bucket of pairs. Tell the runs that span documents their new rank, or at last their first document."""
+    # Ranking each half first lets one sort of single numbers order the pairs.
+    left, right = (np.unique(pairs[half], return_inverse=True)[1] for half in ("left", "right"))
+    keys = left * len(pairs) + right
+    order = np.argsort(keys)
+    _, lengths = runs(keys[order])
+    pairs, lengths = pairs.take(order[np.repeat(lengths > 1, lengths)]), lengths[lengths > 1]
+    starts = np.cumsum(lengths) - lengths
+
+    positions, doc_ids = pairs["position"].astype(np.int64), pairs["doc_id"].copy()
+    first_docs = np.minimum.reduceat(doc_ids, starts)
+    spans_documents = np.logical_or.reduceat(pairs["several"] | (doc_ids != np.repeat(first_docs, lengths)), starts)
+    labels = np.repeat(first_docs if is_last else np.minimum.reduceat(positions, starts), lengths)
+    told = np.repeat(spans_documents, lengths)
+    blocks, places = np.divmod(positions[told], 1 << PLACE_BITS)
+    return pack(records_of(_REPLY, places, labels[told]), blocks)

@@ -1,9 +1,9 @@
 """Find the fingerprints that different texts have in common, among very many that they have not.
 
-Grouping and joining back would shuffle every fingerprint twice. Here they are shuffled and sorted
-once, and the sorted rows are streamed. A key that one batch already shows to be shared needs no
-meeting place: its rows are scattered, and a single witness tells the other batches' rows. So a key
-held by a third of the corpus sends one row per batch to its task.
+Grouping and joining back would shuffle every fingerprint twice; here they are shuffled once. A key
+that one task already sees to be shared needs no meeting place: its fingerprints are scattered, and a
+single witness tells those of the other tasks. So a key held by a third of the corpus sends one record
+per million fingerprints to its bucket.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,63 +12,76 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.llm.arrays import larger_batches, runs
+from footfall.llm.arrays import mix, runs
+from footfall.llm.packets import PACKETS, bucket_count, bucket_of, pack, per_bucket, records_of
 
 # From a batch of texts to three aligned arrays: the index of a text, a 64-bit key of it, and a number to carry along.
-Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
+Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, ...]]
+
+FINGERPRINT = np.dtype([("key", "<i8"), ("text_id", "<i8"), ("known", "?"), ("detail", "<i4")])
 
-_COLUMNS = "key bigint, text_id bigint, detail int"
 _WITNESS = -1
-_SORTED_BATCH_ROWS = 100_000
+_FINGERPRINTS_AT_ONCE = 1_000_000
 
 
-def shared_keys(texts: DataFrame, fingerprinter: Fingerprinter) -> DataFrame:
-    """The `key`, `text_id` and `detail` of every fingerprint whose key another text has too.
+def _as_rows(shared: np.ndarray) -> pa.Table:
+    return pa.table({name: shared[name].copy() for name in ("key", "text_id", "detail")})
 
-    `texts` has a unique, non-negative `text_id` and a `text` that is not null.
-    """
-    fingerprint = partial(_fingerprint, fingerprinter)
-    prints = texts.select("text_id", "text").mapInArrow(fingerprint, f"{_COLUMNS}, known boolean")
-    scatter = F.when(F.col("known"), F.hash("text_id", "detail")).otherwise(0)
-    return prints.repartition("key", scatter).sortWithinPartitions("key").mapInArrow(_keep_shared, _COLUMNS)
 
+def shared_keys(
+    texts: DataFrame,
+    fingerprinter: Fingerprinter,
+    expected: float,
+    finish: Callable[[np.ndarray], pa.Table] = _as_rows,
+    schema: str = "key bigint, text_id bigint, detail int",
+) -> DataFrame:
+    """Every fingerprint whose key another text has too, as rows or as whatever `finish` makes of them.
 
-def _fingerprint(fingerprinter: Fingerprinter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        places, keys, details = fingerprinter(batch["text"])
-        keys, holders = keys.view(np.int64), batch["text_id"].to_numpy()[places]
-        order = np.argsort(keys)
-        starts, lengths, shared = _shared_runs(keys[order], holders[order])
-        known = np.empty(len(keys), bool)
-        known[order] = np.repeat(shared, lengths)
-        yield _rows(keys, holders, details, known)
-        yield _witnesses(keys[order[starts[shared]]])
-
-
-def _keep_shared(batches: Iterable[pa.RecordBatch], batch_rows: int = _SORTED_BATCH_ROWS) -> Iterator[pa.RecordBatch]:
-    # The last run may go on in the next batch. Its rows wait only while they all belong to one text.
-    waiting = _witnesses(np.empty(0, np.int64))
-    for batch in larger_batches(batches, batch_rows):
-        rows = pa.concat_batches([waiting.cast(batch.schema), batch])
-        keys, holders = rows["key"].to_numpy(), rows["text_id"].to_numpy()
-        starts, lengths, shared = _shared_runs(keys, holders)
-        wanted = np.repeat(shared, lengths) | rows["known"].to_numpy(zero_copy_only=False)
-        waiting = _witnesses(keys[-1:]) if wanted[-1] else rows.slice(starts[-1])
-        yield rows.drop_columns("known").filter(wanted & (holders != _WITNESS))
-
-
-def _shared_runs(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The runs of equal sorted keys, and whether each has a witness or more than one holder."""
-    starts, lengths = runs(keys)
-    least = np.minimum.reduceat(holders, starts)
-    return starts, lengths, (least == _WITNESS) | (least != np.maximum.reduceat(holders, starts))
+    `texts` has a unique, non-negative `text_id` and a `text` that is not null. They give about
+    `expected` fingerprints in all.
+    """
+    deal = partial(_deal, fingerprinter, bucket_count(expected))
+    packets = texts.select("text_id", "text").mapInArrow(deal, PACKETS)
+    return per_bucket(packets, FINGERPRINT, lambda prints: finish(_shared_only(prints)), schema)
 
 
-def _witnesses(keys: np.ndarray) -> pa.RecordBatch:
-    return _rows(keys, np.full(len(keys), _WITNESS), np.zeros(len(keys)), np.zeros(len(keys), bool))
+def _deal(fingerprinter: Fingerprinter, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for prints in _fingerprints(fingerprinter, batches):
+        shared, keys = _find_shared(prints)
+        prints["known"][shared] = True
+        prints = np.concatenate([prints, records_of(FINGERPRINT, keys, _WITNESS, False, 0)])
+        routes = prints["key"].astype(np.uint64)
+        routes[shared] = mix(prints["text_id"][shared].view(np.uint64))
+        yield from pack(prints, bucket_of(routes, buckets)).to_batches()
 
 
-def _rows(keys: np.ndarray, holders: np.ndarray, details: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"key": keys, "text_id": holders, "detail": details.astype(np.int32), "known": known})
+def _fingerprints(fingerprinter: Fingerprinter, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    gathered = []
+    for batch in batches:
+        places, keys, details = fingerprinter(batch["text"])
+        holders = batch["text_id"].to_numpy()[places]
+        gathered.append(records_of(FINGERPRINT, keys.view(np.int64), holders, False, details))
+        if sum(map(len, gathered)) >= _FINGERPRINTS_AT_ONCE:
+            yield np.concatenate(gathered)
+            gathered = []
+    if gathered:
+        yield np.concatenate(gathered)
+
+
+def _shared_only(prints: np.ndarray) -> np.ndarray:
+    wanted = prints["known"].copy()
+    wanted[_find_shared(prints)[0]] = True
+    return prints.compress(wanted & (prints["text_id"] != _WITNESS))
+
+
+def _find_shared(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the fingerprints whose key has several holders, a witness being one, and those keys."""
+    keys = prints["key"].copy()
+    order = np.argsort(keys)
+    keys, holders = keys[order], prints["text_id"][order]
+    starts, lengths = runs(keys)
+    differs = holders != np.repeat(holders[starts], lengths)
+    shared = np.zeros(len(starts), bool)
+    shared[np.searchsorted(starts, np.flatnonzero(differs), "right") - 1] = True
+    return order[np.repeat(shared, lengths)], keys[starts[shared]]

@@ -8,26 +8,31 @@ anchors, and only the text around anchors that several texts share needs sorting
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import floor_div
 from footfall.llm.arrays import mix, raw_bytes, runs
 from footfall.llm.cluster import prepare_workers, stored
-from footfall.llm.corpus import digest_of, distinct_texts
+from footfall.llm.corpus import digest_of, distinct_texts, total_bytes
+from footfall.llm.packets import PACKETS, bucket_count, bucket_of, pack, per_bucket
 from footfall.llm.prefix_doubling import Block, first_documents
-from footfall.llm.shared_keys import shared_keys
+from footfall.llm.shared_keys import FINGERPRINT, shared_keys
 from footfall.operators.joins import look_up
+from footfall.operators.ordered import OrderedRows, sum_before
+from footfall.storage import ScratchTable
 
-SHORTEST_REPEAT = 16
+SHORTEST_REPEAT, LONGEST_REPEAT = 16, 1024
 
-_SEED_BYTES = 5
+_SEED_BYTES, _PERIODS = 6, 3
 _SEED_MULTIPLIER = np.uint64((0x9E3779B97F4A7C15 << 8 * (8 - _SEED_BYTES)) % 2**64)
 _WINDOWS_AT_ONCE = 1 << 15
-# A block of the suffix sort has 2^9 fragments, each with the anchors of at most 2^11 bytes.
-_BLOCK_FRAGMENT_BITS, _FRAGMENT_BYTE_BITS = 9, 11
+# A block of the suffix sort has this many fragments, each with the anchors of at most this many bytes.
+_BLOCK_FRAGMENTS, _FRAGMENT_BYTES = 512, 2048
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -44,7 +49,7 @@ class Anchors:
 
     @property
     def reach(self) -> int:
-        return (self.window - _SEED_BYTES + 1) // 2
+        return (self.window - _SEED_BYTES + 1) // _PERIODS
 
     @property
     def length(self) -> int:
@@ -59,7 +64,7 @@ class Anchors:
         windows = len(data) - self.window + 1
         for first in range(0, windows, _WINDOWS_AT_ONCE):
             count = min(_WINDOWS_AT_ONCE, windows - first)
-            chosen[first:][self._choose(eights[first : first + count + 2 * self.reach - 1])] = True
+            chosen[first:][self._choose(eights[first : first + count + _PERIODS * self.reach - 1])] = True
 
         places = np.flatnonzero(chosen)
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(places, offsets)))
@@ -75,11 +80,11 @@ class Anchors:
         least = eights * _SEED_MULTIPLIER
         least.view("<u4")[::2] = np.arange(len(least))
         covered = 1
-        while step := min(covered, 2 * self.reach - covered):
+        while step := min(covered, _PERIODS * self.reach - covered):
             least = np.minimum(least[:-step], least[step:])
             covered += step
         seeds = least.astype(np.int32)
-        return seeds - np.int32(self.reach) * (seeds - np.arange(len(seeds), dtype=np.int32) >= self.reach)
+        return seeds - (seeds - np.arange(len(seeds), dtype=np.int32)) // self.reach * self.reach
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
@@ -92,8 +97,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     A null text is empty. Rows with equal ids take nothing from each other, and neither do repeats within
     one text. A row without an id is neither earlier nor later than any other, and stays whole.
     """
-    if min_length < SHORTEST_REPEAT:
-        raise ValueError(f"a repeat must be at least {SHORTEST_REPEAT} bytes long")
+    if not SHORTEST_REPEAT <= min_length <= LONGEST_REPEAT:
+        raise ValueError(f"min_length must lie between {SHORTEST_REPEAT} and {LONGEST_REPEAT} bytes")
     prepare_workers(docs.sparkSession)
     doc_id, first_id, n_bytes = F.col("doc_id"), F.col("first_id"), F.length("text").cast("long")
     rows = docs.select(doc_id.cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -110,16 +115,14 @@ def _cuts(rows: DataFrame, min_length: int) -> DataFrame:
     """For each text with repeats or copies: its `digest`, the `first_id` that has it, and the `spans` to cut there."""
     texts = distinct_texts(rows)
     copied = stored(texts.rows.where(F.col("copies") > 1).select("digest", "doc_id"), "copied")
-    stretches = stored(_shared_stretches(texts.rows, Anchors(min_length)), "stretches")
-    fragments = stored(_fragments(stretches.rows, texts.rows, min_length), "fragments")
+    stretches = stored(_shared_stretches(texts, Anchors(min_length)), "stretches")
+    fragments = stored(_fragments(stretches.rows, texts.rows, min_length), "fragments", bytes=total_bytes("bytes"))
     texts.discard()
 
-    firsts = first_documents(fragments.rows, min_length)
-    blocks = fragments.rows.groupBy("block").cogroup(firsts.rows.groupBy("block"))
-    repeats = blocks.applyInArrow(
-        lambda own, ranked: _repeated_spans(Block(own), ranked, min_length),
-        "digest binary, doc_id bigint, start bigint, end bigint",
-    )
+    firsts = first_documents(fragments.rows, fragments.measures["bytes"], min_length)
+    blocks = fragments.rows.groupBy("block").cogroup(firsts.rows.groupBy("bucket"))
+    schema = "digest binary, doc_id bigint, start bigint, end bigint"
+    repeats = blocks.applyInArrow(partial(_repeated_spans, min_length), schema)
     marks = repeats.select("digest", "doc_id", F.struct("start", "end").alias("span"))
     by_text = marks.unionByName(copied.rows, allowMissingColumns=True).groupBy("digest")
     spans = F.sort_array(F.collect_list("span")).alias("spans")
@@ -129,39 +132,55 @@ def _cuts(rows: DataFrame, min_length: int) -> DataFrame:
     return cuts.rows
 
 
-def _shared_stretches(texts: DataFrame, anchors: Anchors) -> DataFrame:
+def _shared_stretches(texts: ScratchTable, anchors: Anchors) -> DataFrame:
     """The `start` and `end` of the stretches of each text that hold all windows with a shared anchor."""
-    position = F.col("detail")
-    in_order = Window.partitionBy("text_id").orderBy(position)
-    before = F.lag(position).over(in_order)
-    too_long = F.shiftright(position, _FRAGMENT_BYTE_BITS) != F.shiftright(before, _FRAGMENT_BYTE_BITS)
-    shared = shared_keys(texts, anchors).withColumn("opens", (position - before > anchors.window) | too_long)
-    stretches = shared.withColumn("stretch", F.count_if("opens").over(in_order)).groupBy("text_id", "stretch")
-    return stretches.agg(
-        F.greatest(F.min(position) - (anchors.reach - 1), F.lit(0)).alias("start"),
-        (F.max(position) + anchors.window).alias("end"),
-        F.min("key").alias("likeness"),
+    expected = texts.measures["bytes"] / anchors.reach * (_PERIODS + 1) / _PERIODS
+    buckets = bucket_count(expected)
+
+    def by_text(shared: np.ndarray) -> pa.Table:
+        return pack(shared, bucket_of(mix(shared["text_id"].astype(np.uint64)), buckets))
+
+    packets = shared_keys(texts.rows, anchors, expected, by_text, PACKETS)
+    schema = "text_id bigint, start int, end int, likeness bigint"
+    return per_bucket(packets, FINGERPRINT, partial(_join_anchors, anchors), schema)
+
+
+def _join_anchors(anchors: Anchors, shared: np.ndarray) -> pa.Table:
+    shared = shared.take(np.lexsort((shared["detail"], shared["text_id"])))
+    places = shared["detail"].copy()
+    after_gap = np.diff(places, prepend=0) > anchors.window
+    starts, lengths = runs(shared["text_id"], places // _FRAGMENT_BYTES, np.cumsum(after_gap))
+    return pa.table(
+        {
+            "text_id": shared["text_id"][starts],
+            "start": np.maximum(places[starts] - (anchors.reach - 1), 0),
+            "end": places[starts + lengths - 1] + anchors.window,
+            "likeness": np.minimum.reduceat(shared["key"], starts),
+        }
     )
 
 
 def _fragments(stretches: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
     """The bytes of the stretches, in blocks. Those with the same least anchor are alike, and are kept together."""
+    ordered = OrderedRows.of(stretches, [], ["likeness", "text_id", "start"])
+    numbered = ordered.with_scans(string_id=sum_before(F.lit(1))).rows
+    block = floor_div(F.col("string_id"), _BLOCK_FRAGMENTS).alias("block")
     content = F.col("text").substr(F.col("start") + 1, F.col("end") - F.col("start")).alias("bytes")
-    cut = stretches.join(texts, "text_id").select("likeness", "text_id", "digest", "doc_id", "start", content)
-    ordered = cut.where(F.length("bytes") >= min_length).orderBy("likeness", "text_id", "start")
-    numbered = ordered.withColumn("string_id", F.monotonically_increasing_id()).drop("likeness", "text_id")
-    return numbered.withColumn("block", F.shiftright("string_id", _BLOCK_FRAGMENT_BITS))
+    cut = numbered.join(texts, "text_id").select(block, "string_id", "digest", "doc_id", "start", content)
+    return cut.where(F.length("bytes") >= min_length)
 
 
-def _repeated_spans(block: Block, firsts: pa.Table, length: int) -> pa.Table:
-    """The spans that the block's runs of windows cover, where an earlier document has the window too."""
+def _repeated_spans(length: int, strings: pa.Table, replies: pa.Table) -> pa.Table:
+    """The spans that a block's runs of windows cover, where an earlier document has the window too."""
+    block = Block(strings)
     windows = block.prefixes(length)
-    first_ids, shared = block.labels(windows, firsts)
-    repeated = shared & (first_ids < block.doc_ids[windows.strings])
-    positions, strings = windows.positions[repeated], windows.strings[repeated]
-    heads, counts = runs(positions - np.arange(len(positions)))
-    owners = block.strings.select(["digest", "doc_id", "start"]).take(strings[heads])
-    starts = owners["start"].to_numpy() + positions[heads] - block.offsets[strings[heads]]
+    numbers, labels = windows.answered(replies)
+    windows.first_docs[numbers] = labels
+    repeated = windows.first_docs[windows.numbers] < block.doc_ids[windows.strings]
+    places, holders = windows.places[repeated], windows.strings[repeated]
+    heads, counts = runs(places - np.arange(len(places)))
+    owners = block.strings.select(["digest", "doc_id", "start"]).take(holders[heads])
+    starts = owners["start"].to_numpy() + places[heads] - block.offsets[holders[heads]]
     ends = starts + counts + length - 1
     return pa.table({"digest": owners["digest"], "doc_id": owners["doc_id"], "start": starts, "end": ends})
 
