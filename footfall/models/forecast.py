@@ -13,16 +13,16 @@ HOURS_PER_DAY = 24
 RHYTHM_PRIOR_VIEWS = 20_000
 
 
-def forecast_page_views(behaviors: DataFrame, history_days: int = 28) -> DataFrame:
+def forecast_page_views(behaviors: DataFrame) -> DataFrame:
     """The `forecast` and the `actual` views of each category in each of the data's last 24 hours.
 
     A forecast is the category's usual daily views times the hour's usual share of a day, both
-    learned from the `history_days` before. Small categories borrow that rhythm from the whole site.
+    learned from all hours before. Small categories borrow that rhythm from the whole site.
     """
     counts = views(behaviors, "category_id").groupBy("category_id", period_number("ts", HOUR).alias("hour")).count()
     hourly = materialise(counts, "hourly", first=F.min("hour"), last=F.max("hour"))
     cutoff = (hourly.measures["last"] or 0) + 1 - HOURS_PER_DAY
-    since = max(hourly.measures["first"] or 0, cutoff - history_days * HOURS_PER_DAY)
+    since = hourly.measures["first"] or 0
 
     # Each hour of history is credited to the forecast hour at the same time of day.
     hour, is_history = F.col("hour"), F.col("hour") < cutoff
@@ -30,7 +30,7 @@ def forecast_page_views(behaviors: DataFrame, history_days: int = 28) -> DataFra
     days_seen = F.floor((target - since) / HOURS_PER_DAY)
     observed = hourly.rows.groupBy("category_id", target.alias("hour")).agg(
         F.sum(F.when(~is_history, F.col("count"))).alias("actual"),
-        F.sum(F.when(is_history & (hour >= since), F.try_divide("count", days_seen))).alias("usual"),
+        F.sum(F.when(is_history, F.try_divide("count", days_seen))).alias("usual"),
         F.bool_or(is_history).alias("has_history"),
     )
     categories = observed.where("has_history").groupBy("category_id").agg(F.sum("usual").alias("daily"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.time import local_day, local_hour
-from footfall.operators.joins import look_up
+from footfall.operators.joins import look_up, salted_look_up
 from footfall.plans.logins import FAIL, SUCCESS, attempts
 from footfall.storage import materialise
 
@@ -36,7 +36,8 @@ def score_logins(logins: DataFrame) -> DataFrame:
     tallied = placed.groupBy(*_SITUATION).agg(
         F.count("*").alias("logins"), F.count_if(F.col("login_state") == SUCCESS).alias("successes")
     )
-    situations = materialise(tallied, "situations").rows
+    stored = materialise(tallied, "situations", logins=F.sum("logins"))
+    situations = stored.rows
     expected_outcome = F.when(F.col("failed"), PRIOR_FAILURE_SHARE).otherwise(1 - PRIOR_FAILURE_SHARE)
     habits = {
         "address_surprise": ("address", "successes", F.lit(PRIOR_ADDRESS_SHARE)),
@@ -48,7 +49,8 @@ def score_logins(logins: DataFrame) -> DataFrame:
         share = (F.col("alike") + PRIOR_LOGINS * expected) / (F.col(f"earlier_{tally}") + PRIOR_LOGINS)
         scored = _with_earlier(scored, situations, [trait], alike=tally).withColumn(name, -F.log2(share)).drop("alike")
     score = sum(map(F.col, habits)).alias("anomaly_score")
-    return placed.join(scored, _SITUATION).select(
+    counts = situations.withColumnRenamed("logins", "count")
+    return salted_look_up(placed, scored, _SITUATION, counts, stored.measures["logins"] or 0).select(
         "seq", "user_id", "ip", "login_state", "ts", "earlier_logins", *habits, score
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.presence import all_present
+from footfall.models.training import MAX_ITERATIONS, warn_unless_converged
 from footfall.plans.traffic import BUY, CART, FAVOUR, VIEW
 from footfall.session import cached, concurrently
 from footfall.storage import materialise
@@ -29,8 +30,10 @@ def visitor_segments(behaviors: DataFrame, segments: int = 5, restarts: int = 4)
         if points.count() < 2:
             return users.withColumn("segment", F.lit(0))
         # Unlike the block solver, the row solver copes with finding fewer centres than were asked for.
-        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=40, tol=1e-3, solver="row")
+        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=1e-3, solver="row")
+        k_means.setMaxIter(MAX_ITERATIONS)
         attempts = [partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(restarts)]
         models = concurrently(behaviors.sparkSession, *attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
+    warn_unless_converged("The segmentation", best.summary.numIter)
     return best.transform(users.withColumn("features", point)).drop("features")

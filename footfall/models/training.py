@@ -1,5 +1,6 @@
 """What the models share: splitting events by time, and fitting a probability."""
 
+import logging
 from collections.abc import Mapping
 from datetime import timedelta
 
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from footfall.functions.time import HOUR, instant, micros
 from footfall.session import cached
 
+log = logging.getLogger(__name__)
+
 HOLDOUT = 48 * HOUR
+MAX_ITERATIONS = 100
 
 
 def time_split(events: DataFrame, holdout: timedelta = HOLDOUT) -> tuple[Column, Column]:
@@ -22,6 +26,11 @@ def time_split(events: DataFrame, holdout: timedelta = HOLDOUT) -> tuple[Column,
     return instant(first), instant(last - micros(holdout))
 
 
+def warn_unless_converged(what: str, iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        log.warning("%s had not converged after %d iterations.", what, iterations)
+
+
 def fit_probability(
     examples: DataFrame, features: Mapping[str, Column], positives: Column, negatives: Column
 ) -> Column:
@@ -40,6 +49,7 @@ def fit_probability(
         totals = dict(training.groupBy("label").sum("weight").collect())
         if len(totals) < 2:
             return F.lit((totals.get(1.0, 0) + 1) / (sum(totals.values()) + 2))
-        model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
+        model = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=MAX_ITERATIONS, tol=1e-4).fit(training)
+    warn_unless_converged("A logistic regression", model.summary.totalIterations)
     terms = [feature * float(slope) for feature, slope in zip(features.values(), model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

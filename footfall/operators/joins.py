@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.evaluation import computed_once
 from footfall.functions.time import SECOND, micros, micros_between, period_number, shifted
-from footfall.operators.ordered import OrderedRows, max_before, min_after
+from footfall.operators.ordered import MAX_PIECES, OrderedRows, max_before, min_after
 from footfall.operators.search import with_step_value
+from footfall.session import min_piece_rows
 
 # The most rows of a narrow table that are sent to every executor. Larger tables are joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
@@ -34,6 +35,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumn(keys[0], computed_once(F.col(keys[0]))), list(keys), how)
 
 
+def salted_look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame, total: int) -> DataFrame:
+    """An inner `look_up` that spreads each hot key over as many tasks as its rows need.
+
+    `counts` has the `count` of `rows` for each key, and these add up to `total`. A key is hot above a fixed
+    share of that, which bounds the broadcast list of them. A row's salt comes from its `seq`.
+    """
+    piece_rows = max(min_piece_rows(rows.sparkSession), -(-total // MAX_PIECES))
+    shares = F.ceil(F.col("count") / piece_rows).alias("_shares")
+    hot = F.broadcast(counts.where(F.col("count") > piece_rows).select(*keys, shares))
+    left, right = (side.join(hot, list(keys), "left").fillna({"_shares": 1}) for side in (rows, table))
+    salted = left.withColumn("_salt", F.pmod(F.xxhash64("seq"), "_shares"))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    return salted.join(copied.drop("_shares"), [*keys, "_salt"]).drop("_shares", "_salt")
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,

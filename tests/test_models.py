@@ -152,6 +152,18 @@ def test_a_steady_rhythm_is_forecast_from_history_alone(spark):
     assert forecasts == [(1, 3 * DAY + (hour + 1) * HOUR, *expected.get(hour, (0, 0))) for hour in range(24)]
 
 
+def test_the_first_of_sixty_days_moves_the_forecast(spark):
+    rows = [(0, 1, 1, 1, "pv", day * DAY) for day in range(61)] + [(0, 1, 1, 2, "pv", 0)] * 120
+    forecasts = rows_of(forecast_page_views(frame(spark, tables.USER_BEHAVIORS.schema, rows)))
+    assert sum(forecast for category, _, _, forecast in forecasts if category == 2) == pytest.approx(2)
+
+
+def test_account_takeovers_score_higher_than_the_owners_logins(spark, shop_dir):
+    scores = dict(rows_of(estimates.login_anomaly_scores(spark, shop_dir), "seq", "anomaly_score"))
+    verdicts = sql_rows(shop_dir, "SELECT login_seq, takeover_label FROM login_reviews WHERE takeover_label IN (0, 1)")
+    assert area_under_curve(*zip(*[(label, scores[seq]) for seq, label in verdicts if seq in scores])) >= 0.8
+
+
 def test_each_departure_from_an_accounts_habits_raises_the_score(spark):
     # The addresses are made up for the test.
     habit = [(1, "192.0.2.1", "success", day * DAY) for day in range(10)]
