@@ -5,11 +5,17 @@ pass. Members that are linked through a shared group are never joined to each ot
 flows from members to groups and back, which is linear in the size of the group.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import look_up
-from footfall.storage import materialise
+from footfall.storage import ScratchTable, materialise
+
+# A table of links is written anew once this share of it is out of play. So a pass reads little more than
+# what is still in play, and all the rewriting together costs a constant number of passes.
+_SPENT_SHARE = 0.25
 
 
 def connected_members(memberships: DataFrame) -> DataFrame:
@@ -78,32 +84,66 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     shared = pairs.groupBy("group").count().where(F.col("count") > 1)
     links = materialise(look_up(pairs, shared, ["group"], "left_semi"), "memberships")
     start = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")).distinct()
-    layers = [materialise(start, "layer")]
+    layers, spent = [materialise(start, "layer")], 0
     while layers[-1].row_count:
         groups = links.rows.join(layers[-1].rows, "member").groupBy("group").agg(F.min("source").alias("source"))
-        reached = look_up(links.rows, groups, ["group"]).groupBy("member").agg(F.min("source").alias("source"))
+        offers = look_up(links.rows, groups, ["group"])
         # Links run both ways, so a step can lead back no further than the layer before the last.
-        for known in layers[-2:]:
-            reached = reached.join(known.rows, "member", "left_anti")
-        layers.append(materialise(reached.select("member", F.lit(len(layers)).alias("hops"), "source"), "layer"))
+        recent = reduce(DataFrame.union, [layer.rows.select("member") for layer in layers[-2:]])
+        reached = offers.groupBy("member").agg(F.min("source").alias("source"), F.count("*").alias("offers"))
+        layer = reached.join(recent, "member", "left_anti").withColumn("hops", F.lit(len(layers)))
+        layers.append(materialise(layer, "layer", offers=F.sum("offers")))
+        spent += layers[-1].measures["offers"] or 0
+        if layers[-1].row_count and spent >= _SPENT_SHARE * links.row_count:
+            # Every member of a group that an earlier layer touches has been reached.
+            passed = _read_layers(layers[:-1], start).select("member")
+            done = links.rows.join(passed, "member", "left_semi").select("group").distinct()
+            links, spent = _rewritten(links, look_up(links.rows, done, ["group"], "left_anti")), 0
     links.discard()
-    return sources.sparkSession.read.schema(start.schema).parquet(*[layer.folder.path for layer in layers])
+    return _read_layers(layers, start)
+
+
+def _read_layers(layers: list[ScratchTable], like: DataFrame) -> DataFrame:
+    return like.sparkSession.read.schema(like.schema).parquet(*[layer.folder.path for layer in layers])
+
+
+def _rewritten(table: ScratchTable, rows: DataFrame) -> ScratchTable:
+    """Replace a table by rows that were made from it."""
+    replacement = materialise(rows, "remaining")
+    table.discard()
+    return replacement
 
 
 def bipartite_core(ties: DataFrame, sides: tuple[str, str], degree: int) -> DataFrame:
     """The largest set of `ties` in which every value on both `sides` has at least `degree` ties.
 
-    Ends with too few ties are peeled off until none are left.
+    Ends with too few ties are peeled off until none are left. A wave takes only the ties of the ends
+    that it peels, and lowers the degrees at their other ends. Both sides have the same type.
     """
-    core = materialise(ties, "core")
-    while core.row_count:
-        kept = core.rows
-        for side in sides:
-            strong = kept.groupBy(side).count().where(F.col("count") >= degree)
-            kept = look_up(kept, strong, [side], "left_semi")
-        peeled = materialise(kept.select(*ties.columns), "core")
-        core.discard()
-        if peeled.row_count == core.row_count:
-            return peeled.rows
-        core = peeled
-    return core.rows
+    is_weak = F.col("degree") < degree
+
+    def ends(rows: DataFrame, side: int, change: int) -> DataFrame:
+        return rows.select(F.lit(side).alias("side"), F.col(sides[side]).alias("node"), F.lit(change).alias("degree"))
+
+    def summed(*changes: DataFrame) -> ScratchTable:
+        merged = reduce(DataFrame.union, changes).groupBy("side", "node")
+        # An end that was peeled earlier has only losses, and does not come back.
+        totals = merged.agg(F.sum("degree").alias("degree"), F.max("degree").alias("had")).where(F.col("had") > 0)
+        return materialise(totals.drop("had"), "degrees", weak=F.count_if(is_weak), ties=F.sum("degree") / 2)
+
+    def touching(rows: DataFrame, nodes: DataFrame, side: int) -> DataFrame:
+        values = nodes.where(F.col("side") == side).select(F.col("node").alias(sides[side]))
+        return rows.join(values, sides[side], "left_semi").select(ties.columns)
+
+    def in_play() -> DataFrame:
+        return touching(touching(stored.rows, degrees.rows, 0), degrees.rows, 1)
+
+    stored = materialise(ties, "ties")
+    degrees = summed(ends(stored.rows, 0, 1), ends(stored.rows, 1, 1))
+    while degrees.measures["weak"]:
+        losses = [ends(touching(stored.rows, degrees.rows.where(is_weak), side), 1 - side, -1) for side in (0, 1)]
+        earlier, degrees = degrees, summed(degrees.rows.where(~is_weak), *losses)
+        earlier.discard()
+        if (degrees.measures["ties"] or 0) <= (1 - _SPENT_SHARE) * stored.row_count:
+            stored = _rewritten(stored, in_play())
+    return in_play()

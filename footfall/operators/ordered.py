@@ -5,6 +5,9 @@ a crawler. `OrderedRows` cuts such keys into pieces of consecutive rows, runs th
 piece, and hands on between the pieces the little that crosses a cut. Ordinary keys are left whole,
 so without hot keys the plan is a plain window with a single shuffle.
 
+A step reads the cut rows twice. For several steps in a row, `apart` stores the hot keys' rows on their
+own, so that all other keys keep the plain window and the input is not computed again and again.
+
 The cuts come from a sample, but are fixed before the query runs. They only balance the work:
 any cuts give the same result, and a retried task puts each row in the same piece again.
 """
@@ -75,6 +78,7 @@ class OrderedRows:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: tuple[tuple[int, ...], ...] = ()
+    _ordinary: OrderedRows | None = None
 
     @classmethod
     def of(
@@ -96,13 +100,24 @@ class OrderedRows:
             rows = with_step_value(rows, _PIECE, self._position(), _piece_numbers(self.cuts))
         return replace(self, _rows=rows)
 
+    def apart(self) -> OrderedRows:
+        """Take the keys that are left whole on a path of their own, and store the others before each step."""
+        if not self.cuts:
+            return self
+        is_whole = F.coalesce(_PIECE, F.lit(_WHOLE)) == _WHOLE
+        ordinary = OrderedRows(self._rows.where(is_whole).drop(_PIECE), self.keys, self.order)
+        return replace(self, _rows=self._cut_rows(), _ordinary=ordinary)
+
     @property
     def rows(self) -> DataFrame:
         """The rows, with all columns that were added to them."""
-        return self._rows.drop(_PIECE)
+        own = self._rows.drop(_PIECE)
+        return own if self._ordinary is None else self._ordinary.rows.unionByName(own)
 
     def with_scans(self, **scans: Scan) -> OrderedRows:
         """Add one column per scan, for example `latest=max_before(F.col("ts"))`."""
+        if self._ordinary is not None:
+            return self._on_both_paths(lambda path: path.with_scans(**scans))
 
         def over(scan: Scan, value: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
             window = _window(partition, order, descending=scan.looks_ahead)
@@ -126,6 +141,8 @@ class OrderedRows:
 
         The struct is null where the key has no row at that offset.
         """
+        if self._ordinary is not None:
+            return self._on_both_paths(lambda path: path.with_neighbours(fields, **offsets))
 
         def neighbours(window: WindowSpec) -> dict[str, Column]:
             return {name: _at_offset(F.struct(*fields), step).over(window) for name, step in offsets.items()}
@@ -156,7 +173,12 @@ class OrderedRows:
         run_start = F.when(~continues_run.eqNullSafe(True), F.col("_before"))
         scanned = self.with_scans(_before=sum_before(weight)).with_scans(_run_start=max_before(run_start))
         length = F.col("_before") - F.coalesce(run_start, "_run_start") + weight
-        return self._with_only(scanned._rows, {name: length})
+        ordinary = self._ordinary and self._ordinary._with_only(scanned._ordinary._rows, {name: length})
+        return replace(self._with_only(scanned._rows, {name: length}), _ordinary=ordinary)
+
+    def _on_both_paths(self, step: Callable[[OrderedRows], OrderedRows]) -> OrderedRows:
+        hot = replace(self, _rows=materialise(self._rows, "pieces").rows, _ordinary=None)
+        return replace(step(hot), _ordinary=step(self._ordinary))
 
     @property
     def _piece_keys(self) -> tuple[str, ...]:

@@ -13,12 +13,12 @@ from footfall.operators.ordered import OrderedRows, max_before, sum_before
 from footfall.operators.ranking import top_per_group
 
 
-def first_events(events: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+def first_events(events: DataFrame, keys: Sequence[str], n: int, order: Sequence[str] = ("ts", "seq")) -> DataFrame:
     """The first `n` events of each key, numbered from 1 in `rank`."""
     if n <= int(events.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        return top_per_group(events, keys, ["ts", "seq"], n)
+        return top_per_group(events, keys, order, n)
     # Spark would not apply so large a limit before the shuffle, which leaves hot keys to be cut.
-    counted = OrderedRows.of(events, keys).with_scans(rank=sum_before(F.lit(1))).rows
+    counted = OrderedRows.of(events, keys, order).with_scans(rank=sum_before(F.lit(1))).rows
     return counted.withColumn("rank", F.col("rank") + 1).where(F.col("rank") <= n)
 
 
@@ -29,7 +29,7 @@ def count_until_idle(
 
     A row counts as `weight` events, which lets one row stand for a count carried over from before.
     """
-    ordered = OrderedRows.of(events, keys).with_neighbours(["ts"], previous=-1)
+    ordered = OrderedRows.of(events, keys).apart().with_neighbours(["ts"], previous=-1)
     is_busy = micros_between("previous.ts", "ts") < micros(idle)
     return ordered.with_run_length("cnt", is_busy, weight).rows.drop("previous")
 
@@ -51,7 +51,7 @@ def pair_off(events: DataFrame, keys: Sequence[str], order: Sequence[str], wait:
         return (in_time & (F.col(f"{earlier}side") != F.col(f"{later}side"))).eqNullSafe(True)
 
     fields = [name for name in events.columns if name not in keys]
-    ordered = OrderedRows.of(events, keys, order).with_neighbours(fields, previous=-1, following=1)
+    ordered = OrderedRows.of(events, keys, order).apart().with_neighbours(fields, previous=-1, following=1)
     closes_pair = F.col("place") % 2 == 0
     return ordered.with_run_length("place", can_pair("previous.", "")).rows.select(
         *events.columns,
@@ -70,6 +70,8 @@ def funnel(
     column per stage: a struct of the event's `ts`, `seq` and `fields`, or null if it never came.
     """
     ordered = OrderedRows.of(events.where(reduce(or_, stages.values())), keys)
+    if len(stages) > 2:
+        ordered = ordered.apart()
     reached: dict[str, Column] = {}
     prerequisite = None
     for name, fits in stages.items():

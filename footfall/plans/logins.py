@@ -97,6 +97,7 @@ def failure_incidents(
     opening = F.when(~continues, F.struct("ts", "seq"))
     rows = (
         OrderedRows.of(attempts(logins), ["user_id"])
+        .apart()
         .with_neighbours(["ts", "login_state"], previous=-1, following=1)
         .with_scans(last_opening=max_before(opening))
         .rows

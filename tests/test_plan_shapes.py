@@ -4,13 +4,13 @@ import re
 
 import pytest
 
-from footfall.queries import ads, items, logins, marketing, orders, pages, payments, traffic
+from footfall.queries import ads, items, logins, marketing, orders, pages, payments, traffic, users
 
 
 @pytest.fixture
 def plan_of(spark, shop_dir, capsys):
-    def explain(query) -> str:
-        query(spark, shop_dir).explain("formatted")
+    def explain(query, data_dir: str = shop_dir) -> str:
+        query(spark, data_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -38,6 +38,17 @@ def test_few_shuffles_no_python_and_no_nested_loops(plan_of, query, shuffles):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "tables", "shuffles"),
+    [(payments.tx_reconcile_history, 2, 4), (users.age_running_count_history, 1, 4), (marketing.channel_funnel, 1, 6)],
+)
+def test_hot_keys_do_not_make_chained_steps_read_tables_again(plan_of, odd_dir, tiny_pieces, query, tables, shuffles):
+    plan = plan_of(query, odd_dir)
+    # Two more scans read the stored rows of the hot keys; two of their shuffles carry one row per piece.
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == tables + 2
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of(traffic.unique_visitors_exact)
     assert "EqualTo(behavior,pv)" in plan
