@@ -4,20 +4,40 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
 
 from footfall.session import as_struct
 from footfall.sources.database import DatabaseTable
 
+# For each kind of database, what must also be equal for two texts to be the very same. Derby ignores trailing
+# blanks, and the usual collations of MySQL, MariaDB and SQL Server ignore case as well.
+_EXACT_FORMS = {
+    "derby": "LENGTH({})",
+    "mariadb": "CAST({} AS BINARY)",
+    "mysql": "CAST({} AS BINARY)",
+    "postgresql": "CONVERT_TO({}, 'UTF8')",
+    "sqlserver": "CAST({} AS VARBINARY(MAX))",
+}
+
 
 class DatabaseStore:
-    """An existing database table. Rows are loaded in parallel and then merged inside the database."""
+    """An existing database table. Rows are loaded in parallel and then merged inside the database.
+
+    Text keys are compared exactly, whatever the collation. Where a unique constraint takes two such keys
+    for one, the database refuses the upsert and the table stays as it was.
+    """
 
     def __init__(self, table: DatabaseTable, schema: str, keys: Sequence[str], newest_by: str | None = None):
         self.table = table
         self.schema = schema
         self.keys = keys
         self.newest_by = newest_by
-        self._columns = as_struct(schema).names
+        fields = as_struct(schema)
+        self._columns = fields.names
+        self._text_keys = [key for key in keys if isinstance(fields[key].dataType, StringType)]
+        self._kind = table.options["url"].split(":")[1]
+        if self._text_keys and self._kind not in _EXACT_FORMS:
+            raise ValueError(f"text keys can be compared exactly only in {', '.join(_EXACT_FORMS)}, not {self._kind}")
 
     def read(self) -> DataFrame:
         return self.table.read(self.schema)
@@ -33,7 +53,7 @@ class DatabaseStore:
 
     def _staging_statements(self, staging: str) -> list[str]:
         """Create an empty table with the target's column types, indexed by key."""
-        no_rows = "WITH NO DATA" if self.table.options["url"].startswith("jdbc:derby:") else "WHERE 1 = 0"
+        no_rows = "WITH NO DATA" if self._kind == "derby" else "WHERE 1 = 0"
         return [
             f"CREATE TABLE {staging} AS SELECT {', '.join(self._columns)} FROM {self.table.name} {no_rows}",
             f"CREATE INDEX {staging.rpartition('.')[2]}_key ON {staging} ({', '.join(self.keys)})",
@@ -45,7 +65,8 @@ class DatabaseStore:
         DISTINCT covers a task that loaded its rows twice because its executor was lost.
         """
         target, columns = self.table.name, ", ".join(self._columns)
-        same_key = " AND ".join(f"s.{key} = {target}.{key}" for key in self.keys)
+        same_key = " AND ".join(map(" = ".join, zip(self._exact_key("s"), self._exact_key(target))))
+        exact_key = ", ".join(f"{part} AS key_part_{place}" for place, part in enumerate(self._exact_key(staging)))
         not_older = f" AND s.{self.newest_by} >= {target}.{self.newest_by}" if self.newest_by else ""
         assignments = ", ".join(
             f"{name} = (SELECT DISTINCT s.{name} FROM {staging} s WHERE {same_key})"
@@ -55,6 +76,12 @@ class DatabaseStore:
         return [
             f"UPDATE {target} SET {assignments} "
             f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key}{not_older})",
-            f"INSERT INTO {target} ({columns}) SELECT DISTINCT {columns} FROM {staging} s "
+            f"INSERT INTO {target} ({columns}) SELECT {columns} "
+            f"FROM (SELECT DISTINCT {columns}, {exact_key} FROM {staging}) s "
             f"WHERE NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key})",
         ]
+
+    def _exact_key(self, table: str) -> list[str]:
+        """The key columns, which can use an index, and then the exact forms of those that hold text."""
+        exact = [_EXACT_FORMS[self._kind].format(f"{table}.{key}") for key in self._text_keys]
+        return [f"{table}.{key}" for key in self.keys] + exact

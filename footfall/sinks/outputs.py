@@ -15,8 +15,6 @@ from pyspark.sql.types import StructType
 from footfall.session import as_struct, concurrently, empty_frame
 from footfall.storage import Folder, NewFolder
 
-_PRINTED_ROWS = 20
-
 
 class Outputs:
     """The tables under the folder `root`. With `show`, each is also printed under its name."""
@@ -31,8 +29,12 @@ class Outputs:
         return self._publish(self._stage(rows, partition_by), name, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Write several tables at the same time, so that small ones do not leave the cluster idle."""
-        return concurrently(self.spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
+        """Write several tables at the same time, so that small ones do not leave the cluster idle.
+
+        Tables that are also printed take turns.
+        """
+        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
+        return [write() for write in writes] if self.show else concurrently(self.spark, *writes)
 
     def route(self, rows: DataFrame, by: Column, names: Mapping[object, str]) -> DataFrame:
         """Split `rows` into several tables in one pass, and return them all as read back.
@@ -101,9 +103,11 @@ class BatchOutputs(Outputs):
 
 
 def print_labelled(label: str, rows: DataFrame) -> None:
-    """Print a label, and the first rows of a result under it."""
+    """Print a label, and under it every row of a result as JSON. Only one partition is fetched at a time."""
     print(f"{label}>")
-    rows.show(_PRINTED_ROWS, truncate=False)
+    lines = rows.select(F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"}))
+    for (line,) in lines.toLocalIterator():
+        print(line)
 
 
 def _read(folder: Folder, schema: StructType | str) -> DataFrame:

@@ -62,9 +62,13 @@ class DatabaseTable:
         """Read the columns of `schema`, in parallel ranges of `partitionColumn` or else of a leading id."""
         columns = as_struct(schema)
         leading_id = columns[0].name if isinstance(columns[0].dataType, LongType) else None
-        rows = self._split_by(self.options.get("partitionColumn", leading_id))._load()
+        rows = self.load(leading_id)
         return rows.select(*[F.col(column.name).cast(column.dataType).alias(column.name) for column in columns])
 
+    def load(self, split_by: str | None = None) -> DataFrame:
+        """All columns as the database has them, in parallel ranges of `partitionColumn` or else of `split_by`."""
+        return self._split_by(self.options.get("partitionColumn", split_by))._load()
+
     def append(self, rows: DataFrame) -> None:
         """Insert `rows` from the executors, in batches."""
         rows.write.format("jdbc").options(**self.sibling(self.name).options).mode("append").save()

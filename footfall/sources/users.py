@@ -5,17 +5,33 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.sources.database import is_database, read_table
+from footfall.session import as_struct
+from footfall.sources.database import DatabaseTable, is_database, read_table
 from footfall.sources.tables import USER_SNAPSHOTS
 
-# The columns of a user table in a database. Of rows with the same key, the greatest `seq` counts.
-DATABASE_USERS_SCHEMA = "seq bigint, user_name string, age int, user_key string"
+USER_COLUMNS = ("user_name", "age", "user_key")
+USERS_SCHEMA = "user_name string, age int, user_key string"
+# A user table in a database may number its rows. Of rows with the same key, the greatest `seq` counts.
+DATABASE_USERS_SCHEMA = f"seq bigint, {USERS_SCHEMA}"
+
+
+def by_position(users: DataFrame) -> DataFrame:
+    """The first three columns of a user table as its name, age and key, whatever they are called."""
+    fields = enumerate(as_struct(USERS_SCHEMA))
+    return users.select(*(users[place].cast(field.dataType).alias(field.name) for place, field in fields))
 
 
 def read_user_polls(spark: SparkSession, location: str) -> DataFrame:
-    """All polls stored in a folder, or one fresh poll of a database table."""
+    """All polls stored in a folder, or one fresh poll of a database table.
+
+    A table without a column `seq` is read by position, and its rows are numbered as they are read.
+    """
     if is_database(location):
-        users = read_table(spark, location, DATABASE_USERS_SCHEMA)
+        table = DatabaseTable.at(spark, location)
+        if "seq" in map(str.lower, (plain := table.load()).columns):
+            users = table.read(DATABASE_USERS_SCHEMA)
+        else:
+            users = by_position(plain).withColumn("seq", F.monotonically_increasing_id())
         # One row without a key records the poll itself, so that a table found empty replaces the last one too.
         stamp = spark.range(1).select(F.col("id").alias("seq"))
         return users.unionByName(stamp, allowMissingColumns=True).withColumn("polled_at", F.lit(datetime.now(UTC)))

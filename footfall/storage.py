@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from footfall.session import is_local
 
+_scoped_folders: ContextVar[list[NewFolder]] = ContextVar("scoped_folders")
+
 
 class Folder:
     """A path on any file system that Hadoop can reach.
@@ -144,6 +148,18 @@ class ScratchTable:
         self.folder.discard()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of the block, every table that this thread materialises in it."""
+    token = _scoped_folders.set(folders := [])
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.discard()
+
+
 def materialise(rows: DataFrame, label: str, **measures: Column) -> ScratchTable:
     """Write `rows` to a scratch folder and read them back.
 
@@ -151,6 +167,7 @@ def materialise(rows: DataFrame, label: str, **measures: Column) -> ScratchTable
     `measures` are aggregates to compute in the same pass.
     """
     folder = scratch_folder(rows.sparkSession, label)
+    _scoped_folders.get([]).append(folder)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     folder.write_table(rows.observe(observation, F.count("*").alias("row_count"), *named))

@@ -10,13 +10,16 @@ from footfall.session import MIN_PIECE_ROWS_SETTING, build_session
 from tests.odd_shop import build_odd_shop, write_table
 from tests.support import setting
 
+# The tests run very many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+QUICK_START_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} {QUICK_START_OPTIONS}",
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
@@ -46,6 +49,8 @@ def few_partitions(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """A week of the shop's tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

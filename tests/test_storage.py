@@ -13,7 +13,7 @@ from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import BatchOutputs, Outputs
 from footfall.sinks.stores import open_store
 from footfall.sources.database import DatabaseTable, read_table
-from footfall.storage import Folder, materialise, scratch_path
+from footfall.storage import Folder, materialise, scratch_path, scratch_scope
 from tests.support import frame, new_database_table, rows_of
 
 SCHEMA = "name string, age int, last_seq bigint"
@@ -37,6 +37,13 @@ def test_scratch_tables_lie_under_the_checkpoint_folder(spark):
     assert not Path(table.folder.path).exists()
 
 
+def test_tables_made_in_a_scope_are_freed_with_it(spark):
+    outside = materialise(spark.range(1), "numbers")
+    with scratch_scope():
+        inside = materialise(outside.rows, "numbers")
+    assert [Path(table.folder.path).exists() for table in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -114,6 +121,19 @@ def test_a_refused_insert_also_undoes_the_updates(spark):
     assert rows_of(store.read()) == [("a", 1, 0)]
 
 
+def test_a_database_keeps_names_apart_that_its_collation_would_merge(spark):
+    def names(*ages):
+        return people(spark, *[(name, age, 0) for name, age in zip(["Bo", "bo", "bo "], ages)])
+
+    store = open_store(spark, new_database_table(spark, COLUMNS.replace(" PRIMARY KEY", "")), SCHEMA, ["name"])
+    for ages in ((1, 1, 1), (2, 3, 4), (5, 6)):
+        store.upsert(names(*ages))
+        assert rows_of(store.read(), "name") == [("Bo",), ("bo",), ("bo ",)]
+    assert rows_of(store.read(), "name", "age") == [("Bo", 5), ("bo", 6), ("bo ", 4)]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        open_store(spark, new_database_table(spark, COLUMNS), SCHEMA, ["name"]).upsert(names(1, 1, 1))
+
+
 def test_a_database_table_is_read_in_parallel_ranges(spark):
     location = new_database_table(spark, COLUMNS) + "&partitionColumn=last_seq&numPartitions=4"
     assert read_table(spark, location, SCHEMA).count() == 0
