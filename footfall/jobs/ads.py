@@ -1,14 +1,25 @@
-"""The ad statistics job."""
+"""Jobs that filter click fraud: under a daily cap for the ad statistics, and under a lifetime cap."""
+
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.functions.presence import all_present
 from footfall.jobs.feeds import open_feed
+from footfall.operators.sequences import first_events
 from footfall.operators.sliding import Sliding
-from footfall.plans.ads import DAILY_CAP, PROVINCE_WINDOWS, ClickCap, province_counts
+from footfall.plans.ads import DAILY_CAP, PROVINCE_WINDOWS, ClickCap, cap_message, province_counts
 from footfall.session import cached
+from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import Outputs
+from footfall.sources.database import read_table
 from footfall.sources.feeds import AD_CLICK
 
+LIFETIME_CLICKS_SCHEMA = "user_id bigint, ad_id bigint, clicks bigint, run_no int, ts timestamp"
+
+_PAIR = ["user_id", "ad_id"]
+
 
 def count_ad_clicks(
     spark: SparkSession,
@@ -27,3 +38,41 @@ def count_ad_clicks(
     with open_feed(outputs, lines, AD_CLICK) as clicks, cached(cap.rank(clicks)) as ranked:
         outputs.write("blacklist", cap.warnings(ranked))
         return outputs.write("province_counts", province_counts(cap.passed(ranked), windows))
+
+
+def cap_clicks_for_good(
+    spark: SparkSession,
+    clicks: str,
+    output: str,
+    run_no: int,
+    *,
+    typed: bool = False,
+    limit: int = DAILY_CAP.limit,
+    show: bool = False,
+) -> DataFrame:
+    """Let only a user's first clicks on an ad pass, in order of arrival, and never start the count again.
+
+    The clicks are raw lines, or with `typed` a table. Each delivery gets a greater `run_no` than the last,
+    and goes on from the store `lifetime_clicks`; repeating a run under its number counts nothing twice.
+    Adds to `passed` and `warnings`, writes `quarantine`, and returns the whole blacklist.
+    """
+    outputs = Outputs(spark, output, show)
+    counters = FolderStore(outputs.root / "lifetime_clicks", LIFETIME_CLICKS_SCHEMA, _PAIR)
+    if run_no < counters.next_version() and run_no not in counters.folder.numbered("version"):
+        raise ValueError(f"a new run needs a number of at least {counters.next_version()}, got {run_no}")
+    opened = nullcontext(read_table(spark, clicks, AD_CLICK.schema)) if typed else open_feed(outputs, clicks, AD_CLICK)
+    with opened as delivered:
+        taken = delivered.where(all_present(*_PAIR, "ts"))
+        earlier = counters.read(before=run_no, matching=taken)
+        firsts = first_events(taken, _PAIR, limit + 1, ["seq"]).join(earlier.select(*_PAIR, "clicks"), _PAIR, "left")
+        with cached(firsts.withColumn("rank", F.col("rank") + F.coalesce("clicks", F.lit(0)))) as ranked:
+            outputs.write(f"passed/run_no={run_no}", ranked.where(F.col("rank") <= limit).select(taken.columns))
+            over = ranked.where(F.col("rank") == limit + 1).select(*_PAIR, "ts")
+            outputs.write(f"warnings/run_no={run_no}", over.select("*", cap_message(limit)))
+            changes = earlier
+            for part in (taken.select(*_PAIR, F.lit(1).alias("clicks")), over.withColumn("run_no", F.lit(run_no))):
+                changes = changes.unionByName(part, allowMissingColumns=True)
+            totals = F.sum("clicks").alias("clicks"), F.min("run_no").alias("run_no"), F.min("ts").alias("ts")
+            counters.upsert(changes.groupBy(*_PAIR).agg(*totals), run_no)
+    listed = counters.read().where(F.col("clicks") > limit)
+    return listed.select(*_PAIR, "run_no", "ts", (F.col("clicks") - limit).alias("dropped"), cap_message(limit))

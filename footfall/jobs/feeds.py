@@ -14,8 +14,8 @@ from footfall.session import cached
 from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import Outputs
 from footfall.sinks.topics import as_records, send_records
-from footfall.sources.feeds import FEEDS, Feed, rejected, validate
-from footfall.sources.lines import read_lines
+from footfall.sources.feeds import FEEDS, LINE_COLUMNS, Feed, rejected, validate
+from footfall.sources.lines import TEXT_PREFIX, read_lines
 
 FeedName = Literal["behavior", "web_log", "login", "order", "receipt", "ad_click"]
 OnError = Literal["set_aside", "fail"]
@@ -26,6 +26,8 @@ LOAD_REPORT_SCHEMA = (
     "status string, loaded_rows bigint"
 )
 
+LOADED_FILES_SCHEMA = "file_name string, last_seq bigint"
+
 _FILE = ["feed", "file_name"]
 
 
@@ -35,33 +37,52 @@ class MalformedLineError(ValueError):
 
 @contextmanager
 def open_feed(
-    outputs: Outputs, lines: str, feed: Feed, on_error: OnError = "set_aside", keep: Sequence[str] = ()
+    outputs: Outputs, lines: str, feed: Feed, fields: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
-    """Parse a feed once and provide its typed rows, plus the line columns in `keep`, for the block.
+    """Parse a feed once, and provide for the block its `seq`, its `fields` or all, and the line columns in `keep`.
 
-    Malformed lines go to the output `quarantine`, or raise before anything is written.
+    Malformed lines go to the output `quarantine`.
     """
-    if on_error not in ("set_aside", "fail"):
-        raise ValueError(f"on_error must be 'set_aside' or 'fail', got {on_error!r}")
+    fields = fields or feed.columns
     checked = feed.check(read_lines(outputs.spark, lines, feed.name))
-    with cached(checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))) as slim:
-        if on_error == "set_aside":
-            outputs.write(f"quarantine/feed={feed.name}", rejected(slim).drop("feed"))
-        elif (first := rejected(slim).orderBy("seq").first()) is not None:
-            raise MalformedLineError(f"{first.reason} in {first.file_name}: {first.line!r}")
-        yield feed.accepted(slim, *keep)
+    with cached(checked.select(*LINE_COLUMNS, "reason", *fields)) as slim:
+        outputs.write(f"quarantine/feed={feed.name}", rejected(slim).drop("feed"))
+        yield slim.where(F.col("reason").isNull()).select("seq", *fields, *keep)
 
 
 def ingest_feed(
     spark: SparkSession, lines: str, output: str, feed: FeedName, *, on_error: OnError = "set_aside"
 ) -> DataFrame:
-    """Load the raw lines of one feed into a typed table that is split by UTC date.
+    """Add a delivery of one feed's raw lines to a typed table that is split by UTC date.
 
-    Writes a table named after the feed, and `quarantine`.
+    Adds to a table named after the feed, and to `quarantine`; with `fail`, a malformed line raises
+    before anything is written. Lines that an earlier run loaded are skipped, so a rerun changes
+    nothing. Returns the whole table.
     """
-    outputs = Outputs(spark, output)
-    with open_feed(outputs, lines, FEEDS[feed], on_error) as rows:
-        return outputs.write(feed, rows.select("*", utc_day("ts")), ["utc_day"]).drop("utc_day")
+    if on_error not in ("set_aside", "fail"):
+        raise ValueError(f"on_error must be 'set_aside' or 'fail', got {on_error!r}")
+    outputs, layout = Outputs(spark, output), FEEDS[feed]
+    loaded = FolderStore(outputs.root / f"loaded_files/{feed}", LOADED_FILES_SCHEMA, ["file_name"])
+    # The list of files is written last. A run that stops earlier is redone under the same number.
+    load = loaded.next_version()
+    delivered = read_lines(spark, lines, feed) if load == 1 else _unloaded_lines(spark, lines, feed, loaded.read())
+    with cached(layout.check(delivered)) as checked:
+        if on_error == "fail" and (first := rejected(checked).orderBy("seq").first()) is not None:
+            raise MalformedLineError(f"{first.reason} in {first.file_name}: {first.line!r}")
+        if load == 1 or not checked.isEmpty():
+            outputs.write(f"quarantine/feed={feed}/load={load}", rejected(checked).drop("feed"))
+            outputs.write(f"{feed}/load={load}", layout.accepted(checked).select("*", utc_day("ts")), ["utc_day"])
+            loaded.upsert(checked.groupBy("file_name").agg(F.max("seq").alias("last_seq")), load)
+    return outputs.read(feed, layout.schema)
+
+
+def _unloaded_lines(spark: SparkSession, lines: str, feed: str, loaded: DataFrame) -> DataFrame:
+    """A text file is loaded whole, and numbered behind the earlier ones. A file in a table may still grow."""
+    if lines.startswith(TEXT_PREFIX):
+        (last_seq,) = loaded.agg(F.coalesce(F.max("last_seq"), F.lit(-1))).first()
+        return read_lines(spark, lines, feed, last_seq).join(broadcast_if_small(loaded), "file_name", "left_anti")
+    compared = read_lines(spark, lines, feed).join(broadcast_if_small(loaded), "file_name", "left")
+    return compared.where(~(F.col("seq") <= F.col("last_seq")).eqNullSafe(True)).drop("last_seq")
 
 
 def quarantine_lines(spark: SparkSession, lines: str, output: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.jobs.feeds import open_feed
-from footfall.operators.lateness import drop_late
+from footfall.operators.lateness import mark_late
 from footfall.plans import logins
 from footfall.plans.logins import FailureRule
 from footfall.session import cached
 from footfall.sinks.outputs import Outputs
 from footfall.sources.feeds import LOGIN
+from footfall.sources.lines import arrival_lanes
 
 
 def warn_failure_pairs(
@@ -36,8 +38,9 @@ def warn_failure_runs(
 ) -> DataFrame:
     """Warn about runs of login failures, leaving out lines that arrived too far out of order.
 
-    Writes `warnings` and `quarantine`.
+    Writes `warnings`, `late_logins` and `quarantine`.
     """
-    outputs = Outputs(spark, output, show)
-    with open_feed(outputs, lines, LOGIN) as attempts, cached(drop_late(attempts, disorder)) as timely:
-        return outputs.write("warnings", logins.failure_warnings(timely, rule, logins.PATTERN_MESSAGE))
+    outputs, lanes = Outputs(spark, output, show), arrival_lanes(lines)
+    with open_feed(outputs, lines, LOGIN, keep=lanes) as parsed, cached(mark_late(parsed, disorder, lanes)) as attempts:
+        warnings = logins.failure_warnings(attempts.where(~F.col("is_late")), rule, logins.PATTERN_MESSAGE)
+        return outputs.write_all({"warnings": warnings, "late_logins": attempts.where("is_late").drop("is_late")})[0]

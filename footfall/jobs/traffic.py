@@ -1,27 +1,35 @@
 """Traffic jobs: page views, visitors, hot pages and hot items from raw lines."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import BITMAP_BITS, BITMAP_MULTIPLIER
-from footfall.functions.time import HOUR
+from footfall.functions.time import HOUR, micros, utc_day
 from footfall.jobs.feeds import open_feed
+from footfall.operators.counting import merge_words
 from footfall.operators.joins import broadcast_if_small, look_up
 from footfall.operators.sliding import Sliding, sliding_top
 from footfall.plans import items, pages, sketches, traffic
-from footfall.session import cached
+from footfall.session import cached, concurrently
 from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import Outputs
 from footfall.sinks.stores import open_store
 from footfall.sources.database import read_table
 from footfall.sources.feeds import BEHAVIOR, WEB_LOG
+from footfall.sources.lines import arrival_lanes
 from footfall.sources.tables import USER_BEHAVIORS
 
 VISITOR_COUNTS_SCHEMA = "window_end timestamp, cnt bigint"
 HOURLY_TRAFFIC_SCHEMA = "window_end timestamp, page_views bigint, visitors bigint, outcome string"
 CONTRIBUTIONS_SCHEMA = "window_end timestamp, file_name string, user_id bigint, page_views bigint, utc_day date"
+BITMAPS_SCHEMA = "window_end timestamp, word_number bigint, word bigint, utc_day date"
+DELIVERIES_SCHEMA = "file_name string, window_end timestamp, added bigint, cnt bigint"
+
+_VISIT_FIELDS = ("user_id", "behavior", "ts")
 
 
 def count_page_views(spark: SparkSession, lines: str, output: str, *, size: timedelta = HOUR) -> DataFrame:
@@ -30,7 +38,7 @@ def count_page_views(spark: SparkSession, lines: str, output: str, *, size: time
     Writes `page_views` and `quarantine`.
     """
     outputs = Outputs(spark, output)
-    with open_feed(outputs, lines, BEHAVIOR) as behaviors:
+    with open_feed(outputs, lines, BEHAVIOR, ["behavior", "ts"]) as behaviors:
         return outputs.write("page_views", traffic.page_views(behaviors, size))
 
 
@@ -46,12 +54,82 @@ def count_visitors(
 ) -> DataFrame:
     """Count each window's visitors in a bitmap of fixed size, and publish the counts.
 
-    Upserts into a store keyed by `window_end`, by default `visitors`, and writes `quarantine`.
+    The bitmaps last from run to run, so deliveries add up and a repeated one changes nothing. Upserts
+    into a store keyed by `window_end`, by default `visitors`, and writes `quarantine`.
     """
-    published = open_store(spark, store or f"{output}/visitors", VISITOR_COUNTS_SCHEMA, ["window_end"])
-    with open_feed(Outputs(spark, output), lines, BEHAVIOR) as behaviors:
-        published.upsert(traffic.bitmap_visitors(behaviors, size, bits, multiplier))
-    return published.read()
+    outputs = Outputs(spark, output)
+    bitmaps = _VisitorBitmaps(outputs, store, size, bits, multiplier)
+    with open_feed(outputs, lines, BEHAVIOR, _VISIT_FIELDS) as behaviors, bitmaps.of(behaviors) as (delivered, known):
+        bitmaps.save(delivered, known)
+    return bitmaps.published.read()
+
+
+def add_visitor_files(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    *,
+    store: str | None = None,
+    size: timedelta = HOUR,
+    bits: int = BITMAP_BITS,
+    multiplier: int = BITMAP_MULTIPLIER,
+) -> DataFrame:
+    """Add behaviour files to the lasting visitor bitmaps, and report how many new visitors each one brought.
+
+    Does all that `count-visitors` does, and adds a row per file and window to the store `deliveries`.
+    A run's files count in the order of their names. A file that comes again keeps its rows.
+    """
+    outputs = Outputs(spark, output)
+    bitmaps = _VisitorBitmaps(outputs, store, size, bits, multiplier)
+    report = FolderStore(outputs.root / "deliveries", DELIVERIES_SCHEMA, ["file_name", "window_end"])
+    with (
+        open_feed(outputs, lines, BEHAVIOR, _VISIT_FIELDS, ["file_name"]) as behaviors,
+        bitmaps.of(behaviors, "file_name") as (delivered, known),
+    ):
+        # The report is written first, so after a stop its files count as known even if their bits are not saved.
+        reported = report.read().select("file_name").distinct()
+        fresh, again = (look_up(delivered, reported, ["file_name"], how) for how in ("left_anti", "left_semi"))
+        earlier = merge_words(known.unionByName(again.drop("file_name")), ["window_end"])
+        report.upsert(traffic.bitmap_growth(fresh, earlier))
+        bitmaps.save(delivered.drop("file_name"), known)
+    return report.read()
+
+
+class _VisitorBitmaps:
+    """The stored bitmaps and their published counts. Bitmaps of different make cannot be merged, and lie apart."""
+
+    def __init__(self, outputs: Outputs, store: str | None, size: timedelta, bits: int, multiplier: int):
+        self._make = size, bits, multiplier
+        folder = outputs.root / f"visitor_bitmaps/{micros(size)}-{bits}-{multiplier}"
+        self._stored = FolderStore(folder, BITMAPS_SCHEMA, ["utc_day", "window_end", "word_number"])
+        location = store or (outputs.root / "visitors").path
+        self.published = open_store(outputs.spark, location, VISITOR_COUNTS_SCHEMA, ["window_end"])
+
+    @contextmanager
+    def of(self, behaviors: DataFrame, *per: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Provide, for the block, the bitmaps of `behaviors`, and the stored ones of the same windows."""
+        with cached(traffic.visitor_bitmaps(behaviors, *self._make, per)) as delivered:
+            touched = delivered.select("window_end", utc_day("window_end"))
+            yield delivered, _of_touched_windows(self._stored, touched).drop("utc_day")
+
+    def save(self, delivered: DataFrame, known: DataFrame) -> None:
+        """Both writes follow from the bits alone, so repeating a stopped run makes up for either."""
+        merged = merge_words(delivered.unionByName(known), ["window_end"])
+        concurrently(
+            delivered.sparkSession,
+            lambda: self._stored.upsert(merged.select("*", utc_day("window_end")).sortWithinPartitions("window_end")),
+            lambda: self.published.upsert(traffic.bitmap_counts(merged)),
+        )
+
+
+def _of_touched_windows(store: FolderStore, delivered: DataFrame) -> DataFrame:
+    """The stored rows that have a `utc_day` and `window_end` of `delivered`."""
+    if store.changed_at() is None:
+        return store.read()
+    # A line's epoch has at most ten digits, which bounds the number of days.
+    days = [day for (day,) in delivered.select("utc_day").distinct().collect()]
+    windows = broadcast_if_small(delivered.select("window_end").distinct())
+    return look_up(store.read().where(F.col("utc_day").isin(days)), windows, ["window_end"], "left_semi")
 
 
 def rank_items(
@@ -67,7 +145,7 @@ def rank_items(
     Writes `hot_items` and `quarantine`.
     """
     outputs = Outputs(spark, output)
-    with open_feed(outputs, lines, BEHAVIOR) as behaviors:
+    with open_feed(outputs, lines, BEHAVIOR, ["item_id", "behavior", "ts"]) as behaviors:
         return outputs.write("hot_items", items.hot_items(behaviors, windows, top))
 
 
@@ -86,10 +164,10 @@ def rank_pages(
     A request counts only in the windows that were still open when it arrived. Writes `hot_pages`,
     `late_requests` for those that found none open, and `quarantine`.
     """
-    outputs = Outputs(spark, output)
+    outputs, lanes = Outputs(spark, output), arrival_lanes(lines)
     with (
-        open_feed(outputs, lines, WEB_LOG) as requests,
-        cached(pages.admit_page_requests(requests, windows, delay, lateness)) as admitted,
+        open_feed(outputs, lines, WEB_LOG, ["ip", "ts", "http_method", "url"], lanes) as requests,
+        cached(pages.admit_page_requests(requests, windows, delay, lateness, lanes)) as admitted,
     ):
         outputs.write("late_requests", pages.late_requests(admitted))
         return outputs.write("hot_pages", sliding_top(pages.timely_spans(admitted), "url", windows, top))
@@ -115,15 +193,11 @@ def backfill_traffic(spark: SparkSession, lines: str, output: str, *, history: s
         contributions.replace(traffic.view_contributions(old))
         hours.replace(traffic.hourly_totals(contributions.read()))
     with (
-        open_feed(outputs, lines, BEHAVIOR, keep=["file_name"]) as behaviors,
+        open_feed(outputs, lines, BEHAVIOR, _VISIT_FIELDS, ["file_name"]) as behaviors,
         cached(traffic.view_contributions(behaviors)) as delivered,
     ):
         contributions.upsert(delivered)
-        # A line's epoch has at most ten digits, which bounds the number of days.
-        days = [day for (day,) in delivered.select("utc_day").distinct().collect()]
-        of_touched_days = contributions.read().where(F.col("utc_day").isin(days))
-        touched_hours = broadcast_if_small(delivered.select("window_end").distinct())
-        hours.upsert(traffic.hourly_totals(look_up(of_touched_days, touched_hours, ["window_end"], "left_semi")))
+        hours.upsert(traffic.hourly_totals(_of_touched_windows(contributions, delivered)))
     return hours.read()
 
 

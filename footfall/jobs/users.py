@@ -16,17 +16,20 @@ from footfall.sources.database import read_table
 from footfall.sources.tables import STUDENT_SCORES
 from footfall.sources.topics import read_topics
 from footfall.sources.users import read_user_polls
-from footfall.storage import Folder
+from footfall.storage import Folder, materialise
 
+USER_LOOKUP_SCHEMA = "user_key string, user_name string, age int, user_json string"
 USER_TABLE_SCHEMA = "user_name string, age int"
 
 
 def snapshot_users(spark: SparkSession, user_table: str, output: str) -> DataFrame:
     """Turn the newest full reading of the user table into a lookup with one record per user key.
 
-    Replaces `user_lookup` as a whole.
+    Replaces the store `user_lookup` as a whole, in one step: a reader finds the old lookup or the new one.
     """
-    return Outputs(spark, output).write("user_lookup", users.user_lookup(read_user_polls(spark, user_table)))
+    store = FolderStore(Folder(spark, output) / "user_lookup", USER_LOOKUP_SCHEMA, ["user_key"])
+    store.replace(users.user_lookup(read_user_polls(spark, user_table)))
+    return store.read()
 
 
 def open_score_lookup(spark: SparkSession, score_table: str, output: str, refresh: timedelta) -> RefreshingLookup:
@@ -81,7 +84,10 @@ def upsert_users(
     with cached(users.check_updates(read_topics(spark, broker, [topic]))) as checked:
         updates = users.newest_updates(checked)
         known = table.read().select("user_name", F.lit("updated").alias("outcome"))
-        outcomes = updates.select("user_name").join(known, "user_name", "left").fillna({"outcome": "inserted"})
+        # What the merge will do is worked out before it, and reported only after it.
+        planned = materialise(updates.join(known, "user_name", "left").fillna({"outcome": "inserted"}), "updates")
+        table.upsert(planned.rows)
+        outcomes = planned.rows.select("user_name", "outcome")
         merged, _ = outputs.write_all({"merged_names": outcomes, "rejected_updates": users.rejected_updates(checked)})
-        table.upsert(updates)
+        planned.discard()
     return table.read().join(merged, "user_name", "left").fillna({"outcome": "kept"})

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.hashing import salt
@@ -34,16 +34,25 @@ def salted_counts(events: DataFrame, size: timedelta, buckets: int) -> DataFrame
     )
 
 
-def count_set_bits(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Set bit `offset` of each group's bitmap for every row; return its `set_bits` and `row_count`.
+def word_and_bit(offset: Column) -> dict[str, Column]:
+    """Where bit `offset` of a bitmap lies: the `word_number`, and a 64-bit `word` with just that bit set.
 
-    A bitmap is held as its non-zero 64-bit words, each in a row of its own. It costs little while
-    it is sparse, never outgrows its fixed size, and is spread over all tasks.
+    A bitmap is held as its non-zero words, each in a row of its own. It costs little while it is
+    sparse, never outgrows its fixed size, and is spread over all tasks.
     """
-    offset = F.col("offset")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (offset % _WORD_BITS).cast("int"))
-    words = rows.groupBy(*groups, floor_div(offset, _WORD_BITS).alias("word_number")).agg(
-        F.bit_or(bit).alias("word"), F.count("*").alias("row_count")
+    return {"word_number": floor_div(offset, _WORD_BITS), "word": bit}
+
+
+def merge_words(words: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each group's bitmap, with all bits that any of its rows of `word_number` and `word` has set."""
+    return words.groupBy(*groups, "word_number").agg(F.bit_or("word").alias("word"))
+
+
+def count_set_bits(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Set bit `offset` of each group's bitmap for every row; return its `set_bits` and `row_count`."""
+    words = rows.withColumns(word_and_bit(F.col("offset"))).groupBy(*groups, "word_number").agg(
+        F.bit_or("word").alias("word"), F.count("*").alias("row_count")
     )
     return words.groupBy(*groups).agg(
         F.sum(F.bit_count("word")).alias("set_bits"), F.sum("row_count").alias("row_count")

@@ -4,6 +4,7 @@ Structured Streaming moves its watermark once per micro-batch, so what it calls
 batch boundaries. These operators use the arrival number `seq`, and give the same answer every time.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -21,12 +22,15 @@ _MIN_ROWS_PER_TIME = 16
 _MAX_BROADCAST_TIMES = MAX_NUMBERS // 2
 
 
-def with_high_water(events: DataFrame) -> DataFrame:
+def with_high_water(events: DataFrame, lanes: Sequence[str] = ()) -> DataFrame:
     """Add `high_water`, the greatest `ts` among the rows that arrived earlier; null at the start.
 
     Only the first row with each time can raise it. A busy feed has many rows per second, so those
     few are broadcast and no event is shuffled. Any other feed is sorted by arrival, in pieces.
+    With `lanes`, only rows that agree in those columns are compared.
     """
+    if lanes:
+        return OrderedRows.of(events, lanes, ["seq"]).with_scans(high_water=max_before(F.col("ts"))).rows
     row_count, time_count = events.agg(F.count("*"), F.approx_count_distinct("ts")).first()
     if time_count <= min(row_count // _MIN_ROWS_PER_TIME, _MAX_BROADCAST_TIMES):
         firsts = events.groupBy("ts").agg(F.min("seq").alias("seq"))
@@ -39,10 +43,10 @@ def with_high_water(events: DataFrame) -> DataFrame:
     return OrderedRows.of(events, [], ["seq"], row_count).with_scans(high_water=max_before(F.col("ts"))).rows
 
 
-def drop_late(events: DataFrame, delay: timedelta) -> DataFrame:
-    """Leave out the rows that lie more than `delay` behind a row that arrived before them."""
+def mark_late(events: DataFrame, delay: timedelta, lanes: Sequence[str] = ()) -> DataFrame:
+    """Add `is_late`: whether a row lies more than `delay` behind a row that arrived before it."""
     is_late = micros_between("ts", "high_water") > micros(delay)
-    return with_high_water(events).where(~is_late.eqNullSafe(True)).drop("high_water")
+    return with_high_water(events, lanes).withColumn("is_late", is_late.eqNullSafe(True)).drop("high_water")
 
 
 def with_open_span(events: DataFrame, windows: Sliding, delay: timedelta, lateness: timedelta) -> DataFrame:

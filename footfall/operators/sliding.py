@@ -53,6 +53,16 @@ class Sliding:
         """Add `first_window` and `last_window`: the range of windows that hold each row's `ts`."""
         return events.withColumns({"first_window": self.first("ts"), "last_window": self.last("ts")})
 
+    def ending_after(self, spans: DataFrame, time: Column) -> DataFrame:
+        """The spans as far as they lie in windows that end after `time`."""
+        remaining = spans.where(F.col("last_window") >= self.first(time))
+        return remaining.withColumn("first_window", F.greatest("first_window", self.first(time)))
+
+    def ended_by(self, spans: DataFrame, time: Column) -> DataFrame:
+        """The spans as far as they lie in windows that end at or before `time`."""
+        begun = spans.where(F.col("first_window") < self.first(time))
+        return begun.withColumn("last_window", F.least("last_window", self.first(time) - 1))
+
 
 def each_window() -> Column:
     """Repeat a row for every window number in its span, as `window_number`."""
@@ -66,6 +76,8 @@ def count_spans(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sliding_counts(spans: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
     """Turn counted spans into one row per window and key: `window_end`, the keys and `cnt`."""
+    if windows.overlap == 1:
+        return spans.groupBy(windows.end(F.col("first_window")), *keys).agg(F.sum("cnt").alias("cnt"))
     counts = _plateaus(spans, keys, windows).select(each_window(), *keys, "cnt")
     return counts.select(windows.end(F.col("window_number")), *keys, "cnt")
 

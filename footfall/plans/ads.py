@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.presence import all_present
@@ -21,6 +21,11 @@ PROVINCE_WINDOWS = Sliding(size=HOUR, slide=5 * MINUTE)
 TOP_ADS = 3
 
 
+def cap_message(limit: int) -> Column:
+    """The text of a warning, as consumers expect it."""
+    return F.lit(f"click over{limit}").alias("msg")
+
+
 @dataclass(frozen=True)
 class ClickCap:
     """A user's first `limit` clicks on an ad pass each day; the next one raises a warning."""
@@ -43,8 +48,7 @@ class ClickCap:
 
     def warnings(self, ranked: DataFrame) -> DataFrame:
         """One warning per user, ad and day, at the first click over the limit."""
-        message = F.lit(f"click over{self.limit}").alias("msg")
-        return ranked.where(F.col("rank") == self.limit + 1).select(*CAP_KEYS, "ts", message)
+        return ranked.where(F.col("rank") == self.limit + 1).select(*CAP_KEYS, "ts", cap_message(self.limit))
 
     def daily_counts(self, clicks: DataFrame) -> DataFrame:
         """The number of `clicks` per user, ad and day, passed or not."""

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.presence import all_present
@@ -20,9 +20,14 @@ TOTAL_WINDOWS = Sliding(size=HOUR, slide=5 * SECOND)
 TOTAL_LABEL = "total"
 
 
+def is_promotion() -> Column:
+    """Whether an event is anything but an uninstall, which an unknown behaviour is too."""
+    return ~F.col("behavior").eqNullSafe(UNINSTALL)
+
+
 def promotions(events: DataFrame) -> DataFrame:
-    """All events but uninstalls. An event whose behaviour is unknown stays."""
-    return events.where(~F.col("behavior").eqNullSafe(UNINSTALL))
+    """All events but uninstalls."""
+    return events.where(is_promotion())
 
 
 def channel_counts(events: DataFrame, size: timedelta = HOUR, time: str = "ts") -> DataFrame:

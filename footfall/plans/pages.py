@@ -1,5 +1,6 @@
 """Pages of the web site: how often they are requested, and how visitors move between them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import or_
@@ -62,9 +63,10 @@ def admit_page_requests(
     windows: Sliding = PAGE_WINDOWS,
     delay: timedelta = LOG_DELAY,
     lateness: timedelta = LOG_LATENESS,
+    lanes: Sequence[str] = (),
 ) -> DataFrame:
     """Page requests with the windows that still accepted them. All requests move the watermark."""
-    return with_open_span(page_requests(with_high_water(requests)), windows, delay, lateness)
+    return with_open_span(page_requests(with_high_water(requests, lanes)), windows, delay, lateness)
 
 
 def late_requests(admitted: DataFrame) -> DataFrame:

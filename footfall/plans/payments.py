@@ -59,22 +59,21 @@ def reconcile_all_pairs(orders: DataFrame, receipts: DataFrame, wait: timedelta
     return result.select("status", *PAIR_COLUMNS)
 
 
-def ledger_entries(orders: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ledger(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Payments and timed receipts in one common shape, told apart by `side`."""
     pays = traceable(orders).withColumns({"side": F.lit(PAY_SIDE), "pay_channel": F.lit(None).cast("string")})
     confirmations = receipts.where(all_present("ts")).withColumns(
         {"side": F.lit(RECEIPT_SIDE), "order_id": F.lit(None).cast("bigint")}
     )
     columns = as_struct(LEDGER_SCHEMA).names
-    return pays.select(*columns), confirmations.select(*columns)
+    return pays.select(*columns).union(confirmations.select(*columns))
 
 
 def reconcile(
     orders: DataFrame, receipts: DataFrame, wait: timedelta = RECEIPT_WAIT, order: tuple[str, ...] = BY_ARRIVAL
 ) -> DataFrame:
     """Match payments and receipts one to one, so that each of them appears exactly once."""
-    ledger = DataFrame.union(*ledger_entries(orders, receipts))
-    return reconciled(pair_off(ledger, ["tx_id"], order, wait))
+    return reconciled(pair_off(ledger(orders, receipts), ["tx_id"], order, wait))
 
 
 def reconciled(paired: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.hashing import BITMAP_BITS, BITMAP_MULTIPLIER, bitmap_offset
 from footfall.functions.presence import all_present
 from footfall.functions.time import HOUR, MINUTE, local_day, utc_day, window_end
-from footfall.operators.counting import count_set_bits, salted_counts, tumbling_counts
+from footfall.operators.counting import count_set_bits, merge_words, salted_counts, tumbling_counts, word_and_bit
 from footfall.operators.joins import with_version_time
 from footfall.operators.ordered import OrderedRows, sum_before
 from footfall.operators.sequences import sessions
@@ -45,13 +45,37 @@ def unique_visitors(behaviors: DataFrame, size: timedelta = HOUR) -> DataFrame:
     return visits.groupBy(window_end("ts", size)).agg(F.count_distinct("user_id").alias("cnt"))
 
 
-def bitmap_visitors(
-    behaviors: DataFrame, size: timedelta = HOUR, bits: int = BITMAP_BITS, multiplier: int = BITMAP_MULTIPLIER
+def visitor_bitmaps(
+    behaviors: DataFrame,
+    size: timedelta = HOUR,
+    bits: int = BITMAP_BITS,
+    multiplier: int = BITMAP_MULTIPLIER,
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """Visitors per window as counted by a bitmap of fixed size. Users who share a bit count once."""
+    """The words of a visitor bitmap of fixed size, for each window and each value of the columns `per`."""
     offset = bitmap_offset(F.col("user_id"), bits, multiplier).alias("offset")
-    marks = views(behaviors, "user_id").select(window_end("ts", size), offset)
-    return count_set_bits(marks, ["window_end"]).select("window_end", F.col("set_bits").alias("cnt"))
+    marks = views(behaviors, "user_id").select(window_end("ts", size), *per, offset)
+    return merge_words(marks.withColumns(word_and_bit(F.col("offset"))), ["window_end", *per])
+
+
+def bitmap_counts(bitmaps: DataFrame) -> DataFrame:
+    """Visitors per window as counted by its bitmap. Users who share a bit count once."""
+    return bitmaps.groupBy("window_end").agg(F.sum(F.bit_count("word")).alias("cnt"))
+
+
+def bitmap_growth(delivered: DataFrame, known: DataFrame) -> DataFrame:
+    """What each file's bitmaps add to the `known` ones, taking the files in the order of their names.
+
+    Returns, per `file_name` and `window_end`, the bits that the file `added` and the window's `cnt` after it.
+    A running total covers at most one row per file, however many views there are.
+    """
+    by_name = Window.partitionBy("window_end").orderBy(F.asc_nulls_first("file_name"))
+    before = by_name.partitionBy("window_end", "word_number").rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.bit_or("word").over(before), F.lit(0))
+    words = delivered.unionByName(known, allowMissingColumns=True)
+    gains = words.withColumn("added", F.bit_count(F.col("word").bitwiseAND(F.bitwise_not(taken))))
+    added = gains.groupBy("file_name", "window_end").agg(F.sum("added").alias("added"))
+    return added.withColumn("cnt", F.sum("added").over(by_name)).where(all_present("file_name"))
 
 
 def bitmap_sizing(behaviors: DataFrame, sizes: Sequence[int] = TRIAL_BITMAP_SIZES) -> DataFrame:

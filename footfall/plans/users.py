@@ -7,6 +7,7 @@ from footfall.functions.payloads import is_json_null, json_int, json_object, jso
 from footfall.functions.presence import all_present, is_filled
 from footfall.functions.time import MICROSECOND, shifted
 from footfall.operators.joins import broadcast_if_small, look_up, with_version_time
+from footfall.operators.ordered import OrderedRows, max_before
 from footfall.operators.ranking import latest_per_key
 
 LOOKUP_TOPICS = ("lookup_app", "lookup_web")
@@ -75,6 +76,30 @@ def users_by_name(polls: DataFrame) -> DataFrame:
     return latest_per_key(named, ["user_name"], ["seq"]).drop("seq")
 
 
+def first_users(polls: DataFrame) -> DataFrame:
+    """The `user_name`, `age` and `user_key` of every key in the oldest poll."""
+    oldest = polls.where(F.col("polled_at") == polls.select(F.min("polled_at")).scalar())
+    return _one_row_per_key(oldest).select("user_name", "age", "user_key")
+
+
+def find_users(messages: DataFrame, directory: DataFrame) -> DataFrame:
+    """Give messages whose payload is a user key that key's row of `directory`, if it is `found`."""
+    keys = messages.select("seq", F.col("payload").alias("user_key"))
+    asked_for = look_up(directory, keys.select("user_key").distinct(), ["user_key"], "left_semi")
+    records = latest_per_key(asked_for, ["user_key"], ["user_name", "age"]).withColumn("found", F.lit(True))
+    return look_up(keys, records, ["user_key"], "left").fillna({"found": False})
+
+
+def with_updated_ages(requests: DataFrame, checked: DataFrame) -> DataFrame:
+    """Apply to each found user the last valid update of their name that arrived earlier. An unknown age becomes 0."""
+    updates = checked.where(F.col("reason").isNull()).select("user_name", "seq", F.struct("seq", "age").alias("update"))
+    timeline = OrderedRows.of(requests.unionByName(updates, allowMissingColumns=True), ["user_name"], ["seq"])
+    answers = timeline.with_scans(latest=max_before(F.col("update"))).rows.where(F.col("update").isNull())
+    age = F.when(F.col("latest").isNull(), F.col("age")).otherwise(F.col("latest.age"))
+    known_age = F.when(F.col("found"), F.coalesce(age, F.lit(0))).alias("age")
+    return answers.select("seq", "user_key", "found", "user_name", known_age)
+
+
 def check_updates(messages: DataFrame) -> DataFrame:
     """Read `user_name` and `age` from each message's JSON payload; `reason` says why one is invalid.
 

@@ -1,5 +1,6 @@
 """Building a Spark session, and small helpers that work on any session."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -62,6 +63,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def smallest_split(spark: SparkSession) -> int:
+    """The fewest bytes that Spark puts into a file split that is not its file's last."""
+
+    def in_bytes(setting: str) -> int:
+        number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(setting).strip().lower()).groups()
+        return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+    return max(min(in_bytes("spark.sql.files.maxPartitionBytes"), in_bytes("spark.sql.files.openCostInBytes")), 1)
+
+
 def min_piece_rows(spark: SparkSession) -> int:
     """A key with fewer rows than about this many is never split; that would cost more than it saves."""
     return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, "100000"))

@@ -58,7 +58,7 @@ class Feed:
         return ", ".join(["seq bigint", *[f"{name} {kind.sql_type}" for _, name, kind in self.typed_fields()]])
 
     def check(self, lines: DataFrame) -> DataFrame:
-        """Add the typed fields to the feed's lines, and `reason`: a line's first fault, or null."""
+        """Add the typed fields to the feed's lines, and `reason`: a line's first fault. Only those keep `line`."""
         values = [kind.parse(F.get("fields", place)).alias(name) for place, name, kind in self.typed_fields()]
         reason = F.when(F.array_size("fields") < len(self.layout), TOO_FEW_FIELDS)
         for _, name, kind in self.typed_fields():
@@ -66,7 +66,8 @@ class Feed:
                 reason = reason.when(F.col(name).isNull(), kind.fault)
         split = _with_fields(lines.where(F.col("feed") == self.name))
         typed = split.select("*", computed_once(F.struct(*values)).alias("typed")).select("*", "typed.*")
-        return typed.withColumn("reason", reason).drop("fields", "typed")
+        checked = typed.withColumn("reason", reason).drop("fields", "typed")
+        return checked.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
     def parse(self, lines: DataFrame, *kept: str) -> DataFrame:
         """The feed's well-formed lines as typed rows, followed by the columns `kept` of the lines."""

@@ -8,48 +8,52 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div
 from footfall.operators.joins import broadcast_if_small
+from footfall.session import smallest_split
 from footfall.sources.tables import FEED_LINES
 
 TEXT_PREFIX = "text:"
 
-# Text files are laid end to end in blocks of this size, which no file split may fall short of.
-_BLOCK_BYTES = 2**20
-
 # The low bits of `monotonically_increasing_id` count the rows of one task, up to this many.
 _ROWS_PER_TASK = 2**33
 
 
-def read_lines(spark: SparkSession, location: str, feed: str | None = None) -> DataFrame:
+def arrival_lanes(location: str) -> list[str]:
+    """The columns within which the `seq` of a location's lines is their true order of arrival.
+
+    Several collectors write text files at the same time, so a line there can be late only within its file.
+    """
+    return ["file_name"] if location.startswith(TEXT_PREFIX) else []
+
+
+def read_lines(spark: SparkSession, location: str, feed: str | None = None, after: int = -1) -> DataFrame:
     """Read the lines of one feed, or of all feeds.
 
     `location` is a Parquet table of lines, or `text:` followed by a file, folder or glob. Text
     files belong to `feed`; if that is not given, to the feed named before the first `-` or `.` in
-    their name. They count as having arrived in the order of their paths.
+    their name. Their lines are numbered in the order of their paths, from above `after`.
     """
     if not location.startswith(TEXT_PREFIX):
         lines = spark.read.schema(FEED_LINES.schema).parquet(location)
         return lines if feed is None else lines.where(F.col("feed") == feed)
     path = location.removeprefix(TEXT_PREFIX)
     files = spark.read.format("binaryFile").load(path).select(*_file_columns())
-    return number_lines(locate_lines(spark.read.text(path), feed), lay_out_files(files))
+    return number_lines(locate_lines(spark.read.text(path), feed), lay_out_files(files, after // _ROWS_PER_TASK + 1))
 
 
 def locate_lines(text: DataFrame, feed: str | None = None) -> DataFrame:
     """Attach the feed, the file and the file split to each row of a batch or streaming text scan."""
     named_feed = F.regexp_extract("_metadata.file_name", r"\A[^-.]*", 0) if feed is None else F.lit(feed)
-    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
-    is_too_short = (length < _BLOCK_BYTES) & (start + length < F.col("_metadata.file_size"))
-    complaint = F.raise_error(F.lit(f"text files must be read in splits of at least {_BLOCK_BYTES} bytes"))
-    block = F.when(is_too_short, complaint).otherwise(floor_div(start, _BLOCK_BYTES))
+    block = floor_div(F.col("_metadata.file_block_start"), smallest_split(text.sparkSession))
     return text.select(named_feed.alias("feed"), *_file_columns(), block.alias("block"), F.col("value").alias("line"))
 
 
 def lay_out_files(files: DataFrame, start: int = 0) -> DataFrame:
     """Give each file a range from `first_block` up to `end_block`, in the order of the names.
 
+    A block is as long as the session's smallest file split, so no two splits start in the same one.
     One task sorts the names, which Spark has already listed in one place in order to read them.
     """
-    blocks = floor_div(F.col("file_size"), _BLOCK_BYTES) + 1
+    blocks = floor_div(F.col("file_size"), smallest_split(files.sparkSession)) + 1
     end = F.sum(blocks).over(Window.orderBy("file_name")) + start
     distinct = files.select("file_name", "file_size").distinct()
     return distinct.select("file_name", (end - blocks).alias("first_block"), end.alias("end_block"))

@@ -11,12 +11,12 @@ from urllib.parse import parse_qsl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.ordered import OrderedRows, sum_before
 from footfall.sources.tables import TOPIC_MESSAGES
+from footfall.storage import materialise
 
 KAFKA_PREFIX = "kafka:"
 
-_OFFSETS_PER_MILLISECOND = 2**20
-
 
 def is_kafka(location: str) -> bool:
     return location.startswith(KAFKA_PREFIX)
@@ -29,11 +29,16 @@ def kafka_options(location: str, topics: Sequence[str] = ()) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, **reading, **dict(parse_qsl(further))}
 
 
-def messages_from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Kafka has no arrival number, so `seq` is broker time, then offset."""
-    seq = F.unix_millis("timestamp") * _OFFSETS_PER_MILLISECOND + F.col("offset") % _OFFSETS_PER_MILLISECOND
-    return records.select(
-        seq.alias("seq"),
+def messages_from_kafka(records: DataFrame, start: int = 0) -> DataFrame:
+    """A batch of Kafka records as messages.
+
+    Kafka has no arrival number, and time, topic, shard and offset do not fit into one. So the records
+    are counted from `start` in that order, which makes `seq` unique.
+    """
+    hashed = records.withColumn("topic_hash", F.xxhash64("topic"))
+    ordered = OrderedRows.of(hashed, [], ["timestamp", "topic_hash", "partition", "offset"])
+    return ordered.with_scans(earlier=sum_before(F.lit(1))).rows.select(
+        (F.col("earlier") + start).alias("seq"),
         F.col("partition").alias("shard_no"),
         F.col("offset").alias("offset_no"),
         F.col("key").cast("string").alias("record_key"),
@@ -56,6 +61,8 @@ def lines_from_messages(messages: DataFrame) -> DataFrame:
 def read_topics(spark: SparkSession, location: str, topics: Sequence[str] = ()) -> DataFrame:
     """All messages that `topics` hold now. Only a folder can be read without naming any."""
     if is_kafka(location):
-        return messages_from_kafka(spark.read.format("kafka").options(**kafka_options(location, topics)).load())
+        # Numbering reads the records twice, and must find the same ones both times.
+        records = spark.read.format("kafka").options(**kafka_options(location, topics)).load()
+        return messages_from_kafka(materialise(records, "records").rows)
     messages = spark.read.schema(TOPIC_MESSAGES.schema).parquet(location)
     return messages.where(F.col("topic").isin(*topics)) if topics else messages

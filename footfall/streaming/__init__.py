@@ -1,7 +1,7 @@
 """Structured Streaming jobs. Each resumes after a stop without losing or repeating a row.
 
-Spark's own watermarks, windows, de-duplication and joins do the work wherever they can. Where a
-job needs each key's events in order, or a ranking, a watermarked aggregation holds rows back until
-their time is settled, and the batch plans then run on each micro-batch. So no state lives in
-Python, and a hot key is split across tasks exactly as it is in a batch job.
+Where a job needs each key's events in order, a ranking or a late output, each micro-batch releases the
+rows whose time is settled, and the batch plans run on those. Only the unsettled tail is carried on. So
+no state lives in Python, and a hot key is split across tasks exactly as it is in a batch job. The
+other jobs use Spark's own watermarks, windows and joins.
 """

@@ -1,5 +1,7 @@
 """Click fraud filtering and ad statistics on a live stream."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +11,41 @@ from footfall.functions.time import MINUTE, local_day
 from footfall.operators.sliding import Sliding, sliding_counts
 from footfall.plans.ads import CAP_KEYS, DAILY_CAP, PROVINCE_WINDOWS, ClickCap, province_spans
 from footfall.session import cached
-from footfall.sinks.folder_store import FolderStore
 from footfall.sources.tables import AD_CLICKS
 from footfall.streaming.runtime import LIVE, Pace, StreamJob
-from footfall.streaming.windows import OpenSpans, SettledBatch, for_settled_events
+from footfall.streaming.settling import OpenSpans, SettledBatch, for_settled_events
 
 CLICK_DELAY = MINUTE
 PROVINCE_COUNTS_SCHEMA = "window_end timestamp, province string, cnt bigint"
-COUNTERS_SCHEMA = "user_id bigint, ad_id bigint, local_day date, clicks bigint"
+COUNTERS_SCHEMA = "user_id bigint, ad_id bigint, local_day date, clicks bigint, part int"
+
+_COUNTER_PARTS = 32
+
+
+class ClickCounters:
+    """The running day's clicks per user and ad, split by a hash of the user so that a batch reads only its parts."""
+
+    def __init__(self, job: StreamJob, cap: ClickCap):
+        self._cap = cap
+        self._carried = job.carried("click_counters", COUNTERS_SCHEMA, ["part", *CAP_KEYS], partition_by=["part"])
+
+    @contextmanager
+    def ranked(self, batch: SettledBatch) -> Iterator[DataFrame]:
+        """Provide, for the block, the batch's clicks with their `rank` in the whole day."""
+        part = F.pmod(F.hash("user_id"), F.lit(_COUNTER_PARTS))
+        clicks = self._cap.dated(batch.rows).withColumn("part", part)
+        earlier = self._carried.read(before=batch.id, matching=clicks)
+        if batch.id > 0:
+            touched = [row.part for row in clicks.select("part").distinct().collect()]
+            earlier = earlier.where(F.col("part").isin(touched))
+        continued = self._cap.rank(batch.rows).withColumn("part", part).join(earlier, self._carried.keys, "left")
+        with cached(continued.withColumn("rank", F.col("rank") + F.coalesce("clicks", F.lit(0)))) as ranked:
+            yield ranked
+            is_today = F.col("local_day") == local_day(batch.watermark, self._cap.utc_offset)
+            changed = ranked.where(is_today).groupBy(self._carried.keys).agg(F.max("rank").alias("clicks"))
+            # The counters all belong to one day, and a new day starts afresh.
+            save = self._carried.upsert if self._carried.contains(is_today, before=batch.id) else self._carried.replace
+            save(changed, batch.id)
 
 
 def stream_ad_clicks(
@@ -32,32 +61,19 @@ def stream_ad_clicks(
 ) -> DataFrame:
     """Cap each user's daily clicks per ad, and count the rest per province in sliding windows.
 
-    Writes each closed window to `province_counts`, and one warning per user, ad and day over the
-    cap to `blacklist`.
+    Writes each closed window to `province_counts`, one warning per user, ad and day over the cap to
+    `blacklist`, and `late_events`.
     """
     job = StreamJob(spark, output, pace, show)
-    counters = job.carried("click_counters", COUNTERS_SCHEMA, CAP_KEYS)
+    counters = ClickCounters(job, cap)
     open_spans = OpenSpans(job, windows, "province string, cnt bigint")
 
     def filter_and_count(batch: SettledBatch) -> None:
-        earlier = counters.read(before=batch.id, matching=batch.rows)
-        continued = cap.rank(batch.rows).join(earlier, list(CAP_KEYS), "left")
-        with cached(continued.withColumn("rank", F.col("rank") + F.coalesce("clicks", F.lit(0)))) as ranked:
+        with counters.ranked(batch) as ranked:
             batch.outputs.write("blacklist", cap.warnings(ranked))
-            closed = open_spans.advance(province_spans(cap.passed(ranked), windows), batch)
+            closed = open_spans.advance(province_spans(cap.passed(ranked), windows), batch.id, batch.watermark)
             batch.outputs.write("province_counts", sliding_counts(closed, ["province"], windows))
-            _update_counters(counters, ranked, cap, batch)
 
-    dated = cap.dated(job.read_table(clicks, AD_CLICKS.schema))
-    for_settled_events(job, [dated], delay, filter_and_count)
+    stream = job.read_table(clicks, AD_CLICKS.schema).drop("fraud_label")
+    for_settled_events(job, [stream], cap.dated, delay, filter_and_count)
     return job.outputs.read("province_counts", PROVINCE_COUNTS_SCHEMA)
-
-
-def _update_counters(counters: FolderStore, ranked: DataFrame, cap: ClickCap, batch: SettledBatch) -> None:
-    """Write the counters that the batch changed. They all belong to one day; a new day starts afresh."""
-    is_today = F.col("local_day") == local_day(batch.watermark, cap.utc_offset)
-    changed = ranked.where(is_today).groupBy(*CAP_KEYS).agg(F.max("rank").alias("clicks"))
-    if counters.contains(is_today, before=batch.id):
-        counters.upsert(changed, batch.id)
-    else:
-        counters.replace(changed, batch.id)

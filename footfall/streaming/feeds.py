@@ -1,5 +1,8 @@
-"""Loading the raw lines of all feeds as they land."""
+"""Raw lines as a stream: reading and parsing them for a job, and loading all feeds as they land."""
 
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +11,50 @@ from pyspark.sql import functions as F
 from footfall.functions.time import utc_day
 from footfall.session import cached
 from footfall.sinks.outputs import Outputs
-from footfall.sources.feeds import FEEDS, REJECTED_SCHEMA, rejected, validate
+from footfall.sources.feeds import FEEDS, REJECTED_SCHEMA, Feed, rejected, validate
 from footfall.sources.lines import TEXT_PREFIX, lay_out_files, locate_lines, number_lines
 from footfall.sources.tables import FEED_LINES
 from footfall.sources.topics import is_kafka, lines_from_messages
+from footfall.streaming.redelivery import for_first_deliveries
 from footfall.streaming.runtime import LIVE, MicroBatch, Pace, StreamJob
 
 
+def for_lines(
+    job: StreamJob, lines: str, feeds: Sequence[str], step: Callable[[MicroBatch], None], from_topics: bool = False
+) -> None:
+    """Give `step` the raw lines of a Parquet folder, of `text:` files, or of the topics named after `feeds`.
+
+    Text files belong to the feed that their name begins with, or to the only one that is asked for.
+    """
+    if lines.startswith(TEXT_PREFIX):
+        _for_text_lines(job, lines.removeprefix(TEXT_PREFIX), feeds[0] if len(feeds) == 1 else None, step)
+    elif from_topics or is_kafka(lines):
+
+        def unwrap(batch: MicroBatch) -> None:
+            step(replace(batch, rows=lines_from_messages(batch.rows)))
+
+        for_first_deliveries(job, lines, feeds, unwrap)
+    else:
+        job.for_each_batch_to_end(job.read_table(lines, FEED_LINES.schema), step)
+
+
+def for_parsed_lines(
+    job: StreamJob, lines: str, feeds: Sequence[Feed], step: Callable[..., None], keep: Sequence[str] = ()
+) -> None:
+    """Call `step` with each batch and the typed rows of each of `feeds`, plus the line columns in `keep`.
+
+    The feeds' malformed lines go to `quarantine`.
+    """
+
+    def parse(batch: MicroBatch) -> None:
+        with ExitStack() as caches:
+            checked = [caches.enter_context(cached(feed.check(batch.rows))) for feed in feeds]
+            batch.outputs.write("quarantine", reduce(DataFrame.union, map(rejected, checked)))
+            step(batch, *(feed.accepted(rows, *keep) for feed, rows in zip(feeds, checked)))
+
+    for_lines(job, lines, [feed.name for feed in feeds], parse)
+
+
 def stream_feeds(
     spark: SparkSession, lines: str, output: str, *, from_topics: bool = False, pace: Pace = LIVE
 ) -> DataFrame:
@@ -24,14 +64,7 @@ def stream_feeds(
     The typed tables can in turn be read by the other streaming jobs. Returns a summary of them.
     """
     job = StreamJob(spark, output, pace)
-    if lines.startswith(TEXT_PREFIX):
-        _load_text_files(job, lines.removeprefix(TEXT_PREFIX))
-    else:
-        if from_topics or is_kafka(lines):
-            stream = lines_from_messages(job.read_topics(lines, list(FEEDS)))
-        else:
-            stream = job.read_table(lines, FEED_LINES.schema)
-        job.for_each_batch(stream, lambda batch: _write_tables(batch.rows, batch.outputs))
+    for_lines(job, lines, list(FEEDS), _write_tables, from_topics)
     return load_summary(job.outputs)
 
 
@@ -46,20 +79,20 @@ def load_summary(outputs: Outputs) -> DataFrame:
     )
 
 
-def _write_tables(lines: DataFrame, outputs: Outputs) -> None:
-    typed = {name: feed.parse(lines) for name, feed in FEEDS.items()}
-    outputs.write_all({**typed, "quarantine": rejected(validate(lines))})
+def _write_tables(batch: MicroBatch) -> None:
+    typed = {name: feed.parse(batch.rows) for name, feed in FEEDS.items()}
+    batch.outputs.write_all({**typed, "quarantine": rejected(validate(batch.rows))})
 
 
-def _load_text_files(job: StreamJob, path: str) -> None:
+def _for_text_lines(job: StreamJob, path: str, feed: str | None, step: Callable[[MicroBatch], None]) -> None:
     """Each batch's files are laid out behind those of the last, which keeps `seq` unique and rising."""
     layout_ends = job.carried("layout_end", "end_block bigint")
 
-    def load(batch: MicroBatch) -> None:
+    def number(batch: MicroBatch) -> None:
         (start,) = layout_ends.read(before=batch.id).first() or (0,)
         with cached(lay_out_files(batch.rows, start)) as files, cached(number_lines(batch.rows, files)) as lines:
-            _write_tables(lines, batch.outputs)
+            step(replace(batch, rows=lines))
             end = F.coalesce(F.max("end_block"), F.lit(start)).alias("end_block")
             layout_ends.replace(files.agg(end), batch.id)
 
-    job.for_each_batch(locate_lines(job.read_text(path)), load)
+    job.for_each_batch_to_end(locate_lines(job.read_text(path), feed), number)

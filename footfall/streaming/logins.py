@@ -1,5 +1,6 @@
 """Alerts about repeated login failures on a live stream that arrives out of order."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,28 @@ from footfall.functions.time import shifted
 from footfall.plans.logins import LOGIN_DISORDER, PAIR_RULE, PATTERN_RULE, FailureRule, attempts, failure_alerts
 from footfall.sources.tables import LOGIN_EVENTS
 from footfall.streaming.runtime import LIVE, Pace, StreamJob
-from footfall.streaming.windows import SettledBatch, for_settled_events
+from footfall.streaming.settling import SettledBatch, for_settled_events
 
 ALERTS_SCHEMA = "seq bigint, failures int, user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp"
 RECENT_LOGINS_SCHEMA = "seq bigint, user_id bigint, login_state string, ts timestamp"
 
 
+class RecentLogins:
+    """The logins that are recent enough to start a run of failures under one of the `rules`."""
+
+    def __init__(self, job: StreamJob, rules: Sequence[FailureRule]):
+        self._rules = rules
+        self._carried = job.carried("recent_logins", RECENT_LOGINS_SCHEMA)
+
+    def alerts(self, batch: SettledBatch) -> DataFrame:
+        """The alerts for the runs that the batch's logins complete."""
+        recent = self._carried.read(before=batch.id)
+        known = batch.rows.select(recent.columns).union(recent)
+        memory = max(rule.within for rule in self._rules)
+        self._carried.replace(known.where(F.col("ts") >= shifted(batch.watermark, -memory)), batch.id)
+        return failure_alerts(known, self._rules).join(recent, "seq", "left_anti")
+
+
 def stream_login_alerts(
     spark: SparkSession,
     logins: str,
@@ -28,18 +45,14 @@ def stream_login_alerts(
 ) -> DataFrame:
     """Raise an alert for every run of login failures that meets one of two rules.
 
-    Writes `alerts`. Only logins that are recent enough to start a run are remembered, so an idle
-    user takes no space.
+    Writes `alerts` and `late_events`. Only logins that are recent enough to start a run are
+    remembered, so an idle user takes no space.
     """
     job = StreamJob(spark, output, pace, show)
-    recent_logins = job.carried("recent_logins", RECENT_LOGINS_SCHEMA)
-    memory = max(pair.within, pattern.within)
+    recent_logins = RecentLogins(job, [pair, pattern])
 
     def raise_alerts(batch: SettledBatch) -> None:
-        recent = recent_logins.read(before=batch.id)
-        known = batch.rows.unionByName(recent)
-        batch.outputs.write("alerts", failure_alerts(known, [pair, pattern]).join(recent, "seq", "left_anti"))
-        recent_logins.replace(known.where(F.col("ts") >= shifted(batch.watermark, -memory)), batch.id)
+        batch.outputs.write("alerts", recent_logins.alerts(batch))
 
-    for_settled_events(job, [attempts(job.read_table(logins, LOGIN_EVENTS.schema)).drop("ip")], delay, raise_alerts)
+    for_settled_events(job, [job.read_table(logins, LOGIN_EVENTS.schema)], attempts, delay, raise_alerts)
     return job.outputs.read("alerts", ALERTS_SCHEMA)

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.presence import all_present
-from footfall.functions.time import MINUTE
+from footfall.functions.time import MINUTE, window_end
 from footfall.operators.sliding import Sliding, sliding_counts
-from footfall.plans.marketing import ARRIVAL_WINDOW, TOTAL_WINDOWS, label_totals, promotions
+from footfall.plans.marketing import ARRIVAL_WINDOW, TOTAL_WINDOWS, is_promotion, label_totals, promotions
 from footfall.sources.tables import MARKETING_EVENTS
-from footfall.streaming.runtime import ARRIVAL_DELAY, LIVE, Pace, StreamJob, with_arrival_time
-from footfall.streaming.windows import OpenSpans, SettledBatch, closed_counts, for_settled_spans
+from footfall.streaming.runtime import (
+    ARRIVAL_DELAY,
+    EVENT_TIME,
+    LIVE,
+    MicroBatch,
+    Pace,
+    StreamJob,
+    interval,
+    with_arrival_time,
+)
+from footfall.streaming.settling import for_closed_windows
 
 MARKETING_DELAY = MINUTE
 TOTALS_SCHEMA = "window_end timestamp, channel string, behavior string, cnt bigint"
@@ -31,9 +40,10 @@ def stream_channel_counts(
     Events without an arrival time get the clock's. Writes each closed window to `channel_counts`.
     """
     job = StreamJob(spark, output, pace)
-    arrivals = with_arrival_time(promotions(job.read_table(events, MARKETING_EVENTS.schema)))
-    timed = job.timed(arrivals.select(F.col("arrived_at").alias("ts"), "channel", "behavior"), delay)
-    return job.append("channel_counts", closed_counts(timed, size, ["channel", "behavior"]))
+    arrivals = with_arrival_time(job.read_table(events, MARKETING_EVENTS.schema))
+    timed = job.timed(arrivals.select(F.col("arrived_at").alias("ts"), "channel", "behavior"), is_promotion(), delay)
+    windowed = timed.groupBy(F.window(EVENT_TIME, interval(size)), window_end("ts", size), "channel", "behavior")
+    return job.append("channel_counts", windowed.agg(F.count("*").alias("cnt")).drop("window"))
 
 
 def stream_marketing_totals(
@@ -46,14 +56,15 @@ def stream_marketing_totals(
     pace: Pace = LIVE,
     show: bool = False,
 ) -> DataFrame:
-    """Count all events but uninstalls in sliding windows, and write each to `totals` as it closes."""
+    """Count all events but uninstalls in sliding windows.
+
+    Writes each window to `totals` as it closes, and `late_events`.
+    """
     job = StreamJob(spark, output, pace, show)
-    open_spans = OpenSpans(job, windows, "cnt bigint")
 
-    def total(batch: SettledBatch) -> None:
-        closed = open_spans.advance(batch.rows, batch)
-        batch.outputs.write("totals", label_totals(sliding_counts(closed, [], windows)))
+    def total(closed: MicroBatch) -> None:
+        closed.outputs.write("totals", label_totals(sliding_counts(closed.rows, [], windows)))
 
-    counted = promotions(job.read_table(events, MARKETING_EVENTS.schema)).where(all_present("ts"))
-    for_settled_spans(job, counted, [], windows, delay, total)
+    timed = job.read_table(events, MARKETING_EVENTS.schema).where(all_present("ts")).select("seq", "behavior", "ts")
+    for_closed_windows(job, timed, promotions, [], windows, delay, total)
     return job.outputs.read("totals", TOTALS_SCHEMA)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from footfall.functions.time import MINUTE
 from footfall.lookups import PolledUsers
 from footfall.plans import users
+from footfall.session import cached
+from footfall.sinks.directory import open_directory
 from footfall.sinks.stores import open_store
 from footfall.sources.tables import TOPIC_MESSAGES
+from footfall.sources.users import read_user_polls
 from footfall.streaming.redelivery import for_first_deliveries
 from footfall.streaming.runtime import LIVE, MicroBatch, Pace, StreamJob
 
@@ -17,6 +20,7 @@ USER_REFRESH = 30 * MINUTE
 ENRICHED_SCHEMA = (
     "seq bigint, user_key string, polled_at timestamp, found boolean, user_name string, age int, user_json string"
 )
+ANSWERS_SCHEMA = "seq bigint, user_key string, found boolean, user_name string, age int"
 CURRENT_USERS_SCHEMA = "user_name string, age int, last_seq bigint"
 
 
@@ -35,7 +39,7 @@ def stream_archive(
     def archive(batch: MicroBatch) -> None:
         batch.outputs.route(batch.rows, F.col("topic"), folders)
 
-    for_first_deliveries(job, job.read_topics(broker, topics), archive)
+    for_first_deliveries(job, broker, topics, archive)
     return job.outputs.read("archive", TOPIC_MESSAGES.schema)
 
 
@@ -71,9 +75,10 @@ def stream_user_lookups(
 
     def answer(batch: MicroBatch) -> None:
         (earliest,) = batch.rows.agg(F.unix_micros(F.min("arrived_at"))).first()
-        batch.outputs.write("enriched", users.answer_lookups(batch.rows, polled_users.since(earliest)))
+        if earliest is not None:
+            batch.outputs.write("enriched", users.answer_lookups(batch.rows, polled_users.since(earliest)))
 
-    for_first_deliveries(job, job.read_topics(broker, topics), answer)
+    for_first_deliveries(job, broker, topics, answer)
     return job.outputs.read("enriched", ENRICHED_SCHEMA)
 
 
@@ -90,14 +95,53 @@ def stream_user_updates(
 
     The target is a database table or a folder, by default the store `users`. An update never
     overwrites a newer one, so redeliveries and replays change nothing. Invalid payloads go to
-    `rejected_updates`.
+    `rejected_updates`, once each.
     """
     job = StreamJob(spark, output, pace)
     table = open_store(spark, target or f"{output}/users", CURRENT_USERS_SCHEMA, ["user_name"], "last_seq")
 
     def merge(batch: MicroBatch) -> None:
-        batch.outputs.write("rejected_updates", users.rejected_updates(batch.rows))
-        table.upsert(users.newest_updates(batch.rows))
+        with cached(users.check_updates(batch.rows)) as checked:
+            batch.outputs.write("rejected_updates", users.rejected_updates(checked))
+            table.upsert(users.newest_updates(checked))
 
-    job.for_each_batch(users.check_updates(job.read_topics(broker, [topic])), merge)
+    for_first_deliveries(job, broker, [topic], merge)
     return table.read()
+
+
+def stream_user_directory(
+    spark: SparkSession,
+    broker: str,
+    output: str,
+    *,
+    lookup_topics: tuple[str, ...] = users.LOOKUP_TOPICS,
+    update_topic: str = users.UPDATE_TOPIC,
+    target: str | None = None,
+    start_from: str | None = None,
+    pace: Pace = LIVE,
+    show: bool = False,
+) -> DataFrame:
+    """Keep a plain user table current from updates, and answer each lookup from the table as it then stands.
+
+    The target is a database table or a folder, by default the store `directory`; its three columns are
+    name, age and key. While it is empty, it is first filled from the oldest poll at `start_from`. An
+    update sets the age in every row of its name. Writes `answers` and `rejected_updates`.
+    """
+    job = StreamJob(spark, output, pace, show)
+    directory = open_directory(spark, target or f"{output}/directory")
+    if start_from is not None and directory.read().isEmpty():
+        directory.add(users.first_users(read_user_polls(spark, start_from)))
+
+    def serve(batch: MicroBatch) -> None:
+        is_update = F.col("topic") == update_topic
+        with (
+            cached(users.check_updates(batch.rows.where(is_update))) as checked,
+            cached(users.find_users(batch.rows.where(~is_update), directory.read())) as requests,
+        ):
+            # The answers come first: a replayed batch keeps them, and merging its updates again changes nothing.
+            answers = users.with_updated_ages(requests, checked)
+            batch.outputs.write_all({"answers": answers, "rejected_updates": users.rejected_updates(checked)})
+            directory.set_ages(users.newest_updates(checked))
+
+    for_first_deliveries(job, broker, [*lookup_topics, update_topic], serve)
+    return job.outputs.read("answers", ANSWERS_SCHEMA)

@@ -1,19 +1,24 @@
 """Order timeouts and payment reconciliation on live streams."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.presence import is_filled
 from footfall.functions.time import HOUR, MINUTE, shifted
+from footfall.operators.joins import interval_join
 from footfall.operators.sequences import pair_off
+from footfall.operators.sliding import Sliding, sliding_counts
 from footfall.plans import payments
 from footfall.plans.orders import CREATE, OUTCOME_OUTPUTS, PAY_LIMIT, creates_and_pays, order_outcomes
 from footfall.session import cached
 from footfall.sources.tables import ORDER_EVENTS, PAY_RECEIPTS
 from footfall.streaming.joins import stream_interval_join
 from footfall.streaming.runtime import LIVE, Pace, StreamJob
-from footfall.streaming.windows import SettledBatch, closed_counts, for_settled_events, merge_copies
+from footfall.streaming.settling import OpenSpans, SettledBatch, for_settled_events
 
 ORDER_DELAY = MINUTE
 OPEN_ORDERS_SCHEMA = "seq bigint, order_id bigint, event_type string, ts timestamp"
@@ -22,6 +27,26 @@ RECONCILED_SCHEMA = (
     "status string, tx_id string, pay_seq bigint, order_id bigint, pay_ts timestamp, "
     "receipt_seq bigint, pay_channel string, receipt_ts timestamp"
 )
+RECENT_ENTRIES_SCHEMA = "tx_id string, ts timestamp, side int, pay_channel string, copies bigint"
+CONFIRMATION_COUNTS_SCHEMA = "window_end timestamp, pay_channel string, cnt bigint"
+
+
+class OpenOrders:
+    """The creates that are neither paid nor past their `limit` yet."""
+
+    def __init__(self, job: StreamJob, limit: timedelta):
+        self._limit = limit
+        self._carried = job.carried("open_orders", OPEN_ORDERS_SCHEMA)
+
+    @contextmanager
+    def decided(self, batch: SettledBatch) -> Iterator[DataFrame]:
+        """Provide, for the block, the outcomes that the batch's events or its time decide."""
+        still_open = self._carried.read(before=batch.id)
+        is_decided = F.col("result_ts") <= batch.watermark
+        with cached(order_outcomes(batch.rows.select(still_open.columns).union(still_open), self._limit)) as outcomes:
+            yield outcomes.where(is_decided)
+            creates = outcomes.withColumns({"event_type": F.lit(CREATE), "ts": F.col("create_ts")})
+            self._carried.replace(creates.where(~is_decided), batch.id)
 
 
 def stream_order_outcomes(
@@ -36,21 +61,17 @@ def stream_order_outcomes(
 ) -> DataFrame:
     """Report each order as paid, or as timed out once event time has passed its limit.
 
-    Writes `paid` and `timed_out`. Only the orders that are still open are remembered.
+    Writes `paid`, `timed_out` and `late_events`. Events of every type move the time, and only the
+    orders that are still open are remembered.
     """
     job = StreamJob(spark, output, pace, show)
-    open_orders = job.carried("open_orders", OPEN_ORDERS_SCHEMA)
+    open_orders = OpenOrders(job, limit)
 
     def decide(batch: SettledBatch) -> None:
-        known = batch.rows.unionByName(open_orders.read(before=batch.id))
-        is_decided = F.col("result_ts") <= batch.watermark
-        with cached(order_outcomes(known, limit)) as outcomes:
-            batch.outputs.route(outcomes.where(is_decided), F.col("status"), OUTCOME_OUTPUTS)
-            creates = outcomes.withColumns({"event_type": F.lit(CREATE), "ts": F.col("create_ts")})
-            open_orders.replace(creates.where(~is_decided), batch.id)
+        with open_orders.decided(batch) as outcomes:
+            batch.outputs.route(outcomes, F.col("status"), OUTCOME_OUTPUTS)
 
-    events = creates_and_pays(job.read_table(orders, ORDER_EVENTS.schema)).drop("tx_id")
-    for_settled_events(job, [events], delay, decide)
+    for_settled_events(job, [job.read_table(orders, ORDER_EVENTS.schema)], creates_and_pays, delay, decide)
     return job.outputs.read_all(OUTCOME_OUTPUTS.values(), OUTCOMES_SCHEMA)
 
 
@@ -67,7 +88,7 @@ def stream_reconciliation(
 ) -> DataFrame:
     """Match live payments and receipts one to one, and report the others as their wait runs out.
 
-    Writes `matched`, `unmatched_pays` and `unmatched_receipts`.
+    Writes `matched`, `unmatched_pays`, `unmatched_receipts` and `late_events`.
     """
     job = StreamJob(spark, output, pace, show)
     waiting = job.carried("waiting", payments.LEDGER_SCHEMA)
@@ -80,8 +101,7 @@ def stream_reconciliation(
             batch.outputs.route(decided, F.col("status"), payments.RECONCILED_OUTPUTS)
             waiting.replace(paired.where(may_still_pair), batch.id)
 
-    sides = job.read_table(orders, ORDER_EVENTS.schema), job.read_table(receipts, PAY_RECEIPTS.schema)
-    for_settled_events(job, payments.ledger_entries(*sides), delay, match)
+    for_settled_events(job, _read_sides(job, orders, receipts), payments.ledger, delay, match)
     return job.outputs.read_all(payments.RECONCILED_OUTPUTS.values(), RECONCILED_SCHEMA)
 
 
@@ -98,10 +118,9 @@ def stream_confirmations(
 ) -> DataFrame:
     """Write each payment with every receipt that lies close to it to `pairs`, as soon as both are in."""
     job = StreamJob(spark, output, pace)
-    paid = payments.traceable(job.read_table(orders, ORDER_EVENTS.schema))
-    received = payments.traceable(job.read_table(receipts, PAY_RECEIPTS.schema))
-    pays = job.timed(paid, delay).withColumnsRenamed({"seq": "pay_seq", "ts": "pay_ts"})
-    confirmations = job.timed(received, delay).withColumnsRenamed({"seq": "receipt_seq", "ts": "receipt_ts"})
+    paid, received = (job.timed(side, is_filled("tx_id"), delay) for side in _read_sides(job, orders, receipts))
+    pays = paid.withColumnsRenamed({"seq": "pay_seq", "ts": "pay_ts"})
+    confirmations = received.withColumnsRenamed({"seq": "receipt_seq", "ts": "receipt_ts"})
     pairs = stream_interval_join(pays, confirmations, "tx_id", ("pay_ts", "receipt_ts"), -before, after)
     return job.append("pairs", pairs.select(*payments.PAIR_COLUMNS))
 
@@ -120,17 +139,33 @@ def stream_confirmation_counts(
 ) -> DataFrame:
     """Count, per provider and window of the payment, the pairs of a payment and a receipt near it.
 
-    Writes each closed window to `confirmation_counts`. Equal rows are counted before the join and
-    the join key includes a time bucket, so a hot transaction id is neither paired row by row nor
-    kept in one partition.
+    Writes each closed window to `confirmation_counts`, and `late_events`. Equal rows are counted
+    before the join and the join key includes a time bucket, so a hot transaction id is neither
+    paired row by row nor kept in one partition.
     """
     job = StreamJob(spark, output, pace)
-    paid = payments.traceable(job.read_table(orders, ORDER_EVENTS.schema)).select("tx_id", "ts")
-    received = payments.traceable(job.read_table(receipts, PAY_RECEIPTS.schema))
-    pays = merge_copies(job.timed(paid, delay))
-    confirmations = merge_copies(job.timed(received.drop("seq"), delay)).withColumnsRenamed(
-        {"ts": "receipt_ts", "copies": "receipt_copies"}
-    )
-    pairs = stream_interval_join(pays, confirmations, "tx_id", ("ts", "receipt_ts"), -before, after)
-    counts = closed_counts(pairs, size, ["pay_channel"], weight=F.col("copies") * F.col("receipt_copies"))
-    return job.append("confirmation_counts", counts)
+    windows = Sliding(size, size)
+    recent = job.carried("recent_entries", RECENT_ENTRIES_SCHEMA)
+    open_spans = OpenSpans(job, windows, "pay_channel string, cnt bigint")
+
+    def count(batch: SettledBatch) -> None:
+        fresh = batch.rows.groupBy("tx_id", "ts", "side", "pay_channel").agg(F.count("*").alias("copies"))
+        earlier = recent.read(before=batch.id).withColumn("is_new", F.lit(False))
+        with cached(fresh.withColumn("is_new", F.lit(True)).unionByName(earlier)) as known:
+            pays = known.where(F.col("side") == payments.PAY_SIDE).drop("side", "pay_channel")
+            renamed = {name: f"receipt_{name}" for name in ("ts", "copies", "is_new")}
+            confirmations = known.where(F.col("side") == payments.RECEIPT_SIDE).withColumnsRenamed(renamed)
+            pairs = interval_join(pays, confirmations, "tx_id", ("ts", "receipt_ts"), -before, after)
+            new_pairs = windows.with_span(pairs.where(F.col("is_new") | F.col("receipt_is_new")))
+            total = F.sum(F.col("copies") * F.col("receipt_copies")).alias("cnt")
+            spans = new_pairs.groupBy("pay_channel", "first_window", "last_window").agg(total)
+            closed = open_spans.advance(spans, batch.id, shifted(batch.watermark, -max(after, timedelta(0))))
+            batch.outputs.write("confirmation_counts", sliding_counts(closed, ["pay_channel"], windows))
+            recent.replace(known.where(shifted("ts", max(before, after)) > batch.watermark), batch.id)
+
+    for_settled_events(job, _read_sides(job, orders, receipts), payments.ledger, delay, count)
+    return job.outputs.read("confirmation_counts", CONFIRMATION_COUNTS_SCHEMA)
+
+
+def _read_sides(job: StreamJob, orders: str, receipts: str) -> list[DataFrame]:
+    return [job.read_table(orders, ORDER_EVENTS.schema), job.read_table(receipts, PAY_RECEIPTS.schema)]

@@ -1,21 +1,26 @@
 """Live page figures from a stream of web requests."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.time import shifted
+from footfall.functions.time import instant, shifted
 from footfall.operators.lateness import with_high_water, with_open_span
-from footfall.operators.sliding import Sliding, sliding_counts, sliding_top
+from footfall.operators.sliding import Sliding, count_spans, sliding_counts, sliding_top
 from footfall.plans import pages
 from footfall.session import cached
 from footfall.sinks.stores import open_store
+from footfall.sources.feeds import WEB_LOG
+from footfall.sources.lines import arrival_lanes
 from footfall.sources.tables import WEB_REQUESTS
+from footfall.streaming.feeds import for_parsed_lines
 from footfall.streaming.runtime import LIVE, MicroBatch, Pace, StreamJob
-from footfall.streaming.windows import OpenSpans, SettledBatch, for_settled_spans
+from footfall.streaming.settling import Clock, OpenSpans, Tick, for_closed_windows
 
 HOT_PAGES_SCHEMA = "window_end timestamp, rank bigint, url string, cnt bigint"
+REVISED_HOT_PAGES_SCHEMA = f"{HOT_PAGES_SCHEMA}, late_cnt bigint"
 PAGE_COUNTS_SCHEMA = "window_end timestamp, url string, cnt bigint"
 
 
@@ -30,15 +35,17 @@ def stream_hot_pages(
     pace: Pace = LIVE,
     show: bool = False,
 ) -> DataFrame:
-    """Rank the most requested pages of every sliding window, and write it to `hot_pages` as it closes."""
+    """Rank the most requested pages of every sliding window.
+
+    Writes each window to `hot_pages` as it closes, and `late_events`.
+    """
     job = StreamJob(spark, output, pace, show)
-    open_spans = OpenSpans(job, windows, "url string, cnt bigint")
 
-    def rank(batch: SettledBatch) -> None:
-        batch.outputs.write("hot_pages", sliding_top(open_spans.advance(batch.rows, batch), "url", windows, top))
+    def rank(closed: MicroBatch) -> None:
+        closed.outputs.write("hot_pages", sliding_top(closed.rows, "url", windows, top))
 
-    requested = pages.page_requests(job.read_table(requests, WEB_REQUESTS.schema))
-    for_settled_spans(job, requested, ["url"], windows, delay, rank)
+    stream = job.read_table(requests, WEB_REQUESTS.schema).drop("ip", "user_id")
+    for_closed_windows(job, stream, pages.page_requests, ["url"], windows, delay, rank)
     return job.outputs.read("hot_pages", HOT_PAGES_SCHEMA)
 
 
@@ -61,15 +68,12 @@ def stream_page_counts(
     """
     job = StreamJob(spark, output, pace)
     published = open_store(spark, store or f"{output}/page_counts", PAGE_COUNTS_SCHEMA, ["window_end", "url"])
-    high_waters = job.carried("high_water", "ts timestamp")
-    open_spans = OpenSpans(job, windows, "url string, cnt bigint")
+    clock, open_spans = Clock(job), OpenSpans(job, windows, "url string, cnt bigint")
 
     def revise(batch: MicroBatch) -> None:
-        earlier = high_waters.read(before=batch.id)
-        high_waters.replace(earlier.union(batch.rows.select("ts")).agg(F.max("ts").alias("ts")), batch.id)
-        closed_before = shifted(high_waters.read(before=batch.id + 1).scalar(), -delay - lateness)
-        marked = with_high_water(batch.rows).withColumn("high_water", F.greatest("high_water", earlier.scalar()))
-        with cached(with_open_span(pages.page_requests(marked), windows, delay, lateness)) as admitted:
+        tick = clock.advance(batch, [batch.rows])
+        closed_before = shifted(instant(tick.after), -delay - lateness)
+        with cached(with_open_span(_marked_page_requests(batch.rows, tick), windows, delay, lateness)) as admitted:
             batch.outputs.write("late_requests", pages.late_requests(admitted))
             added = pages.timely_spans(admitted)
             known = open_spans.add(added, batch.id, closed_before)
@@ -78,3 +82,52 @@ def stream_page_counts(
 
     job.for_each_batch(job.read_table(requests, WEB_REQUESTS.schema).drop("user_id"), revise)
     return published.read()
+
+
+def stream_revised_hot_pages(
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    *,
+    store: str | None = None,
+    windows: Sliding = pages.PAGE_WINDOWS,
+    delay: timedelta = pages.LOG_DELAY,
+    lateness: timedelta = pages.LOG_LATENESS,
+    top: int = pages.TOP_PAGES,
+    pace: Pace = LIVE,
+) -> DataFrame:
+    """Rank pages straight from live web log lines, and revise each ranking while late requests still count.
+
+    A window is published once the watermark reaches its end, in a store keyed by `window_end` and `rank`,
+    by default `hot_pages`. `late_cnt` is the part of `cnt` that came after that. Also writes `quarantine`,
+    and `late_requests` for those that count in no window. Lateness is judged line by line, so batch
+    boundaries change nothing.
+    """
+    job = StreamJob(spark, output, pace)
+    published = open_store(spark, store or f"{output}/hot_pages", REVISED_HOT_PAGES_SCHEMA, ["window_end", "rank"])
+    clock, open_spans = Clock(job), OpenSpans(job, windows, "url string, late_until bigint, cnt bigint")
+    lanes = arrival_lanes(lines)
+
+    def revise(batch: MicroBatch, requests: DataFrame) -> None:
+        tick = clock.advance(batch, [requests])
+        watermark = shifted(instant(tick.after), -delay)
+        with cached(with_open_span(_marked_page_requests(requests, tick, lanes), windows, delay, lateness)) as admitted:
+            batch.outputs.write("late_requests", pages.late_requests(admitted))
+            last_published = windows.first("watermark") - 1
+            late_until = F.when(last_published >= F.col("first_window"), F.least(last_published, "last_window"))
+            timely = admitted.where(~F.col("is_late")).withColumn("late_until", late_until)
+            known = open_spans.add(count_spans(timely, ["url", "late_until"]), batch.id, shifted(watermark, -lateness))
+            due = windows.ended_by(known, watermark)
+            late = due.withColumn("last_window", F.col("late_until")).where("first_window <= last_window")
+            late_counts = sliding_counts(late, ["url"], windows).withColumnRenamed("cnt", "late_cnt")
+            ranking = sliding_top(due, "url", windows, top).join(late_counts, ["window_end", "url"], "left")
+            published.upsert(ranking.fillna({"late_cnt": 0}))
+
+    for_parsed_lines(job, lines, [WEB_LOG], revise, keep=lanes)
+    return published.read()
+
+
+def _marked_page_requests(requests: DataFrame, tick: Tick, lanes: Sequence[str] = ()) -> DataFrame:
+    """A batch's page requests with the `high_water` of all earlier requests, in this batch or before it."""
+    high_water = F.greatest("high_water", instant(tick.before))
+    return pages.page_requests(with_high_water(requests, lanes).withColumn("high_water", high_water))

@@ -13,7 +13,7 @@ from footfall.plans.persons import AGE_IDLE, SCORE_REFRESH, age_arrivals, with_s
 from footfall.session import cached
 from footfall.sources.tables import PERSON_EVENTS
 from footfall.streaming.runtime import ARRIVAL_DELAY, LIVE, MicroBatch, Pace, StreamJob, with_arrival_time
-from footfall.streaming.windows import SettledBatch, for_settled_events
+from footfall.streaming.settling import SettledBatch, for_settled_events
 
 AGE_COUNTS_SCHEMA = "seq bigint, age int, cnt bigint"
 BUSY_AGES_SCHEMA = "seq bigint, age int, ts timestamp, weight bigint"
@@ -32,8 +32,8 @@ def stream_age_counts(
 ) -> DataFrame:
     """Give every record the running count of its age, which starts again after an idle time.
 
-    Records without an arrival time get the clock's. Writes `age_counts`. A busy age is remembered
-    as its last record, weighted with the count so far, and an idle one is forgotten.
+    Records without an arrival time get the clock's. Writes `age_counts` and `late_events`. A busy age
+    is remembered as its last record, weighted with the count so far, and an idle one is forgotten.
     """
     job = StreamJob(spark, output, pace, show)
     busy_ages = job.carried("busy_ages", BUSY_AGES_SCHEMA)
@@ -46,8 +46,8 @@ def stream_age_counts(
             recent = counted.where(shifted("ts", idle) > batch.watermark).withColumn("weight", F.col("cnt"))
             busy_ages.replace(latest_per_key(recent, ["age"], ["ts", "seq"]), batch.id)
 
-    records = with_arrival_time(job.read_table(persons, PERSON_EVENTS.schema))
-    for_settled_events(job, [age_arrivals(records)], delay, count)
+    records = with_arrival_time(job.read_table(persons, PERSON_EVENTS.schema)).drop("person_name")
+    for_settled_events(job, [records.withColumn("ts", F.col("arrived_at"))], age_arrivals, delay, count)
     return job.outputs.read("age_counts", AGE_COUNTS_SCHEMA)
 
 

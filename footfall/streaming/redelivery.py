@@ -1,38 +1,65 @@
-"""Recognising the messages that a broker delivers more than once."""
+"""Consuming message topics so that every message counts once, with an arrival number of its own."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.time import DAY, micros, period_number
+from footfall.functions.numbers import floor_div
 from footfall.session import cached
+from footfall.sources.topics import is_kafka, messages_from_kafka
 from footfall.streaming.runtime import MicroBatch, StreamJob
 
-# What makes a message the same message: its broker time, as a day and in microseconds, and its place.
-_IDENTITY = ["day", "arrival", "topic", "shard_no", "offset_no", "seq"]
-_IDENTITY_SCHEMA = "day bigint, arrival bigint, topic string, shard_no int, offset_no bigint, seq bigint"
+# The offsets that one of Spark's bitmaps can hold.
+_PAGE_OFFSETS = 32_768
+_PAGE = ["topic", "shard_no", "page"]
+_SEEN_SCHEMA = "topic string, shard_no int, page bigint, offsets binary, last_seq bigint, last_arrival timestamp"
 
 
-def for_first_deliveries(job: StreamJob, messages: DataFrame, step: Callable[[MicroBatch], None]) -> None:
-    """Give `step` every message once, in the batch that first delivers it.
+def for_first_deliveries(
+    job: StreamJob, broker: str, topics: Sequence[str], step: Callable[[MicroBatch], None]
+) -> None:
+    """Give `step` every message of `topics` once, in the batch that first delivers it."""
+    if is_kafka(broker):
+        for_kafka_records(job, job.read_kafka(broker, topics), step)
+    else:
+        _without_redeliveries(job, job.read_topic_folder(broker, topics), step)
 
-    De-duplicating under a watermark would lose the messages of a shard that lags too far. So the
-    identities are kept in a table instead. A copy has the broker time of its original, and a batch
-    therefore looks only at the part of that table which its own times span.
+
+def for_kafka_records(job: StreamJob, records: DataFrame, step: Callable[[MicroBatch], None]) -> None:
+    """Spark reads each Kafka offset once, so these records need no memory, only a numbering that runs on."""
+    next_numbers = job.carried("next_seq", "seq bigint")
+
+    def on_batch(batch: MicroBatch) -> None:
+        (start,) = next_numbers.read(before=batch.id).first() or (0,)
+        with cached(messages_from_kafka(batch.rows, start)) as messages:
+            step(replace(batch, rows=messages))
+        next_numbers.replace(batch.rows.agg((F.count("*") + start).alias("seq")), batch.id)
+
+    job.for_each_batch_to_end(records, on_batch)
+
+
+def _without_redeliveries(job: StreamJob, messages: DataFrame, step: Callable[[MicroBatch], None]) -> None:
+    """Remember the offsets seen in each shard, as one bitmap row for every 32,768 of them.
+
+    De-duplicating under a watermark would lose the messages of a shard that lags too far. A message
+    that is newer than all of its page is no copy even if its offset is known: the shard began anew.
     """
-    seen = job.carried("seen_messages", _IDENTITY_SCHEMA, _IDENTITY, partition_by=["day"])
+    seen = job.carried("seen_offsets", _SEEN_SCHEMA, _PAGE)
+    bit = F.pmod("offset_no", F.lit(_PAGE_OFFSETS)).cast("int")
+    byte = F.conv(F.hex(F.substring("offsets", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_old = (F.col("seq") <= F.col("last_seq")) & (F.col("arrived_at") <= F.col("last_arrival"))
+    is_copy = ((F.getbit(byte, bit % 8) == 1) & is_old).eqNullSafe(True)
 
     def on_batch(batch: MicroBatch) -> None:
-        first, last = batch.rows.agg(F.min("arrival"), F.max("arrival")).first()
-        if first is None:
-            return
-        in_days = F.col("day").between(first // micros(DAY), last // micros(DAY))
-        known = seen.read(before=batch.id, matching=batch.rows).where(in_days & F.col("arrival").between(first, last))
-        with cached(batch.rows.distinct().join(known, _IDENTITY, "left_anti")) as fresh:
-            step(replace(batch, rows=fresh.select(*messages.columns)))
-            seen.upsert(fresh, batch.id)
-
-    times = {"day": period_number("arrived_at", DAY), "arrival": F.unix_micros("arrived_at")}
-    job.for_each_batch(messages.withColumns(times), on_batch)
+        paged = batch.rows.withColumn("page", floor_div(F.col("offset_no"), _PAGE_OFFSETS))
+        known = seen.read(before=batch.id, matching=paged)
+        with cached(paged.distinct().join(known, _PAGE, "left").where(~is_copy).select(messages.columns)) as fresh:
+            step(replace(batch, rows=fresh))
+        delivered = paged.groupBy(*_PAGE).agg(F.bitmap_construct_agg(bit), F.max("seq"), F.max("arrived_at"))
+        latest = [F.max(name).alias(name) for name in ("last_seq", "last_arrival")]
+        merged = known.union(delivered).groupBy(*_PAGE).agg(F.bitmap_or_agg("offsets").alias("offsets"), *latest)
+        seen.upsert(merged, batch.id)
+
+    job.for_each_batch_to_end(messages, on_batch)

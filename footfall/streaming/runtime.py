@@ -1,13 +1,12 @@
 """What all streaming jobs share: their sources, their checkpoint, and how long they run."""
 
-import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import NumericType, StringType
@@ -17,8 +16,8 @@ from footfall.session import cached, empty_frame, session_defaults, shuffle_widt
 from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import BatchOutputs, Outputs
 from footfall.sources.tables import TOPIC_MESSAGES
-from footfall.sources.topics import is_kafka, kafka_options, messages_from_kafka
-from footfall.storage import Folder
+from footfall.sources.topics import kafka_options
+from footfall.storage import Folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +28,10 @@ EVENT_TIME = "event_time"
 ARRIVAL_DELAY = 5 * SECOND
 
 # Where the watermark moves when the input ends, in microseconds since 1970: past every real event.
-_END_OF_TIME = 2 * 10**18
+END_OF_TIME = 2 * 10**18
+
+# The most files in a micro-batch, for the jobs whose pace does not say.
+FILES_PER_BATCH_SETTING = "spark.footfall.filesPerBatch"
 
 _REPORT_EVERY_SECONDS = 60
 
@@ -68,11 +70,12 @@ LIVE, CAUGHT_UP, FINISHED = Pace("stopped"), Pace("caught_up"), Pace("finished")
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The cached rows of one micro-batch, and the place for what it writes."""
+    """The cached rows of one micro-batch, the place for what it writes, and whether the input ends with it."""
 
     id: int
     rows: DataFrame
     outputs: BatchOutputs
+    is_last: bool = False
 
 
 def interval(duration: timedelta) -> str:
@@ -101,7 +104,8 @@ class StreamJob:
         has_ended = bool(self._end_marks.numbered("mark"))
         if has_ended and pace.until != "finished":
             raise ValueError(f"the stream that writes {output} was finished; all further input would be late")
-        self._files_per_batch = None if has_ended else pace.files_per_batch
+        files_per_batch = pace.files_per_batch or spark.conf.get(FILES_PER_BATCH_SETTING, None)
+        self._files_per_batch = None if has_ended else files_per_batch
         self._reads_in_portions = self._files_per_batch is not None
 
     def read_table(self, path: str, schema: str) -> DataFrame:
@@ -112,47 +116,40 @@ class StreamJob:
         """The lines of the text files that land in `path`, as a stream."""
         return self._load(self.spark.readStream, "text", path)
 
-    def read_topics(self, broker: str, topics: Sequence[str]) -> DataFrame:
-        """The messages of `topics`, from Kafka or from a folder that stands in for it."""
-        if is_kafka(broker):
-            self._reads_in_portions = True
-            records = self.spark.readStream.format("kafka").options(**kafka_options(broker, topics)).load()
-            return messages_from_kafka(records)
-        messages = self._load(self.spark.readStream.schema(TOPIC_MESSAGES.schema), "parquet", broker)
+    def read_kafka(self, broker: str, topics: Sequence[str]) -> DataFrame:
+        """The records of `topics` on a Kafka cluster."""
+        self._reads_in_portions = True
+        return self.spark.readStream.format("kafka").options(**kafka_options(broker, topics)).load()
+
+    def read_topic_folder(self, path: str, topics: Sequence[str]) -> DataFrame:
+        """The messages of `topics` in a folder that stands in for a broker."""
+        messages = self._load(self.spark.readStream.schema(TOPIC_MESSAGES.schema), "parquet", path)
         return messages.where(F.col("topic").isin(*topics))
 
-    def timed(self, events: DataFrame, delay: timedelta) -> DataFrame:
-        """Put a watermark on `ts` that trails by `delay`, and that passes everything once the input ends.
+    def timed(self, rows: DataFrame, is_used: Column, delay: timedelta) -> DataFrame:
+        """The used ones of `rows`, under Spark's watermark on the `ts` of all of them, which trails by `delay`.
 
-        Spark has no notion of a stream's end. So the watermark also watches a folder in which a mark
-        appears when the job is finished. The mark is removed right after the watermark has seen it.
+        An end mark moves the watermark past everything, and is removed right after that.
         """
-        self._end_marks.make()
-        end_of_time = instant(_END_OF_TIME)
+        end_of_time = instant(END_OF_TIME)
         # Nulls in the mark would change the schema of the state, and let a join filter it out too early.
         zeros = [
             F.lit(0).cast(field.dataType).alias(field.name)
-            for field in events.schema
+            for field in rows.schema
             if isinstance(field.dataType, StringType | NumericType)
         ]
-        marks = self.spark.readStream.text(self._end_marks.path).select(end_of_time.alias("ts"), *zeros)
+        marks = self._read_end_marks().select(end_of_time.alias("ts"), *zeros)
         # Spark drops rows at or before its watermark, which starts at the epoch. So older rows are
-        # timed as just after the epoch, and the watermark trails by just over `delay`.
+        # timed as just after the epoch, and the watermark trails by just over `delay`. The last
+        # filter is a single test on the event time, as any other would be pushed below the watermark.
         return (
-            events.unionByName(marks, allowMissingColumns=True)
+            rows.where(F.col("ts").isNotNull())
+            .unionByName(marks, allowMissingColumns=True)
             .withColumn(EVENT_TIME, F.greatest("ts", instant(micros(MILLISECOND))))
             .withWatermark(EVENT_TIME, interval(delay + MILLISECOND))
-            .where(F.col(EVENT_TIME) < end_of_time)
+            .where(F.col(EVENT_TIME) < F.when(is_used, end_of_time))
         )
 
-    def watermark_of(self, batch_id: int) -> int:
-        """A batch's watermark in milliseconds since 1970, which Spark logs before it runs the batch.
-
-        `foreachBatch` is not told the watermark. The logged one also holds when a batch is replayed.
-        """
-        metadata = (self._checkpoint / f"query/offsets/{batch_id}").read_text().splitlines()[1]
-        return json.loads(metadata)["batchWatermarkMs"]
-
     def carried(
         self, name: str, schema: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> FolderStore:
@@ -173,11 +170,26 @@ class StreamJob:
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             # A stateful stream's own session has adaptive execution, and so skew handling, turned
             # off. The union moves the rows over to the job's session.
-            with cached(empty_frame(self.spark, rows.schema).union(rows)) as moved:
+            with scratch_scope(), cached(empty_frame(self.spark, rows.schema).union(rows)) as moved:
                 step(MicroBatch(batch_id, moved, BatchOutputs(self.outputs, batch_id)))
 
         self._run(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
 
+    def for_each_batch_to_end(self, stream: DataFrame, step: Callable[[MicroBatch], None]) -> None:
+        """Like `for_each_batch`, but finishing the job gives `step` a batch that `is_last`, with or without rows."""
+
+        def on_batch(batch: MicroBatch) -> None:
+            is_last = self.pace.until == "finished" and bool(batch.rows.where("is_mark").collect())
+            step(replace(batch, rows=batch.rows.where(F.col("is_mark").isNull()).drop("is_mark"), is_last=is_last))
+
+        marks = self._read_end_marks().select(F.lit(True).alias("is_mark"))
+        self.for_each_batch(stream.unionByName(marks, allowMissingColumns=True), on_batch)
+
+    def _read_end_marks(self) -> DataFrame:
+        """Spark has no notion of a stream's end, so a job also watches a folder in which a mark then appears."""
+        self._end_marks.make()
+        return self.spark.readStream.text(self._end_marks.path)
+
     def _load(self, reader: DataStreamReader, file_format: str, path: str) -> DataFrame:
         if self._files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self._files_per_batch)

@@ -9,18 +9,20 @@ from footfall.functions.hashing import bitmap_offset
 from footfall.functions.presence import all_present
 from footfall.functions.time import DAY, HOUR, MINUTE, window_end
 from footfall.jobs.traffic import VISITOR_COUNTS_SCHEMA
-from footfall.operators.sliding import Sliding, each_window, sliding_top
+from footfall.operators.sliding import Sliding, count_spans, each_window, sliding_counts, sliding_top
 from footfall.plans.items import ITEM_WINDOWS, TOP_ITEMS
 from footfall.plans.sketches import merged_visitors, visitor_sketch
-from footfall.plans.traffic import views
+from footfall.plans.traffic import VIEW, views
 from footfall.session import cached
 from footfall.sinks.stores import open_store
 from footfall.sources.tables import USER_BEHAVIORS
 from footfall.streaming.runtime import EVENT_TIME, LIVE, MicroBatch, Pace, StreamJob, interval
-from footfall.streaming.windows import OpenSpans, SettledBatch, closed_counts, for_settled_spans, merge_copies
+from footfall.streaming.settling import OpenSpans, SettledBatch, for_closed_windows, for_settled_events
 
 BEHAVIOR_DELAY = MINUTE
 ROLLING_WINDOWS = Sliding(size=DAY, slide=HOUR)
+PAGE_VIEWS_SCHEMA = "window_end timestamp, cnt bigint"
+BEHAVIOR_COUNTS_SCHEMA = "window_end timestamp, behavior string, cnt bigint"
 ROLLING_VISITORS_SCHEMA = "window_end timestamp, visitors bigint"
 HOT_ITEMS_SCHEMA = "window_end timestamp, rank bigint, item_id bigint, cnt bigint"
 
@@ -34,10 +36,18 @@ def stream_page_views(
     delay: timedelta = BEHAVIOR_DELAY,
     pace: Pace = LIVE,
 ) -> DataFrame:
-    """Count page views per window, and write each window to `page_views` once, as it closes."""
-    job = StreamJob(spark, output, pace)
-    viewed = views(job.read_table(behaviors, USER_BEHAVIORS.schema)).select("ts")
-    return job.append("page_views", closed_counts(job.timed(viewed, delay), size))
+    """Count page views per window.
+
+    Writes each window to `page_views` once, as it closes, and the views that come after that to
+    `late_events`.
+    """
+    job, windows = StreamJob(spark, output, pace), Sliding(size, size)
+
+    def total(closed: MicroBatch) -> None:
+        closed.outputs.write("page_views", sliding_counts(closed.rows, [], windows))
+
+    for_closed_windows(job, _read_behaviors(job, behaviors), views, [], windows, delay, total)
+    return job.outputs.read("page_views", PAGE_VIEWS_SCHEMA)
 
 
 def stream_distinct_behaviors(
@@ -51,12 +61,22 @@ def stream_distinct_behaviors(
 ) -> DataFrame:
     """Count events per window and behaviour, with events that were sent again counted once.
 
-    An event is remembered for as long as a copy would be accepted. Writes `behavior_counts`.
+    An event is remembered for as long as a copy would be accepted. Writes `behavior_counts` and
+    `late_events`.
     """
-    job = StreamJob(spark, output, pace)
-    events = job.read_table(behaviors, USER_BEHAVIORS.schema).where(all_present("ts")).drop("seq")
-    distinct = merge_copies(job.timed(events, delay))
-    return job.append("behavior_counts", closed_counts(distinct, size, ["behavior"]))
+    job, windows = StreamJob(spark, output, pace), Sliding(size, size)
+    open_spans = OpenSpans(job, windows, "behavior string, cnt bigint")
+
+    def count(batch: SettledBatch) -> None:
+        # Copies have the same time, so they are settled together.
+        spans = count_spans(windows.with_span(batch.rows.drop("seq").distinct()), ["behavior"])
+        with cached(spans):
+            closed = open_spans.advance(spans, batch.id, batch.watermark)
+            batch.outputs.write("behavior_counts", sliding_counts(closed, ["behavior"], windows))
+
+    stream = job.read_table(behaviors, USER_BEHAVIORS.schema)
+    for_settled_events(job, [stream], lambda rows: rows.where(all_present("ts")), delay, count)
+    return job.outputs.read("behavior_counts", BEHAVIOR_COUNTS_SCHEMA)
 
 
 def stream_visitors(
@@ -78,14 +98,14 @@ def stream_visitors(
     """
     job = StreamJob(spark, output, pace)
     published = open_store(spark, store or f"{output}/visitors", VISITOR_COUNTS_SCHEMA, ["window_end"])
-    visits = views(job.read_table(behaviors, USER_BEHAVIORS.schema), "user_id").select("ts", "user_id")
+    rows = job.read_table(behaviors, USER_BEHAVIORS.schema).select("ts", "user_id", "behavior")
+    visits = job.timed(rows, (F.col("behavior") == VIEW) & all_present("user_id"), delay)
     if bits is not None:
         visits = visits.withColumn("user_id", bitmap_offset(F.col("user_id"), bits))
     # Unlike `dropDuplicates`, an aggregation merges a hot user's views before the shuffle. A visitor
     # is new in the one batch where the first and the latest batch that saw them are the same.
     sightings = (
-        job.timed(visits, delay)
-        .withColumn("batch_time", F.current_timestamp())
+        visits.withColumn("batch_time", F.current_timestamp())
         .groupBy(F.window(EVENT_TIME, interval(size)), window_end("ts", size), "user_id")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
@@ -115,18 +135,16 @@ def stream_rolling_visitors(
     """Estimate the distinct visitors of every sliding window, in a fixed amount of memory for each.
 
     A view enters the sketch of its slide only, and those sketches are merged into the windows.
-    Writes `rolling_visitors`.
+    Writes `rolling_visitors` and `late_events`.
     """
     job = StreamJob(spark, output, pace)
-    open_spans = OpenSpans(job, windows, "sketch binary")
 
-    def estimate(batch: SettledBatch) -> None:
-        closed = open_spans.advance(batch.rows, batch).select(each_window(), "sketch")
-        merged = closed.groupBy(windows.end(F.col("window_number"))).agg(merged_visitors())
-        batch.outputs.write("rolling_visitors", merged)
+    def estimate(closed: MicroBatch) -> None:
+        by_window = closed.rows.select(each_window(), "sketch").groupBy(windows.end(F.col("window_number")))
+        closed.outputs.write("rolling_visitors", by_window.agg(merged_visitors()))
 
-    visits = views(job.read_table(behaviors, USER_BEHAVIORS.schema), "user_id")
-    for_settled_spans(job, visits, [], windows, delay, estimate, visitor_sketch())
+    stream = _read_behaviors(job, behaviors, "user_id")
+    for_closed_windows(job, stream, lambda rows: views(rows, "user_id"), [], windows, delay, estimate, visitor_sketch())
     return job.outputs.read("rolling_visitors", ROLLING_VISITORS_SCHEMA)
 
 
@@ -141,13 +159,19 @@ def stream_hot_items(
     pace: Pace = LIVE,
     show: bool = False,
 ) -> DataFrame:
-    """Rank the most viewed items of every sliding window, and write it to `hot_items` as it closes."""
+    """Rank the most viewed items of every sliding window.
+
+    Writes each window to `hot_items` as it closes, and `late_events`.
+    """
     job = StreamJob(spark, output, pace, show)
-    open_spans = OpenSpans(job, windows, "item_id bigint, cnt bigint")
 
-    def rank(batch: SettledBatch) -> None:
-        batch.outputs.write("hot_items", sliding_top(open_spans.advance(batch.rows, batch), "item_id", windows, top))
+    def rank(closed: MicroBatch) -> None:
+        closed.outputs.write("hot_items", sliding_top(closed.rows, "item_id", windows, top))
 
-    viewed = views(job.read_table(behaviors, USER_BEHAVIORS.schema), "item_id")
-    for_settled_spans(job, viewed, ["item_id"], windows, delay, rank)
+    stream = _read_behaviors(job, behaviors, "item_id")
+    for_closed_windows(job, stream, lambda rows: views(rows, "item_id"), ["item_id"], windows, delay, rank)
     return job.outputs.read("hot_items", HOT_ITEMS_SCHEMA)
+
+
+def _read_behaviors(job: StreamJob, path: str, *columns: str) -> DataFrame:
+    return job.read_table(path, USER_BEHAVIORS.schema).select("seq", *columns, "behavior", "ts")

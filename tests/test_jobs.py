@@ -8,12 +8,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 
 from footfall.functions.time import DAY, HOUR, MINUTE, SECOND
 from footfall.jobs import ads, feeds, logins, orders, traffic, users
 from footfall.operators.sliding import Sliding
 from footfall.plans.ads import ClickCap
+from footfall.sinks.stores import read_store
 from footfall.sinks.topics import as_records
 from footfall.sources import tables
 from footfall.sources.database import DatabaseTable
@@ -36,10 +37,29 @@ def test_text_lines_are_numbered_in_file_order_however_files_are_split(spark, tm
     assert {feed for _, feed, _ in lines} == {"login"}
 
 
-def test_splits_that_are_too_small_to_number_are_refused(spark, tmp_path):
-    location = text_files(tmp_path, {"login-1.txt": ["line"] * 1000})
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"), pytest.raises(PySparkException, match="splits"):
-        read_lines(spark, location).collect()
+@pytest.mark.parametrize(("name", "value"), [("maxPartitionBytes", "1000"), ("openCostInBytes", "0")])
+def test_tiny_splits_keep_the_order_of_the_lines(spark, tmp_path, name, value):
+    lines = [str(number) for number in range(3000)]
+    location = text_files(tmp_path, {"login-1.txt": lines[:2000], "login-2.txt": lines[2000:]})
+    with setting(spark, f"spark.sql.files.{name}", value):
+        numbered = dict(rows_of(read_lines(spark, location), "seq", "line"))
+    assert list(numbered.values()) == lines
+
+
+def test_deliveries_add_up_in_the_typed_table_and_a_repeated_one_changes_nothing(spark, tmp_path):
+    first = text_files(tmp_path / "first", {"a.txt": ["a,card,1", "b,card,2", "broken"]})
+    second = text_files(tmp_path / "second", {"a.txt": ["c,card,3", "d,card,86400"]})
+    for location in (first, second, first):
+        table = dict(rows_of(feeds.ingest_feed(spark, location, str(tmp_path), "receipt"), "seq", "tx_id"))
+    assert list(table.values()) == ["a", "b", "c", "d"]
+    assert written(spark, tmp_path / "quarantine", "line") == [("broken",)]
+
+
+def test_a_file_in_a_table_of_lines_may_grow_between_deliveries(spark, tmp_path):
+    for seq in (1, 2):
+        write_table(tables.FEED_LINES, [(seq, "receipt", "a.txt", "t,card,1")], str(tmp_path / f"in/{seq}.parquet"))
+        table = feeds.ingest_feed(spark, str(tmp_path / "in"), str(tmp_path), "receipt")
+    assert rows_of(table, "seq") == [(1,), (2,)]
 
 
 def test_ingest_splits_by_date_quarantines_and_can_be_rerun(spark, tmp_path):
@@ -100,7 +120,7 @@ def test_kafka_locations_and_record_shapes(spark):
     )
     messages = messages_from_kafka(received)
     assert messages.dtypes == frame(spark, tables.TOPIC_MESSAGES.schema, []).dtypes
-    assert [row[1:5] for row in rows_of(messages)] == [(2, 8, None, "猫"), (2, 9, None, "")]
+    assert [row[:5] for row in rows_of(messages)] == [(0, 2, 8, None, "猫"), (1, 2, 9, None, "")]
 
 
 def test_hot_pages_sets_late_requests_aside(spark, tmp_path):
@@ -205,3 +225,73 @@ def test_user_records_are_merged_into_a_database(spark, tmp_path):
     again = users.upsert_users(spark, broker, str(tmp_path), target=target)
     assert rows_of(again, "user_name", "age") == [row[:2] for row in merged]
     assert written(spark, tmp_path / "rejected_updates", "seq", "reason") == [(3, "not_an_object")]
+
+
+def test_one_collectors_file_does_not_make_anothers_late(spark, tmp_path):
+    files = {
+        "login-0-a.txt": ["1,ip,fail,10", "1,ip,fail,12", "2,ip,success,3000"],
+        "login-0-b.txt": ["1,ip,fail,11", "3,ip,success,3001", "4,ip,fail,20"],
+    }
+    warnings = logins.warn_failure_runs(spark, text_files(tmp_path, files), str(tmp_path))
+    assert rows_of(warnings, "first_fail_ts", "last_fail_ts") == [(10, 12)]
+    assert written(spark, tmp_path / "late_logins", "user_id", "ts") == [(4, 20)]
+
+    hour = [f"192.0.2.1,-,-,01/01/1970:00:{minute}:00,+0000,GET,/" for minute in ("00", "59")]
+    logs = text_files(tmp_path / "logs", {"a.txt": hour, "b.txt": hour})
+    ranking = traffic.rank_pages(spark, logs, str(tmp_path), windows=Sliding(MINUTE, MINUTE))
+    assert rows_of(ranking, "window_end", "cnt") == [(60, 2), (3600, 2)]
+
+
+def test_visitors_add_up_over_deliveries(spark, tmp_path):
+    first = text_files(tmp_path / "first", {"a.txt": [f"{user},1,1,pv,5" for user in (1, 2, 3)] + ["1,1,1,pv,3600"]})
+    second = text_files(tmp_path / "second", {"b.txt": ["3,1,1,pv,6", "4,1,1,pv,7"]})
+    counts = [rows_of(traffic.count_visitors(spark, lines, str(tmp_path))) for lines in (first, second, first)]
+    assert counts == [[(3600, 3), (7200, 1)], [(3600, 4), (7200, 1)], [(3600, 4), (7200, 1)]]
+
+
+def test_the_delivery_report_outlasts_a_stop_before_the_bitmaps_are_saved(spark, tmp_path, monkeypatch):
+    def deliver(files):
+        lines = text_files(tmp_path, {name: [f"{user},1,1,pv,5" for user in users] for name, users in files.items()})
+        return [row[2:] for row in rows_of(traffic.add_visitor_files(spark, lines, str(tmp_path)))]
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(traffic._VisitorBitmaps, "save", lambda *_: None)
+        assert deliver({"b.txt": [1, 2], "c.txt": [2]}) == [(2, 2), (0, 2)]
+    assert deliver({"a.txt": [2, 3]}) == deliver({}) == [(1, 3), (2, 2), (0, 2)]
+    assert rows_of(read_store(spark, str(tmp_path / "visitors"))) == [(3600, 3)]
+
+
+def test_the_lifetime_cap_spans_days_and_runs_and_warns_once(spark, tmp_path):
+    def run(run_no, *days):
+        lines = text_files(tmp_path / str(run_no), {"a.txt": [f"1,9,north,town,{day * 86400}" for day in days]})
+        return rows_of(ads.cap_clicks_for_good(spark, lines, str(tmp_path), run_no, limit=2))
+
+    assert run(1, 9) == []
+    assert run(3, 5, 1) == [(1, 9, 3, 86400, 1, "click over2")]
+    assert run(4, 7) == run(3, 5, 1) == [(1, 9, 3, 86400, 2, "click over2")]
+    assert written(spark, tmp_path / "passed", "run_no", "ts") == [(1, 9 * 86400), (3, 5 * 86400)]
+    assert written(spark, tmp_path / "warnings", "run_no", "ts") == [(3, 86400)]
+    with pytest.raises(ValueError, match="at least 5"):
+        run(2, 0)
+
+
+def test_a_plain_user_table_is_read_by_position(spark, tmp_path):
+    location = new_database_table(spark, "called VARCHAR(9), years INT, id BIGINT")
+    DatabaseTable.at(spark, location).execute(["INSERT INTO entries VALUES ('bo', 4, 17)"])
+    users.snapshot_users(spark, location, str(tmp_path))
+    assert rows_of(read_store(spark, str(tmp_path / "user_lookup"))) == [("17", "bo", 4, '{"name":"bo","age":4}')]
+
+
+def test_a_merge_that_the_database_refuses_is_not_reported(spark, tmp_path):
+    target = new_database_table(spark, "user_name VARCHAR(9), age INT CHECK (age < 200)")
+    broker = str(tmp_path / "messages.parquet")
+    write_table(tables.TOPIC_MESSAGES, [(0, 0, 0, None, '{"username":"bo","age":999}', 0, "user_updates")], broker)
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        users.upsert_users(spark, broker, str(tmp_path), target=target)
+    assert not (tmp_path / "merged_names").exists()
+
+
+def test_every_alert_is_printed(spark, tmp_path, capsys):
+    location = text_files(tmp_path, {"a.txt": [f"{user},ip,fail,{ts}" for user in range(50) for ts in (1, 2)]})
+    logins.warn_failure_pairs(spark, location, str(tmp_path), show=True)
+    assert capsys.readouterr().out.count("login fail  2 times") == 50

@@ -29,7 +29,7 @@ def table_rows(*fields: st.SearchStrategy) -> st.SearchStrategy:
 @given(table_rows(IDS, IDS, st.none(), st.sampled_from(["pv", "buy"]), TIMES))
 def test_traffic_figures_are_consistent(spark, rows):
     behaviors = frame(spark, tables.USER_BEHAVIORS.schema, rows)
-    by_bitmap = dict(rows_of(traffic.bitmap_visitors(behaviors, bits=4)))
+    by_bitmap = dict(rows_of(traffic.bitmap_counts(traffic.visitor_bitmaps(behaviors, bits=4))))
     exact = dict(rows_of(traffic.unique_visitors(behaviors)))
     views = dict(rows_of(traffic.page_views(behaviors)))
     assert all(1 <= by_bitmap[hour] <= visitors <= views[hour] for hour, visitors in exact.items())

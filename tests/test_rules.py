@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from footfall.functions.time import SECOND
-from footfall.operators.lateness import drop_late
+from footfall.operators.lateness import mark_late
 from footfall.plans import ads, logins, marketing, orders, pages, payments, persons, traffic
 from footfall.sources import tables
 from tests.support import arrived, rows_of
@@ -31,7 +31,7 @@ def test_runs_of_login_failures(spark, rule, story, alerts):
 
 def test_a_row_exactly_as_late_as_allowed_stays(spark):
     events = arrived(spark, tables.LOGIN_EVENTS, [(1, None, "fail", ts) for ts in (10, 7, 6, 11, 7)])
-    assert rows_of(drop_late(events, 3 * SECOND), "seq") == [(0,), (1,), (3,)]
+    assert rows_of(mark_late(events, 3 * SECOND).where("NOT is_late"), "seq") == [(0,), (1,), (3,)]
 
 
 def test_an_order_times_out_at_exactly_fifteen_minutes(spark):
@@ -74,7 +74,7 @@ def test_a_running_count_starts_again_after_exactly_fifteen_idle_seconds(spark):
 
 def test_users_who_share_a_bit_count_once_in_the_bitmap(spark):
     views = arrived(spark, tables.USER_BEHAVIORS, [(user, 1, 1, "pv", 0) for user in (930010, 4592409)])
-    assert rows_of(traffic.bitmap_visitors(views)) == [(3600, 1)]
+    assert rows_of(traffic.bitmap_counts(traffic.visitor_bitmaps(views))) == [(3600, 1)]
     assert rows_of(traffic.unique_visitors(views)) == [(3600, 2)]
 
 

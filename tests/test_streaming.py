@@ -16,12 +16,15 @@ import pytest
 from footfall.functions.time import MINUTE, SECOND
 from footfall.jobs.feeds import publish_lines
 from footfall.operators.sliding import Sliding
-from footfall.plans.ads import ClickCap
+from footfall.plans.ads import CAP_KEYS, ClickCap
+from footfall.sinks.directory import open_directory
+from footfall.sinks.stores import read_store
 from footfall.sources import tables
 from footfall.sources.database import DatabaseTable
 from footfall.sources.users import DATABASE_USERS_SCHEMA
-from footfall.streaming import ads, feeds, logins, marketing, messages, orders, pages, persons, traffic
-from footfall.streaming.runtime import CAUGHT_UP, FINISHED, Pace
+from footfall.streaming import ads, alerts, feeds, logins, marketing, messages, orders, pages, persons, traffic
+from footfall.streaming.redelivery import for_kafka_records
+from footfall.streaming.runtime import CAUGHT_UP, FINISHED, Pace, StreamJob
 from tests.odd_shop import write_table
 from tests.support import arrow_table, frame, new_database_table, rows_of, setting, text_files, written
 
@@ -62,7 +65,7 @@ def view(ts: float, user_id: int = 1) -> tuple:
     return user_id, 1, 1, "pv", ts
 
 
-def test_an_hour_is_written_once_it_closes_and_later_views_are_reported(spark, tmp_path, caplog):
+def test_an_hour_is_written_once_it_closes_and_later_views_are_set_aside(spark, tmp_path):
     inbox = Inbox(tmp_path, tables.USER_BEHAVIORS)
 
     def after(*rows, pace=CAUGHT_UP):
@@ -70,9 +73,9 @@ def test_an_hour_is_written_once_it_closes_and_later_views_are_reported(spark, t
 
     assert after(view(10), view(3660)) == []
     assert after(view(20), view(3661)) == [(3600, 2)]
-    assert "later than the delay" not in caplog.text
+    assert written(spark, tmp_path / "late_events") == []
     assert after(view(30), pace=FINISHED) == [(3600, 2), (7200, 2)]
-    assert "at least 1 rows came later than the delay allows" in caplog.text
+    assert written(spark, tmp_path / "late_events", "ts") == [(30,)]
     with pytest.raises(ValueError, match="was finished"):
         after(view(9000))
 
@@ -86,11 +89,35 @@ def test_finishing_in_small_batches_closes_windows_only_at_the_very_end(spark, t
 
 
 def test_finishing_can_be_repeated_after_a_crash_between_the_last_two_batches(spark, tmp_path):
-    arguments = spark, Inbox(tmp_path, tables.USER_BEHAVIORS).deliver(view(10)), str(tmp_path)
+    arguments = spark, Inbox(tmp_path, tables.MARKETING_EVENTS).deliver((1, "CLICK", "store", 0, 10)), str(tmp_path)
     with setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
-        assert rows_of(traffic.stream_page_views(*arguments, pace=FINISHED)) == []
+        assert rows_of(marketing.stream_channel_counts(*arguments, pace=FINISHED)) == []
+    for _ in range(2):
+        assert rows_of(marketing.stream_channel_counts(*arguments, pace=FINISHED)) == [(20, "store", "CLICK", 1)]
+
+
+def test_a_finished_backlog_leaves_no_state_and_finishing_again_changes_nothing(spark, tmp_path):
+    events = Inbox(tmp_path, tables.ORDER_EVENTS).deliver((1, "create", "", 1), (2, "create", "", 2))
     for _ in range(2):
-        assert rows_of(traffic.stream_page_views(*arguments, pace=FINISHED)) == [(3600, 1)]
+        assert len(rows_of(orders.stream_order_outcomes(spark, events, str(tmp_path), pace=FINISHED))) == 2
+    assert written(spark, tmp_path / "_checkpoint/carried/unsettled/version=0") == []
+    assert not (tmp_path / "_checkpoint/query/state").exists()
+
+
+def test_rows_that_do_not_count_still_move_sparks_watermark(spark, tmp_path, caplog):
+    inbox = Inbox(tmp_path, tables.MARKETING_EVENTS)
+    for rows in ([(1, "CLICK", "store", 0, 10), (1, "UNINSTALL", "store", 0, 99)], [(1, "CLICK", "store", 0, 11)]):
+        counts = marketing.stream_channel_counts(spark, inbox.deliver(*rows), str(tmp_path), pace=CAUGHT_UP)
+        assert rows_of(counts) == [(20, "store", "CLICK", 1)]
+    assert "at least 1 rows came later than the delay allows" in caplog.text
+
+
+def test_events_of_any_type_time_an_order_out_and_a_pay_after_that_is_set_aside(spark, tmp_path):
+    inbox = Inbox(tmp_path, tables.ORDER_EVENTS)
+    for rows in ([(1, "create", "", 1), (2, "modify", "", 90_000)], [(1, "pay", "t", 5)]):
+        outcomes = orders.stream_order_outcomes(spark, inbox.deliver(*rows), str(tmp_path), pace=CAUGHT_UP)
+        assert rows_of(outcomes, "order_id", "status") == [(1, "timeout")]
+    assert written(spark, tmp_path / "late_events", "order_id", "tx_id", "ts") == [(1, "t", 5)]
 
 
 def test_a_live_job_picks_up_files_until_it_is_stopped(spark, tmp_path):
@@ -105,7 +132,7 @@ def test_a_live_job_picks_up_files_until_it_is_stopped(spark, tmp_path):
             query.processAllAvailable()
             write_table(tables.USER_BEHAVIORS, [(9, *view(20)), (10, *view(9000))], str(tmp_path / "next.parquet"))
             os.link(tmp_path / "next.parquet", f"{inbox.path}/next.parquet")
-            while not query.lastProgress.eventTime.get("watermark", "").startswith("1970-01-01T02"):
+            while not (tmp_path / "_checkpoint/query/commits/1").exists():
                 query.processAllAvailable()
         finally:
             query.stop()
@@ -129,7 +156,7 @@ def test_an_event_is_remembered_only_while_a_copy_of_it_would_be_accepted(spark,
     for rows in ([view(10), view(10), view(70)], [view(10), view(4000)]):
         counts = traffic.stream_distinct_behaviors(spark, inbox.deliver(*rows), str(tmp_path), pace=CAUGHT_UP)
     assert rows_of(counts) == [(3600, "pv", 2)]
-    assert rows_in_state(spark, tmp_path, operatorId=0) + rows_in_state(spark, tmp_path, operatorId=1) == 1
+    assert last_carried(spark, tmp_path, "unsettled", "ts") == [(4000,)]
 
 
 def test_rolling_visitors_carry_their_sketches_over_a_restart(spark, tmp_path):
@@ -226,7 +253,7 @@ def test_the_click_cap_spans_batches_warns_once_and_forgets_closed_days(spark, t
         counts = ads.stream_ad_clicks(spark, clicks, str(tmp_path), **options)
     assert rows_of(counts) == [(60, "north", 2)]
     assert written(spark, tmp_path / "blacklist", "user_id", "ts", "msg") == [(1, 3, "click over2")]
-    assert last_carried(spark, tmp_path, "click_counters") == [(1, 9, date(1970, 1, 2), 1)]
+    assert last_carried(spark, tmp_path, "click_counters", *CAP_KEYS, "clicks") == [(1, 9, date(1970, 1, 2), 1)]
 
 
 def test_a_busy_age_counts_on_across_batches_and_an_idle_one_is_forgotten(spark, tmp_path):
@@ -300,3 +327,71 @@ def test_published_lines_can_be_loaded_from_their_topics(spark, tmp_path):
     publish_lines(spark, text_files(tmp_path, {"receipt-1.txt": ["t,card,5", ""]}), broker)
     summary = feeds.stream_feeds(spark, broker, str(tmp_path), from_topics=True, pace=CAUGHT_UP)
     assert rows_of(summary) == [("receipt", date(1970, 1, 1), 1, 5, 5), ("receipt", None, 1, None, None)]
+
+
+def test_contiguous_offsets_are_remembered_in_a_few_rows_and_a_gap_stays_open(spark, tmp_path):
+    def deliver(name, offsets):
+        rows = [(offset, 0, offset, None, "k", offset, "lookup_app") for offset in offsets]
+        write_table(tables.TOPIC_MESSAGES, rows, str(tmp_path / f"broker/{name}.parquet"))
+        return messages.stream_archive(spark, str(tmp_path / "broker"), str(tmp_path), pace=CAUGHT_UP).count()
+
+    assert deliver("first", set(range(70_000)) - {13}) == 69_999
+    assert deliver("second", [12, 13, 14, 69_999]) == 70_000
+    assert read_store(spark, str(tmp_path / "_checkpoint/carried/seen_offsets")).count() == 3
+
+
+def test_an_invalid_update_that_comes_again_later_is_rejected_once(spark, tmp_path):
+    for name in ("first", "second"):
+        message = 1, 0, 1, None, '{"username":', 5, "user_updates"
+        write_table(tables.TOPIC_MESSAGES, [message], str(tmp_path / f"broker/{name}.parquet"))
+        messages.stream_user_updates(spark, str(tmp_path / "broker"), str(tmp_path), pace=CAUGHT_UP)
+    assert written(spark, tmp_path / "rejected_updates", "seq") == [(1,)]
+
+
+def test_kafka_records_are_numbered_apart_across_topics_shards_and_batches(spark, tmp_path):
+    schema = "key string, value string, topic string, partition int, offset bigint, timestamp timestamp"
+    numbers = []
+    for offset in (0, 1):
+        records = [(None, "v", topic, shard, offset, 5) for topic in "ab" for shard in (0, 1)]
+        write_table(tables.Table("records", schema), records, str(tmp_path / f"records/{offset}.parquet"))
+        job = StreamJob(spark, str(tmp_path), CAUGHT_UP)
+        stream = job.read_table(str(tmp_path / "records"), schema)
+        for_kafka_records(job, stream, lambda batch: numbers.extend(rows_of(batch.rows, "seq", "offset_no")))
+    assert numbers == [(seq, seq // 4) for seq in range(8)]
+
+
+def test_a_live_ranking_from_text_files_is_published_on_time_and_then_revised(spark, tmp_path):
+    def after(name, *requests):
+        lines = [f"192.0.2.1,-,-,01/01/1970:00:{clock},+0000,GET,{url}" for clock, url in requests]
+        arguments = spark, text_files(tmp_path, {name: lines}), str(tmp_path)
+        return rows_of(pages.stream_revised_hot_pages(*arguments, windows=Sliding(MINUTE, MINUTE), top=1, **PROMPT))
+
+    assert after("1.log", ("00:10", "/a"), ("00:11", "/b"), ("61:00", "/")) == []
+    assert after("2.log", ("01:00", "/style.css")) == [(60, 1, "/a", 1, 0)]
+    assert after("3.log", ("00:12", "/b"), ("02:00", "/style.css"), ("00:13", "/a")) == [(60, 1, "/b", 2, 1)]
+    assert written(spark, tmp_path / "late_requests", "url", "ts") == [("/a", 13)]
+    assert written(spark, tmp_path / "quarantine", "reason") == [("bad_time",)]
+    assert last_carried(spark, tmp_path, "open_spans") == []
+
+
+def test_alerts_come_from_text_files_while_another_feed_is_silent(spark, tmp_path):
+    files = {
+        "login-1.txt": ["1,ip,fail,10", "1,ip,fail,11", "2,ip,success,20", "cut"],
+        "order-1.txt": ["7,create,,1", "8,modify,,902"],
+    }
+    raised = alerts.stream_alerts(spark, text_files(tmp_path, files), str(tmp_path), **PROMPT)
+    assert rows_of(raised, "alert", "subject_id", "alert_ts") == [("login_fail", 1, 11), ("order_timeout", 7, 901)]
+    assert written(spark, tmp_path / "quarantine", "line") == [("cut",)]
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_the_directory_updates_every_row_of_a_name_and_answers_as_it_then_stands(spark, tmp_path, in_database):
+    target = new_database_table(spark, "called VARCHAR(9), years INT, id VARCHAR(9)") if in_database else None
+    polls = Inbox(tmp_path, tables.USER_SNAPSHOTS).deliver((0, "bo", 1, "j"), (0, "bo", 2, "k"), (9, "cy", 3, "l"))
+    payloads = ["k", '{"username":"bo","age":8}', "j", '{"username":"cy"}', "l"]
+    rows = [(0, 0, None, payload, 5, "user_updates" if "{" in payload else "lookup_web") for payload in payloads]
+    arguments = spark, Inbox(tmp_path, tables.TOPIC_MESSAGES).deliver(*rows), str(tmp_path)
+    answers = messages.stream_user_directory(*arguments, target=target, start_from=polls, pace=CAUGHT_UP)
+    assert [row[2:] for row in rows_of(answers)] == [(True, "bo", 2), (True, "bo", 8), (False, None, None)]
+    stored = open_directory(spark, target or str(tmp_path / "directory")).read()
+    assert rows_of(stored) == [("bo", 8, "j"), ("bo", 8, "k"), ("cy", None, None)]
