@@ -21,6 +21,7 @@ from footfall.session import build_session
 from footfall.sinks.outputs import Outputs, print_labelled
 from footfall.sinks.stores import read_store
 from footfall.streaming import ads as live_ads
+from footfall.streaming import alerts as live_alerts
 from footfall.streaming import feeds as live_feeds
 from footfall.streaming import logins as live_logins
 from footfall.streaming import marketing as live_marketing
@@ -44,7 +45,7 @@ def known_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
-    """Run a ready-made query on a data folder, and print its first rows or write all of them."""
+    """Run a ready-made query on a data folder, and print or write all its rows."""
     queries = known_queries()
     if name not in queries:
         raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(queries)}")
@@ -52,7 +53,7 @@ def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None =
 
 
 def export_store(spark: SparkSession, store: str, *, output: str | None = None) -> None:
-    """Print the first rows of a keyed store in a folder, or write all of them as a plain table."""
+    """Print the rows of a keyed store in a folder, or write them as a plain table."""
     _print_or_write(PurePosixPath(store).name, read_store(spark, store), output)
 
 
@@ -72,11 +73,13 @@ COMMANDS = (
     feeds.publish_lines,
     traffic.count_page_views,
     traffic.count_visitors,
+    traffic.add_visitor_files,
     traffic.rank_items,
     traffic.rank_pages,
     traffic.backfill_traffic,
     traffic.roll_up_visitors,
     ads.count_ad_clicks,
+    ads.cap_clicks_for_good,
     logins.warn_failure_pairs,
     logins.warn_failure_runs,
     orders.time_out_orders,
@@ -86,12 +89,14 @@ COMMANDS = (
     users.refresh_scores,
     users.upsert_users,
     live_feeds.stream_feeds,
+    live_alerts.stream_alerts,
     live_traffic.stream_page_views,
     live_traffic.stream_distinct_behaviors,
     live_traffic.stream_visitors,
     live_traffic.stream_rolling_visitors,
     live_traffic.stream_hot_items,
     live_pages.stream_hot_pages,
+    live_pages.stream_revised_hot_pages,
     live_pages.stream_page_counts,
     live_marketing.stream_channel_counts,
     live_marketing.stream_marketing_totals,
@@ -106,6 +111,7 @@ COMMANDS = (
     live_messages.stream_archive,
     live_messages.stream_user_lookups,
     live_messages.stream_user_updates,
+    live_messages.stream_user_directory,
 )
 
 

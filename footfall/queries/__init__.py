@@ -1,8 +1,8 @@
 """Ready-made queries over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
 A query that stands for a job runs that job into a fresh folder under `spark.checkpoint.dir`, and
-returns what the job wrote. A streaming job takes the whole table in its first micro-batch, so no
-row is late, and is then finished, so every window closes.
+returns what the job wrote. A streaming job replays the whole table with a delay that covers the
+disorder of the feeds, and is then finished, so every window closes.
 
 Beside most queries, a constant ending in `_SQL` states the same result in plain DuckDB SQL, with
 no thought for scale. It documents the query, and the tests compare the two.

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs.ads import count_ad_clicks
+from footfall.jobs.ads import cap_clicks_for_good, count_ad_clicks
 from footfall.plans import ads
 from footfall.queries import sql
+from footfall.queries.replay import REPLAY
 from footfall.sources.tables import AD_CLICKS, FEED_LINES, USER_BEHAVIORS
 from footfall.storage import scratch_path
 from footfall.streaming.ads import stream_ad_clicks
-from footfall.streaming.runtime import FINISHED
 
 
 def _numbered(clicks: str) -> str:
@@ -39,7 +39,7 @@ RAW_PROVINCE_COUNTS_SQL = _province_counts(_numbered(sql.AD_CLICK_LINES))
 
 def stream_ad_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding click counts per province after the daily cap, from the click stream."""
-    return stream_ad_clicks(spark, AD_CLICKS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return stream_ad_clicks(spark, AD_CLICKS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 PROVINCE_COUNTS_SQL = _province_counts(_NUMBERED)
@@ -62,6 +62,21 @@ CLICK_BLACKLIST_SQL = f"""
 SELECT user_id, ad_id, local_day, {sql.TS} AS ts, 'click over10' AS msg FROM {_NUMBERED} WHERE n = 11"""
 
 
+def standing_blacklist_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blacklist under a lifetime cap, after replaying the click history and then the raw click lines."""
+    output = scratch_path(spark)
+    cap_clicks_for_good(spark, AD_CLICKS.path(data_dir), output, run_no=1, typed=True)
+    return cap_clicks_for_good(spark, FEED_LINES.path(data_dir), output, run_no=2)
+
+
+STANDING_BLACKLIST_SQL = f"""
+SELECT user_id, ad_id, run_no, {sql.TS} AS ts, count(*) OVER pair - 10 AS dropped, 'click over10' AS msg
+FROM (
+    SELECT 1 AS run_no, seq, user_id, ad_id, t FROM {sql.timed("ad_clicks", "user_id", "ad_id")}
+    UNION ALL SELECT 2, seq, user_id, ad_id, t FROM {sql.AD_CLICK_LINES})
+WINDOW pair AS (PARTITION BY user_id, ad_id) QUALIFY row_number() OVER (pair ORDER BY run_no, seq) = 11"""
+
+
 def ad_fraud_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ad and day, how many clicks the cap removed and how many users caused that."""
     return ads.fraud_impact(AD_CLICKS.load(spark, data_dir))

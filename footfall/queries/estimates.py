@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs.traffic import roll_up_visitors
 from footfall.models import click_fraud, forecast, login_anomalies, propensity, recommendations, segments
 from footfall.plans import sketches
+from footfall.queries.replay import REPLAY
 from footfall.sources import tables
 from footfall.storage import scratch_path
-from footfall.streaming.runtime import FINISHED
 from footfall.streaming.traffic import stream_rolling_visitors
 
 
 def approx_rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct visitors of the last 24 hours, estimated every hour from the behaviour stream."""
-    return stream_rolling_visitors(spark, tables.USER_BEHAVIORS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return stream_rolling_visitors(spark, tables.USER_BEHAVIORS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 def approx_visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs.traffic import rank_items
 from footfall.plans import items
 from footfall.queries import sql
+from footfall.queries.replay import REPLAY
 from footfall.sources.tables import FEED_LINES, USER_BEHAVIORS
 from footfall.storage import scratch_path
 from footfall.streaming import traffic as streams
-from footfall.streaming.runtime import FINISHED
 
 _BEHAVIORS = sql.timed("user_behaviors", "item_id")
 
@@ -42,7 +42,7 @@ ITEM_COUNTS_SQL = _item_counts(_BEHAVIORS)
 
 def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five items of every sliding window of the behaviour stream."""
-    return streams.stream_hot_items(spark, USER_BEHAVIORS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return streams.stream_hot_items(spark, USER_BEHAVIORS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 HOT_ITEMS_SQL = _hot_items(ITEM_COUNTS_SQL)

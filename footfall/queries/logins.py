@@ -6,10 +6,10 @@ from footfall.jobs.logins import warn_failure_pairs, warn_failure_runs
 from footfall.plans import logins, risk
 from footfall.queries import sql
 from footfall.queries.ads import CLICK_BLACKLIST_SQL
+from footfall.queries.replay import REPLAY
 from footfall.sources.tables import AD_CLICKS, FEED_LINES, LOGIN_EVENTS, USER_SNAPSHOTS
 from footfall.storage import scratch_path
 from footfall.streaming.logins import stream_login_alerts
-from footfall.streaming.runtime import FINISHED
 
 _LOGINS = sql.timed("login_events", "user_id")
 _BY_USER = "WINDOW by_user AS (PARTITION BY user_id ORDER BY t, seq)"
@@ -58,7 +58,7 @@ SELECT *, 'login fail 3 times' AS msg FROM {_triples("timely")}"""
 
 def stream_login_fail_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kinds of repeated failure alert, raised on the login stream."""
-    return stream_login_alerts(spark, LOGIN_EVENTS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return stream_login_alerts(spark, LOGIN_EVENTS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 FAILURE_ALERTS_SQL = f"""

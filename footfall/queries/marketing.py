@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import marketing
 from footfall.queries import sql
+from footfall.queries.replay import REPLAY
 from footfall.sources.tables import MARKETING_EVENTS
 from footfall.storage import scratch_path
 from footfall.streaming.marketing import stream_channel_counts, stream_marketing_totals
-from footfall.streaming.runtime import FINISHED
 
 _IS_PROMOTION = "behavior IS DISTINCT FROM 'UNINSTALL'"
 _USER_EVENTS = sql.timed("marketing_events", "user_id")
@@ -15,7 +15,7 @@ _USER_EVENTS = sql.timed("marketing_events", "user_id")
 
 def marketing_by_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of the marketing stream per channel and behaviour, for every twenty seconds of arrival time."""
-    return stream_channel_counts(spark, MARKETING_EVENTS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return stream_channel_counts(spark, MARKETING_EVENTS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 ARRIVAL_COUNTS_SQL = f"""
@@ -25,7 +25,7 @@ FROM marketing_events WHERE {_IS_PROMOTION} GROUP BY ALL"""
 
 def marketing_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketing stream's total of the last hour, every five seconds, without uninstalls."""
-    return stream_marketing_totals(spark, MARKETING_EVENTS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return stream_marketing_totals(spark, MARKETING_EVENTS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 def marketing_total_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs.orders import time_out_orders
 from footfall.plans import orders
 from footfall.queries import sql
+from footfall.queries.replay import REPLAY
 from footfall.sources.tables import FEED_LINES, ORDER_EVENTS, PAY_RECEIPTS
 from footfall.storage import scratch_path
 from footfall.streaming.orders import stream_order_outcomes
-from footfall.streaming.runtime import FINISHED
 
 _ORDERS = sql.timed("order_events", "order_id")
 _LIMIT = 15 * sql.MINUTE
@@ -34,7 +34,7 @@ RAW_ORDER_OUTCOMES_SQL = _outcomes(sql.ORDER_LINES)
 
 def stream_order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every created order of the order stream as paid within fifteen minutes or timed out."""
-    return stream_order_outcomes(spark, ORDER_EVENTS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return stream_order_outcomes(spark, ORDER_EVENTS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 def order_outcome_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs.traffic import rank_pages
 from footfall.plans import pages
 from footfall.queries import sql
+from footfall.queries.replay import REPLAY
 from footfall.sources.tables import FEED_LINES, WEB_REQUESTS
 from footfall.storage import scratch_path
 from footfall.streaming import pages as streams
@@ -19,9 +20,9 @@ def _page_requests(requests: str) -> str:
     return f"(FROM (SELECT *, {sql.HIGH_WATER} - {sql.MINUTE} AS watermark FROM {requests}) WHERE {_IS_PAGE})"
 
 
-def _page_counts(requests: str, condition: str = "true") -> str:
+def _page_counts(requests: str, condition: str = "true", further: str = "") -> str:
     return f"""
-SELECT {sql.instant("end_t")} AS window_end, url, count(*) AS cnt
+SELECT {sql.instant("end_t")} AS window_end, url, count(*) AS cnt{further}
 FROM (SELECT *, {sql.each_window_end(10 * sql.MINUTE, 5 * sql.SECOND)} AS end_t FROM {_page_requests(requests)})
 WHERE {condition} GROUP BY ALL"""
 
@@ -38,6 +39,16 @@ def hot_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_HOT_PAGES_SQL = _hot_pages(_page_counts(sql.WEB_LOG_LINES, _IS_STILL_OPEN))
 
 
+def live_hot_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top ten pages of every sliding window of the raw log stream, after all revisions for late requests."""
+    return streams.stream_revised_hot_pages(spark, FEED_LINES.path(data_dir), scratch_path(spark), pace=FINISHED)
+
+
+_REVISED_COUNTS = _page_counts(sql.WEB_LOG_LINES, _IS_STILL_OPEN, ", count(*) FILTER (watermark >= end_t) AS late_cnt")
+REVISED_HOT_PAGES_SQL = f"""
+SELECT window_end, rank, url, cnt, late_cnt FROM {sql.top(f"({_REVISED_COUNTS})", "window_end", "url", 10)}"""
+
+
 def page_counts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per page in every sliding ten-minute window."""
     return pages.page_counts(WEB_REQUESTS.load(spark, data_dir))
@@ -48,7 +59,7 @@ PAGE_COUNTS_SQL = _page_counts(_REQUESTS)
 
 def stream_hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten pages of every sliding window of the request stream."""
-    return streams.stream_hot_pages(spark, WEB_REQUESTS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return streams.stream_hot_pages(spark, WEB_REQUESTS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 HOT_PAGES_SQL = _hot_pages(PAGE_COUNTS_SQL)

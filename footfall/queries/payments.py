@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.jobs.orders import confirm_payments, reconcile_payments
 from footfall.plans import payments
 from footfall.queries import sql
+from footfall.queries.replay import REPLAY
 from footfall.sources.tables import FEED_LINES, ORDER_EVENTS, PAY_RECEIPTS
 from footfall.storage import scratch_path
 from footfall.streaming.orders import stream_confirmation_counts, stream_reconciliation
-from footfall.streaming.runtime import FINISHED
 
 _PAYMENTS = f"(FROM {sql.timed('order_events')} WHERE tx_id <> '')"
 _RAW_PAYMENTS = f"(FROM {sql.ORDER_LINES} WHERE tx_id <> '')"
@@ -48,7 +48,7 @@ RAW_RECONCILIATION_SQL = _one_to_one(_RAW_PAYMENTS, sql.RECEIPT_LINES, "t, seq")
 def stream_tx_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and receipts matched one to one, and those left over, from their two streams."""
     inputs = ORDER_EVENTS.path(data_dir), PAY_RECEIPTS.path(data_dir)
-    return stream_reconciliation(spark, *inputs, scratch_path(spark), pace=FINISHED)
+    return stream_reconciliation(spark, *inputs, scratch_path(spark), **REPLAY)
 
 
 def tx_reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ RAW_CONFIRMED_PAIRS_SQL = f"SELECT {_PAIR} FROM {_RAW_PAYMENTS} p JOIN {sql.RECE
 def stream_tx_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of a payment and a receipt close to it, counted per provider and hour from two streams."""
     inputs = ORDER_EVENTS.path(data_dir), PAY_RECEIPTS.path(data_dir)
-    return stream_confirmation_counts(spark, *inputs, scratch_path(spark), pace=FINISHED)
+    return stream_confirmation_counts(spark, *inputs, scratch_path(spark), **REPLAY)
 
 
 CONFIRMATION_COUNTS_SQL = f"""

@@ -85,6 +85,7 @@ BEHAVIOR_LINES = _feed(
     "behavior",
     f"{_integer(1)} AS user_id, {_integer(2)} AS item_id, {_integer(3, 'INTEGER')} AS category_id, f[4] AS behavior",
 )
+BEHAVIOR_FILE_LINES = _feed("behavior", f"file_name, {_integer(1)} AS user_id, f[4] AS behavior")
 WEB_LOG_LINES = _feed("web_log", "f[1] AS ip, f[2] AS user_id, f[6] AS http_method, f[7] AS url")
 LOGIN_LINES = _feed("login", f"{_integer(1)} AS user_id, f[2] AS ip, f[3] AS login_state")
 ORDER_LINES = _feed("order", f"{_integer(1)} AS order_id, f[2] AS event_type, f[3] AS tx_id")

@@ -1,14 +1,16 @@
 """Queries on site traffic: page views, visitors, sessions and retention."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.jobs import traffic as jobs
 from footfall.plans import traffic
 from footfall.queries import sql
+from footfall.queries.replay import REPLAY
+from footfall.sources.feeds import BEHAVIOR
 from footfall.sources.tables import FEED_LINES, USER_BEHAVIORS, USER_SNAPSHOTS
-from footfall.storage import scratch_path
+from footfall.storage import materialise, scratch_path
 from footfall.streaming import traffic as streams
-from footfall.streaming.runtime import FINISHED
 
 _VIEWS = f"(SELECT * FROM {sql.timed('user_behaviors')} WHERE behavior = 'pv')"
 _VISITS = f"(SELECT * FROM {_VIEWS} WHERE user_id IS NOT NULL)"
@@ -36,6 +38,28 @@ SELECT {sql.HOUR_END} AS window_end, count(DISTINCT {_OFFSET}) AS cnt
 FROM (SELECT *, 536870912 AS bitmap_bits FROM {sql.BEHAVIOR_LINES} WHERE behavior = 'pv') GROUP BY 1"""
 
 
+def visitor_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new visitors that each raw behaviour file brought to each hour, with the files delivered in two runs."""
+    lines, output = FEED_LINES.load(spark, data_dir).where(F.col("feed") == BEHAVIOR.name), scratch_path(spark)
+    # Any name will do for parting the earlier files from the later ones.
+    is_earlier = F.col("file_name") <= lines.select(F.min_by("file_name", F.xxhash64("file_name"))).scalar()
+    for part in (is_earlier, ~is_earlier):
+        delivery = materialise(lines.where(part), "delivery")
+        report = jobs.add_visitor_files(spark, delivery.folder.path, output)
+        delivery.discard()
+    return report
+
+
+VISITOR_DELIVERIES_SQL = f"""
+WITH marks AS (
+    SELECT DISTINCT file_name, {sql.HOUR_END} AS window_end, {_OFFSET} AS bit
+    FROM (SELECT *, 536870912 AS bitmap_bits FROM {sql.BEHAVIOR_FILE_LINES} WHERE behavior = 'pv'))
+SELECT file_name, window_end, count(*) FILTER (is_first) AS added,
+    (sum(added) OVER (PARTITION BY window_end ORDER BY file_name))::BIGINT AS cnt
+FROM (SELECT *, file_name = min(file_name) OVER (PARTITION BY window_end, bit) AS is_first FROM marks)
+GROUP BY file_name, window_end"""
+
+
 def traffic_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly traffic after merging the raw behaviour lines into the loaded history."""
     history = USER_BEHAVIORS.path(data_dir)
@@ -58,7 +82,7 @@ def page_views_salted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly page views of the behaviour stream, each hour written as it closes."""
-    return streams.stream_page_views(spark, USER_BEHAVIORS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return streams.stream_page_views(spark, USER_BEHAVIORS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 PAGE_VIEWS_SQL = f"SELECT {sql.HOUR_END} AS window_end, count(*) AS cnt FROM {_VIEWS} GROUP BY ALL"
@@ -71,7 +95,7 @@ def unique_visitors_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_published_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly visitor counts that the behaviour stream leaves in its keyed store."""
-    return streams.stream_visitors(spark, USER_BEHAVIORS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return streams.stream_visitors(spark, USER_BEHAVIORS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 UNIQUE_VISITORS_SQL = f"SELECT {sql.HOUR_END} AS window_end, count(DISTINCT user_id) AS cnt FROM {_VISITS} GROUP BY ALL"
@@ -80,7 +104,7 @@ UNIQUE_VISITORS_SQL = f"SELECT {sql.HOUR_END} AS window_end, count(DISTINCT user
 def stream_dedupe_behaviors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of the behaviour stream per hour and behaviour, without those that were sent again."""
     behaviors = USER_BEHAVIORS.path(data_dir)
-    return streams.stream_distinct_behaviors(spark, behaviors, scratch_path(spark), pace=FINISHED)
+    return streams.stream_distinct_behaviors(spark, behaviors, scratch_path(spark), **REPLAY)
 
 
 DISTINCT_BEHAVIORS_SQL = f"""

@@ -6,9 +6,10 @@ from footfall.jobs.users import refresh_scores, snapshot_users, upsert_users
 from footfall.plans.persons import age_running_counts
 from footfall.plans.users import poll_changes
 from footfall.queries import sql
+from footfall.queries.replay import REPLAY
 from footfall.sources.tables import PERSON_EVENTS, STUDENT_SCORES, TOPIC_MESSAGES, USER_SNAPSHOTS
 from footfall.storage import scratch_path
-from footfall.streaming.messages import stream_user_lookups, stream_user_updates
+from footfall.streaming.messages import stream_user_directory, stream_user_lookups, stream_user_updates
 from footfall.streaming.persons import stream_age_counts, stream_scores
 from footfall.streaming.runtime import FINISHED
 
@@ -63,15 +64,31 @@ def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_user_updates(spark, TOPIC_MESSAGES.path(data_dir), scratch_path(spark), pace=FINISHED)
 
 
-NEWEST_UPDATES_SQL = """
+_VALID_UPDATES = """
 SELECT record ->> 'username' AS user_name, TRY_CAST(record ->> 'age' AS INTEGER) AS age, seq AS last_seq
 FROM (
     SELECT DISTINCT seq, CASE WHEN json_valid(payload) THEN payload END AS record
     FROM topic_messages WHERE topic = 'user_updates')
 WHERE json_type(record, 'username') = 'VARCHAR' AND user_name <> '' AND (
     coalesce(json_type(record, 'age'), 'NULL') = 'NULL'
-    OR json_type(record, 'age') IN ('BIGINT', 'UBIGINT') AND age IS NOT NULL)
-QUALIFY seq = max(seq) OVER (PARTITION BY user_name)"""
+    OR json_type(record, 'age') IN ('BIGINT', 'UBIGINT') AND age IS NOT NULL)"""
+NEWEST_UPDATES_SQL = f"{_VALID_UPDATES} QUALIFY seq = max(seq) OVER (PARTITION BY user_name)"
+
+
+def user_directory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed lookup, answered from a plain user table that the streamed updates keep current."""
+    broker, polls = TOPIC_MESSAGES.path(data_dir), USER_SNAPSHOTS.path(data_dir)
+    return stream_user_directory(spark, broker, scratch_path(spark), start_from=polls, pace=FINISHED)
+
+
+DIRECTORY_ANSWERS_SQL = f"""
+SELECT m.seq, m.payload AS user_key, r.user_key IS NOT NULL AS found, r.user_name,
+    CASE WHEN r.user_key IS NOT NULL THEN coalesce(if(u.last_seq IS NULL, r.age, u.age), 0) END AS age
+FROM (SELECT DISTINCT seq, payload FROM topic_messages WHERE topic IN ('lookup_app', 'lookup_web')) m
+LEFT JOIN (FROM {sql.USER_RECORDS} WHERE polled_at = (SELECT min(polled_at) FROM user_snapshots)) r
+    ON r.user_key = m.payload
+LEFT JOIN ({_VALID_UPDATES}) u ON u.user_name = r.user_name AND u.last_seq < m.seq
+QUALIFY row_number() OVER (PARTITION BY m.seq ORDER BY u.last_seq DESC) = 1"""
 
 
 def user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +130,7 @@ SELECT seq, person_name, score FROM person_events LEFT JOIN ({SCORE_LOOKUP_SQL})
 
 def age_running_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A running count per age on the person stream, which starts again after fifteen idle seconds."""
-    return stream_age_counts(spark, PERSON_EVENTS.path(data_dir), scratch_path(spark), pace=FINISHED)
+    return stream_age_counts(spark, PERSON_EVENTS.path(data_dir), scratch_path(spark), **REPLAY)
 
 
 def age_running_count_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.queries import ads, delivery, feeds, items, logins, marketing, orders, pages, payments, traffic, users
+from footfall.queries import (
+    ads,
+    alerts,
+    delivery,
+    feeds,
+    items,
+    logins,
+    marketing,
+    orders,
+    pages,
+    payments,
+    traffic,
+    users,
+)
 from tests.support import assert_matches_sql
 
 CASES = [
@@ -11,9 +24,11 @@ CASES = [
     (ads.stream_ad_statistics, ads.PROVINCE_COUNTS_SQL),
     (ads.capped_ad_clicks, ads.CAPPED_CLICKS_SQL),
     (ads.click_blacklist, ads.CLICK_BLACKLIST_SQL),
+    (ads.standing_blacklist_job, ads.STANDING_BLACKLIST_SQL),
     (ads.ad_fraud_impact, ads.FRAUD_IMPACT_SQL),
     (ads.top_ads_by_province, ads.TOP_ADS_SQL),
     (ads.ad_purchase_attribution, ads.PURCHASE_ATTRIBUTION_SQL),
+    (alerts.live_alerts_job, alerts.LIVE_ALERTS_SQL),
     (delivery.feed_disorder_profile, delivery.DISORDER_PROFILE_SQL),
     (delivery.stream_topic_archive, delivery.ARCHIVE_SUMMARY_SQL),
     (feeds.ingest_behaviors, feeds.TYPED_BEHAVIORS_SQL),
@@ -52,6 +67,7 @@ CASES = [
     (orders.order_payment_anomalies, orders.PAYMENT_ANOMALIES_SQL),
     (orders.open_order_backlog, orders.ORDER_BACKLOG_SQL),
     (pages.hot_pages_job, pages.RAW_HOT_PAGES_SQL),
+    (pages.live_hot_pages_job, pages.REVISED_HOT_PAGES_SQL),
     (pages.page_counts_sliding, pages.PAGE_COUNTS_SQL),
     (pages.stream_hot_pages, pages.HOT_PAGES_SQL),
     (pages.hot_pages_report, pages.LEADERBOARD_SQL),
@@ -67,6 +83,7 @@ CASES = [
     (payments.unmatched_tx_diagnosis, payments.UNMATCHED_DIAGNOSIS_SQL),
     (traffic.page_views_job, traffic.RAW_PAGE_VIEWS_SQL),
     (traffic.unique_visitors_job, traffic.RAW_BITMAP_VISITORS_SQL),
+    (traffic.visitor_deliveries_job, traffic.VISITOR_DELIVERIES_SQL),
     (traffic.traffic_backfill_merge, traffic.MERGED_TRAFFIC_SQL),
     (traffic.stream_page_views, traffic.PAGE_VIEWS_SQL),
     (traffic.unique_visitors_exact, traffic.UNIQUE_VISITORS_SQL),
@@ -82,6 +99,7 @@ CASES = [
     (users.user_enrichment_job, users.ENRICHED_MESSAGES_SQL),
     (users.user_snapshot_changes, users.POLL_CHANGES_SQL),
     (users.stream_user_upsert, users.NEWEST_UPDATES_SQL),
+    (users.user_directory_job, users.DIRECTORY_ANSWERS_SQL),
     (users.user_upsert, users.MERGED_USERS_SQL),
     (users.active_score_lookup, users.SCORE_LOOKUP_SQL),
     (users.stream_score_enrichment, users.SCORED_PERSONS_SQL),

@@ -4,31 +4,55 @@ Each job gets the awkward shop in several deliveries and is restarted for each.
 "crashes": its last batch has written its outputs but is not recorded as done, and so is replayed.
 """
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from footfall.queries import ads, delivery, feeds, items, logins, marketing, orders, pages, payments, traffic, users
+from footfall.queries import (
+    ads,
+    alerts,
+    delivery,
+    feeds,
+    items,
+    logins,
+    marketing,
+    orders,
+    pages,
+    payments,
+    traffic,
+    users,
+)
 from footfall.sources import tables
 from footfall.sources.tables import Table
 from footfall.streaming.ads import stream_ad_clicks
+from footfall.streaming.alerts import stream_alerts
 from footfall.streaming.feeds import stream_feeds
 from footfall.streaming.logins import stream_login_alerts
 from footfall.streaming.marketing import stream_channel_counts, stream_marketing_totals
-from footfall.streaming.messages import archive_summary, stream_archive, stream_user_lookups, stream_user_updates
+from footfall.streaming.messages import (
+    archive_summary,
+    stream_archive,
+    stream_user_directory,
+    stream_user_lookups,
+    stream_user_updates,
+)
 from footfall.streaming.orders import stream_confirmation_counts, stream_order_outcomes, stream_reconciliation
-from footfall.streaming.pages import stream_hot_pages, stream_page_counts
+from footfall.streaming.pages import stream_hot_pages, stream_page_counts, stream_revised_hot_pages
 from footfall.streaming.persons import stream_age_counts, stream_scores
-from footfall.streaming.runtime import CAUGHT_UP, FINISHED
+from footfall.streaming.runtime import CAUGHT_UP, FILES_PER_BATCH_SETTING, FINISHED
 from footfall.streaming.traffic import stream_distinct_behaviors, stream_hot_items, stream_page_views, stream_visitors
 from tests.odd_shop import MAX_LAG, write_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, setting
 
 DELIVERIES = 3
 DELAYED = {"delay": timedelta(seconds=MAX_LAG)}
+# A damaged epoch may still be valid, and then lies decades off.
+VERY_DELAYED = {"delay": timedelta(days=100 * 365)}
 
 
 @dataclass(frozen=True)
@@ -44,6 +68,10 @@ def summarised_archive(*arguments, **options):
     return archive_summary(stream_archive(*arguments, **options))
 
 
+def directory_from_polls(spark, broker, polls, output, **options):
+    return stream_user_directory(spark, broker, output, start_from=polls, **options)
+
+
 CASES = [
     Case(stream_page_views, [tables.USER_BEHAVIORS], traffic.PAGE_VIEWS_SQL, DELAYED),
     Case(stream_distinct_behaviors, [tables.USER_BEHAVIORS], traffic.DISTINCT_BEHAVIORS_SQL, DELAYED),
@@ -68,6 +96,9 @@ CASES = [
     Case(stream_user_lookups, [tables.TOPIC_MESSAGES], users.ENRICHED_MESSAGES_SQL, lookups=(tables.USER_SNAPSHOTS,)),
     Case(stream_user_updates, [tables.TOPIC_MESSAGES], users.NEWEST_UPDATES_SQL),
     Case(summarised_archive, [tables.TOPIC_MESSAGES], delivery.ARCHIVE_SUMMARY_SQL),
+    Case(directory_from_polls, [tables.TOPIC_MESSAGES], users.DIRECTORY_ANSWERS_SQL, lookups=(tables.USER_SNAPSHOTS,)),
+    Case(stream_revised_hot_pages, [tables.FEED_LINES], pages.REVISED_HOT_PAGES_SQL),
+    Case(stream_alerts, [tables.FEED_LINES], alerts.LIVE_ALERTS_SQL, VERY_DELAYED),
     Case(stream_feeds, [tables.FEED_LINES], feeds.LOAD_SUMMARY_SQL),
 ]
 
@@ -94,3 +125,42 @@ def test_deliveries_and_crashes_do_not_change_the_result(spark, few_partitions,
         if number == DELIVERIES - 1:
             forget_last_commit(output)
     assert assert_matches_sql(result, odd_dir, case.sql) > 0
+
+
+@pytest.fixture(scope="module")
+def dealt_dir(shop_dir, tmp_path_factory) -> str:
+    """The shop's event tables, each as eight files that landed in the order of `seq`."""
+    folder = str(tmp_path_factory.mktemp("dealt_shop"))
+    for table in (*tables.EVENT_TABLES, tables.PERSON_EVENTS):
+        rows = pq.read_table(table.path(shop_dir)).sort_by("seq")
+        os.makedirs(table.path(folder))
+        for number in range(8):
+            path = f"{table.path(folder)}/{number}.parquet"
+            pq.write_table(rows[len(rows) * number // 8 : len(rows) * (number + 1) // 8], path)
+            os.utime(path, (number, number))
+    return folder
+
+
+REPLAYS = [
+    (ads.stream_ad_statistics, ads.PROVINCE_COUNTS_SQL),
+    (items.stream_hot_items, items.HOT_ITEMS_SQL),
+    (logins.stream_login_fail_alerts, logins.FAILURE_ALERTS_SQL),
+    (marketing.marketing_by_channel_job, marketing.ARRIVAL_COUNTS_SQL),
+    (marketing.marketing_total_job, marketing.MARKETING_TOTALS_SQL),
+    (orders.stream_order_timeouts, orders.ORDER_OUTCOMES_SQL),
+    (pages.stream_hot_pages, pages.HOT_PAGES_SQL),
+    (payments.stream_tx_reconcile, payments.RECONCILIATION_SQL),
+    (payments.stream_tx_match_counts, payments.CONFIRMATION_COUNTS_SQL),
+    (traffic.stream_page_views, traffic.PAGE_VIEWS_SQL),
+    (traffic.stream_published_visitors, traffic.UNIQUE_VISITORS_SQL),
+    (traffic.stream_dedupe_behaviors, traffic.DISTINCT_BEHAVIORS_SQL),
+    (users.age_running_count_job, users.AGE_RUNNING_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize(("query", "sql"), REPLAYS, ids=[query.__name__ for query, _ in REPLAYS])
+def test_a_query_with_its_own_settings_loses_nothing_in_eight_batches(
+    spark, few_partitions, shop_dir, dealt_dir, query, sql
+):
+    with setting(spark, FILES_PER_BATCH_SETTING, "1"):
+        assert assert_matches_sql(query(spark, dealt_dir), shop_dir, sql) > 0
