@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from array import array
 from functools import cache
 
@@ -18,8 +19,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-_MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 10_000
+_MAX_REMEMBERED_WORDS = 650_000
+# A run of Latin or Cyrillic letters, perhaps after a blank, which the split pattern leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+# Byte-level vocabularies spell each byte that does not print as a character from U+0100 on.
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = [0x100 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(0x100)]
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -38,6 +43,15 @@ def rank_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class TextEncoder:
     """Turns texts into the ids of a `tokenizers` file. The spelling of a special token is ordinary text.
 
@@ -46,10 +60,8 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
-        self._tokenizer = tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self._tokenizer = tokenizer = _tokenizer(path)
+        self._merge = tokenizer.model.tokenize
         cutter = tokenizer.pre_tokenizer
         self._by_word = (
             tokenizer.normalizer is None
@@ -69,7 +81,7 @@ class TextEncoder:
             ids, offsets = raw_bytes(self._ids_of_words(words.dictionary).take(words.indices))
             offsets = offsets[np.searchsorted(cuts, text_offsets)]
         else:
-            ids, offsets = raw_bytes(pa.array(self._tokenise(texts.to_pylist()), pa.large_binary()))
+            ids, offsets = raw_bytes(pa.array(map(self._ids_of_text, texts.to_pylist()), pa.large_binary()))
         return ids.view(np.uint32), offsets // 4
 
     def _ids_of_words(self, distinct: pa.Array) -> pa.Array:
@@ -77,23 +89,32 @@ class TextEncoder:
             self._remembered.clear()
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenise([words[place].decode() for place in places])):
-                found[place] = self._remembered[words[place]] = ids
+        for place, ids in enumerate(found):
+            if ids is None:
+                found[place] = self._remembered[words[place]] = self._ids_of_word(words[place])
         return pa.array(found, pa.large_binary())
 
-    def _tokenise(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _ids_of_word(self, word: bytes) -> bytes:
+        if _PLAIN_WORD.fullmatch(text := word.decode()):
+            tokens = self._merge(word.decode("latin-1").translate(_SPELLING))
+            return array("I", [token.id for token in tokens]).tobytes()
+        return self._ids_of_text(text)
+
+    def _ids_of_text(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every blank or line end after a character that is certainly not white space."""
-    spaces = np.flatnonzero(((data[2:] == 0x20) | (data[2:] == 0x0A)) & (data[1:-1] > 0x20)) + 2
+    """Places at which the split pattern always cuts, whatever lies further off.
+
+    These are the ends of the texts, a blank or line end after a character that is certainly not white
+    space, and a comma or full stop after a small ASCII letter.
+    """
+    before, at = data[1:-1], data[2:]
+    spaces = np.flatnonzero(((at == ord(" ")) | (at == ord("\n"))) & (before > ord(" "))) + 2
     doubtful = spaces[data[spaces - 1] >= 0x80]
     cut = np.zeros(len(data) + 1, bool)
+    cut[2 : len(data)] = ((at == ord(",")) | (at == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     cut[spaces] = True
     cut[doubtful[np.isin(data[doubtful - 2], _WIDE_SPACE_BYTES)]] = False
     cut[text_offsets] = True
