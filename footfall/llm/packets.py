@@ -2,21 +2,28 @@
 
 A Spark row costs far more to shuffle and sort than the few numbers in it. So each task packs the
 records that are bound for one bucket into a single binary row, Spark brings each bucket's packets
-together, and the bucket is unpacked as one NumPy array. The number of buckets grows with the data,
-which bounds the memory of each.
+together, and the bucket is unpacked as one NumPy array.
+
+The number of buckets grows with the data, which bounds the memory of each. Packets would then shrink
+to single records. So no task addresses more than `FAN_OUT` destinations: beyond that, records travel
+to a range of buckets first, and are dealt out further from there.
 """
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.llm.arrays import binary_array, raw_bytes, runs
 
 PACKETS = "bucket bigint, records binary"
-BUCKET_RECORDS = 250_000
+BUCKET_RECORDS = 800_000
+FAN_OUT = 1024
 
 
 def bucket_count(records: float) -> int:
@@ -24,25 +31,6 @@ def bucket_count(records: float) -> int:
     return max(math.ceil(records / BUCKET_RECORDS), 1)
 
 
-def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each well-mixed 64-bit hash, in the narrowest type, which sorts fastest."""
-    return (hashes.view(np.uint64) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-
-
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.Table:
-    """One packet for each bucket that gets any of the records."""
-    order = np.argsort(buckets, kind="stable")
-    buckets = buckets[order]
-    starts, _ = runs(buckets)
-    bounds = np.append(starts, len(order)) * records.itemsize
-    content = binary_array(records.take(order).view(np.uint8), bounds)
-    return pa.table({"bucket": buckets[starts].astype(np.int64), "records": content})
-
-
-def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
-    return np.frombuffer(raw_bytes(packets["records"].combine_chunks())[0], layout)
-
-
 def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     """Records from one column per field. All but the first may be constants."""
     records = np.empty(len(columns[0]), layout)
@@ -51,6 +39,51 @@ def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def per_bucket(packets: DataFrame, layout: np.dtype, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """Apply `work` to all records of each bucket."""
-    return packets.groupBy("bucket").applyInArrow(lambda bucket: work(unpack(bucket, layout)), schema)
+def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
+    return np.frombuffer(raw_bytes(packets["records"].combine_chunks())[0], layout)
+
+
+@dataclass(frozen=True)
+class Route:
+    """Sends each record of a `layout` to the bucket that its `address`, modulo the number of `buckets`, names."""
+
+    layout: np.dtype
+    address: Callable[[np.ndarray], np.ndarray]
+    buckets: int
+    fan_out: int = field(default_factory=lambda: FAN_OUT)
+
+    def pack(self, records: np.ndarray) -> pa.Table:
+        """The packets with which a task sends `records` off."""
+        return self._pack(records, self._spans()[0])
+
+    def delivered(self, packets: DataFrame) -> DataFrame:
+        """Relay packets until each is addressed to a single bucket."""
+        for span, narrower in pairwise(self._spans()):
+            packets = self._relay(packets, span, narrower)
+        return packets
+
+    def per_bucket(self, packets: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """Deliver packets, and apply `work` to all records of each bucket."""
+        buckets = self.delivered(packets).groupBy("bucket")
+        return buckets.applyInArrow(lambda bucket: work(unpack(bucket, self.layout)), schema)
+
+    def _spans(self) -> list[int]:
+        """For each hop, how many buckets share a destination."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.buckets:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _relay(self, packets: DataFrame, span: int, narrower: int) -> DataFrame:
+        # A range is split into as many shares as it has buckets, so a share is no larger than a bucket.
+        shares = packets.withColumn("share", F.pmod(F.xxhash64("records"), F.lit(span))).groupBy("bucket", "share")
+        return shares.applyInArrow(lambda share: self._pack(unpack(share, self.layout), narrower), PACKETS)
+
+    def _pack(self, records: np.ndarray, span: int) -> pa.Table:
+        buckets = self.address(records).astype(np.uint64, copy=False) % np.uint64(self.buckets) // np.uint64(span)
+        # The narrowest type sorts fastest.
+        buckets = buckets.astype(np.min_scalar_type(self.buckets // span))
+        order = np.argsort(buckets, kind="stable")
+        starts, _ = runs(buckets[order])
+        content = binary_array(records.take(order).view(np.uint8), np.append(starts, len(order)) * records.itemsize)
+        return pa.table({"bucket": buckets[order[starts]].astype(np.int64), "records": content})

@@ -3,8 +3,8 @@
 The rank of a suffix starts as its first eight bytes. Each pass pairs it with the rank at a growing
 offset, shuffles and sorts all pairs, and gives equal pairs the first of their positions as the new
 rank. Ranks are thus equal exactly where prefixes are, which is all that finding repeats needs of their
-order. A suffix whose prefix has become unique to one document is discarded, and with it every suffix
-that would be paired with it (Dementiev et al., "Better external memory suffix array construction",
+order. A suffix whose prefix has become unique is discarded, and with it every suffix that would be
+paired with it (Dementiev et al., "Better external memory suffix array construction",
 2008). The passes end when none is left, or when the ranks cover the wanted depth.
 
 Strings are held in blocks of bounded size. Equal prefixes within a block are sorted as one pair, so
@@ -20,9 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from footfall.llm.arrays import mix, ragged_range, raw_bytes, runs
+from footfall.llm.arrays import mix, offsets_of, ragged_range, raw_bytes, runs
 from footfall.llm.cluster import stored
-from footfall.llm.packets import PACKETS, bucket_count, bucket_of, pack, per_bucket, records_of, unpack
+from footfall.llm.packets import PACKETS, Route, bucket_count, records_of, unpack
 from footfall.session import empty_frame
 from footfall.storage import ScratchTable
 
@@ -30,8 +30,9 @@ FIRST_DEPTH = 8
 # A position is the number of a block, followed by this many bits for the place in its bytes.
 PLACE_BITS = 21
 
-_PAIR = np.dtype([("left", "<u8"), ("right", "<u8"), ("position", "<u8"), ("doc_id", "<i8"), ("several", "?")])
-_REPLY = np.dtype([("place", "<u4"), ("label", "<i8")])
+_PAIR = np.dtype([("left", "<u8"), ("right", "<u8"), ("position", "<i8")])
+_LAST_PAIR = np.dtype([*_PAIR.descr, ("doc_id", "<i8")])
+_REPLY = np.dtype([("position", "<i8"), ("label", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,9 @@ class Prefixes:
     several: np.ndarray
 
     def answered(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct prefixes that a pass also found in other blocks' documents, and their labels."""
+        """The distinct prefixes that a pass also found in other blocks, and their labels."""
         records = unpack(replies, _REPLY)
-        return np.searchsorted(self.first_places, records["place"]), records["label"]
+        return np.searchsorted(self.first_places, records["position"] % (1 << PLACE_BITS)), records["label"]
 
 
 class Block:
@@ -84,20 +85,23 @@ class Block:
         return Prefixes(places, strings, numbers, places[firsts], first_docs, several)
 
 
-def first_documents(strings: DataFrame, total_bytes: int, depth: int) -> ScratchTable:
-    """For every prefix of `depth` bytes that documents in several blocks have, the least of those documents.
+def first_documents(strings: DataFrame, block_count: int, total_bytes: int, depth: int) -> ScratchTable:
+    """For every prefix of `depth` bytes that several blocks have, the least document that has it.
 
-    `strings` has `block`, a unique `string_id`, `doc_id`, and at least `depth` `bytes`. The result has
-    packets whose bucket is a block; `Prefixes.answered` reads the least `doc_id` from them.
+    `strings` has a `block` below `block_count`, a unique `string_id`, `doc_id`, and at least `depth`
+    `bytes`. The result has packets whose bucket is a block; `Prefixes.answered` reads the documents from them.
     """
     blocks = strings.select("block", "string_id", "doc_id", "bytes").groupBy("block")
+    back = Route(_REPLY, lambda records: records["position"] >> PLACE_BITS, block_count)
     replies, reached, earlier = empty_frame(strings.sparkSession, PACKETS), FIRST_DEPTH, None
     while True:
         offset = min(reached, depth - reached)
         is_last = reached + offset == depth
-        pair_up = partial(_rank_pairs, reached, offset, bucket_count(total_bytes))
+        out = Route(_LAST_PAIR if is_last else _PAIR, _hash_of_pair, bucket_count(total_bytes))
+        pair_up = partial(_rank_pairs, reached, offset, out)
         pairs = blocks.cogroup(replies.groupBy("bucket")).applyInArrow(pair_up, PACKETS)
-        result = stored(per_bucket(pairs, _PAIR, partial(_rerank, is_last), PACKETS), "ranks")
+        reranked = out.per_bucket(pairs, partial(_rerank, "doc_id" if is_last else "position", back), PACKETS)
+        result = stored(back.delivered(reranked), "ranks")
         if earlier:
             earlier.discard()
         if is_last or not result.row_count:
@@ -105,7 +109,11 @@ def first_documents(strings: DataFrame, total_bytes: int, depth: int) -> Scratch
         replies, reached, earlier = result.rows, reached + offset, result
 
 
-def _rank_pairs(reached: int, offset: int, buckets: int, strings: pa.Table, replies: pa.Table) -> pa.Table:
+def _hash_of_pair(pairs: np.ndarray) -> np.ndarray:
+    return mix(mix(pairs["left"]) + pairs["right"])
+
+
+def _rank_pairs(reached: int, offset: int, out: Route, strings: pa.Table, replies: pa.Table) -> pa.Table:
     """One pair of ranks for each distinct prefix of `reached + offset` bytes that may still be shared."""
     block = Block(strings)
     longer = block.prefixes(reached + offset)
@@ -122,25 +130,17 @@ def _rank_pairs(reached: int, offset: int, buckets: int, strings: pa.Table, repl
         rank_at[shorter.places] = ranks[shorter.numbers]
         left, right = rank_at[places], rank_at[places + offset]
         kept = np.flatnonzero((left >= 0) & (right >= 0))
-    left, right = left[kept].view(np.uint64), right[kept].view(np.uint64)
-    pairs = records_of(_PAIR, left, right, block.origin + places[kept], longer.first_docs[kept], longer.several[kept])
-    return pack(pairs, bucket_of(mix(mix(left) + right), buckets))
+    fields = {"left": left, "right": right, "position": block.origin + places, "doc_id": longer.first_docs}
+    return out.pack(records_of(out.layout, *(fields[name][kept] for name in out.layout.names)))
 
 
-def _rerank(is_last: bool, pairs: np.ndarray) -> pa.Table:
-    """Sort a bucket of pairs. Tell the runs that span documents their new rank, or at last their first document."""
+def _rerank(label: str, back: Route, pairs: np.ndarray) -> pa.Table:
+    """Sort a bucket of pairs, and tell all of a run the least `label` in it: a position, or at last a document."""
     # Ranking each half first lets one sort of single numbers order the pairs.
     left, right = (np.unique(pairs[half], return_inverse=True)[1] for half in ("left", "right"))
     keys = left * len(pairs) + right
     order = np.argsort(keys)
     _, lengths = runs(keys[order])
     pairs, lengths = pairs.take(order[np.repeat(lengths > 1, lengths)]), lengths[lengths > 1]
-    starts = np.cumsum(lengths) - lengths
-
-    positions, doc_ids = pairs["position"].astype(np.int64), pairs["doc_id"].copy()
-    first_docs = np.minimum.reduceat(doc_ids, starts)
-    spans_documents = np.logical_or.reduceat(pairs["several"] | (doc_ids != np.repeat(first_docs, lengths)), starts)
-    labels = np.repeat(first_docs if is_last else np.minimum.reduceat(positions, starts), lengths)
-    told = np.repeat(spans_documents, lengths)
-    blocks, places = np.divmod(positions[told], 1 << PLACE_BITS)
-    return pack(records_of(_REPLY, places, labels[told]), blocks)
+    least = np.minimum.reduceat(pairs[label], offsets_of(lengths)[:-1])
+    return back.pack(records_of(_REPLY, pairs["position"], np.repeat(least, lengths)))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footfall.llm.arrays import mix, runs
-from footfall.llm.packets import PACKETS, bucket_count, bucket_of, pack, per_bucket, records_of
+from footfall.llm.packets import PACKETS, Route, bucket_count, records_of
 
 # From a batch of texts to three aligned arrays: the index of a text, a 64-bit key of it, and a number to carry along.
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, ...]]
@@ -41,19 +41,28 @@ def shared_keys(
     `texts` has a unique, non-negative `text_id` and a `text` that is not null. They give about
     `expected` fingerprints in all.
     """
-    deal = partial(_deal, fingerprinter, bucket_count(expected))
-    packets = texts.select("text_id", "text").mapInArrow(deal, PACKETS)
-    return per_bucket(packets, FINGERPRINT, lambda prints: finish(_shared_only(prints)), schema)
+    route = Route(FINGERPRINT, _meeting_place, bucket_count(expected))
+    packets = texts.select("text_id", "text").mapInArrow(partial(_deal, fingerprinter, route), PACKETS)
+    return route.per_bucket(packets, lambda prints: finish(_shared_only(prints)), schema)
 
 
-def _deal(fingerprinter: Fingerprinter, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def by_text(prints: np.ndarray) -> np.ndarray:
+    """An address that keeps each text's fingerprints together."""
+    return mix(prints["text_id"].astype(np.uint64))
+
+
+def _meeting_place(prints: np.ndarray) -> np.ndarray:
+    addresses, known = prints["key"].astype(np.uint64), np.flatnonzero(prints["known"])
+    addresses[known] = by_text(prints.take(known))
+    return addresses
+
+
+def _deal(fingerprinter: Fingerprinter, route: Route, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for prints in _fingerprints(fingerprinter, batches):
         shared, keys = _find_shared(prints)
         prints["known"][shared] = True
-        prints = np.concatenate([prints, records_of(FINGERPRINT, keys, _WITNESS, False, 0)])
-        routes = prints["key"].astype(np.uint64)
-        routes[shared] = mix(prints["text_id"][shared].view(np.uint64))
-        yield from pack(prints, bucket_of(routes, buckets)).to_batches()
+        witnesses = records_of(FINGERPRINT, keys, _WITNESS, False, 0)
+        yield from route.pack(np.concatenate([prints, witnesses])).to_batches()
 
 
 def _fingerprints(fingerprinter: Fingerprinter, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import floor_div
 from footfall.llm.arrays import mix, raw_bytes, runs
 from footfall.llm.cluster import prepare_workers, stored
-from footfall.llm.corpus import digest_of, distinct_texts, total_bytes
-from footfall.llm.packets import PACKETS, bucket_count, bucket_of, pack, per_bucket
+from footfall.llm.corpus import digest_of, distinct_texts
+from footfall.llm.packets import PACKETS, Route, bucket_count
 from footfall.llm.prefix_doubling import Block, first_documents
-from footfall.llm.shared_keys import FINGERPRINT, shared_keys
+from footfall.llm.shared_keys import FINGERPRINT, by_text, shared_keys
 from footfall.operators.joins import look_up
 from footfall.operators.ordered import OrderedRows, sum_before
 from footfall.storage import ScratchTable
@@ -31,8 +31,8 @@ SHORTEST_REPEAT, LONGEST_REPEAT = 16, 1024
 _SEED_BYTES, _PERIODS = 6, 3
 _SEED_MULTIPLIER = np.uint64((0x9E3779B97F4A7C15 << 8 * (8 - _SEED_BYTES)) % 2**64)
 _WINDOWS_AT_ONCE = 1 << 15
-# A block of the suffix sort has this many fragments, each with the anchors of at most this many bytes.
-_BLOCK_FRAGMENTS, _FRAGMENT_BYTES = 512, 2048
+# The size of a block of the suffix sort, and the most bytes whose anchors one fragment in it may hold.
+_BLOCK_BYTES, _FRAGMENT_BYTES = 1 << 18, 2048
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -115,11 +115,12 @@ def _cuts(rows: DataFrame, min_length: int) -> DataFrame:
     """For each text with repeats or copies: its `digest`, the `first_id` that has it, and the `spans` to cut there."""
     texts = distinct_texts(rows)
     copied = stored(texts.rows.where(F.col("copies") > 1).select("digest", "doc_id"), "copied")
-    stretches = stored(_shared_stretches(texts, Anchors(min_length)), "stretches")
-    fragments = stored(_fragments(stretches.rows, texts.rows, min_length), "fragments", bytes=total_bytes("bytes"))
+    stretches = stored(_shared_stretches(texts, Anchors(min_length)), "stretches", bytes=F.sum("length"))
+    fragments = stored(_fragments(stretches.rows, texts.rows, min_length), "fragments")
     texts.discard()
 
-    firsts = first_documents(fragments.rows, fragments.measures["bytes"], min_length)
+    total_bytes = stretches.measures["bytes"] or 0
+    firsts = first_documents(fragments.rows, total_bytes // _BLOCK_BYTES + 1, total_bytes, min_length)
     blocks = fragments.rows.groupBy("block").cogroup(firsts.rows.groupBy("bucket"))
     schema = "digest binary, doc_id bigint, start bigint, end bigint"
     repeats = blocks.applyInArrow(partial(_repeated_spans, min_length), schema)
@@ -133,16 +134,12 @@ def _cuts(rows: DataFrame, min_length: int) -> DataFrame:
 
 
 def _shared_stretches(texts: ScratchTable, anchors: Anchors) -> DataFrame:
-    """The `start` and `end` of the stretches of each text that hold all windows with a shared anchor."""
+    """The `start` and `length` of the stretches of each text that hold all windows with a shared anchor."""
     expected = texts.measures["bytes"] / anchors.reach * (_PERIODS + 1) / _PERIODS
-    buckets = bucket_count(expected)
-
-    def by_text(shared: np.ndarray) -> pa.Table:
-        return pack(shared, bucket_of(mix(shared["text_id"].astype(np.uint64)), buckets))
-
-    packets = shared_keys(texts.rows, anchors, expected, by_text, PACKETS)
-    schema = "text_id bigint, start int, end int, likeness bigint"
-    return per_bucket(packets, FINGERPRINT, partial(_join_anchors, anchors), schema)
+    home = Route(FINGERPRINT, by_text, bucket_count(expected))
+    packets = shared_keys(texts.rows, anchors, expected, home.pack, PACKETS)
+    schema = "text_id bigint, start int, length int, likeness bigint"
+    return home.per_bucket(packets, partial(_join_anchors, anchors), schema)
 
 
 def _join_anchors(anchors: Anchors, shared: np.ndarray) -> pa.Table:
@@ -150,11 +147,12 @@ def _join_anchors(anchors: Anchors, shared: np.ndarray) -> pa.Table:
     places = shared["detail"].copy()
     after_gap = np.diff(places, prepend=0) > anchors.window
     starts, lengths = runs(shared["text_id"], places // _FRAGMENT_BYTES, np.cumsum(after_gap))
+    first_bytes = np.maximum(places[starts] - (anchors.reach - 1), 0)
     return pa.table(
         {
             "text_id": shared["text_id"][starts],
-            "start": np.maximum(places[starts] - (anchors.reach - 1), 0),
-            "end": places[starts + lengths - 1] + anchors.window,
+            "start": first_bytes,
+            "length": places[starts + lengths - 1] + anchors.window - first_bytes,
             "likeness": np.minimum.reduceat(shared["key"], starts),
         }
     )
@@ -163,9 +161,9 @@ def _join_anchors(anchors: Anchors, shared: np.ndarray) -> pa.Table:
 def _fragments(stretches: DataFrame, texts: DataFrame, min_length: int) -> DataFrame:
     """The bytes of the stretches, in blocks. Those with the same least anchor are alike, and are kept together."""
     ordered = OrderedRows.of(stretches, [], ["likeness", "text_id", "start"])
-    numbered = ordered.with_scans(string_id=sum_before(F.lit(1))).rows
-    block = floor_div(F.col("string_id"), _BLOCK_FRAGMENTS).alias("block")
-    content = F.col("text").substr(F.col("start") + 1, F.col("end") - F.col("start")).alias("bytes")
+    numbered = ordered.with_scans(string_id=sum_before(F.col("length"))).rows
+    block = floor_div(F.col("string_id"), _BLOCK_BYTES).alias("block")
+    content = F.col("text").substr(F.col("start") + 1, F.col("length")).alias("bytes")
     cut = numbered.join(texts, "text_id").select(block, "string_id", "digest", "doc_id", "start", content)
     return cut.where(F.length("bytes") >= min_length)
 

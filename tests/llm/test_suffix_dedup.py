@@ -42,10 +42,11 @@ def test_a_window_has_its_anchor_wherever_it_stands(window):
         assert (at + own_place, own_hash) in in_whole
 
 
-@pytest.mark.parametrize("length", [16, 50])
-def test_awkward_documents_and_repeats_of_every_length_over_many_blocks(spark, monkeypatch, length):
+@pytest.mark.parametrize(("length", "fan_out"), [(16, 4), (50, packets.FAN_OUT)])
+def test_awkward_documents_and_repeats_of_every_length_over_many_blocks(spark, monkeypatch, length, fan_out):
     monkeypatch.setattr(packets, "BUCKET_RECORDS", 5000)
-    monkeypatch.setattr(suffix_dedup, "_BLOCK_FRAGMENTS", 3)
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
+    monkeypatch.setattr(suffix_dedup, "_BLOCK_BYTES", 600)
     chance, source = random.Random(length), prose(7, 900)
     texts = [source, source, source[:30], source[30:60], edited(source, 0, 40), AWKWARD[4][1][-5000:]]
     texts += [f"{size}#{source[size * 40 : size * 41]}#{size}" for size in range(8, 60)]
