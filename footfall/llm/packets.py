@@ -12,14 +12,13 @@ to a range of buckets first, and are dealt out further from there.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.llm.arrays import binary_array, raw_bytes, runs
+from footfall.llm.arrays import binary_array, mix, raw_bytes, runs
 
 PACKETS = "bucket bigint, records binary"
 BUCKET_RECORDS = 800_000
@@ -58,14 +57,16 @@ class Route:
 
     def delivered(self, packets: DataFrame) -> DataFrame:
         """Relay packets until each is addressed to a single bucket."""
-        for span, narrower in pairwise(self._spans()):
-            packets = self._relay(packets, span, narrower)
+        for span in self._spans()[1:]:
+            packets = self._apply(packets, partial(self._pack, span=span), PACKETS)
         return packets
 
     def per_bucket(self, packets: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         """Deliver packets, and apply `work` to all records of each bucket."""
-        buckets = self.delivered(packets).groupBy("bucket")
-        return buckets.applyInArrow(lambda bucket: work(unpack(bucket, self.layout)), schema)
+        return self._apply(self.delivered(packets), work, schema)
+
+    def _apply(self, packets: DataFrame, work: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
+        return packets.groupBy("bucket").applyInArrow(lambda bucket: work(unpack(bucket, self.layout)), schema)
 
     def _spans(self) -> list[int]:
         """For each hop, how many buckets share a destination."""
@@ -74,16 +75,14 @@ class Route:
             spans.insert(0, spans[0] * self.fan_out)
         return spans
 
-    def _relay(self, packets: DataFrame, span: int, narrower: int) -> DataFrame:
-        # A range is split into as many shares as it has buckets, so a share is no larger than a bucket.
-        shares = packets.withColumn("share", F.pmod(F.xxhash64("records"), F.lit(span))).groupBy("bucket", "share")
-        return shares.applyInArrow(lambda share: self._pack(unpack(share, self.layout), narrower), PACKETS)
-
     def _pack(self, records: np.ndarray, span: int) -> pa.Table:
-        buckets = self.address(records).astype(np.uint64, copy=False) % np.uint64(self.buckets) // np.uint64(span)
+        addresses = self.address(records).astype(np.uint64, copy=False)
         # The narrowest type sorts fastest.
-        buckets = buckets.astype(np.min_scalar_type(self.buckets // span))
-        order = np.argsort(buckets, kind="stable")
-        starts, _ = runs(buckets[order])
+        ranges = (addresses % np.uint64(self.buckets) // np.uint64(span)).astype(np.min_scalar_type(self.buckets))
+        order = np.argsort(ranges, kind="stable")
+        starts, _ = runs(ranges[order])
         content = binary_array(records.take(order).view(np.uint8), np.append(starts, len(order)) * records.itemsize)
-        return pa.table({"bucket": buckets[order[starts]].astype(np.int64), "records": content})
+        # Any bucket of a range can relay for it. The choice must not depend on the order of the records, which
+        # may differ when a task is run again.
+        relay = int(mix(addresses).sum()) % span if span > 1 else 0
+        return pa.table({"bucket": ranges[order[starts]].astype(np.int64) * span + relay, "records": content})
