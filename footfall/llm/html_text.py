@@ -48,7 +48,8 @@ _DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 _TAG_START = re.compile("<[A-Za-z/!]")
 _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 1.5
-_SIBLING_SHARE = 0.2
+# A sibling needs this share of the best score, and if it is of another tag or class, this many points as well.
+_SIBLING_SHARE, _STRANGER_POINTS = 0.2, 10
 _SENTENCE_CHARS, _PARAGRAPH_CHARS = 25, 80
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.8
 
@@ -59,12 +60,14 @@ class _Element:
     parent: _Element | None = None
     block: _Element | None = None
     article: _Element | None = None
+    style: str | None = None
     skipped: bool = False
     in_link: bool = False
     bonus: float = 1.0
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
     kept: bool = False
 
     @property
@@ -133,8 +136,10 @@ class _Page(HTMLParser):
         in_article = parent.article is not None
         furniture, content = _marks(attrs, in_article) if attrs and tag not in ("body", "html") else (False, False)
         furniture |= tag in _UNREAD or tag in _FURNITURE and not (tag == "header" and in_article)
+        # An article within an article is how HTML marks a comment on it.
+        furniture |= tag == "article" and in_article and bool(self.blocks)
         # Some sites wrap the whole page in a form or an ill-named box; `main` is content wherever it lies.
-        element = _Element(tag, parent, skipped=furniture or parent.skipped and tag != "main")
+        element = _Element(tag, parent, style=attrs.get("class"), skipped=furniture or parent.skipped and tag != "main")
         element.block = element if tag in _BLOCKS else parent.block
         element.article = element if tag == "article" else parent.article
         element.in_link = parent.in_link or tag == "a" and "href" in attrs
@@ -188,6 +193,7 @@ def main_text(html: str) -> str:
         element.parent.link_chars += element.link_chars
     for ancestor, text in page.blocks:
         points = min(len(text) / _SENTENCE_CHARS, 1) + sum(map(text.count, ",，、،")) + min(len(text) / 100, 3)
+        ancestor.parent.own_points += points
         for share in _LEVEL_SHARES:
             if (ancestor := ancestor.parent) is None:
                 break
@@ -200,21 +206,31 @@ def main_text(html: str) -> str:
     best = best.article or best
     while best.parent and (best.parent.chars == best.chars or best.tag in ("blockquote", "dl", "ol", "ul")):
         best = best.parent
-    for element in page.elements:
-        if element.parent is best.parent:
-            element.kept = element is best or _continues(element, best, top_score)
-        elif element.parent:
-            element.kept = element.parent.kept and not element.is_menu
+    _keep_siblings([element for element in page.elements if element.parent is best.parent], best, top_score)
+    for element in page.elements[1:]:
+        element.kept |= element.parent.kept and not element.is_menu
     return "\n\n".join(text for holder, text in page.blocks if holder.kept)
 
 
-def _continues(sibling: _Element, best: _Element, top_score: float) -> bool:
-    """Whether a sibling of the best container belongs to the same text."""
-    if sibling.link_density > _PROSE_LINK_DENSITY:
-        return False
-    if sibling.tag in _PARAGRAPHS:
-        return sibling.tag == "h1" or best.tag != "article" and sibling.chars >= _PARAGRAPH_CHARS
-    return sibling.score >= _SIBLING_SHARE * top_score and sibling.chars >= _PARAGRAPH_CHARS
+def _keep_siblings(siblings: list[_Element], best: _Element, top_score: float) -> None:
+    """Keep the best container, the siblings that continue it, and the headings and short parts between those."""
+
+    def is_alike(sibling: _Element) -> bool:
+        return (sibling.tag, sibling.style) == (best.tag, best.style)
+
+    def continues(sibling: _Element) -> bool:
+        if sibling.tag in _PARAGRAPHS:
+            return best.tag != "article" and sibling.chars >= _PARAGRAPH_CHARS
+        # Only its own paragraphs count, as comments and teasers come in a box each.
+        needed = max(_SIBLING_SHARE * top_score, 0 if is_alike(sibling) else _STRANGER_POINTS)
+        return sibling.own_points * (1 - sibling.link_density) >= needed and sibling.chars >= _PARAGRAPH_CHARS
+
+    prose = [sibling for sibling in siblings if sibling is best or sibling.link_density <= _PROSE_LINK_DENSITY]
+    places = {place for place, sibling in enumerate(prose) if sibling is best or continues(sibling)}
+    between = range(min(places), max(places))
+    for place, sibling in enumerate(prose):
+        fits_between = place in between and (sibling.tag in _PARAGRAPHS or is_alike(sibling))
+        sibling.kept = place in places or fits_between or sibling.tag == "h1"
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

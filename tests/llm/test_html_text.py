@@ -30,10 +30,13 @@ LINKS = "".join(f'<li><a href="/{number}">{OTHER}</a>' for number in range(9))
         (f'<script>var t="</p><p>{OTHER}";</script><style>p{{}}</style><p>{ONE} <a href=x>see</a>', [f"{ONE} see"]),
         (f"</div><div><b><p>{ONE}</b></i><![odd]><p>{TWO}<a hre", [ONE, TWO]),
         (f"<table><tr><td><ul>{LINKS}</ul><td><p>{ONE}<p>{TWO}<tr><td>Imprint</table>", [ONE, TWO]),
+        (f"<div><p>{ONE}<p>{TWO}</div><h2>Next</h2><div><p>{THREE}</div>", [ONE, TWO, "Next", THREE]),
+        (f"<div>{f'<p>{ONE}' * 3}</div><div>{f'<div><p>{OTHER}</div>' * 3}</div><div class=k><p>{OTHER}", [ONE] * 3),
+        (f"<article><p>{ONE}<article><p>{OTHER}<p>{OTHER}</article></article>", [ONE]),
         (f"<nav>{OTHER}</nav><ul>{LINKS}</ul>", []),
         ("just text", ["just text"]),
     ],
-    ids=range(14),
+    ids=range(17),
 )
 def test_layouts(page, blocks):
     assert main_text(page) == "\n\n".join(blocks)
