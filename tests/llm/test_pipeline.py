@@ -43,9 +43,10 @@ def test_planted_cases_are_caught_and_clean_documents_are_packed(spark, tmp_path
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids_crc32") == expected
 
 
+# Seven of the rows break no quality rule, but one of those goes with its source, where three of four fail.
 @pytest.mark.parametrize(
     ("name", "kept"),
-    [("quality_rules", 7), ("near_duplicates", 10), ("decontamination", 13), ("secret_scan", 13), ("packing", 13)],
+    [("quality_rules", 6), ("near_duplicates", 10), ("decontamination", 13), ("secret_scan", 13), ("packing", 13)],
 )
 def test_each_stage_takes_awkward_rows(spark, tmp_path, name, kept):
     result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, AWKWARD), folder_of(tmp_path, []))
