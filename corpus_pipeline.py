@@ -12,8 +12,9 @@ from footfall.llm.cluster import stored
 from footfall.llm.corpus import DOCUMENTS, read_benchmark
 from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.jaccard_join import Similarity, drop_near_duplicates
+from footfall.llm.packing import cut_pieces, pack_pieces
 from footfall.llm.quality_rules import drop_low_quality
-from footfall.llm.queries import RANKS_FILE, packing_plan
+from footfall.llm.queries import END_OF_DOCUMENT, RANKS_FILE, TOKENIZER_FILE
 from footfall.llm.secret_scan import SecretScanner, redact_secrets
 from footfall.llm.vocabularies import vocabulary_path
 
@@ -42,8 +43,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence. A null text is just the end token."""
-    return packing_plan(docs)
+    """Every piece of every document, with its token `ids`, their checksum and its place in a training sequence.
+
+    A null text is just the end token. `packing.assemble_sequences` turns the result into padded sequences.
+    """
+    pieces = cut_pieces(docs, vocabulary_path(TOKENIZER_FILE), END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
