@@ -32,15 +32,10 @@ URL_RULES = (
 )
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of `docs` lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, vocabulary_path(TOKENIZER_FILE), END_OF_DOCUMENT)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every piece of every document, with its place in a training sequence."""
-    return packing_plan(DOCUMENTS.load(spark, data_dir))
+    """Every piece of every document, with its place in a sequence of 2,048 tokens."""
+    pieces = cut_pieces(DOCUMENTS.load(spark, data_dir), vocabulary_path(TOKENIZER_FILE), END_OF_DOCUMENT)
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def quality_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
