@@ -37,14 +37,14 @@ class MalformedLineError(ValueError):
 
 @contextmanager
 def open_feed(
-    outputs: Outputs, lines: str, feed: Feed, fields: Sequence[str] = (), keep: Sequence[str] = ()
+    outputs: Outputs, lines: str | DataFrame, feed: Feed, fields: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
     """Parse a feed once, and provide for the block its `seq`, its `fields` or all, and the line columns in `keep`.
 
-    Malformed lines go to the output `quarantine`.
+    `lines` is a location, or lines that were read from one. Malformed ones go to the output `quarantine`.
     """
     fields = fields or feed.columns
-    checked = feed.check(read_lines(outputs.spark, lines, feed.name))
+    checked = feed.check(read_lines(outputs.spark, lines, feed.name) if isinstance(lines, str) else lines)
     with cached(checked.select(*LINE_COLUMNS, "reason", *fields)) as slim:
         outputs.write(f"quarantine/feed={feed.name}", rejected(slim).drop("feed"))
         yield slim.where(F.col("reason").isNull()).select("seq", *fields, *keep)

@@ -20,7 +20,7 @@ from footfall.sinks.outputs import Outputs
 from footfall.sinks.stores import open_store
 from footfall.sources.database import read_table
 from footfall.sources.feeds import BEHAVIOR, WEB_LOG
-from footfall.sources.lines import arrival_lanes
+from footfall.sources.lines import arrival_lanes, read_lines
 from footfall.sources.tables import USER_BEHAVIORS
 
 VISITOR_COUNTS_SCHEMA = "window_end timestamp, cnt bigint"
@@ -69,6 +69,8 @@ def add_visitor_files(
     lines: str,
     output: str,
     *,
+    after_file: str | None = None,
+    last_file: str | None = None,
     store: str | None = None,
     size: timedelta = HOUR,
     bits: int = BITMAP_BITS,
@@ -77,13 +79,18 @@ def add_visitor_files(
     """Add behaviour files to the lasting visitor bitmaps, and report how many new visitors each one brought.
 
     Does all that `count-visitors` does, and adds a row per file and window to the store `deliveries`.
-    A run's files count in the order of their names. A file that comes again keeps its rows.
+    A run takes all files, or those named after `after_file` and up to `last_file`, in the order of
+    their names. A file that comes again keeps its rows.
     """
-    outputs = Outputs(spark, output)
+    outputs, chosen = Outputs(spark, output), read_lines(spark, lines, BEHAVIOR.name)
+    if after_file is not None:
+        chosen = chosen.where(F.col("file_name") > after_file)
+    if last_file is not None:
+        chosen = chosen.where(F.col("file_name") <= last_file)
     bitmaps = _VisitorBitmaps(outputs, store, size, bits, multiplier)
     report = FolderStore(outputs.root / "deliveries", DELIVERIES_SCHEMA, ["file_name", "window_end"])
     with (
-        open_feed(outputs, lines, BEHAVIOR, _VISIT_FIELDS, ["file_name"]) as behaviors,
+        open_feed(outputs, chosen, BEHAVIOR, _VISIT_FIELDS, ["file_name"]) as behaviors,
         bitmaps.of(behaviors, "file_name") as (delivered, known),
     ):
         # The report is written first, so after a stop its files count as known even if their bits are not saved.

@@ -2,7 +2,8 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.time import instant
+from footfall.session import cached
 from footfall.sinks.folder_store import FolderStore
 from footfall.sinks.outputs import Outputs
 from footfall.sources.database import is_database
@@ -64,17 +66,24 @@ class PolledUsers:
         self._last_used: int | None = None
         self._poll_if_due()
 
-    def since(self, moment: int) -> DataFrame:
-        """The poll that was current at `moment`, in microseconds since 1970, and all later ones."""
+    @contextmanager
+    def since(self, moment: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Provide the poll that was current at `moment`, in microseconds since 1970, with all later ones.
+
+        Beside their rows come their distinct times, which are read only once.
+        """
         self._poll_if_due()
         folder = (self._outputs.root / _POLLS).path if is_database(self._location) else self._location
         polls = read_user_polls(self._outputs.spark, folder)
         # Starting from the poll that was used last lets the scan skip the files of all older ones.
         if self._last_used is not None and self._last_used <= moment:
             polls = polls.where(F.col("polled_at") >= instant(self._last_used))
-        earlier = polls.where(F.col("polled_at") <= instant(moment))
-        (self._last_used,) = earlier.agg(F.unix_micros(F.max("polled_at"))).first()
-        return polls if self._last_used is None else polls.where(F.col("polled_at") >= instant(self._last_used))
+        with cached(polls.select("polled_at").distinct()) as times:
+            earlier = times.where(F.col("polled_at") <= instant(moment))
+            (self._last_used,) = earlier.agg(F.unix_micros(F.max("polled_at"))).first()
+            if self._last_used is not None:
+                polls = polls.where(F.col("polled_at") >= instant(self._last_used))
+            yield polls, times
 
     def _poll_if_due(self) -> None:
         if not is_database(self._location):

@@ -31,10 +31,10 @@ def user_lookup(polls: DataFrame) -> DataFrame:
     return user_records(latest_poll(polls)).drop("polled_at")
 
 
-def answer_lookups(messages: DataFrame, polls: DataFrame) -> DataFrame:
+def answer_lookups(messages: DataFrame, polls: DataFrame, poll_times: DataFrame) -> DataFrame:
     """Answer messages whose payload is a user key from the poll that was current when they arrived."""
     keys = messages.select("seq", F.col("payload").alias("user_key"), F.col("arrived_at").alias("ts"))
-    requests = with_version_time(keys, polls, "polled_at")
+    requests = with_version_time(keys, poll_times, "polled_at")
     # For a small batch of messages, this spares shuffling the whole user table.
     asked_for = look_up(polls, keys.select("user_key").distinct(), ["user_key"], "left_semi")
     answered = look_up(requests, user_records(asked_for), ["polled_at", "user_key"], "left")

@@ -8,8 +8,9 @@ from footfall.plans import traffic
 from footfall.queries import sql
 from footfall.queries.replay import REPLAY
 from footfall.sources.feeds import BEHAVIOR
+from footfall.sources.lines import read_lines
 from footfall.sources.tables import FEED_LINES, USER_BEHAVIORS, USER_SNAPSHOTS
-from footfall.storage import materialise, scratch_path
+from footfall.storage import scratch_path
 from footfall.streaming import traffic as streams
 
 _VIEWS = f"(SELECT * FROM {sql.timed('user_behaviors')} WHERE behavior = 'pv')"
@@ -40,14 +41,11 @@ FROM (SELECT *, 536870912 AS bitmap_bits FROM {sql.BEHAVIOR_LINES} WHERE behavio
 
 def visitor_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new visitors that each raw behaviour file brought to each hour, with the files delivered in two runs."""
-    lines, output = FEED_LINES.load(spark, data_dir).where(F.col("feed") == BEHAVIOR.name), scratch_path(spark)
-    # Any name will do for parting the earlier files from the later ones.
-    is_earlier = F.col("file_name") <= lines.select(F.min_by("file_name", F.xxhash64("file_name"))).scalar()
-    for part in (is_earlier, ~is_earlier):
-        delivery = materialise(lines.where(part), "delivery")
-        report = jobs.add_visitor_files(spark, delivery.folder.path, output)
-        delivery.discard()
-    return report
+    lines, output = FEED_LINES.path(data_dir), scratch_path(spark)
+    # Any file will do as the last one of the first run.
+    (middle,) = read_lines(spark, lines, BEHAVIOR.name).agg(F.min_by("file_name", F.xxhash64("file_name"))).first()
+    jobs.add_visitor_files(spark, lines, output, last_file=middle)
+    return jobs.add_visitor_files(spark, lines, output, after_file=middle)
 
 
 VISITOR_DELIVERIES_SQL = f"""

@@ -76,7 +76,8 @@ def stream_user_lookups(
     def answer(batch: MicroBatch) -> None:
         (earliest,) = batch.rows.agg(F.unix_micros(F.min("arrived_at"))).first()
         if earliest is not None:
-            batch.outputs.write("enriched", users.answer_lookups(batch.rows, polled_users.since(earliest)))
+            with polled_users.since(earliest) as (polls, poll_times):
+                batch.outputs.write("enriched", users.answer_lookups(batch.rows, polls, poll_times))
 
     for_first_deliveries(job, broker, topics, answer)
     return job.outputs.read("enriched", ENRICHED_SCHEMA)
