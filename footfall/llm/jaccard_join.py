@@ -29,8 +29,9 @@ from footfall.llm.corpus import WORD, digest_of, distinct_texts, whole_text
 from footfall.llm.part_enum import PartEnum
 from footfall.llm.shared_keys import shared_keys
 from footfall.llm.words import Words, shingle_sets
+from footfall.operators.counting import merge_words, word_and_bit
 from footfall.operators.graph import connected_members
-from footfall.operators.joins import look_up
+from footfall.operators.joins import MAX_BROADCAST_ROWS, look_up
 from footfall.storage import ScratchTable
 
 # What a text weighs in a block besides its bytes. This bounds the number of texts in a task.
@@ -81,7 +82,7 @@ def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Join
     texts = distinct_texts(worded)
     buckets = _candidate_buckets(texts, similarity)
     seats = _seats(buckets.rows)
-    gathered = stored(seats.rows.join(texts.rows.select("text_id", "doc_id", "text"), "text_id"), "gathered")
+    gathered = stored(_with_texts(seats.rows, texts.rows), "gathered")
     links = _verified_links(gathered.rows, similarity)
     members = stored(_members(texts.rows, links), "members")
     for table in (texts, buckets, seats, gathered):
@@ -164,6 +165,20 @@ def _seats(buckets: DataFrame) -> ScratchTable:
     return seats
 
 
+def _with_texts(seats: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each seat its `doc_id` and `text`.
+
+    Most texts have no seat. While a bitmap of the others is small enough to broadcast, it keeps them out of
+    the shuffle.
+    """
+    wanted, place = texts.select("text_id", "doc_id", "text"), word_and_bit(F.col("text_id"))
+    seated = merge_words(seats.withColumns(place), [])
+    if seated.count() <= MAX_BROADCAST_ROWS:
+        is_seated = (place["word_number"] == F.col("word_number")) & (place["word"].bitwiseAND(F.col("word")) != 0)
+        wanted = wanted.join(F.broadcast(seated), is_seated, "left_semi")
+    return seats.join(wanted, "text_id")
+
+
 def _verified_links(gathered: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect all texts of a hub that any links among them connect."""
     weight = F.octet_length("text").cast("long") + _TEXT_OVERHEAD
