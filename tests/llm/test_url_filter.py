@@ -27,7 +27,8 @@ def by_hand(page_id: int | None, url: str | None) -> tuple:
 
 
 def test_hosts_paths_and_rules_of_awkward_urls(spark):
-    urls = [None, "", "example.com/en/", "://", "x://COM/", "http://example.com", "http://a.com?q=/en/", "h://É.net/es/"]
+    urls = [None, "", "example.com/en/", "://", "x://COM/", "http://example.com", "http://a.com?q=/en/"]
+    urls += ["h://É.net/es/", "h://net/es"]
     urls += ["http://WWW.Example.com/en/#x", "http://awww.example.com/en/", "http://badexample.com/en/", "h://telecom/"]
     urls += ["http://example.com/EN/", "a?b://net/fr/\n😀://c", "http://a.net:80/es/", "http://a.org/" + "ab" * 30_000]
     rows = [*enumerate(urls), (4, urls[4]), (None, urls[9])]
@@ -49,7 +50,8 @@ def test_scores_equal_a_plain_model_and_carry_over_to_unruled_hosts(spark):
     urls = [f"http://casino-{name}.bet/jackpot/{len(name)}" for name in names]
     urls += [f"http://library-{name}.edu/papers/{len(name)}" for name in names]
     urls += ["http://casino-new.example/jackpot/3", "http://library-new.example/papers/3"]
-    judged = judge_urls(pages(spark, enumerate(urls)), [UrlRule(BLOCK, "bet"), UrlRule(ALLOW, "edu")], UrlModel(order=2))
+    rules = [UrlRule(BLOCK, "bet"), UrlRule(ALLOW, "edu")]
+    judged = judge_urls(pages(spark, enumerate(urls)), rules, UrlModel(order=2))
     held_back = F.pmod(F.xxhash64(F.concat("host", "path")), F.lit(5)) == 0
     rows = sorted(judged.withColumn("held_back", held_back).collect())
     assert [row.verdict for row in rows[-2:]] == [BLOCK, ALLOW]
