@@ -82,11 +82,9 @@ def first_users(polls: DataFrame) -> DataFrame:
     return _one_row_per_key(oldest).select("user_name", "age", "user_key")
 
 
-def find_users(messages: DataFrame, directory: DataFrame) -> DataFrame:
-    """Give messages whose payload is a user key that key's row of `directory`, if it is `found`."""
-    keys = messages.select("seq", F.col("payload").alias("user_key"))
-    asked_for = look_up(directory, keys.select("user_key").distinct(), ["user_key"], "left_semi")
-    records = latest_per_key(asked_for, ["user_key"], ["user_name", "age"]).withColumn("found", F.lit(True))
+def find_users(keys: DataFrame, directory: DataFrame) -> DataFrame:
+    """Give each row with a `user_key` that key's row of `directory`, if it is `found`."""
+    records = latest_per_key(directory, ["user_key"], ["user_name", "age"]).withColumn("found", F.lit(True))
     return look_up(keys, records, ["user_key"], "left").fillna({"found": False})
 
 

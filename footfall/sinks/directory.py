@@ -13,24 +13,26 @@ from footfall.storage import Folder
 
 
 class FolderDirectory:
-    """The table as a store in a folder."""
+    """The table as a store in a folder, keyed by name and key together."""
 
     def __init__(self, folder: Folder):
-        if folder.numbered("version"):
-            self._store = FolderStore.existing(folder)
-        else:
-            self._store = FolderStore(folder, USERS_SCHEMA, ["user_name", "user_key"])
+        schema = FolderStore.existing(folder).schema if folder.numbered("version") else USERS_SCHEMA
+        self._columns = name, _, key = as_struct(schema).names
+        self._store = FolderStore(folder, schema, [name, key])
 
-    def read(self) -> DataFrame:
-        return by_position(self._store.read())
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All users, or those with a value of `matching`, which has the one column `user_name` or `user_key`."""
+        if matching is not None:
+            matching = matching.toDF(self._columns[USER_COLUMNS.index(*matching.columns)])
+        return by_position(self._store.read(matching=matching))
 
     def add(self, users: DataFrame) -> None:
-        self._store.upsert(users.select(*USER_COLUMNS).toDF(*as_struct(self._store.schema).names))
+        self._store.upsert(users.select(*USER_COLUMNS).toDF(*self._columns))
 
     def set_ages(self, updates: DataFrame) -> None:
         """Give every row of each `user_name` the new `age`. A new name gets a row without a key."""
-        ages, users = updates.select("user_name", "age"), self.read()
-        changed = look_up(users.drop("age"), ages, ["user_name"])
+        ages = updates.select("user_name", "age")
+        changed = look_up(self.read(ages.select("user_name")).drop("age"), ages, ["user_name"])
         added = ages.join(changed.select("user_name").distinct(), "user_name", "left_anti")
         self.add(changed.unionByName(added.withColumn("user_key", F.lit(None).cast("string"))))
 
@@ -42,8 +44,10 @@ class DatabaseDirectory:
         self._table = table
         self._columns = table.load().columns[: len(USER_COLUMNS)]
 
-    def read(self) -> DataFrame:
-        return by_position(self._table.load())
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All users, or those with a value of `matching`, which has the one column `user_name` or `user_key`."""
+        users = by_position(self._table.load())
+        return users if matching is None else look_up(users, matching.distinct(), matching.columns, "left_semi")
 
     def add(self, users: DataFrame) -> None:
         name, age, key = self._columns

@@ -53,11 +53,12 @@ class FolderStore:
         return cls(folder, **_manifest(folder, versions[-1])["layout"])
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now or was before a version; optionally just the keys found in `matching`."""
+        """The table as it is now or was before a version; optionally just what agrees with `matching` in its keys."""
         live = self._live_versions(before)
         rows = self._read_versions(live)
         if matching is not None:
-            rows = rows.join(matching.select(*self.keys).distinct(), self.keys, "left_semi")
+            keys = [key for key in self.keys if key in matching.columns]
+            rows = rows.join(matching.select(*keys).distinct(), keys, "left_semi")
         return (self._merged(rows) if len(live) > 1 else rows).select(*self._columns)
 
     def contains(self, key_condition: Column, before: int | None = None) -> bool:

@@ -135,9 +135,10 @@ def stream_user_directory(
 
     def serve(batch: MicroBatch) -> None:
         is_update = F.col("topic") == update_topic
+        keys = batch.rows.where(~is_update).select("seq", F.col("payload").alias("user_key"))
         with (
             cached(users.check_updates(batch.rows.where(is_update))) as checked,
-            cached(users.find_users(batch.rows.where(~is_update), directory.read())) as requests,
+            cached(users.find_users(keys, directory.read(keys.select("user_key")))) as requests,
         ):
             # The answers come first: a replayed batch keeps them, and merging its updates again changes nothing.
             answers = users.with_updated_ages(requests, checked)

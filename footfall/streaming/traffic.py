@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.hashing import bitmap_offset
 from footfall.functions.presence import all_present
-from footfall.functions.time import DAY, HOUR, MINUTE, window_end
+from footfall.functions.time import DAY, HOUR, MINUTE, instant, micros, window_end
 from footfall.jobs.traffic import VISITOR_COUNTS_SCHEMA
 from footfall.operators.sliding import Sliding, count_spans, each_window, sliding_counts, sliding_top
 from footfall.plans.items import ITEM_WINDOWS, TOP_ITEMS
@@ -17,7 +17,14 @@ from footfall.session import cached
 from footfall.sinks.stores import open_store
 from footfall.sources.tables import USER_BEHAVIORS
 from footfall.streaming.runtime import EVENT_TIME, LIVE, MicroBatch, Pace, StreamJob, interval
-from footfall.streaming.settling import OpenSpans, SettledBatch, for_closed_windows, for_settled_events
+from footfall.streaming.settling import (
+    LATE_EVENTS,
+    Clock,
+    OpenSpans,
+    SettledBatch,
+    for_closed_windows,
+    for_settled_events,
+)
 
 BEHAVIOR_DELAY = MINUTE
 ROLLING_WINDOWS = Sliding(size=DAY, slide=HOUR)
@@ -93,12 +100,13 @@ def stream_visitors(
     """Publish each window's visitor count while the window is still running.
 
     Every batch upserts the counts that it changed into a store keyed by `window_end`, by default
-    `visitors`. A window's visitors are forgotten when it closes. The count is exact, unless `bits`
-    bounds the state by the size of a bitmap, in which users who share a bit count once.
+    `visitors`. A window's visitors are forgotten when it closes, and later views go to `late_events`.
+    The count is exact, unless `bits` bounds the state by the size of a bitmap, in which users who
+    share a bit count once.
     """
     job = StreamJob(spark, output, pace)
     published = open_store(spark, store or f"{output}/visitors", VISITOR_COUNTS_SCHEMA, ["window_end"])
-    rows = job.read_table(behaviors, USER_BEHAVIORS.schema).select("ts", "user_id", "behavior")
+    rows = _read_behaviors(job, behaviors, "user_id")
     visits = job.timed(rows, (F.col("behavior") == VIEW) & all_present("user_id"), delay)
     if bits is not None:
         visits = visits.withColumn("user_id", bitmap_offset(F.col("user_id"), bits))
@@ -110,16 +118,25 @@ def stream_visitors(
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
     totals = job.carried("visitor_totals", VISITOR_COUNTS_SCHEMA, ["window_end"])
+    clock = Clock(job)
 
     def publish(batch: MicroBatch) -> None:
-        with cached(batch.rows.where("is_new").groupBy("window_end").agg(F.count("*").alias("cnt"))) as added:
+        # Spark does not say which rows it drops. This clock is never behind its watermark, and so decides.
+        tick = clock.advance(batch, [batch.rows])
+        closed_before = tick.before - micros(delay)
+        if tick.earliest < closed_before:
+            late = views(batch.rows, "user_id").where(window_end("ts", size) < instant(closed_before))
+            batch.outputs.write(LATE_EVENTS, late.select(rows.columns))
+        new = batch.rows.where(F.col("is_new") & (F.col("window_end") >= instant(closed_before)))
+        with cached(new.groupBy("window_end").agg(F.count("*").alias("cnt"))) as added:
             if added.count():
                 earlier = totals.read(before=batch.id, matching=added)
                 changed = added.union(earlier).groupBy("window_end").agg(F.sum("cnt").alias("cnt"))
                 totals.upsert(changed, batch.id)
                 published.upsert(changed)
 
-    job.for_each_batch(sightings.select("window_end", "is_new"), publish, output_mode="update")
+    both = sightings.select("window_end", "is_new").unionByName(rows, allowMissingColumns=True)
+    job.for_each_batch(both, publish, output_mode="update")
     return published.read()
 
 

@@ -1,12 +1,13 @@
 """Joins on time equal comparing every row with every other, and lookups split hot keys."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.time import SECOND
-from footfall.operators.joins import as_of_join, interval_join, look_up, with_version_time
+from footfall.operators.joins import as_of_join, interval_join, look_up, salted_look_up, with_version_time
 from tests.support import assert_same_rows, frame, rows_of, setting
 
 SCHEMA = "key string, ts timestamp, seq bigint"
@@ -68,3 +69,17 @@ def test_a_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, j
     _, sizes, counts, _ = zip(*tasks)
     assert (sum(sizes), max(counts)) == (300_000, 150_000)
     assert (max(sizes) < 60_000) == is_split
+
+
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_execution(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, id % 99, 0) AS key", "id AS seq")
+    table = spark.range(90).selectExpr("id AS key", "-id AS value")
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.footfall.minPieceRows", "500"),
+    ):
+        joined = salted_look_up(rows, table, ["key"], rows.groupBy("key").count(), 30_000)
+        found = rows_of(joined.select("seq", "value", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(seq, -key) for seq, key in rows_of(rows, "seq", "key") if key < 90]
+    assert max(Counter(task for _, _, task in found).values()) < 0.3 * len(found)

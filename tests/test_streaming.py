@@ -149,6 +149,8 @@ def test_visitors_are_published_while_their_hour_runs_and_then_forgotten(spark,
     assert after(view(10, 1), view(11, 1)) == [(3600, 1)]
     assert after(view(12, 1), view(13, 2), view(14, 3), view(4000, 1)) == [(3600, visitors), (7200, 1)]
     assert rows_in_state(spark, tmp_path) == 1
+    assert after(view(15, 4)) == [(3600, visitors), (7200, 1)]
+    assert written(spark, tmp_path / "late_events", "user_id", "ts") == [(4, 15)]
 
 
 def test_an_event_is_remembered_only_while_a_copy_of_it_would_be_accepted(spark, tmp_path):
