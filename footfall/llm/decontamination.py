@@ -31,6 +31,8 @@ _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(s
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 _WINDOWS_AT_ONCE = 8192
 _ITEMS_AT_ONCE = 256
+# Added or missing words shift an item against the window that found it. So many places are tried on either side.
+_DRIFT = 3
 
 _LEAKS = "array<struct<item_id: bigint, similarity: double>>"
 _ARROW_LEAKS = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())]))
@@ -42,13 +44,14 @@ class LeakSearch:
 
     A window within `radius` bits of an item is a leak if their similarity reaches `min_similarity`: the
     weight of the shingles that they share, over their mean weight. A shingle weighs as much as its words
-    are long, so small words count for little. Items under `min_item_words` would match by chance, and
-    are not searched for. At most `max_index_bytes` of a benchmark are broadcast at a time; a larger one
-    takes several passes, with the same result.
+    are long, so small words count for little. Passages with a similarity of 0.8 lie 13 bits apart on
+    average, and a leak has many windows of which only one must be near. Items under `min_item_words`
+    would match by chance, and are not searched for. At most `max_index_bytes` of a benchmark are
+    broadcast at a time; a larger one takes several passes, with the same result.
     """
 
     shingle_words: int = 2
-    radius: int = 11
+    radius: int = 13
     min_similarity: float = 0.8
     min_item_words: int = 5
     max_index_bytes: int = 64 << 20
@@ -72,6 +75,15 @@ class _Passage:
         shared = sum(weight * count for (_, weight), count in (ours & theirs).items())
         return 2 * shared / int(self.weights.sum() + other.weights.sum())
 
+    def best_fit(self, text: Self, start: int) -> float:
+        """The greatest similarity to a passage of `text` that is as long as this one and begins around `start`."""
+
+        def fit(place: int) -> float:
+            return self.similarity(text[max(place, 0) : max(place + len(self), 0)])
+
+        found = fit(start)
+        return found if found in (0, 1) else max(map(fit, range(start - _DRIFT, start + _DRIFT + 1)))
+
 
 def _shingled(texts: pa.Array, size: int) -> tuple[_Passage, np.ndarray, np.ndarray]:
     """All texts as one passage without case and punctuation, and where each text's own shingles start and end."""
@@ -115,7 +127,7 @@ class _ItemIndex:
         for text, number, start in self._candidates(corpus, starts, ends):
             item_id, item = self._items[number]
             if best[text].get(item_id) != 1:
-                similarity = item.similarity(corpus[max(start, starts[text]) : min(start + len(item), ends[text])])
+                similarity = item.best_fit(corpus[starts[text] : ends[text]], start - starts[text])
                 if similarity >= best[text].get(item_id, self._search.min_similarity):
                     best[text][item_id] = similarity
         return pa.array([list(found.items()) for found in best], _ARROW_LEAKS)

@@ -1,5 +1,9 @@
 """Sliding fingerprints and the multi-index equal brute force, and planted items are found."""
 
+import random
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -26,11 +30,11 @@ def test_sliding_fingerprints_equal_voting_in_each_window(length):
     assert SlidingSimHash(hashes, length).windows(length).tolist() == expected
 
 
-@pytest.mark.parametrize("radius", [0, 2, 3, 6, 11])
+@pytest.mark.parametrize("radius", [0, 2, 3, 6, 11, 13])
 def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     chance = np.random.default_rng(radius)
     filed = chance.integers(0, 2**64, 200, np.uint64)
-    flips = [sum(1 << bit for bit in chance.choice(64, count % 14, replace=False).tolist()) for count in range(4000)]
+    flips = [sum(1 << bit for bit in chance.choice(64, count % 16, replace=False).tolist()) for count in range(4000)]
     probes = chance.choice(filed, len(flips)) ^ np.array(flips, np.uint64)
     near = np.nonzero(np.bitwise_count(probes[:, None] ^ filed) <= radius)
     assert set(zip(*HammingIndex.of(filed, radius).search(probes))) == set(zip(*near))
@@ -55,6 +59,30 @@ def test_items_of_every_length_are_found_verbatim_and_mostly_when_edited(spark,
     assert np.mean([len(leaks) == 1 and 0.8 <= leaks[0].similarity < 1 for leaks in edited_ones]) >= 0.9
 
 
+def best_of_all_windows(item: list[str], words: list[str]) -> float:
+    def weights(part: list[str]) -> Counter:
+        return Counter({pair: count * len("".join(pair).encode()) for pair, count in Counter(pairwise(part)).items()})
+
+    own, windows = weights(item), (weights(words[at : at + len(item)]) for at in range(len(words) - len(item) + 1))
+    return max(2 * (own & window).total() / (own.total() + window.total()) for window in windows)
+
+
+def test_items_with_added_missing_and_replaced_words_against_trying_every_window(spark):
+    chance, items, rows, leaks = random.Random(0), ITEMS[10:55], [], {}
+    for doc, item in enumerate(items * 12):
+        words = item.split()
+        for _ in range(chance.randint(1, 4)):
+            at = chance.randrange(len(words))
+            words[at : at + 1] = chance.choice([[], ["other"], ["more", words[at]]])
+        rows.append((doc, " ".join([prose(1, 9), *words, prose(2, 9)])))
+        if (similarity := best_of_all_windows(item.split(), rows[-1][1].split())) >= 0.8:
+            leaks[doc] = similarity
+    searched = find_leaks(documents(spark, rows), benchmark(spark, enumerate(items))).collect()
+    found = {doc: hits[0].similarity for doc, hits in searched if hits}
+    assert found == pytest.approx({doc: leaks[doc] for doc in found})
+    assert len(found) >= 0.97 * len(leaks) > 300
+
+
 def test_awkward_documents_and_items(spark):
     last_words = " ".join(AWKWARD[4][1].split()[-20:])
     items = [(1, None), (2, ""), (3, "one"), (None, last_words), *[(4, AWKWARD[7][1])] * 2]
