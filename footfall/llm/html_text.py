@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -31,6 +32,8 @@ _BLOCKS = _PARAGRAPHS | _FURNITURE | _CONTAINERS
 _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+_WRAPPERS = frozenset("article div form main section".split())
+_LANDMARKS = frozenset("article h1 main".split())
 # The open elements that a start tag ends, besides the paragraph that every block ends.
 _TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
 _ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
@@ -50,9 +53,12 @@ _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 1.5
 # A sibling needs this share of the best score, and if it is of another tag or class, this many points as well.
 _SIBLING_SHARE, _STRANGER_POINTS = 0.2, 10
-_SENTENCE_CHARS, _PARAGRAPH_CHARS = 25, 80
+_SENTENCE_CHARS, _PARAGRAPH_CHARS, _ARTICLE_CHARS = 25, 80, 250
 _PROSE_LINK_DENSITY, _MENU_LINK_DENSITY = 0.25, 0.8
 
+# The line and column of a start tag.
+_Position = tuple[int, int]
+
 
 @dataclass(eq=False, slots=True)
 class _Element:
@@ -66,6 +72,8 @@ class _Element:
     bonus: float = 1.0
     chars: int = 0
     link_chars: int = 0
+    prose_chars: int = 0
+    has_title: bool = False
     points: float = 0.0
     own_points: float = 0.0
     kept: bool = False
@@ -85,10 +93,14 @@ class _Element:
 
 
 class _Page(HTMLParser):
-    """A page's `elements` in document order, and its `blocks` of text, each with the paragraph that holds it."""
+    """A page's `elements` in document order, and its `blocks` of text, each with the paragraph that holds it.
+
+    The elements that start at `wrappers` are read even though they are marked as furniture.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, wrappers: Collection[_Position] = ()):
         super().__init__()
+        self._wrappers, self._boxes = wrappers, {}
         self._current = root = _Element("")
         root.block = root
         self.elements, self.blocks = [root], []
@@ -99,6 +111,16 @@ class _Page(HTMLParser):
         self.close()
         self._end_block()
 
+    def wrappers(self) -> set[_Position]:
+        """Some sites wrap the whole page in a form or an ill-named box. It then holds the title and most prose."""
+        if any(element.tag in _LANDMARKS and not element.skipped for element in self.elements):
+            return set()
+        for element in reversed(self.elements[1:]):
+            element.parent.prose_chars += element.prose_chars
+            element.parent.has_title |= element.has_title or element.tag == "h1"
+        needed = max(self.elements[0].prose_chars / 2, _ARTICLE_CHARS)
+        return {place for place, box in self._boxes.items() if box.has_title and box.prose_chars > needed}
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take `<![...>` for a comment, where the standard parser may give up."""
         return self.parse_bogus_comment(i, report)
@@ -125,6 +147,8 @@ class _Page(HTMLParser):
             self._leave(tag)
 
     def handle_data(self, data: str) -> None:
+        if not self._current.in_link and self._current.tag not in _UNREAD:
+            self._current.prose_chars += len(data.strip())
         if not self._current.skipped:
             self._parts.append(data)
             self._after_break &= data.isspace()
@@ -138,13 +162,16 @@ class _Page(HTMLParser):
         furniture |= tag in _UNREAD or tag in _FURNITURE and not (tag == "header" and in_article)
         # An article within an article is how HTML marks a comment on it.
         furniture |= tag == "article" and in_article and bool(self.blocks)
-        # Some sites wrap the whole page in a form or an ill-named box; `main` is content wherever it lies.
+        furniture &= self.getpos() not in self._wrappers
+        # `main` is content wherever it lies.
         element = _Element(tag, parent, style=attrs.get("class"), skipped=furniture or parent.skipped and tag != "main")
         element.block = element if tag in _BLOCKS else parent.block
         element.article = element if tag == "article" else parent.article
         element.in_link = parent.in_link or tag == "a" and "href" in attrs
         if content or tag in ("article", "main"):
             element.bonus = _CONTENT_BONUS
+        if furniture and tag in _WRAPPERS:
+            self._boxes[self.getpos()] = element
         self.elements.append(element)
         self._open[tag] += 1
         self._current = element
@@ -188,6 +215,8 @@ def _marks(attrs: dict[str, str | None], in_article: bool) -> tuple[bool, bool]:
 def main_text(html: str) -> str:
     """The blocks of a page's article in page order, each on one line, parted by empty lines."""
     page = _Page(html)
+    if wrappers := page.wrappers():
+        page = _Page(html, wrappers)
     for element in reversed(page.elements[1:]):
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars

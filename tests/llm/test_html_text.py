@@ -42,6 +42,22 @@ def test_layouts(page, blocks):
     assert main_text(page) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ["<form>", '<div class="content-sidebar-wrap">', '<form><div aria-hidden="true">', '<article class="comments-on">'],
+)
+def test_a_page_inside_a_box_that_is_marked_as_furniture(wrapper):
+    page = f'<div class="sidebar">{OTHER}</div><div><h1>Title</h1><p>{ONE}<p>{TWO}<form>Sign up</form></div>'
+    assert main_text(f'{wrapper}{page}<div id="comments"><p>{OTHER}') == "\n\n".join(["Title", ONE, TWO])
+
+
+def test_furniture_with_a_heading_is_no_wrapper():
+    comments = f'<div id="comments"><h1>Comments</h1>{f"<p>{OTHER}" * 9}</div>'
+    assert main_text(f"<article><p>Short.</article>{comments}") == "Short."
+    assert main_text(f'<div class="masthead"><h1>Site</h1>All the news</div><div><p>{ONE}</div>') == ONE
+    assert main_text(f'<form><h1>Sign in</h1><script>var t="{OTHER * 9}"</script></form>') == ""
+
+
 def test_awkward_pages(spark):
     rows = [(1, None, None), (2, "u", ""), *[(None, "u", "<p>x")] * 2, (3, "u", "<div>" * 20_000 + f"<p>{ONE}" * 5000)]
     expected = [(1, None, ""), (2, "u", ""), *[(None, "u", "x")] * 2, (3, "u", "\n\n".join([ONE] * 5000))]
