@@ -107,7 +107,10 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET]") -> DataFrame:
-    """All rows and columns of `docs`, with one `mark` in `text` for each stretch of secrets. A null text stays null."""
+    """All rows and columns of `docs`, with one `mark` in `text` for each stretch of secrets.
+
+    An assignment keeps its name and its quotes, so code and JSON stay well-formed. A null text stays null.
+    """
     prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("string")
@@ -119,8 +122,9 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET
 
 
 def _replace(text: str, spans: list[Span], mark: str) -> str:
+    values = [_ASSIGNMENT.match(text, at).span(2) if kind == "assign" else (at, end) for kind, at, end in spans]
     parts, reached = [], 0
-    for _, start, end in spans:
+    for start, end in sorted(values):
         if start > reached or not parts:
             parts += [text[reached:start], mark]
         reached = max(reached, end)

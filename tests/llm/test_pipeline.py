@@ -37,7 +37,7 @@ def test_planted_cases_are_caught_and_clean_documents_are_packed(spark, tmp_path
     ]
     folder = folder_of(tmp_path, [(doc, text, "en", "site", len(text)) for doc, text in enumerate(texts)])
     expected = []
-    for doc, text in ((1, texts[1]), (5, f"{prose(3, 50)} [SECRET]"), (6, texts[6])):
+    for doc, text in ((1, texts[1]), (5, f"{prose(3, 50)} password=[SECRET]"), (6, texts[6])):
         ids = np.array([*Tokenizer.from_file(tokenizer_path).encode(text).ids, 1], "<u4")
         expected += [(doc, start, zlib.crc32(ids[start : start + 2048])) for start in range(0, len(ids), 2048)]
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids_crc32") == expected

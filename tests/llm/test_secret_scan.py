@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import random
 import re
 import uuid
@@ -68,10 +69,17 @@ def test_redaction_replaces_each_stretch_once_and_leaves_awkward_documents_as_th
     docs = documents(spark, [*AWKWARD, (8, f'😀 token = "{"0f" * 20}" and {NOISE[0]}'), (9, f"{long} passwd:hunter2")])
     redacted = redact_secrets(docs, scanner, "#")
     assert redacted.columns == docs.columns
-    expected = [*(row[:2] for row in AWKWARD), (8, '😀 #" and #'), (9, f"{long} #")]
+    expected = [*(row[:2] for row in AWKWARD), (8, '😀 token = "#" and #'), (9, f"{long} passwd:#")]
     assert_same_rows(rows_of(redacted, "doc_id", "text"), expected)
 
 
+def test_redacted_json_still_parses_and_holds_no_secret(spark, scanner):
+    secrets = {"api_key": NOISE[1], "password": "hunter2", "id": "AKIA" + "Q" * 16, "session": NOISE[2]}
+    redacted = redact_secrets(documents(spark, [(1, json.dumps(secrets | {"user": "bo"}))]), scanner)
+    assert json.loads(redacted.first().text) == dict.fromkeys(secrets, "[SECRET]") | {"user": "bo"}
+    assert find_secrets(redacted, scanner).first().secrets == []
+
+
 def test_the_corpus_is_scanned_exactly(spark, shop_dir):
     expected = []
     for doc, text in sql_rows(shop_dir, "SELECT doc_id, text FROM documents"):
