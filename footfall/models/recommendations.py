@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from footfall.models.training import HOLDOUT, time_split
 from footfall.operators.joins import look_up
-from footfall.operators.ordered import OrderedRows, sum_before
+from footfall.operators.ordered import MAX_PIECES, OrderedRows, sum_before
 from footfall.operators.ranking import top_per_group
 from footfall.plans.traffic import views
-from footfall.session import shuffle_width
+from footfall.session import min_piece_rows, shuffle_width
 from footfall.storage import materialise
 
 # A user's taste starts out as this many views, spread over the categories like everyone else's.
@@ -36,13 +36,15 @@ def recommend_items(behaviors: DataFrame, n: int = 10, holdout: timedelta = HOLD
     seen = materialise(pairs.agg(F.min("category_id").alias("category_id")), "seen")
     charts = materialise(_charts(seen.rows), "charts").rows
 
-    shelves = charts.groupBy("shelf").agg((F.sum("viewers") / seen.row_count).alias("shelf_share"))
+    shelves = charts.groupBy("shelf").agg(F.sum("viewers").alias("chart_viewers"))
+    overall = F.lit(seen.row_count).cast("long").alias("chart_viewers")
     tastes = seen.rows.join(charts, "item_id").groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
     users = seen.rows.groupBy("user_id").agg(F.count("*").alias("seen"))
-    lift = PRIOR_VIEWS + F.col("seen") / F.col("shelf_share")
+    lift = PRIOR_VIEWS + F.col("seen") / (F.col("chart_viewers") / seen.row_count)
     familiar = look_up(tastes, shelves, ["shelf"]).withColumn("lift", lift)
-    from_shelves = _with_places(familiar, n, "shelf_place").join(charts, ["shelf", "shelf_place"])
-    from_overall = _with_places(users.withColumn("lift", F.lit(PRIOR_VIEWS)), n, "place").join(charts, "place")
+    unfamiliar = users.select("*", overall, F.lit(PRIOR_VIEWS).alias("lift"))
+    from_shelves = _chart_tops(familiar, look_up(charts, shelves, ["shelf"]), ["shelf"], "shelf_place", n)
+    from_overall = _chart_tops(unfamiliar, charts.select("*", overall), [], "place", n)
 
     scored = (
         from_shelves.unionByName(from_overall, allowMissingColumns=True)
@@ -68,6 +70,19 @@ def _charts(seen: DataFrame) -> DataFrame:
     return places("place", []).join(places("shelf_place", ["shelf"]).select("item_id", "shelf_place"), "item_id")
 
 
+def _chart_tops(users: DataFrame, charts: DataFrame, keys: Sequence[str], place: str, n: int) -> DataFrame:
+    """Join each user to the first `seen + n` items of the chart with the same `keys`.
+
+    Everyone meets the top places, so these are salted. Only those who have seen `k` of a chart's items look
+    `k` places further, which bounds the users at each place by `chart_viewers / k` without counting them.
+    """
+    most_users = F.col("chart_viewers") / F.greatest(F.col(place) - n + 1, F.lit(1))
+    shares = F.least(F.ceil(most_users / min_piece_rows(users.sparkSession)), F.lit(MAX_PIECES))
+    salted = _with_places(users, n, place).withColumn("salt", F.pmod(F.xxhash64("user_id"), shares))
+    copied = charts.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.join(copied.drop("chart_viewers"), [*keys, place, "salt"])
+
+
 def _with_places(rows: DataFrame, n: int, name: str) -> DataFrame:
     """Repeat each row for its first `seen + n` chart places. A very long range is shared among tasks."""
     last = F.col("seen") + n - 1

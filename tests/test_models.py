@@ -16,8 +16,9 @@ from footfall.models.recommendations import PRIOR_VIEWS, recommend_items
 from footfall.models.segments import visitor_segments
 from footfall.models.training import time_split
 from footfall.queries import estimates, sql
+from footfall.session import MIN_PIECE_ROWS_SETTING
 from footfall.sources import tables
-from tests.support import arrived, frame, rows_of, sql_rows
+from tests.support import arrived, frame, rows_of, setting, sql_rows
 
 HOUR, DAY = 3600, 86400
 VISITS = f"{sql.timed('user_behaviors', 'user_id')} WHERE behavior = 'pv'"
@@ -95,7 +96,8 @@ def test_recommendations_beat_the_most_popular_items(spark, shop_dir):
     assert len(recommended & future) >= 2 * len(popular & future)
 
 
-def test_recommendations_equal_scoring_every_item_for_every_user(spark):
+@pytest.mark.parametrize("piece_rows", ["100000", "1"], ids=["plain", "salted"])
+def test_recommendations_equal_scoring_every_item_for_every_user(spark, piece_rows):
     chance = random.Random(4)
     category = {item: chance.choice([1, 2, 3, None]) for item in range(40)}
     seen = {user: set(chance.sample(range(40), size)) for user, size in enumerate([40, 37, 25, 12, 6, 3, 2, 1, 1])}
@@ -108,7 +110,8 @@ def test_recommendations_equal_scoring_every_item_for_every_user(spark):
         alike = sum(category[other] == category[item] for other in seen[user])
         return viewers[item] * (PRIOR_VIEWS + alike * len(rows) / shelves[category[item]])
 
-    recommended = rows_of(recommend_items(behaviors, n=5))
+    with setting(spark, MIN_PIECE_ROWS_SETTING, piece_rows):
+        recommended = rows_of(recommend_items(behaviors, n=5))
     for user, items in seen.items():
         best = sorted((score(user, item) for item in category.keys() - items), reverse=True)[:5]
         assert [score(user, item) for whom, _, item in recommended if whom == user] == pytest.approx(best)
