@@ -5,6 +5,8 @@ the last return the columns of the `documents` table, and no others. Nulls, empt
 repeated rows are treated as each stage's operator describes, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,12 @@ from footfall.llm.cluster import stored
 from footfall.llm.corpus import DOCUMENTS, read_benchmark
 from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.jaccard_join import Similarity, drop_near_duplicates
-from footfall.llm.packing import cut_pieces, pack_pieces
+from footfall.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from footfall.llm.quality_rules import drop_low_quality
 from footfall.llm.queries import END_OF_DOCUMENT, RANKS_FILE, TOKENIZER_FILE
 from footfall.llm.secret_scan import SecretScanner, redact_secrets
 from footfall.llm.vocabularies import vocabulary_path
+from footfall.session import build_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -69,3 +72,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier.discard()
         docs, earlier = written.rows, written
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str, pad_id: int = END_OF_DOCUMENT) -> None:
+    """Run the pipeline, and write its padded training sequences to `output`, which must not exist yet."""
+    assemble_sequences(run(spark, sf_dir), pad_id).write.parquet(output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=END_OF_DOCUMENT, help="the token that fills up a sequence")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit chooses it")
+    options = parser.parse_args()
+    write_sequences(build_session("corpus pipeline", options.master), options.data_dir, options.output, options.pad_id)
+
+
+if __name__ == "__main__":
+    main()

@@ -43,6 +43,16 @@ def test_planted_cases_are_caught_and_clean_documents_are_packed(spark, tmp_path
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids_crc32") == expected
 
 
+def test_written_sequences_hold_the_clean_documents_and_then_padding(spark, tmp_path, tokenizer_path):
+    texts, output = [prose(0, 200), prose(1, 100), "too short"], str(tmp_path / "sequences")
+    folder = folder_of(tmp_path, [(doc, text, "en", "site", len(text)) for doc, text in enumerate(texts)])
+    corpus_pipeline.write_sequences(spark, folder, output, pad_id=7)
+    (sequence,) = spark.read.parquet(output).collect()
+    ids = [token for text in texts[:2] for token in (*Tokenizer.from_file(tokenizer_path).encode(text).ids, 1)]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [7] * (2048 - len(ids))
+    assert sequence.doc_ids == [0, 1]
+
+
 # Seven of the rows break no quality rule, but one of those goes with its source, where three of four fail.
 @pytest.mark.parametrize(
     ("name", "kept"),
