@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import binary_array, offsets_of, ragged_range, raw_bytes
 from footfall.llm.cluster import prepare_workers, stored
 from footfall.llm.corpus import whole_text
-from footfall.llm.simhash import HammingIndex, SlidingSimHash, block_errors
+from footfall.llm.simhash import HammingIndex, block_errors, window_fingerprints
 from footfall.llm.words import Words, hash_strings, window_hashes
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
-_WINDOWS_AT_ONCE = 8192
+_WINDOWS_AT_ONCE = 1 << 16
 _ITEMS_AT_ONCE = 256
 # Added or missing words shift an item against the window that found it. So many places are tried on either side.
 _DRIFT = 3
@@ -113,7 +113,7 @@ class _ItemIndex:
         by_size = defaultdict(dict)
         for number, (_, passage) in enumerate(items):
             size = window_size(len(passage))
-            by_size[size][number] = SlidingSimHash(passage.hashes, size).windows(size)
+            by_size[size][number] = window_fingerprints(passage.hashes, [size])[size]
         self._sizes = {}
         for size, prints in by_size.items():
             counts = np.array([len(windows) for windows in prints.values()])
@@ -136,9 +136,9 @@ class _ItemIndex:
         """A text, an item, and where the item would start, for each window near one of the item's."""
         longest = max(self._sizes)
         for first in range(0, len(corpus), _WINDOWS_AT_ONCE):
-            sliding = SlidingSimHash(corpus.hashes[first : first + _WINDOWS_AT_ONCE + longest - 1], longest)
+            prints = window_fingerprints(corpus.hashes[first : first + _WINDOWS_AT_ONCE + longest - 1], self._sizes)
             for size, (index, numbers, shifts) in self._sizes.items():
-                places, entries = index.search(sliding.windows(size)[:_WINDOWS_AT_ONCE])
+                places, entries = index.search(prints[size][:_WINDOWS_AT_ONCE])
                 if len(places):
                     places += first
                     texts = np.searchsorted(starts, places, "right") - 1

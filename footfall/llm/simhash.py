@@ -1,5 +1,6 @@
 """SimHash fingerprints of sliding windows, and an exact search for fingerprints within a Hamming radius."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cache
 from typing import Self
@@ -10,7 +11,8 @@ from footfall.llm.arrays import offsets_of, ragged_range, slices_by_weight
 
 BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
-_COMPARISONS_AT_ONCE = 1_000_000
+# Few enough for the working arrays to stay in the processor's cache.
+_COMPARISONS_AT_ONCE, _VOTES_AT_ONCE = 16_000, 4096
 
 
 class SlidingSimHash:
@@ -32,6 +34,16 @@ class SlidingSimHash:
         return np.packbits(votes > length // 2).view(np.uint64)
 
 
+def window_fingerprints(hashes: np.ndarray, lengths: Collection[int]) -> dict[int, np.ndarray]:
+    """For each of the `lengths`, the SimHash of every window of so many features. `hashes` is not empty."""
+    longest, parts = max(lengths), {length: [] for length in lengths}
+    for first in range(0, len(hashes), _VOTES_AT_ONCE):
+        sliding = SlidingSimHash(hashes[first : first + _VOTES_AT_ONCE + longest - 1], longest)
+        for length in lengths:
+            parts[length].append(sliding.windows(length)[:_VOTES_AT_ONCE])
+    return {length: np.concatenate(parts[length]) for length in lengths}
+
+
 @cache
 def block_errors(radius: int) -> tuple[np.ndarray, ...]:
     """For each 16-bit block, the bit flips to allow so that fingerprints within `radius` agree on some block.
@@ -53,7 +65,7 @@ class HammingIndex:
     radius: int
     offsets: tuple[np.ndarray, ...]
     entries: tuple[np.ndarray, ...]
-    filled: tuple[np.ndarray, ...]
+    sizes: tuple[np.ndarray, ...]
 
     @classmethod
     def of(cls, fingerprints: np.ndarray, radius: int) -> Self:
@@ -62,24 +74,29 @@ class HammingIndex:
             variants = (values[:, None] ^ errors).ravel()
             counts = np.bincount(variants, minlength=_BLOCK_VALUES)
             entries = np.argsort(variants, kind="stable") // max(len(errors), 1)
-            tables.append((offsets_of(counts).astype(np.int32), entries.astype(np.int32), counts > 0))
+            tables.append((offsets_of(counts).astype(np.int32), _narrowed(entries), _narrowed(counts)))
         return cls(fingerprints, radius, *zip(*tables))
 
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of all probes and fingerprints that lie within the radius of each other, some more than once."""
         found = [np.empty((2, 0), np.int64)]
-        for values, offsets, entries, filled in zip(_blocks(probes), self.offsets, self.entries, self.filled):
-            hits = np.flatnonzero(filled.take(values))
-            values = values.take(hits).astype(np.intp)
-            starts = offsets.take(values)
-            counts = offsets.take(values + 1) - starts
+        for values, offsets, entries, sizes in zip(_blocks(probes), self.offsets, self.entries, self.sizes):
+            counts = sizes.take(values)
+            hits = np.flatnonzero(counts != 0)
+            counts = counts.take(hits).astype(np.intp)
             for part in slices_by_weight(counts, _COMPARISONS_AT_ONCE):
-                asking = np.repeat(hits[part], counts[part])
-                filed = entries.take(ragged_range(starts[part], counts[part]))
-                near = np.bitwise_count(probes.take(asking) ^ self.fingerprints.take(filed)) <= self.radius
-                found.append(np.stack([asking[near], filed[near]]))
+                asking, lengths = hits[part], counts[part]
+                filed = entries.take(ragged_range(offsets.take(values.take(asking)), lengths))
+                flips = self.fingerprints.take(filed)
+                flips ^= np.repeat(probes.take(asking), lengths)
+                if len(near := np.flatnonzero(np.bitwise_count(flips) <= self.radius)):
+                    found.append(np.stack([asking[np.searchsorted(lengths.cumsum(), near, "right")], filed[near]]))
         return tuple(np.concatenate(found, axis=1))
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(fingerprints.view(np.uint16).reshape(-1, BLOCKS).T)

@@ -7,9 +7,9 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import queries, simhash
 from footfall.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
-from footfall.llm.simhash import HammingIndex, SlidingSimHash
+from footfall.llm.simhash import HammingIndex, SlidingSimHash, window_fingerprints
 from tests.llm.texts import AWKWARD, documents, edited, prose, with_clashes
 from tests.support import assert_same_rows, frame, rows_of, sql_rows
 
@@ -21,13 +21,15 @@ def benchmark(spark, rows):
 
 
 @pytest.mark.parametrize("length", [1, 13, 255, 301])
-def test_sliding_fingerprints_equal_voting_in_each_window(length):
+def test_sliding_fingerprints_equal_voting_in_each_window(length, monkeypatch):
     hashes = np.random.default_rng(0).integers(0, 2**64, 900, np.uint64)
     hashes[300:700] = 2**64 - 1
     bits = hashes[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)
     votes = [bits[at : at + length].sum(axis=0) for at in range(len(hashes) - length + 1)]
     expected = [sum(1 << bit for bit in np.flatnonzero(2 * counts > length).tolist()) for counts in votes]
     assert SlidingSimHash(hashes, length).windows(length).tolist() == expected
+    monkeypatch.setattr(simhash, "_VOTES_AT_ONCE", 70)
+    assert window_fingerprints(hashes, [3, length])[length].tolist() == expected
 
 
 @pytest.mark.parametrize("radius", [0, 2, 3, 6, 11, 13])
@@ -83,6 +85,12 @@ def test_items_with_added_missing_and_replaced_words_against_trying_every_window
     assert len(found) >= 0.97 * len(leaks) > 300
 
 
+def test_items_are_found_all_through_a_text_that_is_searched_in_several_parts(spark):
+    docs = documents(spark, [(1, " ".join([prose(1, 65_000), *ITEMS]))])
+    leaks = find_leaks(docs, benchmark(spark, enumerate(ITEMS))).first().leaks
+    assert leaks == [(number, 1.0) for number in range(len(ITEMS))]
+
+
 def test_awkward_documents_and_items(spark):
     last_words = " ".join(AWKWARD[4][1].split()[-20:])
     items = [(1, None), (2, ""), (3, "one"), (None, last_words), *[(4, AWKWARD[7][1])] * 2]
