@@ -30,6 +30,11 @@ def bucket_count(records: float) -> int:
     return max(math.ceil(records / BUCKET_RECORDS), 1)
 
 
+def hop_count(buckets: int) -> int:
+    """The number of shuffles in which a record reaches one of so many buckets."""
+    return 1 if buckets <= FAN_OUT else 1 + hop_count(math.ceil(buckets / FAN_OUT))
+
+
 def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     """Records from one column per field. All but the first may be constants."""
     records = np.empty(len(columns[0]), layout)

@@ -9,7 +9,8 @@ paired with it (Dementiev et al., "Better external memory suffix array construct
 
 Strings are held in blocks of bounded size. Equal prefixes within a block are sorted as one pair, so
 even a passage that a third of the corpus repeats gives only one per block. A block hears back only of
-the pairs that another block has too.
+the pairs that another block has too. A pair is many times larger than the byte that it stands for, so
+pairs and replies are stored compressed, block by block, and are shuffled in waves.
 """
 
 from dataclasses import dataclass
@@ -21,8 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from footfall.llm.arrays import mix, offsets_of, ragged_range, raw_bytes, runs
-from footfall.llm.cluster import stored
-from footfall.llm.packets import PACKETS, Route, bucket_count, records_of, unpack
+from footfall.llm.packets import PACKETS, Route, records_of
+from footfall.llm.waves import COMPRESSED, compress, expand, in_waves, stored_records, united
 from footfall.session import empty_frame
 from footfall.storage import ScratchTable
 
@@ -33,6 +34,7 @@ PLACE_BITS = 21
 _PAIR = np.dtype([("left", "<u8"), ("right", "<u8"), ("position", "<i8")])
 _LAST_PAIR = np.dtype([*_PAIR.descr, ("doc_id", "<i8")])
 _REPLY = np.dtype([("position", "<i8"), ("label", "<i8")])
+_REPLIES = f"block bigint, {COMPRESSED}"
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Prefixes:
 
     def answered(self, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The distinct prefixes that a pass also found in other blocks, and their labels."""
-        records = unpack(replies, _REPLY)
+        records = np.concatenate([np.empty(0, _REPLY), *expand(replies, _REPLY)])
         return np.searchsorted(self.first_places, records["position"] % (1 << PLACE_BITS)), records["label"]
 
 
@@ -85,35 +87,52 @@ class Block:
         return Prefixes(places, strings, numbers, places[firsts], first_docs, several)
 
 
-def first_documents(strings: DataFrame, block_count: int, total_bytes: int, depth: int) -> ScratchTable:
+def first_documents(strings: DataFrame, depth: int, room: int) -> list[ScratchTable]:
     """For every prefix of `depth` bytes that several blocks have, the least document that has it.
 
-    `strings` has a `block` below `block_count`, a unique `string_id`, `doc_id`, and at least `depth`
-    `bytes`. The result has packets whose bucket is a block; `Prefixes.answered` reads the documents from them.
+    `strings` has a `block`, a unique `string_id`, `doc_id`, and at least `depth` `bytes`. About `room` bytes of
+    pairs are shuffled at a time. The rows of the results name a `block`; `Prefixes.answered` reads the documents.
     """
     blocks = strings.select("block", "string_id", "doc_id", "bytes").groupBy("block")
-    back = Route(_REPLY, lambda records: records["position"] >> PLACE_BITS, block_count)
-    replies, reached, earlier = empty_frame(strings.sparkSession, PACKETS), FIRST_DEPTH, None
+    replies, reached, results = empty_frame(strings.sparkSession, _REPLIES), FIRST_DEPTH, []
     while True:
         offset = min(reached, depth - reached)
         is_last = reached + offset == depth
-        out = Route(_LAST_PAIR if is_last else _PAIR, _hash_of_pair, bucket_count(total_bytes))
-        pair_up = partial(_rank_pairs, reached, offset, out)
-        pairs = blocks.cogroup(replies.groupBy("bucket")).applyInArrow(pair_up, PACKETS)
-        reranked = out.per_bucket(pairs, partial(_rerank, "doc_id" if is_last else "position", back), PACKETS)
-        result = stored(back.delivered(reranked), "ranks")
-        if earlier:
-            earlier.discard()
-        if is_last or not result.row_count:
-            return result
-        replies, reached, earlier = result.rows, reached + offset, result
+        layout, label = (_LAST_PAIR, "doc_id") if is_last else (_PAIR, "position")
+        pair_up = partial(_rank_pairs, reached, offset, layout)
+        pairs = stored_records(blocks.cogroup(replies.groupBy("block")).applyInArrow(pair_up, COMPRESSED), "pairs")
+        for table in results:
+            table.discard()
+        results = [_replies(out, packets, label) for out, packets in in_waves([pairs], layout, _hash_of_pair, room)]
+        pairs.discard()
+        if is_last or not any(table.row_count for table in results):
+            return results
+        replies, reached = united(results), reached + offset
+
+
+def _replies(out: Route, pairs: DataFrame, label: str) -> ScratchTable:
+    """Sort one wave of pairs, and store what each block hears back."""
+    back = Route(_REPLY, _block_of, out.buckets)
+    reranked = out.per_bucket(pairs, partial(_rerank, label, back), PACKETS)
+    return stored_records(back.per_bucket(reranked, _by_block, _REPLIES), "ranks")
+
+
+def _block_of(records: np.ndarray) -> np.ndarray:
+    return records["position"] >> PLACE_BITS
+
+
+def _by_block(replies: np.ndarray) -> pa.Table:
+    replies = replies.take(np.argsort(replies["position"].copy()))
+    starts, _ = runs(_block_of(replies))
+    rows = pa.concat_tables(map(compress, np.split(replies, starts[1:])))
+    return rows.add_column(0, "block", pa.array(_block_of(replies[starts]))).combine_chunks()
 
 
 def _hash_of_pair(pairs: np.ndarray) -> np.ndarray:
     return mix(mix(pairs["left"]) + pairs["right"])
 
 
-def _rank_pairs(reached: int, offset: int, out: Route, strings: pa.Table, replies: pa.Table) -> pa.Table:
+def _rank_pairs(reached: int, offset: int, layout: np.dtype, strings: pa.Table, replies: pa.Table) -> pa.Table:
     """One pair of ranks for each distinct prefix of `reached + offset` bytes that may still be shared."""
     block = Block(strings)
     longer = block.prefixes(reached + offset)
@@ -131,7 +150,7 @@ def _rank_pairs(reached: int, offset: int, out: Route, strings: pa.Table, replie
         left, right = rank_at[places], rank_at[places + offset]
         kept = np.flatnonzero((left >= 0) & (right >= 0))
     fields = {"left": left, "right": right, "position": block.origin + places, "doc_id": longer.first_docs}
-    return out.pack(records_of(out.layout, *(fields[name][kept] for name in out.layout.names)))
+    return compress(records_of(layout, *(fields[name][kept] for name in layout.names)))
 
 
 def _rerank(label: str, back: Route, pairs: np.ndarray) -> pa.Table:

@@ -19,9 +19,10 @@ from footfall.functions.numbers import floor_div
 from footfall.llm.arrays import mix, raw_bytes, runs
 from footfall.llm.cluster import prepare_workers, stored
 from footfall.llm.corpus import digest_of, distinct_texts
-from footfall.llm.packets import PACKETS, Route, bucket_count
+from footfall.llm.packets import records_of
 from footfall.llm.prefix_doubling import Block, first_documents
 from footfall.llm.shared_keys import FINGERPRINT, by_text, shared_keys
+from footfall.llm.waves import COMPRESSED, Wave, compress, in_waves, plan_waves, stored_records, united
 from footfall.operators.joins import look_up
 from footfall.operators.ordered import OrderedRows, sum_before
 from footfall.storage import ScratchTable
@@ -34,6 +35,7 @@ _WINDOWS_AT_ONCE = 1 << 15
 # The size of a block of the suffix sort, and the most bytes whose anchors one fragment in it may hold.
 _BLOCK_BYTES, _FRAGMENT_BYTES = 1 << 18, 2048
 
+_ANCHOR = np.dtype([("text_id", "<i8"), ("place", "<i8"), ("likeness", "<i8")])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -115,36 +117,59 @@ def _cuts(rows: DataFrame, min_length: int) -> DataFrame:
     """For each text with repeats or copies: its `digest`, the `first_id` that has it, and the `spans` to cut there."""
     texts = distinct_texts(rows)
     copied = stored(texts.rows.where(F.col("copies") > 1).select("digest", "doc_id"), "copied")
-    stretches = stored(_shared_stretches(texts, Anchors(min_length)), "stretches", bytes=F.sum("length"))
-    fragments = stored(_fragments(stretches.rows, texts.rows, min_length), "fragments")
-    texts.discard()
+    # No shuffle of anchors or pairs is to be larger than the texts themselves.
+    room = texts.measures["bytes"]
+    stretches = _shared_stretches(texts, Anchors(min_length), room)
+    fragments = stored(_fragments(united(stretches), texts.rows, min_length), "fragments")
+    for table in (texts, *stretches):
+        table.discard()
 
-    total_bytes = stretches.measures["bytes"] or 0
-    firsts = first_documents(fragments.rows, total_bytes // _BLOCK_BYTES + 1, total_bytes, min_length)
-    blocks = fragments.rows.groupBy("block").cogroup(firsts.rows.groupBy("bucket"))
+    firsts = first_documents(fragments.rows, min_length, room)
+    blocks = fragments.rows.groupBy("block").cogroup(united(firsts).groupBy("block"))
     schema = "digest binary, doc_id bigint, start bigint, end bigint"
     repeats = blocks.applyInArrow(partial(_repeated_spans, min_length), schema)
     marks = repeats.select("digest", "doc_id", F.struct("start", "end").alias("span"))
     by_text = marks.unionByName(copied.rows, allowMissingColumns=True).groupBy("digest")
     spans = F.sort_array(F.collect_list("span")).alias("spans")
     cuts = stored(by_text.agg(F.min("doc_id").alias("first_id"), spans), "cuts")
-    for table in (copied, stretches, fragments, firsts):
+    for table in (copied, fragments, *firsts):
         table.discard()
     return cuts.rows
 
 
-def _shared_stretches(texts: ScratchTable, anchors: Anchors) -> DataFrame:
+def _shared_stretches(texts: ScratchTable, anchors: Anchors, room: int) -> list[ScratchTable]:
     """The `start` and `length` of the stretches of each text that hold all windows with a shared anchor."""
     expected = texts.measures["bytes"] / anchors.reach * (_PERIODS + 1) / _PERIODS
-    home = Route(FINGERPRINT, by_text, bucket_count(expected))
-    packets = shared_keys(texts.rows, anchors, expected, home.pack, PACKETS)
+    shared = []
+    # Hashes cannot be compressed, so each wave takes its anchors from the texts anew.
+    for wave in plan_waves(expected, FINGERPRINT, room):
+        found = shared_keys(texts.rows, partial(_of_wave, wave, anchors), expected / wave.count, _set_aside, COMPRESSED)
+        shared.append(stored_records(found, "anchors"))
     schema = "text_id bigint, start int, length int, likeness bigint"
-    return home.per_bucket(packets, partial(_join_anchors, anchors), schema)
+    stretches = [
+        stored(home.per_bucket(packets, partial(_join_anchors, anchors), schema), "stretches")
+        for home, packets in in_waves(shared, _ANCHOR, by_text, room)
+    ]
+    for table in shared:
+        table.discard()
+    return stretches
+
+
+def _of_wave(wave: Wave, anchors: Anchors, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    owners, hashes, places = anchors(texts)
+    held = np.flatnonzero(wave.holds(hashes))
+    return owners[held], hashes[held], places[held]
+
+
+def _set_aside(shared: np.ndarray) -> pa.Table:
+    """Compress shared anchors. From here on a hash only brings like stretches together, for which half of it does."""
+    shared = shared.take(np.argsort(shared["text_id"].copy()))
+    return compress(records_of(_ANCHOR, shared["text_id"], shared["detail"], shared["key"] >> 32))
 
 
 def _join_anchors(anchors: Anchors, shared: np.ndarray) -> pa.Table:
-    shared = shared.take(np.lexsort((shared["detail"], shared["text_id"])))
-    places = shared["detail"].copy()
+    shared = shared.take(np.lexsort((shared["place"], shared["text_id"])))
+    places = shared["place"].astype(np.int32)
     after_gap = np.diff(places, prepend=0) > anchors.window
     starts, lengths = runs(shared["text_id"], places // _FRAGMENT_BYTES, np.cumsum(after_gap))
     first_bytes = np.maximum(places[starts] - (anchors.reach - 1), 0)
@@ -153,7 +178,7 @@ def _join_anchors(anchors: Anchors, shared: np.ndarray) -> pa.Table:
             "text_id": shared["text_id"][starts],
             "start": first_bytes,
             "length": places[starts + lengths - 1] + anchors.window - first_bytes,
-            "likeness": np.minimum.reduceat(shared["key"], starts),
+            "likeness": np.minimum.reduceat(shared["likeness"], starts),
         }
     )
 

@@ -7,8 +7,9 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from footfall.llm import packets, queries, suffix_dedup
+from footfall.llm import packets, queries, suffix_dedup, waves
 from footfall.llm.suffix_dedup import Anchors, remove_repeats
 from tests.llm.texts import AWKWARD, documents, edited, prose
 from tests.support import assert_same_rows, rows_of, setting, sql_rows
@@ -59,6 +60,26 @@ def test_awkward_documents_and_repeats_of_every_length_over_many_blocks(spark, m
     assert_same_rows(plain, by_every_window(rows, length))
 
 
+def test_no_shuffle_outgrows_the_texts_even_when_all_of_them_repeat_and_packets_are_relayed(spark, monkeypatch):
+    def measured(route, sent):
+        size = sent.agg(F.sum(F.length("records"))).first()[0] or 0
+        shuffles.append((size, packets.hop_count(route.buckets)))
+        return delivered(route, sent)
+
+    shuffles, delivered = [], packets.Route.delivered
+    monkeypatch.setattr(packets.Route, "delivered", measured)
+    monkeypatch.setattr(packets, "BUCKET_RECORDS", 200)
+    monkeypatch.setattr(packets, "FAN_OUT", 4)
+    monkeypatch.setattr(suffix_dedup, "_BLOCK_BYTES", 30_000)
+    monkeypatch.setattr(waves, "MIN_ROOM", 1)
+    rows = [(doc, f"{doc} {prose(9, 160)} {doc}") for doc in range(80)]
+    found = remove_repeats(documents(spark, rows)).collect()
+    plain = [(doc, size, tuple(map(tuple, spans)), bytes(kept)) for doc, size, spans, kept in found]
+    assert_same_rows(plain, by_every_window(rows, 50))
+    assert max(hops for _, hops in shuffles) > 1
+    assert max(size * hops for size, hops in shuffles) <= 1.5 * sum(len(text.encode()) for _, text in rows)
+
+
 def test_the_repeats_of_the_corpus(spark, shop_dir):
     expected = [
         (doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
