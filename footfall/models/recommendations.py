@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import floor_div
 from footfall.models.training import HOLDOUT, time_split
 from footfall.operators.joins import look_up
 from footfall.operators.ordered import MAX_PIECES, OrderedRows, sum_before
@@ -18,6 +19,7 @@ from footfall.storage import materialise
 PRIOR_VIEWS = 5
 
 _RANKS_PER_ROW = 10_000
+_CANDIDATES_PER_TASK = 1_000_000
 
 
 def recommend_items(behaviors: DataFrame, n: int = 10, holdout: timedelta = HOLDOUT) -> DataFrame:
@@ -38,23 +40,36 @@ def recommend_items(behaviors: DataFrame, n: int = 10, holdout: timedelta = HOLD
 
     shelves = charts.groupBy("shelf").agg(F.sum("viewers").alias("chart_viewers"))
     overall = F.lit(seen.row_count).cast("long").alias("chart_viewers")
-    tastes = seen.rows.join(charts, "item_id").groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
-    users = seen.rows.groupBy("user_id").agg(F.count("*").alias("seen"))
+    by_shelf = seen.rows.join(charts, "item_id").groupBy("user_id", "shelf")
+    tastes = materialise(by_shelf.agg(F.count("*").alias("seen")), "tastes")
+    users = tastes.rows.groupBy("user_id").agg(F.sum("seen").alias("seen"))
     lift = PRIOR_VIEWS + F.col("seen") / (F.col("chart_viewers") / seen.row_count)
-    familiar = look_up(tastes, shelves, ["shelf"]).withColumn("lift", lift)
+    familiar = look_up(tastes.rows, shelves, ["shelf"]).withColumn("lift", lift)
     unfamiliar = users.select("*", overall, F.lit(PRIOR_VIEWS).alias("lift"))
     from_shelves = _chart_tops(familiar, look_up(charts, shelves, ["shelf"]), ["shelf"], "shelf_place", n)
     from_overall = _chart_tops(unfamiliar, charts.select("*", overall), [], "place", n)
 
-    scored = (
-        from_shelves.unionByName(from_overall, allowMissingColumns=True)
-        .groupBy("user_id", "item_id")
-        .agg(F.max(F.col("viewers") * F.col("lift")).alias("score"))
-        .join(seen.rows, ["user_id", "item_id"], "left_anti")
-    )
+    candidates = from_shelves.unionByName(from_overall, allowMissingColumns=True)
+    known = seen.rows.join(charts, "item_id")
+    scored = _unseen(candidates, known, most_rows=3 * seen.row_count + 2 * n * tastes.row_count)
     return top_per_group(scored, ["user_id"], [F.desc("score"), "item_id"], n).select("user_id", "rank", "item_id")
 
 
+def _unseen(candidates: DataFrame, known: DataFrame, most_rows: int) -> DataFrame:
+    """The best `score` of each user's candidates, without the `known` items. Both have `most_rows` rows in all.
+
+    The number of tasks follows that of the rows, which bounds the memory of each. A user's items meet by their
+    band of the overall chart. So most users can be cut down to their best in one task, and a very busy one is spread.
+    """
+    keys = ("user_id", floor_div(F.col("place"), _RANKS_PER_ROW).alias("band"), "item_id")
+    offers = candidates.select(*keys, (F.col("viewers") * F.col("lift")).alias("score"))
+    rows = offers.unionByName(known.select(*keys), allowMissingColumns=True)
+    tasks = max(shuffle_width(rows.sparkSession), -(-most_rows // _CANDIDATES_PER_TASK))
+    items = rows.repartition(tasks, "user_id", "band").groupBy("user_id", "band", "item_id")
+    merged = items.agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
+    return merged.where("is_new").select("user_id", "item_id", "score")
+
+
 def _charts(seen: DataFrame) -> DataFrame:
     """Each item's `viewers`, its usual category as `shelf`, and its place overall and on that shelf."""
     by_category = seen.groupBy("item_id", "category_id").count()
@@ -75,12 +90,13 @@ def _chart_tops(users: DataFrame, charts: DataFrame, keys: Sequence[str], place:
 
     Everyone meets the top places, so these are salted. Only those who have seen `k` of a chart's items look
     `k` places further, which bounds the users at each place by `chart_viewers / k` without counting them.
+    The charts are shuffled: Spark would judge them by their small file, and give every task all salted copies.
     """
     most_users = F.col("chart_viewers") / F.greatest(F.col(place) - n + 1, F.lit(1))
     shares = F.least(F.ceil(most_users / min_piece_rows(users.sparkSession)), F.lit(MAX_PIECES))
     salted = _with_places(users, n, place).withColumn("salt", F.pmod(F.xxhash64("user_id"), shares))
     copied = charts.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.join(copied.drop("chart_viewers"), [*keys, place, "salt"])
+    return salted.join(copied.drop("chart_viewers").hint("shuffle_hash"), [*keys, place, "salt"])
 
 
 def _with_places(rows: DataFrame, n: int, name: str) -> DataFrame:

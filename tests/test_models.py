@@ -1,6 +1,7 @@
 """Models beat simple baselines on held-out time, never read it, and cope with awkward rows."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.models import recommendations
 from footfall.models.click_fraud import score_clicks
 from footfall.models.forecast import forecast_page_views
 from footfall.models.login_anomalies import score_logins
@@ -117,6 +119,22 @@ def test_recommendations_equal_scoring_every_item_for_every_user(spark, piece_ro
         assert [score(user, item) for whom, _, item in recommended if whom == user] == pytest.approx(best)
 
 
+def test_more_candidates_are_merged_by_more_tasks_into_the_same_recommendations(spark, monkeypatch, capsys):
+    rows = [(0, user, user * step % 53, step % 3, "pv", 0) for user in range(1, 101) for step in range(1, 9)]
+    behaviors = frame(spark, tables.USER_BEHAVIORS.schema, [*rows, (0, 1, 1, 1, "pv", 3 * DAY)])
+    expected = rows_of(recommend_items(behaviors))
+    monkeypatch.setattr(recommendations, "_CANDIDATES_PER_TASK", 200, raising=False)
+    monkeypatch.setattr(recommendations, "_RANKS_PER_ROW", 7)
+    recommended = recommend_items(behaviors)
+    recommended.explain()
+    plan = capsys.readouterr().out
+    # Nothing is merged before the shuffle that feeds the merging tasks.
+    tasks = re.search(r"partial_max.*\n.*Exchange hashpartitioning\(user_id.*, (\d+)\)", plan)
+    assert tasks and int(tasks[1]) >= 2 * (len(rows) + 100 * 10) / 200
+    assert not re.search("BroadcastHashJoin.*salt", plan)
+    assert rows_of(recommended) == expected
+
+
 def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, shop_dir):
     users = np.array(rows_of(estimates.visitor_segments(spark, shop_dir)))
     points, segments = np.log1p(users[:, 1:5]), users[:, 5]
