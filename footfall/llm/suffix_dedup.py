@@ -118,13 +118,13 @@ def _cuts(rows: DataFrame, min_length: int) -> DataFrame:
     texts = distinct_texts(rows)
     copied = stored(texts.rows.where(F.col("copies") > 1).select("digest", "doc_id"), "copied")
     # No shuffle of anchors or pairs is to be larger than the texts themselves.
-    room = texts.measures["bytes"]
-    stretches = _shared_stretches(texts, Anchors(min_length), room)
+    room, anchors = texts.measures["bytes"], Anchors(min_length)
+    stretches = _shared_stretches(texts, anchors, room)
     fragments = stored(_fragments(united(stretches), texts.rows, min_length), "fragments")
     for table in (texts, *stretches):
         table.discard()
 
-    firsts = first_documents(fragments.rows, min_length, room)
+    firsts = first_documents(fragments.rows, min_length, room, anchors, anchors.reach)
     blocks = fragments.rows.groupBy("block").cogroup(united(firsts).groupBy("block"))
     schema = "digest binary, doc_id bigint, start bigint, end bigint"
     repeats = blocks.applyInArrow(partial(_repeated_spans, min_length), schema)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import packets, queries, suffix_dedup, waves
+from footfall.llm import packets, prefix_doubling, queries, suffix_dedup, waves
 from footfall.llm.suffix_dedup import Anchors, remove_repeats
 from tests.llm.texts import AWKWARD, documents, edited, prose
 from tests.support import assert_same_rows, rows_of, setting, sql_rows
@@ -80,6 +80,24 @@ def test_no_shuffle_outgrows_the_texts_even_when_all_of_them_repeat_and_packets_
     assert max(size * hops for size, hops in shuffles) <= 1.5 * sum(len(text.encode()) for _, text in rows)
 
 
+def test_only_suffixes_that_another_block_may_have_are_shuffled(spark, monkeypatch):
+    def counted(waiting, *arguments):
+        sent.append(sum(table.measures["records"] for table in waiting))
+        return waves.in_waves(waiting, *arguments)
+
+    sent = []
+    monkeypatch.setattr(prefix_doubling, "in_waves", counted)
+    monkeypatch.setattr(suffix_dedup, "_BLOCK_BYTES", 20_000)
+    # Made-up passages. Both holders of one mostly share a block, while short quotes of it mostly lie in others.
+    rows = [(doc, f"{doc} {prose(100 + doc // 2, 120)} {doc}") for doc in range(160)]
+    rows += [(-1 - doc, prose(100 + doc, 120)[200:260]) for doc in range(20)]
+    rows += [(None, rows[0][1]), (500, None), (501, ""), rows[1], (1, rows[3][1])]
+    found = remove_repeats(documents(spark, rows)).collect()
+    plain = [(doc, size, tuple(map(tuple, spans)), bytes(kept)) for doc, size, spans, kept in found]
+    assert_same_rows(plain, by_every_window(rows, 50))
+    assert 0 < min(sent) and max(sent) < sum(len(text or "") for _, text in rows) / 8
+
+
 def test_the_repeats_of_the_corpus(spark, shop_dir):
     expected = [
         (doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
