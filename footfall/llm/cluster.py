@@ -9,12 +9,13 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.session import session_defaults
-from footfall.storage import ScratchTable, materialise, scratch_folder
+from footfall.storage import ScratchTable, materialise, materialise_in_buckets, scratch_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A task needs some tens of times the size of its batch as working memory.
 BATCH_BYTES = 2 << 20
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -41,5 +42,11 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def stored(rows: DataFrame, label: str, **measures: Column) -> ScratchTable:
     """Write `rows` to shared storage, and free the shuffle files behind them as soon as that is done."""
-    with session_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialise(rows, label, **measures)
+
+
+def bucketed(rows: DataFrame, label: str, key: str, **measures: Column) -> ScratchTable:
+    """Like `stored`, but later joins and groupings by `key` do not shuffle the table."""
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return materialise_in_buckets(rows, label, key, **measures)

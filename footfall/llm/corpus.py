@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.cluster import stored
+from footfall.llm.cluster import bucketed, stored
 from footfall.sources.tables import Table
 from footfall.storage import ScratchTable
 
@@ -39,12 +39,13 @@ def total_bytes(column: str) -> Column:
     return F.coalesce(F.sum(F.octet_length(column)), F.lit(0))
 
 
-def distinct_texts(docs: DataFrame) -> ScratchTable:
+def distinct_texts(docs: DataFrame, in_buckets: bool = False) -> ScratchTable:
     """Store each `text` once, with its `digest`, its number of `copies`, their least `doc_id` and a new `text_id`.
 
     Copies are merged before the shuffle, so a group of any size costs one row per task. The texts'
-    total `bytes` are measured too.
+    total `bytes` are measured too. With `in_buckets`, joins on `digest` do not shuffle the texts again.
     """
     groups = docs.groupBy(digest_of(F.col("text")).alias("digest"))
     merged = groups.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("text").alias("text"))
-    return stored(merged.withColumn("text_id", F.monotonically_increasing_id()), "texts", bytes=total_bytes("text"))
+    texts, size = merged.withColumn("text_id", F.monotonically_increasing_id()), total_bytes("text")
+    return bucketed(texts, "texts", "digest", bytes=size) if in_buckets else stored(texts, "texts", bytes=size)

@@ -4,6 +4,9 @@ Repeats are neighbours in the suffix array, which `prefix_doubling` sorts as dee
 Sorting a row for every byte of a corpus is far too dear, so text that cannot repeat is set aside first.
 Every window chooses an anchor inside it by its own content alone; equal windows therefore have equal
 anchors, and only the text around anchors that several texts share needs sorting. No repeat is lost.
+
+Texts, and the fragments cut from them, are each shuffled once and stored in buckets. Whatever is joined
+to them later is narrow, and goes to them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import floor_div
 from footfall.llm.arrays import mix, raw_bytes, runs
-from footfall.llm.cluster import prepare_workers, stored
+from footfall.llm.cluster import bucketed, prepare_workers, stored
 from footfall.llm.corpus import digest_of, distinct_texts
 from footfall.llm.packets import records_of
 from footfall.llm.prefix_doubling import Block, first_documents
@@ -104,24 +107,36 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     prepare_workers(docs.sparkSession)
     doc_id, first_id, n_bytes = F.col("doc_id"), F.col("first_id"), F.length("text").cast("long")
     rows = docs.select(doc_id.cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    cuts = _cuts(rows.where(doc_id.isNotNull() & (n_bytes >= min_length)), min_length)
-
-    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), n_bytes.alias("end")))
-    spans = F.when(doc_id > first_id, everything).when(doc_id == first_id, F.col("spans"))
-    marked = look_up(rows.withColumn("digest", digest_of(F.col("text"))), cuts, ["digest"], "left")
+    can_repeat = doc_id.isNotNull() & (n_bytes >= min_length)
+    texts = distinct_texts(rows.where(can_repeat), in_buckets=True)
+    cuts = _cuts(texts, min_length)
+
+    # A row takes its text along only if that is not among the stored ones.
+    whole = F.when(~can_repeat, F.col("text")).alias("whole")
+    narrow = rows.select("doc_id", n_bytes.alias("n_bytes"), digest_of(F.col("text")).alias("digest"), whole)
+    marked = stored(look_up(narrow, cuts.rows, ["digest"], "left"), "marked").rows
+    cuts.discard()
+
+    # Later copies need no text, so however many there are, none of them goes to the bucket that holds it.
+    is_copy = F.coalesce(doc_id > first_id, F.lit(False))
+    is_first = F.col("whole").isNull() & ~is_copy
+    firsts = marked.where(is_first).join(texts.rows.select("digest", "text"), "digest")
+    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
+    spans, kept = F.when(is_copy, everything).otherwise(F.array()), F.coalesce("whole", F.lit(b""))
+    others = marked.where(~is_first).select("doc_id", "n_bytes", spans.alias("spans"), kept.alias("kept"))
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
-    return marked.select("doc_id", "text", spans.alias("spans")).mapInArrow(_cut_out, schema)
+    return firsts.select("doc_id", "text", "spans").mapInArrow(_cut_out, schema).unionByName(others)
 
 
-def _cuts(rows: DataFrame, min_length: int) -> DataFrame:
+def _cuts(texts: ScratchTable, min_length: int) -> ScratchTable:
     """For each text with repeats or copies: its `digest`, the `first_id` that has it, and the `spans` to cut there."""
-    texts = distinct_texts(rows)
     copied = stored(texts.rows.where(F.col("copies") > 1).select("digest", "doc_id"), "copied")
     # No shuffle of anchors or pairs is to be larger than the texts themselves.
     room, anchors = texts.measures["bytes"], Anchors(min_length)
     stretches = _shared_stretches(texts, anchors, room)
-    fragments = stored(_fragments(united(stretches), texts.rows, min_length), "fragments")
-    for table in (texts, *stretches):
+    pieces = _fragments(united(stretches), texts.rows, min_length)
+    fragments = bucketed(pieces.repartition("block"), "fragments", "block")
+    for table in stretches:
         table.discard()
 
     firsts = first_documents(fragments.rows, min_length, room, anchors, anchors.reach)
@@ -134,7 +149,7 @@ def _cuts(rows: DataFrame, min_length: int) -> DataFrame:
     cuts = stored(by_text.agg(F.min("doc_id").alias("first_id"), spans), "cuts")
     for table in (copied, fragments, *firsts):
         table.discard()
-    return cuts.rows
+    return cuts
 
 
 def _shared_stretches(texts: ScratchTable, anchors: Anchors, room: int) -> list[ScratchTable]:
@@ -189,7 +204,8 @@ def _fragments(stretches: DataFrame, texts: DataFrame, min_length: int) -> DataF
     numbered = ordered.with_scans(string_id=sum_before(F.col("length"))).rows
     block = floor_div(F.col("string_id"), _BLOCK_BYTES).alias("block")
     content = F.col("text").substr(F.col("start") + 1, F.col("length")).alias("bytes")
-    cut = numbered.join(texts, "text_id").select(block, "string_id", "digest", "doc_id", "start", content)
+    placed = numbered.join(texts.select("text_id", "digest"), "text_id").join(texts.drop("text_id"), "digest")
+    cut = placed.select(block, "string_id", "digest", "doc_id", "start", content)
     return cut.where(F.length("bytes") >= min_length)
 
 

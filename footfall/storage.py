@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.session import is_local
+from footfall.session import is_local, session_defaults, shuffle_width
 
 _scoped_folders: ContextVar[list[NewFolder]] = ContextVar("scoped_folders")
 
@@ -173,3 +173,31 @@ def materialise(rows: DataFrame, label: str, **measures: Column) -> ScratchTable
     folder.write_table(rows.observe(observation, F.count("*").alias("row_count"), *named))
     observed = dict(observation.get)
     return ScratchTable(folder.read_table(rows.schema), observed.pop("row_count"), observed, folder)
+
+
+def materialise_in_buckets(rows: DataFrame, label: str, key: str, **measures: Column) -> ScratchTable:
+    """Like `materialise`, but in buckets of `key`, so that joins and groupings by it do not shuffle the table.
+
+    `rows` should come from a shuffle by `key`. There is a bucket for each shuffle partition, so a task then writes
+    a single file, and no reader gets more rows than another shuffle would have given it.
+    """
+    spark = rows.sparkSession
+    buckets = max(shuffle_width(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    one_bucket_per_task = {
+        "spark.sql.shuffle.partitions": str(buckets),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # Without this, a task would sort all its rows by their one bucket.
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
+    }
+    folder, table = scratch_folder(spark, label), f"footfall_{uuid.uuid4().hex}"
+    _scoped_folders.get([]).append(folder)
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    writer = rows.observe(observation, F.count("*").alias("row_count"), *named).write.bucketBy(buckets, key)
+    with session_defaults(spark, one_bucket_per_task):
+        writer.saveAsTable(table, "parquet", path=folder.uri)
+    # Spark learns of buckets only from the catalog. The frame remembers them, and an external table's files outlive it.
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    observed = dict(observation.get)
+    return ScratchTable(written, observed.pop("row_count"), observed, folder)

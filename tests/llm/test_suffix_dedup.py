@@ -3,13 +3,14 @@
 import hashlib
 import random
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm import packets, prefix_doubling, queries, suffix_dedup, waves
+from footfall.llm import cluster, packets, prefix_doubling, queries, suffix_dedup, waves
 from footfall.llm.suffix_dedup import Anchors, remove_repeats
 from tests.llm.texts import AWKWARD, documents, edited, prose
 from tests.support import assert_same_rows, rows_of, setting, sql_rows
@@ -98,6 +99,33 @@ def test_only_suffixes_that_another_block_may_have_are_shuffled(spark, monkeypat
     assert 0 < min(sent) and max(sent) < sum(len(text or "") for _, text in rows) / 8
 
 
+def test_texts_and_fragments_are_each_shuffled_once(spark, monkeypatch, capsys):
+    def explained(store, rows, *arguments, **measures):
+        rows.explain("formatted")
+        return store(rows, *arguments, **measures)
+
+    for name in [name for name in vars(cluster) if name.startswith("materialise")]:
+        monkeypatch.setattr(cluster, name, partial(explained, getattr(cluster, name)))
+    monkeypatch.setattr(suffix_dedup, "_BLOCK_BYTES", 600)
+    rows = [(doc, f"{(doc or 0) % 4} {prose(9, 160)}") for doc in (0, 0, 1, 2, 3, 4, 4, None)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        cut = remove_repeats(documents(spark, rows))
+        cut.explain("formatted")
+        plain = [(doc, size, tuple(map(tuple, spans)), bytes(kept)) for doc, size, spans, kept in cut.collect()]
+    assert_same_rows(plain, by_every_window(rows, 50))
+    shuffled = " ".join(re.findall(r"^\(\d+\) Exchange\nInput.*", capsys.readouterr().out, re.MULTILINE))
+    # Where copies are merged, a text goes by the name of its aggregate.
+    assert re.findall(r"\b(first|text|bytes)#", shuffled) == ["first", "bytes"]
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("footfall_")]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (1, None), (2, "short"), (None, None), *[(None, prose(1, 30))] * 2]])
+def test_rows_stay_whole_where_no_text_can_repeat(spark, rows):
+    found = remove_repeats(documents(spark, rows)).collect()
+    plain = [(doc, size, tuple(map(tuple, spans)), bytes(kept)) for doc, size, spans, kept in found]
+    assert_same_rows(plain, by_every_window(rows, 50))
+
+
 def test_the_repeats_of_the_corpus(spark, shop_dir):
     expected = [
         (doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
