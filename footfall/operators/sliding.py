page_counts_sliding: shuffle each span as one row instead of four

Symptom: Sliding page counts shuffled 57 MB for 13 MB of requests.
Evidence: 42 MB of that was the shuffle before the running sum. Its blocks were only one span long, so nearly every span lay in two, and sent a rise and a fall to each: 2,439,704 rows from 613,280.
Fix: Spans are shuffled whole, in blocks 16 spans long, and split into rises and falls afterwards. Requests are still added up before the first shuffle, so a hot page stays cheap. Rankings keep their short blocks. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 439 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 107 -> 105 MB; at 6 GB of input CPU 1850 -> 1642 s, shuffle 2.90 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 433 -> 405 s, shuffle 0.48 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -20,6 +20,9 @@ from footfall.operators.joins import look_up
 from footfall.operators.ranking import top_per_group
 from footfall.session import shuffle_width
 
+# A span is shuffled once for each block that it touches. In blocks this many spans long, few touch two.
+_SPANS_PER_BLOCK = 16
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -78,7 +81,7 @@ def sliding_counts(spans: DataFrame, keys: Sequence[str], windows: Sliding) -> D
     """Turn counted spans into one row per window and key: `window_end`, the keys and `cnt`."""
     if windows.overlap == 1:
         return spans.groupBy(windows.end(F.col("first_window")), *keys).agg(F.sum("cnt").alias("cnt"))
-    counts = _plateaus(spans, keys, windows).select(each_window(), *keys, "cnt")
+    counts = _plateaus(spans, keys, _SPANS_PER_BLOCK * windows.overlap).select(each_window(), *keys, "cnt")
     return counts.select(windows.end(F.col("window_number")), *keys, "cnt")
 
 
@@ -88,7 +91,7 @@ def sliding_top(spans: DataFrame, key: str, windows: Sliding, n: int) -> DataFra
     Take each key at its lowest count in a block of windows. Whatever stands behind the `n`th of
     those is never ranked there, and that exact bar removes the long tail before it is multiplied out.
     """
-    plateaus = _plateaus(spans, [key], windows)
+    plateaus = _plateaus(spans, [key], windows.overlap)
     floors = plateaus.groupBy(key, "block").agg(
         F.min("cnt").alias("cnt"),
         F.sum(F.col("last_window") - F.col("first_window") + 1).alias("covered"),
@@ -102,21 +105,20 @@ def sliding_top(spans: DataFrame, key: str, windows: Sliding, n: int) -> DataFra
     return top.select(windows.end(F.col("window_number")), "rank", key, "cnt")
 
 
-def _plateaus(spans: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
+def _plateaus(spans: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """The ranges of windows over which a key's count is constant and above zero.
 
-    Windows are handled in blocks of `windows.overlap`. A running sum covers one key in one block,
+    Windows are handled in blocks of `width`. A running sum covers one key in one block,
     so its length depends neither on the key's traffic nor on the time that the data covers.
     """
-    width = windows.overlap
     first, last, block, count = (F.col(name) for name in ("first_window", "last_window", "block", "cnt"))
     rise = F.struct(F.greatest(first, block * width).alias("at"), count.alias("step"))
     fall = F.struct(F.least(last + 1, (block + 1) * width).alias("at"), (-count).alias("step"))
     steps = (
         spans.withColumn("block", F.explode(F.sequence(floor_div(first, width), floor_div(last, width))))
-        .select(*keys, "block", F.inline(F.array(rise, fall)))
         # A fixed task count: Spark would merge these small partitions, unaware that they multiply later.
         .repartition(shuffle_width(spans.sparkSession), *keys, "block")
+        .select(*keys, "block", F.inline(F.array(rise, fall)))
         .groupBy(*keys, "block", "at")
         .agg(F.sum("step").alias("step"))
     )

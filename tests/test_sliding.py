@@ -1,6 +1,7 @@
 """Sliding counts and rankings equal counting every event into each of its windows."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -40,6 +41,25 @@ def test_counts(spark, events, size, slide):
     assert_same_rows(rows_of(counts), [(*place, n) for place, n in count_directly(events, size, slide).items()])
 
 
+@each_shape
+def test_null_keys_and_repeats_count_on_both_sides_of_every_block_edge(spark, size, slide):
+    events = [(key, ts) for key in (None, 1, 1) for ts in range(-2100, 2100, 7)]
+    windows = Sliding(size * SECOND, slide * SECOND)
+    counts = sliding_counts(spans_of(spark, events, windows), ["key"], windows)
+    assert_same_rows(rows_of(counts), [(*place, n) for place, n in count_directly(events, size, slide).items()])
+    assert sliding_counts(spans_of(spark, [], windows), ["key"], windows).isEmpty()
+
+
+def test_no_shuffle_has_many_more_rows_than_there_are_distinct_spans(spark, capsys):
+    distinct = [(key, ts) for key in range(3) for ts in range(0, 10_000, 35)]
+    windows = Sliding(60 * SECOND, 5 * SECOND)
+    counts = sliding_counts(spans_of(spark, [*sorted(distinct * 10), (1, None)], windows), ["key"], windows)
+    assert sum(row.cnt for row in counts.collect()) == 10 * len(distinct) * windows.overlap
+    counts.explain("formatted")
+    shuffled = map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out))
+    assert len(distinct) <= max(shuffled) < 1.2 * len(distinct)
+
+
 @each_shape
 @pytest.mark.parametrize("top", [1, 4, 100])
 def test_pruning_never_changes_a_ranking(spark, events, size, slide, top):
